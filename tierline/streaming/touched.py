@@ -1,0 +1,26 @@
+"""Restrict large tables to the keys that a batch touches."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tierline.session import checkpoint
+
+# At eight bytes each, this many key hashes are safe to broadcast.
+MAX_BROADCAST_KEYS = 4_000_000
+
+
+def touched_by(
+    batch: DataFrame, key: str, limit: int = MAX_BROADCAST_KEYS
+) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps at least the rows whose key occurs in the batch, without a shuffle.
+
+    It keeps or drops all rows of a key, alike in every frame, so it only saves work. A batch with
+    more than ``limit`` keys is a backfill, and its filter keeps everything.
+    """
+    hashes = checkpoint(batch.select(F.xxhash64(key).alias("_touched")).distinct())
+    if hashes.count() > limit:
+        return lambda rows: rows
+    is_touched = F.xxhash64(key) == F.col("_touched")
+    return lambda rows: rows.join(F.broadcast(hashes), is_touched, "left_semi")
