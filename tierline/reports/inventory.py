@@ -86,7 +86,7 @@ def days_of_cover(stock: DataFrame, orders: DataFrame, last_day: date, days: int
     """How long each product's stock lasts at its rate of sale in the ``days`` up to ``last_day``."""
     first_day = last_day - timedelta(days - 1)
     sold = orders.where(
-        "status = 'completed' "
+        "status = 'completed' AND product_id IS NOT NULL "
         f"AND order_date BETWEEN {date_literal(first_day)} AND {date_literal(last_day)}"
     ).selectExpr("product_id", "0 AS on_hand", "quantity AS sold")
     held = stock.selectExpr("sku AS product_id", "quantity_on_hand AS on_hand", "0 AS sold")
