@@ -1,6 +1,6 @@
 """Helpers for composing Spark SQL expressions."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Container, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -42,8 +42,8 @@ def union_all(frames: Iterable[DataFrame], *, pad: bool = False) -> DataFrame:
 
 
 def with_columns(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    """Add or replace columns. Every expression sees the columns as they were before."""
-    return frame.selectExpr(*aliased({name: quoted(name) for name in frame.columns} | expressions))
+    """Add or replace columns, at the end. Every expression sees the columns as they were before."""
+    return frame.selectExpr(_all_but(frame, expressions), *aliased(expressions))
 
 
 def compute_once(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
@@ -54,5 +54,10 @@ def compute_once(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """
     if not expressions:
         return frame
-    kept = [quoted(name) for name in frame.columns if name not in expressions]
-    return frame.selectExpr(*kept, f"inline(array(struct({', '.join(aliased(expressions))})))")
+    computed = f"inline(array(struct({', '.join(aliased(expressions))})))"
+    return frame.selectExpr(_all_but(frame, expressions), computed)
+
+
+def _all_but(frame: DataFrame, names: Container[str]) -> str:
+    replaced = [name for name in frame.columns if name in names]
+    return f"* EXCEPT ({listed(replaced)})" if replaced else "*"

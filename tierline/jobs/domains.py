@@ -117,10 +117,20 @@ def update_findings(lakehouse: Lakehouse, feeds: Sequence[Feed]) -> None:
     run_together(lakehouse.spark, [partial(record_findings, lakehouse, feed) for feed in feeds])
 
 
+def update_accepted(lakehouse: Lakehouse, domain: Domain) -> None:
+    """Carry the new accepted Bronze rows of a domain into Silver; findings keep their own progress."""
+    run_together(lakehouse.spark, [partial(domain.silver_flow, lakehouse, f) for f in domain.feeds])
+
+
 def update_silver(lakehouse: Lakehouse, domain: Domain) -> None:
     """Carry the new Bronze rows of a domain into its Silver and findings tables."""
-    flows = [partial(domain.silver_flow, lakehouse, feed) for feed in domain.feeds]
-    run_together(lakehouse.spark, [*flows, partial(update_findings, lakehouse, domain.feeds)])
+    run_together(
+        lakehouse.spark,
+        [
+            partial(update_accepted, lakehouse, domain),
+            partial(update_findings, lakehouse, domain.feeds),
+        ],
+    )
 
 
 def update(lakehouse: Lakehouse, *domains: Domain) -> None:

@@ -1,5 +1,7 @@
 """The Gold facts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tierline.functions.sql import literal
@@ -15,8 +17,9 @@ from tierline.plans.sales import (
     link_orders,
     point_at_unknown_members,
 )
+from tierline.session import run_together
 from tierline.streaming.flow import stamped
-from tierline.streaming.gold import refresh_view
+from tierline.streaming.gold import add_unknown_member, rebuild_dimension, refresh_view
 
 
 def current_orders(lakehouse: Lakehouse) -> DataFrame:
@@ -24,6 +27,17 @@ def current_orders(lakehouse: Lakehouse) -> DataFrame:
     return both_channels(lambda feed: lakehouse.keyed(CURRENT_ORDERS[feed].table).read())
 
 
+def rebuild_order_dimensions(lakehouse: Lakehouse, keep_keys: bool = True) -> None:
+    """Publish the dimensions of the order fact straight from Bronze."""
+    rebuilds = [partial(rebuild_dimension, lakehouse, d, keep_keys) for d in ORDER_DIMENSIONS]
+    run_together(lakehouse.spark, rebuilds)
+
+
+def use_unknown_members(lakehouse: Lakehouse) -> None:
+    """Give both dimensions a reserved member, at which unmatched orders point from then on."""
+    run_together(lakehouse.spark, [partial(add_unknown_member, lakehouse, d) for d in ORDER_DIMENSIONS])
+
+
 def refresh_order_fact(lakehouse: Lakehouse) -> None:
     """Replace the order fact if the orders or a dimension changed since it was built.
 

@@ -1,8 +1,9 @@
-"""Fold timed events into versions (type 2 history) without sorting a whole key in one task.
+"""Fold timed events into versions (type 2 history).
 
-Events are first folded within each key and hour. A run strictly inside an hour is then final. Only
-the first and last run of each hour can continue in another, so the second pass, by key, sees at
-most two rows per hour of history, even for a key that holds most of all events.
+An ordinary key is folded in one sorted pass. The events of a hot key are first deduplicated on the
+map side and folded hour by hour. A run strictly inside an hour is then final; only the first and
+last run of each hour can continue in another. So the pass by key sees at most two rows per hour of
+a hot key's history, even if that key holds most of all events.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame
 
 from tierline.functions.sql import listed, quoted, with_columns
 from tierline.functions.times import hour_number
-from tierline.operators.latest import key_hash
+from tierline.operators.latest import key_hash, latest_by
+from tierline.operators.skew import HotKeys
 
 
 def fold_runs(
@@ -19,6 +21,7 @@ def fold_runs(
     keys: Sequence[str],
     at: str,
     tracked: Sequence[str],
+    hot: HotKeys,
     *,
     precedence: Sequence[str] = (),
     upcoming: Sequence[str] = (),
@@ -26,7 +29,8 @@ def fold_runs(
     """One row per longest run of a key's consecutive events with equal ``tracked`` columns.
 
     Null equals null, and a return to earlier values starts a new run. The time ``at`` must not be
-    null. A key has one event per time, unless ``precedence`` says which of a few counts.
+    null. A key has one event per time, unless ``precedence`` says which one counts. ``hot`` refers
+    to one of the ``keys``.
 
     A run has all columns of its last event, which updates untracked columns in place, and:
 
@@ -34,25 +38,32 @@ def fold_runs(
     * ``event_count``, and ``is_first``, true for the earliest run of its key;
     * ``next_<column>`` for each of ``upcoming``: that column of the event that ended the run.
     """
-    columns = events.columns
-    pieces = _sliced(events, keys, hour_number(quoted(at)))
-    if precedence:
-        order = ", ".join([quoted(at), *precedence])
-        outranked = f"lead({quoted(at)}) OVER ({_partition(keys)} ORDER BY {order}) <=> {quoted(at)}"
-        pieces = pieces.selectExpr("*", f"{outranked} AS _outranked").where("NOT _outranked")
+    columns = [quoted(name) for name in events.columns]
     opening = f"struct({listed([at, *upcoming])})"
-    pieces = pieces.selectExpr(
-        "*", f"{opening} AS _first", f"IF(false, {opening}, NULL) AS _next", "1L AS event_count"
-    )
-    hourly = _join_neighbours(pieces, keys, at, tracked)
-    inner_slice = "CASE WHEN _before > 0 AND _next IS NOT NULL THEN _slice END"
-    runs = _join_neighbours(_sliced(hourly, keys, inner_slice), keys, at, tracked)
-    return runs.selectExpr(
-        *map(quoted, columns),
+    fresh = [f"{opening} AS _first", f"IF(false, {opening}, NULL) AS _next", "1L AS event_count"]
+
+    def sliced(rows: DataFrame, piece_columns: Sequence[str], slice_sql: str) -> DataFrame:
+        grouping = [f"{slice_sql} AS _slice", f"{key_hash(keys)} AS _hash"]
+        return rows.selectExpr(*columns, *piece_columns, *grouping)
+
+    pieces = sliced(events.where(f"NOT {hot.matches}"), fresh, "bigint(NULL)")
+    if hot:
+        crowded = events.where(hot.matches)
+        if precedence:
+            crowded = latest_by(crowded, [*keys, at], precedence)
+        hours = _join_neighbours(sliced(crowded, fresh, hour_number(quoted(at))), keys, at, tracked)
+        settled = "CASE WHEN NOT _leads AND _next IS NOT NULL THEN _slice END"
+        pieces = pieces.union(sliced(hours, ["_first", "_next", "event_count"], settled))
+    if precedence:
+        following = f"lead({quoted(at)}) OVER ({_in_order(keys, at)}, {', '.join(precedence)})"
+        pieces = pieces.selectExpr("*", f"{following} <=> {quoted(at)} AS _loses").where("NOT _loses")
+
+    return _join_neighbours(pieces, keys, at, tracked).selectExpr(
+        *columns,
         f"_first.{quoted(at)} AS start_at",
         f"_next.{quoted(at)} AS end_at",
         "event_count",
-        "_slice IS NULL AND _before = 0 AS is_first",
+        "_leads AND _slice IS NULL AS is_first",
         *(f"_next.{quoted(name)} AS {quoted('next_' + name)}" for name in upcoming),
     )
 
@@ -62,41 +73,34 @@ def current_versions(versions: DataFrame) -> DataFrame:
     return versions.where("end_at IS NULL AND start_at IS NOT NULL")
 
 
-def _sliced(pieces: DataFrame, keys: Sequence[str], slice_sql: str) -> DataFrame:
-    sliced = with_columns(pieces, {"_slice": slice_sql})
-    return with_columns(sliced, {"_hash": key_hash([*keys, "_slice"])})
-
-
-def _partition(keys: Sequence[str]) -> str:
-    return f"PARTITION BY _hash, {listed(keys)}, _slice"
+def _in_order(keys: Sequence[str], at: str) -> str:
+    return f"PARTITION BY _hash, {listed(keys)}, _slice ORDER BY {quoted(at)}"
 
 
 def _join_neighbours(
     pieces: DataFrame, keys: Sequence[str], at: str, tracked: Sequence[str]
 ) -> DataFrame:
-    """Merge the neighbouring pieces of each slice that belong to one run.
+    """Merge the neighbouring pieces of each slice that belong to one run; the last one stays.
 
-    A piece knows its ``_first`` event and, once it has ended, the ``_next`` one; an ended piece
-    joins nothing after it. The result has ``_before``, the number of earlier events in the slice.
+    A piece knows its ``_first`` event and, once it has ended, the ``_next`` one. An ended piece
+    joins nothing after it. ``_leads`` marks the first piece that is left in a slice.
     """
-    in_order = f"{_partition(keys)} ORDER BY {quoted(at)}"
+    in_order = _in_order(keys, at)
     so_far = f"{in_order} ROWS UNBOUNDED PRECEDING"
-    state = f"struct({listed(tracked)})"
-    open_state = f"CASE WHEN _next IS NULL THEN {state} END"
-    marked = with_columns(
-        pieces,
-        {
-            "_opens": f"NOT (lag({open_state}) OVER ({in_order}) <=> {state})",
-            "_closes": f"_next IS NOT NULL OR NOT (lead({state}) OVER ({in_order}) <=> {state})",
-            "_next": f"coalesce(_next, lead(_first) OVER ({in_order}))",
-            "_through": f"sum(event_count) OVER ({so_far})",
-        },
-    )
-    spanned = with_columns(
-        marked,
+    same = (f"lead({name}) OVER ({in_order}) <=> {name}" for name in map(quoted, tracked))
+    last_pieces = pieces.selectExpr(
+        "*",
+        f"{' AND '.join(same)} AS _unchanged",
+        f"lead(_first) OVER ({in_order}) AS _following",
+        f"min(_first) OVER ({so_far}) AS _earliest",
+        f"sum(event_count) OVER ({so_far}) AS _through",
+    ).where("_next IS NOT NULL OR _following IS NULL OR NOT _unchanged")
+    return with_columns(
+        last_pieces,
         {
-            "_first": f"last(CASE WHEN _opens THEN _first END, true) OVER ({so_far})",
-            "_before": f"max(CASE WHEN _opens THEN _through - event_count END) OVER ({so_far})",
+            "_first": f"coalesce(lag(_following) OVER ({in_order}), _earliest)",
+            "_next": "coalesce(_next, _following)",
+            "event_count": f"_through - lag(_through, 1, 0) OVER ({in_order})",
+            "_leads": f"lag(false, 1, true) OVER ({in_order})",
         },
     )
-    return with_columns(spanned.where("_closes"), {"event_count": "_through - _before"})

@@ -5,10 +5,11 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 
-from tierline.functions.sql import aliased, listed, quoted, with_columns
+from tierline.functions.sql import aliased, listed, quoted
 from tierline.functions.times import microseconds
 from tierline.operators.aggregate import summarize
 from tierline.operators.latest import key_hash
+from tierline.operators.skew import HotKeys
 from tierline.session import checkpoint
 
 SLICE_MICROSECONDS = 3_600_000_000
@@ -22,6 +23,7 @@ def running(
     keys: Sequence[str],
     at: str,
     aggregates: Mapping[str, tuple[str, str]],
+    hot: HotKeys,
     *,
     strictly_before: bool = False,
 ) -> DataFrame:
@@ -30,35 +32,33 @@ def running(
     ``aggregates`` maps a new column to a function (``sum``, ``min`` or ``max``) and its SQL input.
     With ``strictly_before``, rows at the same time are left out.
 
-    Each hour of a key is scanned on its own, after one extra row that stands for all earlier hours.
-    Only these extra rows, one per hour, are ever ordered by key alone.
+    Each hour of a hot key is scanned on its own, after one extra row that stands for all earlier
+    hours. Only these extra rows, one per hour, are ever ordered by that key alone.
     """
-    columns = rows.columns
     inputs = {name: sql for name, (_, sql) in aggregates.items()}
     folds = {name: f"{function}({quoted(name)})" for name, (function, _) in aggregates.items()}
     tick = microseconds(quoted(at))
-    sliced = rows.selectExpr("*", *aliased(inputs), f"{tick} AS _tick").selectExpr(
-        "*", f"_tick - pmod(_tick, {SLICE_MICROSECONDS}) AS _slice"
-    )
+    hour = f"CASE WHEN {hot.matches} THEN {tick} - pmod({tick}, {SLICE_MICROSECONDS}) END"
+    by_key = f"PARTITION BY {key_hash(keys)}, {listed(keys)}"
+    sliced = rows.selectExpr("*", *aliased(inputs), f"{tick} AS _tick", f"{hour} AS _slice")
 
-    earlier_hours = f"""PARTITION BY _hash, {listed(keys)} ORDER BY _slice
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
-    hours = summarize(sliced, [f"{key_hash(keys)} AS _hash", *map(quoted, keys), "_slice"], **folds)
-    carried = hours.selectExpr(
-        *map(quoted, keys),
-        "_slice",
-        "_slice - 1 AS _tick",
-        *aliased({name: f"{fold} OVER ({earlier_hours})" for name, fold in folds.items()}),
-    ).dropna("all", subset=list(folds))
+    if hot:
+        earlier_hours = f"{by_key} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        hours = summarize(sliced.where(hot.matches), [*map(quoted, keys), "_slice"], **folds)
+        carried = hours.selectExpr(
+            *map(quoted, keys),
+            "_slice",
+            "_slice - 1 AS _tick",
+            *aliased({name: f"{fold} OVER ({earlier_hours})" for name, fold in folds.items()}),
+        )
+        sliced = sliced.unionByName(carried, allowMissingColumns=True)
 
-    this_hour = f"""PARTITION BY {key_hash([*keys, "_slice"])}, {listed(keys)}, _slice
-        ORDER BY _tick
-        RANGE BETWEEN UNBOUNDED PRECEDING AND {"1 PRECEDING" if strictly_before else "CURRENT ROW"}"""
-    scanned = with_columns(
-        sliced.unionByName(carried, allowMissingColumns=True),
-        {name: f"{fold} OVER ({this_hour})" for name, fold in folds.items()},
-    )
-    return scanned.where("_tick >= _slice").selectExpr(*map(quoted, [*columns, *aggregates]))
+    last = "1 PRECEDING" if strictly_before else "CURRENT ROW"
+    so_far = f"{by_key}, _slice ORDER BY _tick RANGE BETWEEN UNBOUNDED PRECEDING AND {last}"
+    return sliced.selectExpr(
+        *map(quoted, rows.columns),
+        *aliased({name: f"{fold} OVER ({so_far})" for name, fold in folds.items()}),
+    ).where(f"{quoted(at)} IS NOT NULL")
 
 
 def rank_all(rows: DataFrame, order: Sequence[Column], rank: str) -> tuple[DataFrame, int]:

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from tierline.functions.sql import listed, quoted
 from tierline.operators.aggregate import summarize
 
-ROWS_PER_SALT = 20_000
+# A key with more rows than this is hot.
+ROWS_PER_SALT = 10_000
 SAMPLE_FRACTION = 0.01
 
 
@@ -28,6 +29,14 @@ class HotKeys:
     key: str
     hashes_by_salts: Mapping[int, Sequence[int]] = field(default_factory=dict)
 
+    def __bool__(self) -> bool:
+        return bool(self.hashes_by_salts)
+
+    @property
+    def matches(self) -> str:
+        """SQL that is true for the rows of hot keys and false for all others."""
+        return f"({self._by_salts(lambda salts: '1L')} = 1L)"
+
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give every row one ``_salt``.
 
@@ -41,7 +50,7 @@ class HotKeys:
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat every row once for each ``_salt`` of its key."""
-        if not self.hashes_by_salts:
+        if not self:
             return self.scatter(rows)
         last_salt = self._by_salts(lambda salts: f"{salts - 1}L")
         return rows.selectExpr("*", f"explode(sequence(0L, {last_salt})) AS _salt")
@@ -58,17 +67,17 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> HotKeys:
     """Estimate from one pass over the column which of its values are too frequent for one task.
 
-    No more values are collected than there are shuffle partitions: any further value holds less
-    than one partition's fair share of the rows.
+    At most four values per shuffle partition are collected. Any further value holds less than a
+    quarter of one partition's fair share of the rows.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample = rows.selectExpr(f"xxhash64({quoted(key)}) AS hashed").sample(SAMPLE_FRACTION, seed=0)
-    needed = f"ceil(count(*) / {SAMPLE_FRACTION * rows_per_salt})"
+    needed = f"ceil(count(*) / double({SAMPLE_FRACTION * rows_per_salt}))"
     hottest = (
         summarize(sample, ["hashed"], salts=needed)
         .where("salts > 1")
         .orderBy("salts", ascending=False)
-        .limit(partitions)
+        .limit(4 * partitions)
     )
     hashes_by_salts = defaultdict(list)
     for hashed, salts in hottest.collect():
@@ -79,6 +88,6 @@ def find_hot_keys(rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT)
 
 def salted_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``lookup`` of one row per key; ``how`` is inner, left, semi or anti."""
-    if not hot.hashes_by_salts:
+    if not hot:
         return rows.join(lookup, hot.key, how)
     return hot.scatter(rows).join(hot.replicate(lookup), [hot.key, "_salt"], how).drop("_salt")

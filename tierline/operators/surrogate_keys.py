@@ -1,26 +1,23 @@
-"""Issue surrogate keys without a central counter."""
-
-from collections.abc import Sequence
+"""Issue surrogate keys without a central counter and without a shuffle."""
 
 from pyspark.sql import DataFrame
 
-from tierline.functions.sql import listed, quoted, with_columns
-from tierline.operators.latest import key_hash
+from tierline.functions.sql import quoted, with_columns
+from tierline.operators.running import POSITION_BITS
 
-STRIPES = 65_536
+MAX_PARTITIONS = 2**20
 
 
-def assign_keys(rows: DataFrame, key: str, identity: Sequence[str], above: int = 0) -> DataFrame:
+def assign_keys(rows: DataFrame, key: str, above: int = 0) -> DataFrame:
     """Give each row that has no ``key`` yet a unique number greater than ``above``.
 
-    Rows are hashed by their unique ``identity`` into stripes, and each stripe counts on its own
-    through the numbers that are congruent to it. Unlike a plain hash this cannot collide, and
-    unlike a position it comes out the same when a task is retried. Keys have gaps.
+    Each partition counts through its own residue class, so keys have gaps but, unlike hashes, never
+    collide. Unlike ``monotonically_increasing_id`` they leave room for a million more runs. A key is
+    final only once it is stored: write the result, and join to what was written.
     """
-    if key not in rows.columns:
-        rows = rows.selectExpr("*", f"CAST(NULL AS BIGINT) AS {quoted(key)}")
-    stripe = f"pmod({key_hash(identity)}, {STRIPES})"
-    turn = f"""row_number() OVER (
-        PARTITION BY {stripe} ORDER BY {quoted(key)} NULLS FIRST, {listed(identity)})"""
-    fresh = f"{above}L + 1 + {stripe} + ({turn} - 1L) * {STRIPES}"
-    return with_columns(rows, {key: f"coalesce({quoted(key)}, {fresh})"})
+    partition = f"""IF(spark_partition_id() < {MAX_PARTITIONS}, spark_partition_id(),
+        raise_error('too many partitions to assign keys'))"""
+    position = f"monotonically_increasing_id() % {2**POSITION_BITS}"
+    fresh = f"{above + 1}L + {partition} + {position} * {MAX_PARTITIONS}"
+    given = quoted(key) if key in rows.columns else "NULL"
+    return with_columns(rows, {key: f"coalesce({given}, {fresh})"})

@@ -1,5 +1,6 @@
 """A dimension: the versions of each entity of an event log, with surrogate keys."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -15,7 +16,7 @@ from tierline.operators.history import fold_runs
 from tierline.operators.latest import latest_by
 from tierline.operators.skew import HotKeys
 from tierline.operators.surrogate_keys import assign_keys
-from tierline.plans.event_log import EventLog, driven_by
+from tierline.plans.event_log import Bronze, EventLog, driven_by
 from tierline.plans.feed import WRITE_STAMP, Feed
 from tierline.sources.tables import DELETED, TableSpec
 
@@ -75,18 +76,24 @@ class Dimension:
         columns = {self.surrogate_key: "bigint", **self.version_columns, **WRITE_STAMP}
         return TableSpec(self.name, self.comment, columns, (self.surrogate_key,))
 
-    def fold(self, events: DataFrame) -> DataFrame:
+    def fold(self, events: DataFrame, hot: HotKeys, *, repeats: bool = False) -> DataFrame:
         """The versions of a first build, in which every entity is seeded.
 
-        A seed equals the first event, so all it does here is move the first version's start.
+        A seed equals the first event, so all it does here is move the first version's start. With
+        ``repeats``, the events have not been through the log's deduplication yet.
         """
-        runs = self._runs(events, self.log.sequence)
+        runs = self._runs(events, self.log.sequence, hot, self.log.tie_breaks if repeats else [])
         if self.seeded:
             runs = with_columns(
                 runs, {"start_at": f"IF(is_first, least(start_at, {SEED_START}), start_at)"}
             )
         return runs.select(*self.version_columns)
 
+    def derive(self, bronze: Bronze) -> DataFrame:
+        """The versions of a first build, straight from Bronze. The fold also drops the repeats."""
+        hot = self.log.hot_keys(bronze)
+        return self.fold(self.log.enrich(self.log.accepted(bronze), bronze, hot), hot, repeats=True)
+
     def seeds(self, first_events: DataFrame) -> DataFrame:
         """Copies of the earliest events of the first build, unless they predate the seed's start."""
         sequence = self.log.sequence
@@ -95,7 +102,7 @@ class Dimension:
             f"{sequence} > {SEED_START}"
         )
 
-    def refold(self, events: DataFrame, seeds: DataFrame) -> DataFrame:
+    def refold(self, events: DataFrame, seeds: DataFrame, hot: HotKeys) -> DataFrame:
         """The versions of a later build, from all events of its entities and their old seeds.
 
         Stored versions are not enough for this: A, A folds into one version, which no longer knows
@@ -104,7 +111,8 @@ class Dimension:
         placed = events.selectExpr("*", f"{self.log.sequence} AS _at", "true AS _real").unionByName(
             seeds.selectExpr("*", f"{SEED_START} AS _at", "false AS _real")
         )
-        return self._runs(placed, "_at", "_real").select(*self.version_columns)
+        runs = self._runs(placed, "_at", hot, ["_real"] if self.seeded else [])
+        return runs.select(*self.version_columns)
 
     def coverage(self, events: DataFrame, versions: DataFrame | None = None) -> DataFrame:
         """Per ``natural_id``, the times ``first_event_at`` and ``first_start_at``.
@@ -125,7 +133,7 @@ class Dimension:
         if known is not None:
             old_keys = known.select(*self.identity, self.surrogate_key)
             versions = versions.join(old_keys, self.identity, "left")
-        return assign_keys(versions, self.surrogate_key, self.identity, above)
+        return assign_keys(versions, self.surrogate_key, above)
 
     def changes(self, stored: DataFrame, versions: DataFrame, above: int) -> DataFrame:
         """What to merge so that ``stored`` rows become ``versions``. Equal rows are left out."""
@@ -137,7 +145,7 @@ class Dimension:
             .where("NOT (old <=> new)")
             .selectExpr(key, *self.identity, "new.*", f"new IS NULL AS {DELETED}")
         )
-        return assign_keys(differing, key, self.identity, above)
+        return assign_keys(differing, key, above)
 
     def unknown_member(self, spark: SparkSession) -> DataFrame:
         """The reserved row. It has no start, so no fact can match it by id and date."""
@@ -150,6 +158,6 @@ class Dimension:
         columns = {self.surrogate_key: self.surrogate_key, self.start_column: "start_at"}
         return as_of_join(facts, versions, hot, day, columns)
 
-    def _runs(self, events: DataFrame, at: str, *last_resort: str) -> DataFrame:
-        precedence = [*map(driven_by, self.preferred), *last_resort]
-        return fold_runs(events, [self.natural_key], at, self.tracked, precedence=precedence)
+    def _runs(self, events: DataFrame, at: str, hot: HotKeys, ties: Sequence[str]) -> DataFrame:
+        precedence = [*map(driven_by, self.preferred), *ties]
+        return fold_runs(events, [self.natural_key], at, self.tracked, hot, precedence=precedence)

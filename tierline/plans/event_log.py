@@ -49,6 +49,11 @@ class EventLog:
     def attributes(self) -> dict[str, str]:
         return {name: kind for feed in self.feeds for name, kind in feed.attributes.items()}
 
+    @cached_property
+    def tie_breaks(self) -> list[str]:
+        """The precedence among the rows of one feed, key and time."""
+        return list(dict.fromkeys(term for feed in self.feeds for term in feed.tie_breaks))
+
     @cached_property
     def table(self) -> TableSpec:
         columns = {
@@ -82,7 +87,7 @@ class EventLog:
 
     def events(self, bronze: Bronze) -> DataFrame:
         """The accepted rows, one per feed, key and time, not yet enriched."""
-        precedence = dict.fromkeys(term for feed in bronze for term in feed.precedence)
+        precedence = dict.fromkeys(term for feed in bronze for term in feed.tie_breaks)
         identity = [self.key, self.sequence, "_driving_table"]
         return latest_by(self.accepted(bronze), identity, list(precedence))
 
@@ -131,13 +136,16 @@ class EventLog:
             )
             for feed in bronze
         }
-        known = running(self.events(bronze), [self.key], self.sequence, states).selectExpr(
+        hot = self.hot_keys(bronze)
+        known = running(self.events(bronze), [self.key], self.sequence, states, hot).selectExpr(
             self.key,
             self.sequence,
             "_driving_table",
             *(f"{feed.name}.{name}" for feed in bronze for name in self._of(feed, tracked)),
         )
-        runs = fold_runs(known, [self.key], self.sequence, tracked, precedence=["_driving_table"])
+        runs = fold_runs(
+            known, [self.key], self.sequence, tracked, hot, precedence=["_driving_table"]
+        )
         return runs.select(self.key, *tracked, "start_at", "end_at")
 
     @staticmethod

@@ -1,14 +1,17 @@
 """A feed: one entity that one source system delivers."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from tierline.functions.sql import with_columns
 from tierline.functions.times import earliness, first_midnight
 from tierline.operators import quality
+from tierline.operators.history import fold_runs
 from tierline.operators.latest import latest_by
+from tierline.operators.skew import HotKeys
 from tierline.sources.tables import TableSpec
 
 LINEAGE = {
@@ -58,10 +61,15 @@ class Feed:
         others = {*self.keys, self.sequence, *self.bronze_only}
         return {name: kind for name, kind in self.checks.types.items() if name not in others}
 
-    @cached_property
+    @property
+    def tie_breaks(self) -> list[str]:
+        """Of rows with one key and time, the first loaded wins, then the one with greater values."""
+        return [earliness("_ingested_at"), *self.attributes]
+
+    @property
     def precedence(self) -> list[str]:
-        """The newest row wins, then the one loaded first, then the one with greater values."""
-        return [self.sequence, earliness("_ingested_at"), *self.attributes]
+        """Of rows with one key, the newest wins."""
+        return [self.sequence, *self.tie_breaks]
 
     @cached_property
     def bronze(self) -> TableSpec:
@@ -88,15 +96,28 @@ class Feed:
         """The rejected and the suspicious rows."""
         return quality.findings(raw, self.checks, self.bronze.name)
 
-    def events(self, raw: DataFrame) -> DataFrame:
-        """The accepted rows that have a time, one per key and time."""
-        timed = self.accepted(raw).where(f"{self.sequence} IS NOT NULL")
-        return latest_by(timed, [*self.keys, self.sequence], self.precedence)
+    def timed(self, raw: DataFrame) -> DataFrame:
+        """The accepted rows that have a time."""
+        return self.accepted(raw).where(f"{self.sequence} IS NOT NULL")
+
+    def runs(
+        self, raw: DataFrame, tracked: Mapping[str, str], hot: HotKeys, upcoming: Sequence[str] = ()
+    ) -> DataFrame:
+        """Each key's runs of accepted rows over which the named expressions stay the same."""
+        rows = with_columns(self.timed(raw), tracked)
+        return fold_runs(
+            rows,
+            self.keys,
+            self.sequence,
+            list(tracked),
+            hot,
+            precedence=self.tie_breaks,
+            upcoming=upcoming,
+        )
 
     def in_force_by_day(self, raw: DataFrame) -> DataFrame:
         """The accepted rows that are a key's newest at some midnight, ready for an as-of join."""
-        timed = self.accepted(raw).where(f"{self.sequence} IS NOT NULL")
-        dated = timed.selectExpr("*", f"{first_midnight(self.sequence)} AS _day")
+        dated = self.timed(raw).selectExpr("*", f"{first_midnight(self.sequence)} AS _day")
         return latest_by(dated, [*self.keys, "_day"], self.precedence).selectExpr(
             *self.keys,
             *self.attributes,

@@ -66,7 +66,7 @@ class Extract:
 
     def versions(self, dimension: Dimension) -> DataFrame:
         """The versions of a dimension, without surrogate keys."""
-        return dimension.fold(dimension.log.derive(self.bronze(dimension.log.feeds)))
+        return dimension.derive(self.bronze(dimension.log.feeds))
 
     def waiting_lines(self) -> DataFrame:
         """Each waiting ``line`` beside the columns of its file."""

@@ -1,34 +1,22 @@
 """Queries that build Gold tables from the Bronze rows of an extract."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline.functions.sql import literal
-from tierline.jobs.domains import (
-    CUSTOMERS,
-    OPERATIONS,
-    PRODUCTS,
-    SALES,
-    Domain,
-    start_over,
-    update,
-    update_silver,
-)
-from tierline.jobs.facts import refresh_order_fact, repair_order_fact
+from tierline.jobs import facts
+from tierline.jobs.domains import CUSTOMERS, OPERATIONS, PRODUCTS, SALES, Domain, update_accepted
+from tierline.lakehouse import Lakehouse
 from tierline.operators.changes import side_by_side
-from tierline.plans.customers import DIM_CUSTOMER, SCORE_HISTORY
+from tierline.plans.customers import SCORE_HISTORY
 from tierline.plans.dimension import UNKNOWN_ID, UNKNOWN_KEY, Dimension
-from tierline.plans.products import DIM_PRODUCT, PRICE_HISTORY
+from tierline.plans.products import PRICE_HISTORY
 from tierline.plans.sales import FACT_ORDERS, ORDER_DIMENSIONS, ORDER_KEY
 from tierline.queries.extract import MIDYEAR, Extract
 from tierline.session import run_together
-from tierline.streaming.gold import add_unknown_member, update_dimension
+from tierline.streaming.gold import update_dimension
 from tierline.streaming.orders import DAILY_REVENUE, track_daily_revenue
 from tierline.streaming.silver import log_events
 
-DIMENSION_OF = {CUSTOMERS: DIM_CUSTOMER, PRODUCTS: DIM_PRODUCT}
-
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     """A version per customer and change of address, credit score or value class."""
@@ -42,7 +30,7 @@ def dim_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Each order of both channels, linked to the customer and product versions of its date."""
-    return _gold(spark, folder, SALES)
+    return _build_order_fact(Extract(spark, folder).lakehouse()).drop("_updated_at")
 
 
 def fact_inventory_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,22 +41,13 @@ def fact_inventory_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def fact_unknown_members(spark: SparkSession, folder: str) -> DataFrame:
     """The order fact with unmatched orders pointing at a reserved member of each dimension."""
     lakehouse = Extract(spark, folder).lakehouse()
-
-    def prepare(domain: Domain) -> None:
-        update_silver(lakehouse, domain)
-        if domain in DIMENSION_OF:
-            add_unknown_member(lakehouse, DIMENSION_OF[domain])
-            domain.gold_step(lakehouse)
-
-    run_together(spark, [partial(prepare, domain) for domain in (*SALES.needs, SALES)])
-    refresh_order_fact(lakehouse)
+    facts.use_unknown_members(lakehouse)
     members = (
         f"IF({d.surrogate_key} = {UNKNOWN_KEY}, {literal(UNKNOWN_ID)}, {d.natural_key}) "
         f"AS member_{d.natural_key}"
         for d in ORDER_DIMENSIONS
     )
-    fact = lakehouse.keyed(FACT_ORDERS).read()
-    return fact.selectExpr(
+    return _build_order_fact(lakehouse).selectExpr(
         *ORDER_KEY, "customer_id", "product_id", "customer_key", "product_key", *members, "amount"
     )
 
@@ -77,18 +56,12 @@ def fact_key_repair(spark: SparkSession, folder: str) -> DataFrame:
     """The links that change when a fact built on midyear dimensions is repaired after a rebuild."""
     extract = Extract(spark, folder)
     lakehouse = extract.lakehouse(loaded=SALES.feeds)
-
-    def rebuild(domain: Domain) -> None:
-        start_over(lakehouse, domain)
-        update_silver(lakehouse, domain)
-        update_dimension(lakehouse, DIMENSION_OF[domain], keep_keys=False)
-
     for run_no in extract.replay(lakehouse, CUSTOMERS.feeds + PRODUCTS.feeds, [MIDYEAR]):
         if run_no == 1:
-            update(lakehouse, *SALES.needs, SALES)
+            _build_order_fact(lakehouse)
         else:
-            run_together(spark, [partial(rebuild, domain) for domain in SALES.needs])
-    return repair_order_fact(lakehouse)
+            facts.rebuild_order_dimensions(lakehouse, keep_keys=False)
+    return facts.repair_order_fact(lakehouse)
 
 
 def score_history_late_repair(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,10 +104,24 @@ def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def _gold(spark: SparkSession, folder: str, domain: Domain) -> DataFrame:
     lakehouse = Extract(spark, folder).lakehouse()
-    update(lakehouse, *domain.needs, domain)
+    update_accepted(lakehouse, domain)
+    domain.gold_step(lakehouse)
     return lakehouse.keyed(domain.gold_table).read().drop("_updated_at")
 
 
+def _build_order_fact(lakehouse: Lakehouse) -> DataFrame:
+    """Store the Silver orders and both dimensions, and then the fact from those tables."""
+    run_together(
+        lakehouse.spark,
+        [
+            lambda: facts.rebuild_order_dimensions(lakehouse),
+            lambda: update_accepted(lakehouse, SALES),
+        ],
+    )
+    facts.refresh_order_fact(lakehouse)
+    return lakehouse.keyed(FACT_ORDERS).read()
+
+
 def _two_runs(spark: SparkSession, folder: str, history: Dimension) -> list[DataFrame]:
     """A history of one feed as it is stored at midyear and after all loads."""
     extract = Extract(spark, folder)

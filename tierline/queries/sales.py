@@ -6,7 +6,7 @@ from tierline.models.cancellation import cancellation_risk
 from tierline.operators.skew import find_hot_keys
 from tierline.plans.customers import CREDIT_SCORES, DIM_CUSTOMER
 from tierline.plans.products import DIM_PRODUCT
-from tierline.plans.sales import both_channels
+from tierline.plans.sales import CHANNELS, both_channels
 from tierline.queries.extract import LAST_QUARTER, MIDYEAR, Extract
 from tierline.reports import profiles, sales
 
@@ -49,7 +49,7 @@ def top_products_per_region(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """The status changes that the order merge overwrites, and how long they take."""
-    return sales.status_transitions(Extract(spark, folder).accepted_orders())
+    return sales.status_transitions(Extract(spark, folder).bronze(CHANNELS))
 
 
 def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:

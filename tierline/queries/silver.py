@@ -1,21 +1,27 @@
 """Queries that build Silver tables from the Bronze rows of an extract."""
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierline.jobs.domains import CUSTOMERS, OPERATIONS, PRODUCTS, SALES, Domain, update_silver
+from tierline.jobs.domains import (
+    CUSTOMERS,
+    OPERATIONS,
+    PRODUCTS,
+    SALES,
+    Domain,
+    update_accepted,
+    update_silver,
+)
 from tierline.jobs.facts import current_orders
 from tierline.lakehouse import Lakehouse
 from tierline.plans.customers import CREDIT_SCORES, CRM, CUSTOMER_LOG, SCORE_LOG
 from tierline.plans.inventory import STOCK
 from tierline.plans.products import PRODUCT_LOG
-from tierline.plans.sales import CHANNELS, CURRENT_ORDERS, ORDER_KEY
+from tierline.plans.sales import CHANNELS, ORDER_KEY
 from tierline.queries.extract import MIDYEAR, Extract
-from tierline.session import run_together
 from tierline.streaming import orders
-from tierline.streaming.silver import log_events, update_current_state
+from tierline.streaming.silver import log_events
 
 
 def silver_sales_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,8 +69,7 @@ def order_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     lakehouse = extract.lakehouse(loaded=())
     for run_no in extract.replay(lakehouse, CHANNELS, [MIDYEAR]):
         if run_no == 1:
-            states = CURRENT_ORDERS.values()
-            run_together(spark, [partial(update_current_state, lakehouse, s) for s in states])
+            update_accepted(lakehouse, SALES)
         else:
             orders.merge_and_publish_changes(lakehouse)
     return lakehouse.appended(orders.ORDER_CHANGES).read().drop("merge_no", "_updated_at")

@@ -10,7 +10,7 @@ from tierline.functions.sql import listed, literal, one_of
 from tierline.functions.times import date_literal, time_literal
 from tierline.operators.aggregate import summarize
 from tierline.operators.components import component_roots
-from tierline.operators.history import current_versions, fold_runs
+from tierline.operators.history import current_versions
 from tierline.operators.latest import Pick, key_hash, latest_by, latest_of_each
 from tierline.operators.running import rank_all, running
 from tierline.operators.skew import find_hot_keys, salted_join
@@ -62,9 +62,9 @@ def change_reasons(dimension: Dimension, versions: DataFrame) -> DataFrame:
 
 def address_history(raw_crm: DataFrame) -> DataFrame:
     """Each customer's numbered addresses from their real start, with the last contact details."""
-    events = CRM.events(raw_crm).select(*CRM.checks.types)
-    addresses = checkpoint(fold_runs(events, CRM.keys, CRM.sequence, ADDRESS))
-    return running(addresses, CRM.keys, "start_at", {"version_no": ("sum", "1")}).selectExpr(
+    hot = find_hot_keys(raw_crm, "customer_id")
+    addresses = CRM.runs(raw_crm, {name: name for name in ADDRESS}, hot)
+    return running(addresses, CRM.keys, "start_at", {"version_no": ("sum", "1")}, hot).selectExpr(
         "customer_id",
         "int(version_no) AS version_no",
         *CRM.attributes,

@@ -8,8 +8,9 @@ from tierline.functions.parsing import is_finite
 from tierline.functions.sql import aliased, listed
 from tierline.functions.times import date_literal
 from tierline.operators.aggregate import summarize
-from tierline.operators.history import current_versions, fold_runs
+from tierline.operators.history import current_versions
 from tierline.operators.latest import key_hash, latest_by
+from tierline.operators.skew import find_hot_keys
 from tierline.plans.inventory import STOCK_REPORTS
 from tierline.plans.sales import IS_SALE
 
@@ -53,10 +54,9 @@ def daily_levels(raw_reports: DataFrame, first_day: date, last_day: date) -> Dat
 
 def stockout_periods(raw_reports: DataFrame) -> DataFrame:
     """Every run of reports without stock, with the time and quantity of the report that ended it."""
-    reports = STOCK_REPORTS.events(raw_reports).selectExpr(
-        *STOCK_REPORTS.checks.types, "quantity_on_hand = 0 AS empty"
-    )
-    runs = fold_runs(reports, SHELF, "updated_at", ["empty"], upcoming=["quantity_on_hand"])
+    hot = find_hot_keys(raw_reports, "sku")
+    empty = {"empty": "quantity_on_hand = 0"}
+    runs = STOCK_REPORTS.runs(raw_reports, empty, hot, upcoming=["quantity_on_hand"])
     return runs.where("empty").selectExpr(
         *SHELF,
         "start_at",

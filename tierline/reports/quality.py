@@ -9,7 +9,7 @@ from tierline.functions.times import hours_between, month_of
 from tierline.operators.aggregate import summarize
 from tierline.operators.quality import REJECTION, WARNING, evaluate, raw_field, typed
 from tierline.operators.running import running
-from tierline.operators.skew import salted_join
+from tierline.operators.skew import find_hot_keys, salted_join
 from tierline.plans.event_log import Bronze, EventLog, driven_by
 from tierline.plans.feed import Feed
 from tierline.plans.sales import ORDER_KEY, both_channels
@@ -105,11 +105,14 @@ def feed_lateness(bronze: Bronze) -> DataFrame:
 
     rows = union_all(map(arrivals, bronze), pad=True)
     keys = [name for name in rows.columns if name not in ("sequence", "_ingested_at")]
+    first_keys = union_all(raw.selectExpr(f"{f.keys[0]} AS key_0") for f, raw in bronze.items())
+    hot = find_hot_keys(first_keys, "key_0")
     compared = running(
-        summarize(rows, rows.columns, copies="count(*)"),
+        summarize(rows, rows.columns, copies="count(*)") if hot else rows.selectExpr("*", "1L copies"),
         keys,
         "_ingested_at",
         {"newest_before": ("max", "sequence")},
+        hot,
         strictly_before=True,
     )
     return summarize(

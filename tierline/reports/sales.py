@@ -14,11 +14,12 @@ from tierline.functions.parsing import is_finite
 from tierline.functions.times import date_literal, hours_between, month_of, time_literal
 from tierline.operators.aggregate import summarize
 from tierline.operators.as_of import as_of_join
-from tierline.operators.history import current_versions, fold_runs
+from tierline.operators.history import current_versions
 from tierline.operators.latest import Pick, latest_by, latest_of_each
-from tierline.operators.skew import HotKeys
+from tierline.operators.skew import HotKeys, find_hot_keys
 from tierline.plans.customers import SCORE_RANGE
-from tierline.plans.sales import IS_SALE, ORDER_KEY, ORDER_PRECEDENCE
+from tierline.plans.event_log import Bronze
+from tierline.plans.sales import IS_SALE, ORDER_KEY, ORDER_PRECEDENCE, both_channels
 
 ORDER_MONTH = f"{month_of('order_date')} AS order_month"
 TOTALS = {"order_count": "count(*)", "units": "sum(quantity)", "revenue": "sum(amount)"}
@@ -137,19 +138,14 @@ def top_products(orders: DataFrame, products: DataFrame, places: int = 10) -> Da
     )
 
 
-def status_transitions(accepted_rows: DataFrame) -> DataFrame:
+def status_transitions(bronze: Bronze) -> DataFrame:
     """How often orders moved from one status to another, and after how many hours.
 
-    The order merge keeps only the last status, so this needs all accepted rows of both channels.
+    The order merge keeps only the last status, so this goes back to the Bronze rows.
     """
-    sent_at = "_source_file_modified_at"
-    reports = latest_by(accepted_rows, [*ORDER_KEY, sent_at], ORDER_PRECEDENCE)
-    stages = fold_runs(
-        reports.select(*ORDER_KEY, sent_at, "status"),
-        ORDER_KEY,
-        sent_at,
-        ["status"],
-        upcoming=["status"],
+    hot = find_hot_keys(both_channels(lambda feed: bronze[feed].select("order_id")), "order_id")
+    stages = both_channels(
+        lambda feed: feed.runs(bronze[feed], {"status": "status"}, hot, upcoming=["status"])
     )
     hours = hours_between("start_at", "end_at")
     return summarize(

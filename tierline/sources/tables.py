@@ -156,15 +156,18 @@ class AppendTable(Table):
 
     def read(self, commits: Sequence[str] | None = None) -> DataFrame:
         """All rows as of now, or only those of the named commits."""
-        if commits is not None:
-            return self._scan(self._columns(), [f"{self.folder}/{name}" for name in commits])
-        own = [self.folder] if self._files.exists(self.folder) else []
-        return self._scan(self._columns(), own + ([self._adopted] if self._adopted else []))
+        if commits is None:
+            return self._scan(self.columns(), self._all_folders())
+        return self._scan(self.columns(), [f"{self.folder}/{name}" for name in commits])
+
+    def read_declared(self) -> DataFrame:
+        """All rows as of now, without looking for further columns."""
+        return self._scan(self.spec.columns, self._all_folders())
 
-    def stream(self) -> DataFrame:
-        """The rows as a stream that delivers each of them once."""
+    def stream(self, columns: Mapping[str, str] | None = None) -> DataFrame:
+        """A stream that delivers each row once, with the declared or the given columns."""
         self._files.make_folder(self.folder)
-        reader = file_stream(self.spark).schema(schema_text(self._columns()))
+        reader = file_stream(self.spark).schema(schema_text(columns or self.spec.columns))
         own = reader.parquet(self.folder)
         if not self._adopted:
             return own
@@ -176,7 +179,8 @@ class AppendTable(Table):
         """Folders that no new read uses any more and that a retention job may remove."""
         return [f"{self._home}/{generation}" for generation in self._generations[:-1]]
 
-    def _columns(self) -> dict[str, str]:
+    def columns(self) -> dict[str, str]:
+        """The declared columns, and any others that adopted or appended rows have."""
         columns = dict(self.spec.columns)
         if self._adopted:
             adopted = self.spark.read.parquet(self._adopted, recursiveFileLookup=True).dtypes
@@ -187,6 +191,10 @@ class AppendTable(Table):
                 columns |= self._notes(f"{self.folder}/{name}")["columns"]
         return columns
 
+    def _all_folders(self) -> list[str]:
+        own = [self.folder] if self._files.exists(self.folder) else []
+        return [*own, self._adopted] if self._adopted else own
+
 
 class KeyedTable(Table):
     """A table of one row per key, published in whole versions.

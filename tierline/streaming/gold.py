@@ -6,52 +6,63 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tierline.lakehouse import Lakehouse
+from tierline.operators.skew import find_hot_keys
 from tierline.plans.dimension import Dimension
+from tierline.session import run_together
 from tierline.sources.tables import Batch, KeyedTable, TableSpec
 from tierline.streaming.flow import run_flow, stamped
 from tierline.streaming.touched import touched_by
 
 
-def update_dimension(lakehouse: Lakehouse, dimension: Dimension, keep_keys: bool = True) -> None:
+def update_dimension(lakehouse: Lakehouse, dimension: Dimension) -> None:
     """Bring a dimension up to date with its event log.
 
     The first run folds the whole log and seeds its entities; it notes which commits of the log it
     saw, and that fixes the seeds for good. A later run folds again only the entities with new
     events, from all their events, and merges the versions that differ.
-
-    A dimension that was started over takes the keys of surviving versions from its last published
-    state, unless ``keep_keys`` is false. No key is ever issued twice either way.
     """
     log, table = lakehouse.appended(dimension.log.table), lakehouse.keyed(dimension.table)
+    key = dimension.natural_key
 
-    def build(batch: Batch, above: int) -> None:
+    def build(batch: Batch) -> None:
         commits = log.commits()
-        known = table.read() if keep_keys and table.version() else None
-        rows = dimension.with_keys(dimension.fold(log.read(commits)), known, above)
-        has_unknown_member = table.notes().get("has_unknown_member", False)
-        if has_unknown_member:
-            rows = rows.unionByName(dimension.unknown_member(lakehouse.spark))
-        table.replace(
-            stamped(rows),
-            batch,
-            keys_issued=above,
-            seeded_from=commits if dimension.seeded else [],
-            has_unknown_member=has_unknown_member,
+        events = log.read(commits)
+        versions = dimension.fold(events, find_hot_keys(events, key))
+        _publish(table, dimension, versions, batch, seeded_from=commits if dimension.seeded else [])
+
+    def merge(new_events: DataFrame, batch: Batch) -> None:
+        events = log.read()
+        narrow, hot, above = run_together(
+            lakehouse.spark,
+            [
+                lambda: touched_by(new_events, key),
+                lambda: find_hot_keys(events, key),
+                lambda: _greatest_key_issued(table, dimension),
+            ],
         )
-
-    def store(new_events: DataFrame, batch: Batch) -> None:
-        if table.holds(batch):
-            return
-        above = _greatest_key_issued(table, dimension)
-        if batch.number == 0:
-            return build(batch, above)
-        narrow = touched_by(new_events, dimension.natural_key)
         seeds = dimension.seeds(narrow(log.read(table.notes()["seeded_from"])))
-        versions = dimension.refold(narrow(log.read()), seeds)
+        versions = dimension.refold(narrow(events), seeds, hot)
         changes = dimension.changes(narrow(table.read()), versions, above)
         table.merge(stamped(changes), batch, keys_issued=above)
 
-    run_flow(log.stream().select(dimension.natural_key), table, "events", store)
+    def store(new_events: DataFrame, batch: Batch) -> None:
+        if batch.number == 0:
+            build(batch)
+        else:
+            merge(new_events, batch)
+
+    run_flow(log.stream().select(key), table, "events", store)
+
+
+def rebuild_dimension(lakehouse: Lakehouse, dimension: Dimension, keep_keys: bool = True) -> None:
+    """Publish a dimension straight from Bronze in one batch job, without waiting for its log.
+
+    This is the quickest way to a first or a repaired dimension; later updates take over from it.
+    """
+    bronze = {feed: lakehouse.appended(feed.bronze).read_declared() for feed in dimension.log.feeds}
+    table = lakehouse.keyed(dimension.table)
+    table.start_over()
+    _publish(table, dimension, dimension.derive(bronze), keep_keys=keep_keys)
 
 
 def add_unknown_member(lakehouse: Lakehouse, dimension: Dimension) -> None:
@@ -75,6 +86,23 @@ def refresh_view(
         table.replace(stamped(query()), built_from=built_from)
 
 
+def _publish(
+    table: KeyedTable,
+    dimension: Dimension,
+    versions: DataFrame,
+    batch: Batch | None = None,
+    keep_keys: bool = True,
+    **notes: Any,
+) -> None:
+    """Replace a whole dimension. Surviving versions can keep their keys; none is issued twice."""
+    above = _greatest_key_issued(table, dimension)
+    rows = dimension.with_keys(versions, table.read() if keep_keys and above else None, above)
+    unknown_member = table.notes().get("has_unknown_member", False)
+    if unknown_member:
+        rows = rows.unionByName(dimension.unknown_member(table.spark))
+    table.replace(stamped(rows), batch, keys_issued=above, has_unknown_member=unknown_member, **notes)
+
+
 def _greatest_key_issued(table: KeyedTable, dimension: Dimension) -> int:
     """The note covers the keys of versions that have been deleted since."""
     if table.version() is None:

@@ -18,13 +18,13 @@ MergeListener = Callable[[DataFrame, DataFrame, Batch], None]
 
 def record_findings(lakehouse: Lakehouse, feed: Feed) -> None:
     """Append the feed's new rejected and suspicious rows to its findings table."""
-    table = lakehouse.appended(feed.findings_table)
+    bronze, table = lakehouse.appended(feed.bronze), lakehouse.appended(feed.findings_table)
 
     def store(found: DataFrame, batch: Batch) -> None:
         # Findings are sparse; without a rebalance every input split would leave a tiny file.
         table.append(stamped(found, "_checked_at").hint("rebalance"), batch)
 
-    run_flow(feed.findings(lakehouse.appended(feed.bronze).stream()), table, feed.name, store)
+    run_flow(feed.findings(bronze.stream(bronze.columns())), table, feed.name, store)
 
 
 def upsert(
@@ -78,9 +78,7 @@ def log_events(lakehouse: Lakehouse, log: EventLog, feed: Feed) -> None:
 
     def store(raw: DataFrame, batch: Batch) -> None:
         events = log.events({feed: raw})
-        others = {
-            other: lakehouse.appended(other.bronze).read() for other in log.feeds if other != feed
-        }
+        others = {f: lakehouse.appended(f.bronze).read_declared() for f in log.feeds if f != feed}
         if batch.number > 0:
             narrow = touched_by(raw, log.key)
             logged = narrow(table.read(table.commits(batch.flow)))
