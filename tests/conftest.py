@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tierline.lakehouse import Lakehouse
+from tierline.operators.skew import HOT_ROWS_SETTING
 from tierline.session import build_session
 
 
@@ -24,6 +25,15 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def large_spark(spark):
+    """A session in which no table counts as small, and a handful of rows can make a key hot."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(HOT_ROWS_SETTING, "5")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds the sample extracts."""

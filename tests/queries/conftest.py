@@ -1,4 +1,7 @@
-"""Every query is checked over a sample extract, an awkward one and an empty one."""
+"""Every query is checked over a sample extract, an awkward one and an empty one.
+
+The awkward one is run a second time as ``large``, with the plans that large, skewed tables get.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -7,14 +10,16 @@ import pytest
 from tests.awkward_extract import awkward_tables
 from tests.support import read_extract, rows_of, write_extract
 
-EXTRACTS = ("sample", "awkward", "empty")
+EXTRACTS = ("sample", "awkward", "large", "empty")
 
 
 @pytest.fixture(scope="session")
 def folders(data_dir, tmp_path_factory):
+    awkward = write_extract(tmp_path_factory.mktemp("awkward"), awkward_tables())
     return {
         "sample": str(data_dir / "sf0.01"),
-        "awkward": write_extract(tmp_path_factory.mktemp("awkward"), awkward_tables()),
+        "awkward": awkward,
+        "large": awkward,
         "empty": write_extract(tmp_path_factory.mktemp("empty"), {}),
     }
 
@@ -25,14 +30,16 @@ def contents(folders):
 
 
 @pytest.fixture(scope="package")
-def started(request, spark, folders):
+def started(request, spark, large_spark, folders):
     """Small queries mostly wait, so those of all selected tests run ahead, several at a time."""
-    cases = (item.callspec.params for item in request.session.items if "result" in item.fixturenames)
+
+    def run(query, extract):
+        return rows_of(query(large_spark if extract == "large" else spark, folders[extract]))
+
+    tests = (item for item in request.session.items if "result" in item.fixturenames)
+    cases = ((test.callspec.params["query"], test.callspec.params["extract"]) for test in tests)
     pool = ThreadPoolExecutor(6)
-    yield {
-        (query, extract): pool.submit(lambda q, folder: rows_of(q(spark, folder)), query, folders[extract])
-        for query, extract in dict.fromkeys((case["query"], case["extract"]) for case in cases)
-    }
+    yield {case: pool.submit(run, *case) for case in dict.fromkeys(cases)}
     pool.shutdown(cancel_futures=True)
 
 

@@ -1,25 +1,38 @@
-"""The Gold facts."""
+"""The Gold facts. Each notes the versions of its inputs, so a run without news writes nothing."""
 
+from collections.abc import Mapping
+from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tierline.functions.sql import literal
+from tierline.functions.sql import listed, literal, union_all
 from tierline.lakehouse import Lakehouse
-from tierline.operators.changes import side_by_side
+from tierline.operators.touched import KeyFilter
 from tierline.plans.inventory import STOCK, STOCK_SNAPSHOT, stock_snapshot
 from tierline.plans.sales import (
     CURRENT_ORDERS,
     FACT_ORDERS,
     ORDER_DIMENSIONS,
     ORDER_KEY,
+    ORDER_VALUES,
     both_channels,
     link_orders,
     point_at_unknown_members,
 )
 from tierline.session import run_together
 from tierline.streaming.flow import stamped
-from tierline.streaming.gold import add_unknown_member, rebuild_dimension, refresh_view
+from tierline.streaming.gold import add_unknown_member, rebuild_dimension
+
+FACT_INPUTS = tuple(source.table for source in (*CURRENT_ORDERS.values(), *ORDER_DIMENSIONS))
+
+# A repair leaves the former links in the fact's files, where ordinary readers do not look.
+FORMER_STARTS = {dimension: f"_former_{dimension.start_column}" for dimension in ORDER_DIMENSIONS}
+REPAIRED_FACT = replace(
+    FACT_ORDERS,
+    columns={**FACT_ORDERS.columns, **dict.fromkeys(FORMER_STARTS.values(), "timestamp_ntz")},
+)
 
 
 def current_orders(lakehouse: Lakehouse) -> DataFrame:
@@ -27,26 +40,44 @@ def current_orders(lakehouse: Lakehouse) -> DataFrame:
     return both_channels(lambda feed: lakehouse.keyed(CURRENT_ORDERS[feed].table).read())
 
 
-def rebuild_order_dimensions(lakehouse: Lakehouse, keep_keys: bool = True) -> None:
-    """Publish the dimensions of the order fact straight from Bronze."""
-    rebuilds = [partial(rebuild_dimension, lakehouse, d, keep_keys) for d in ORDER_DIMENSIONS]
-    run_together(lakehouse.spark, rebuilds)
+def rebuild_order_dimensions(
+    lakehouse: Lakehouse, *, loaded_before: date | None = None, keep_keys: bool = True
+) -> None:
+    """Publish both dimensions of the order fact straight from Bronze."""
+    rebuild = partial(rebuild_dimension, lakehouse, loaded_before=loaded_before, keep_keys=keep_keys)
+    run_together(lakehouse.spark, [partial(rebuild, dimension) for dimension in ORDER_DIMENSIONS])
 
 
 def use_unknown_members(lakehouse: Lakehouse) -> None:
     """Give both dimensions a reserved member, at which unmatched orders point from then on."""
-    run_together(lakehouse.spark, [partial(add_unknown_member, lakehouse, d) for d in ORDER_DIMENSIONS])
+    steps = [partial(add_unknown_member, lakehouse, dimension) for dimension in ORDER_DIMENSIONS]
+    run_together(lakehouse.spark, steps)
 
 
 def refresh_order_fact(lakehouse: Lakehouse) -> None:
-    """Replace the order fact if the orders or a dimension changed since it was built.
+    """Bring the order fact up to date with the Silver orders and both dimensions.
 
-    Unmatched orders have null keys, or the reserved key once both dimensions have unknown members.
+    While the inputs have only been merged into, only the orders that this affects are linked again.
+    Once one of them has been rewritten, so is the fact.
     """
-    inputs = [source.table for source in (*CURRENT_ORDERS.values(), *ORDER_DIMENSIONS)]
-    refresh_view(
-        lakehouse, FACT_ORDERS, inputs, lambda: _linked(lakehouse, current_orders(lakehouse))
-    )
+    fact = lakehouse.keyed(FACT_ORDERS)
+    inputs = {spec.name: lakehouse.keyed(spec) for spec in FACT_INPUTS}
+    versions = {name: table.version() for name, table in inputs.items()}
+    notes = {"built_from": versions, "unknown_members": _has_unknown_members(lakehouse)}
+
+    last = fact.notes()
+    if fact.commits() and last.get("unknown_members") == notes["unknown_members"]:
+        changes = {
+            name: inputs[name].changes_since(version)
+            for name, version in last["built_from"].items()
+            if version != versions[name]
+        }
+        if not changes:
+            return
+        if None not in changes.values():
+            fact.merge(stamped(_fact_changes(lakehouse, fact.read(), changes)), **notes)
+            return
+    fact.replace(stamped(_linked(lakehouse, current_orders(lakehouse))), **notes)
 
 
 def repair_order_fact(lakehouse: Lakehouse) -> DataFrame:
@@ -55,19 +86,19 @@ def repair_order_fact(lakehouse: Lakehouse) -> DataFrame:
     Returns one row per order and dimension that is now linked to another version. A mere new key
     for the same version is not reported.
     """
-    table = lakehouse.keyed(FACT_ORDERS)
-    stored = table.read()
-    table.replace(stamped(_linked(lakehouse, stored)))
-    compared = [name for d in ORDER_DIMENSIONS for name in (d.natural_key, d.start_column)]
+    stored = lakehouse.keyed(FACT_ORDERS).read()
+    former = (f"{dimension.start_column} AS {name}" for dimension, name in FORMER_STARTS.items())
+    repaired = lakehouse.keyed(REPAIRED_FACT)
+    repaired.replace(stamped(_linked(lakehouse, stored, *former)))
     links = ", ".join(
         f"""struct({literal(dimension.entity)} AS dimension_name,
-            new.{dimension.natural_key} AS natural_id,
-            old.{dimension.start_column} AS stored_start_at,
-            new.{dimension.start_column} AS correct_start_at)"""
-        for dimension in ORDER_DIMENSIONS
+            {dimension.natural_key} AS natural_id,
+            {former_start} AS stored_start_at,
+            {dimension.start_column} AS correct_start_at)"""
+        for dimension, former_start in FORMER_STARTS.items()
     )
     return (
-        side_by_side(stored, table.read(), ORDER_KEY, compared)
+        repaired.read()
         .selectExpr(*ORDER_KEY, f"inline(array({links}))")
         .where("NOT (stored_start_at <=> correct_start_at)")
         .selectExpr("*", "IF(stored_start_at IS NULL, 'was_unmatched', 'wrong_version') AS problem")
@@ -76,13 +107,48 @@ def repair_order_fact(lakehouse: Lakehouse) -> DataFrame:
 
 def refresh_stock_snapshot(lakehouse: Lakehouse) -> None:
     """Replace the warehouse snapshot if stock levels changed since it was built."""
-    stock = lakehouse.keyed(STOCK.table)
-    refresh_view(lakehouse, STOCK_SNAPSHOT, [STOCK.table], lambda: stock_snapshot(stock.read()))
+    stock, snapshot = lakehouse.keyed(STOCK.table), lakehouse.keyed(STOCK_SNAPSHOT)
+    version = stock.version()
+    if not snapshot.commits() or snapshot.notes()["built_from"] != version:
+        snapshot.replace(stamped(stock_snapshot(stock.read())), built_from=version)
+
+
+def _fact_changes(
+    lakehouse: Lakehouse, fact: DataFrame, changes: Mapping[str, DataFrame]
+) -> DataFrame:
+    """The fact rows of changed orders, and of others that a changed dimension links differently."""
+    corrected = [
+        changes[state.name].selectExpr(f"{literal(feed.source)} AS order_source", "*")
+        for feed, state in CURRENT_ORDERS.items()
+        if state.name in changes
+    ]
+    suspects = []
+    for dimension in ORDER_DIMENSIONS:
+        if dimension.name in changes:
+            changed_ids = KeyFilter(changes[dimension.name], [dimension.natural_key])
+            suspects.append(changed_ids.passing(fact))
+            fact = changed_ids.failing(fact)
+
+    parts = [_linked(lakehouse, union_all(corrected))] if corrected else []
+    if suspects:
+        keys = f"array({listed(dimension.surrogate_key for dimension in ORDER_DIMENSIONS)})"
+        relinked = _linked(lakehouse, union_all(suspects), f"{keys} AS _former_keys")
+        moved = relinked.where(f"_former_keys != {keys}").drop("_former_keys")
+        for orders in corrected:
+            moved = moved.join(orders, list(ORDER_KEY), "left_anti")
+        parts.append(moved)
+    return union_all(parts)
+
+
+def _linked(lakehouse: Lakehouse, orders: DataFrame, *carried: str) -> DataFrame:
+    """Fact rows for orders, from the dimensions as they stand now, with any ``carried`` items."""
+    versions = {dimension: lakehouse.keyed(dimension.table).read() for dimension in ORDER_DIMENSIONS}
+    fact = link_orders(
+        orders.selectExpr(*ORDER_KEY, *ORDER_VALUES, "_ingested_at", *carried), versions
+    )
+    return point_at_unknown_members(fact) if _has_unknown_members(lakehouse) else fact
 
 
-def _linked(lakehouse: Lakehouse, orders: DataFrame) -> DataFrame:
-    tables = {dimension: lakehouse.keyed(dimension.table) for dimension in ORDER_DIMENSIONS}
-    fact = link_orders(orders, {dimension: table.read() for dimension, table in tables.items()})
-    if all(table.notes().get("has_unknown_member") for table in tables.values()):
-        return point_at_unknown_members(fact)
-    return fact
+def _has_unknown_members(lakehouse: Lakehouse) -> bool:
+    tables = (lakehouse.keyed(dimension.table) for dimension in ORDER_DIMENSIONS)
+    return all(table.notes().get("has_unknown_member") for table in tables)

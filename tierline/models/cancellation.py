@@ -8,9 +8,8 @@ from tierline.functions.parsing import is_finite
 from tierline.functions.times import date_literal
 from tierline.models.classifier import with_probabilities
 from tierline.operators.as_of import as_of_join
-from tierline.operators.skew import HotKeys
 from tierline.plans.customers import SCORE_RANGE
-from tierline.plans.sales import ORDER_KEY
+from tierline.plans.sales import ORDER_KEY, latest_orders
 from tierline.session import checkpoint
 
 FEATURES = (
@@ -23,14 +22,13 @@ FEATURES = (
 PRIOR = (0.5, 0.5)
 
 
-def cancellation_risk(
-    orders: DataFrame, scores: DataFrame, hot_customers: HotKeys, from_day: date
-) -> DataFrame:
+def cancellation_risk(raw_orders: DataFrame, scores: DataFrame, from_day: date) -> DataFrame:
     """Score the orders from a day on, learning from the settled orders before it.
 
     Each order sees only the credit score in force at the start of its own day. ``cancelled`` is
     what became of it, null while it is open.
     """
+    orders = latest_orders(raw_orders)
     dated = orders.where("order_date IS NOT NULL").selectExpr(
         *ORDER_KEY,
         "customer_id",
@@ -41,7 +39,9 @@ def cancellation_risk(
             WHEN status IN ('completed', 'refunded') THEN false END AS cancelled""",
     )
     score = {"score": f"CASE WHEN credit_score {SCORE_RANGE} THEN credit_score END"}
-    rated = checkpoint(as_of_join(dated, scores, hot_customers, "order_date", score))
+    rated = checkpoint(
+        as_of_join(dated, scores, "customer_id", "order_date", score, skewed_like=raw_orders)
+    )
     is_past = f"order_date < {date_literal(from_day)}"
     examples = rated.where(f"{is_past} AND cancelled IS NOT NULL").selectExpr(
         "*", "int(cancelled) AS label"

@@ -3,45 +3,69 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierline.functions.sql import aliased, quoted
 from tierline.functions.times import first_midnight
 from tierline.operators.latest import key_hash
-from tierline.operators.skew import HotKeys
+from tierline.operators.sizing import is_small
+from tierline.operators.skew import HotKeys, find_hot_keys
 
 
 def as_of_join(
-    facts: DataFrame, versions: DataFrame, hot: HotKeys, day: str, columns: Mapping[str, str]
+    facts: DataFrame,
+    versions: DataFrame,
+    key: str,
+    day: str,
+    columns: Mapping[str, str],
+    *,
+    skewed_like: DataFrame | None,
 ) -> DataFrame:
-    """Add ``columns`` (name to SQL) from the version of ``hot.key`` in force at midnight of ``day``.
+    """Add ``columns`` (name to SQL) from the version of ``key`` in force at midnight of ``day``.
 
-    A version is in force from ``start_at`` until just before ``end_at`` or, if that is null, until
-    a later one starts. Every fact stays, once; without a version its new columns are null.
+    A version is in force from ``start_at`` until just before ``end_at``, or for good if that is
+    null; those of a key must not overlap. Every fact stays, once; without a version its new columns
+    are null. Versions that span no midnight can match nothing, which leaves at most one per key
+    and day, however often a key changes.
 
-    A range join would compare each fact with every version of its key. Here facts and versions are
-    sorted together, once, and each fact takes the last version before it. Versions that span no
-    midnight can match nothing, which leaves at most one per day to copy to a hot key's salts.
+    Small versions are broadcast. Otherwise hot keys are salted; they are looked for in
+    ``skewed_like``, the facts or a cheaper frame with their keys. None promises that there are none.
     """
-    key = quoted(hot.key)
-    first_day, end_day = first_midnight("start_at"), first_midnight("end_at")
-    marks = versions.where(
-        f"{key} IS NOT NULL AND start_at IS NOT NULL AND (end_at IS NULL OR {first_day} < {end_day})"
-    ).selectExpr(
-        key,
-        f"{first_day} AS {quoted(day)}",
-        "start_at AS _start",
-        f"struct({', '.join(aliased(columns))}, {end_day} AS _end_day) AS _version",
-    )
+    spans = versions.selectExpr(
+        quoted(key),
+        f"{first_midnight('start_at')} AS _first_day",
+        f"struct({', '.join(aliased(columns))}, {first_midnight('end_at')} AS _end_day) AS _version",
+    ).where(f"{quoted(key)} IS NOT NULL AND _first_day IS NOT NULL AND {_lasts_to('_first_day')}")
+    if is_small(versions):
+        matched = _look_up(facts, spans, key, day)
+    else:
+        hot = HotKeys(key) if skewed_like is None else find_hot_keys(skewed_like, key)
+        matched = _sort_together(facts, spans, hot, day)
+    return matched.select(*map(quoted, facts.columns), *(f"_version.{quoted(n)}" for n in columns))
+
+
+def _lasts_to(day: str) -> str:
+    return f"(_version._end_day <= {quoted(day)}) IS NOT TRUE"
+
+
+def _look_up(facts: DataFrame, spans: DataFrame, key: str, day: str) -> DataFrame:
+    """Match in the tasks that already hold the facts, so no fact is shuffled."""
+    in_force = f"{quoted(key)} = _key AND _first_day <= {quoted(day)} AND {_lasts_to(day)}"
+    return facts.join(F.broadcast(spans.withColumnRenamed(key, "_key")), F.expr(in_force), "left")
+
+
+def _sort_together(facts: DataFrame, spans: DataFrame, hot: HotKeys, day: str) -> DataFrame:
+    """Sort facts and versions into one timeline, in which each fact takes the version before it.
+
+    Unlike a shuffled range join, this never compares a fact with all versions of its key.
+    """
+    marks = spans.selectExpr("*", f"_first_day AS {quoted(day)}")
     timeline = hot.scatter(facts).unionByName(hot.replicate(marks), allowMissingColumns=True)
     latest = f"""last(_version, true) OVER (
-        PARTITION BY {key_hash([hot.key, "_salt"])}, {key}, _salt
-        ORDER BY {quoted(day)} NULLS FIRST, _start NULLS LAST ROWS UNBOUNDED PRECEDING)"""
-    ended = f"_latest._end_day <= {quoted(day)}"
+        PARTITION BY {key_hash([hot.key, "_salt"])}, {quoted(hot.key)}, _salt
+        ORDER BY {quoted(day)} NULLS FIRST, _first_day NULLS LAST ROWS UNBOUNDED PRECEDING)"""
     return (
-        timeline.selectExpr("*", f"{latest} AS _latest")
-        .where("_start IS NULL")
-        .selectExpr(
-            *map(quoted, facts.columns),
-            *aliased({name: f"IF({ended}, NULL, _latest.{quoted(name)})" for name in columns}),
-        )
+        timeline.withColumn("_version", F.expr(latest))
+        .where("_first_day IS NULL")
+        .withColumn("_version", F.expr(f"CASE WHEN {_lasts_to(day)} THEN _version END"))
     )

@@ -28,14 +28,13 @@ def side_by_side(
 def change_feed(
     before: DataFrame, after: DataFrame, keys: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """The keys whose ``columns`` differ, with ``change_type`` and ``old_``/``new_`` columns."""
+    """The rows of ``after`` that are new or differ, as ``change_type``, ``old_*`` and ``new_*``."""
     return (
         side_by_side(before, after, keys, columns)
-        .where("NOT (old <=> new)")
+        .where("new IS NOT NULL AND NOT (old <=> new)")
         .selectExpr(
             *map(quoted, keys),
-            """CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END
-                AS change_type""",
+            "IF(old IS NULL, 'insert', 'update') AS change_type",
             *(
                 f"{side}.{quoted(name)} AS {quoted(f'{side}_{name}')}"
                 for side in ("old", "new")

@@ -44,16 +44,16 @@ class Pick(NamedTuple):
     precedence: Sequence[str]
     also: Sequence[str] = ()
 
+    @property
+    def sql(self) -> str:
+        """The aggregate that finds the winner, as a struct that compares by its precedence."""
+        fields = ", ".join([*self.precedence, *self.also])
+        return f"max(CASE WHEN {self.where} THEN struct({fields}) END)"
 
-def latest_of_each(rows: DataFrame, keys: Sequence[str], picks: Mapping[str, Pick]) -> DataFrame:
-    """Several winners per key from one pre-aggregated shuffle.
 
-    Each winner is a struct that compares by its precedence, or null if no row qualified.
-    """
-    winners = {
-        name: f"max(CASE WHEN {where} THEN struct({', '.join([*precedence, *also])}) END)"
-        for name, (where, precedence, also) in picks.items()
-    }
+def latest_of_each(rows: DataFrame, keys: Sequence[str], picks: Mapping[str, Pick]) -> DataFrame:
+    """Several winners per key from one pre-aggregated shuffle; null where no row qualified."""
+    winners = {name: pick.sql for name, pick in picks.items()}
     groups = [f"{key_hash(keys)} AS _hash", *map(quoted, keys)]
     return summarize(rows, groups, **winners).drop("_hash")
 
@@ -63,11 +63,9 @@ def winning_updates(
 ) -> DataFrame:
     """The incoming rows that must enter a table of one winner per key.
 
-    A late older row loses against the stored one, and so does an exact repeat of it. Only stored
-    rows of the incoming keys are shuffled.
+    A late older row loses against the stored one, and so does an exact repeat of it.
     """
-    rivals = stored.join(incoming.select(*keys).distinct(), list(keys), "left_semi")
-    contest = rivals.selectExpr(*map(quoted, incoming.columns), "true AS _stored").unionByName(
+    contest = stored.selectExpr(*map(quoted, incoming.columns), "true AS _stored").unionByName(
         incoming.selectExpr("*", "false AS _stored")
     )
     return latest_by(contest, keys, [*precedence, "_stored"]).where("NOT _stored").drop("_stored")

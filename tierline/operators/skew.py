@@ -1,4 +1,4 @@
-"""Spread the rows of hot keys over many tasks.
+"""Find the keys with too many rows for one task, and spread their rows over many.
 
 The rows of a hot key get one of several *salts*, and the few rows that they must meet are copied
 to each salt. Which keys count as hot changes how work is spread, never the result.
@@ -7,27 +7,38 @@ to each salt. Which keys count as hot changes how work is spread, never the resu
 import re
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierline.functions.sql import listed, quoted
-from tierline.operators.aggregate import summarize
+from tierline.operators.sizing import is_small
 
-# A key with more rows than this is hot.
-ROWS_PER_SALT = 10_000
-SAMPLE_FRACTION = 0.01
+# A key with no more rows than this session setting is never hot.
+HOT_ROWS_SETTING = "spark.tierline.hotKeyRows"
+DEFAULT_HOT_ROWS = 20_000
+
+# The sample is just large enough to hold about this many rows of a key at that limit.
+SAMPLED_ROWS = 100
+
+# In parts of one shuffle partition's fair share of the rows: the least that a hot key holds, and
+# about how much each of its salts gets.
+HOT_PARTS = 4
+SALT_PARTS = 16
 
 
 @dataclass(frozen=True)
 class HotKeys:
     """The hashes of the hot values of the column ``key``, listed by the number of salts they need.
 
-    ``HotKeys(key)`` says that no value is hot, as for rows that are already aggregated.
+    ``HotKeys(key)`` says that no value is hot, as for rows that are already aggregated. With
+    ``isolated``, the rows that this describes have no other values.
     """
 
     key: str
     hashes_by_salts: Mapping[int, Sequence[int]] = field(default_factory=dict)
+    isolated: bool = False
 
     def __bool__(self) -> bool:
         return bool(self.hashes_by_salts)
@@ -35,7 +46,12 @@ class HotKeys:
     @property
     def matches(self) -> str:
         """SQL that is true for the rows of hot keys and false for all others."""
-        return f"({self._by_salts(lambda salts: '1L')} = 1L)"
+        return "true" if self.isolated else f"({self._by_salts(lambda salts: '1L')} = 1L)"
+
+    def parts(self) -> list[tuple[str, "HotKeys"]]:
+        """Conditions that divide rows into ordinary and hot ones, each with what is hot in it."""
+        ordinary = (f"NOT {self.matches}", HotKeys(self.key))
+        return [ordinary, (self.matches, replace(self, isolated=True))] if self else [ordinary]
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give every row one ``_salt``.
@@ -64,25 +80,32 @@ class HotKeys:
         return f"CASE {branches} ELSE 0L END" if branches else "0L"
 
 
-def find_hot_keys(rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> HotKeys:
+def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """Estimate from one pass over the column which of its values are too frequent for one task.
 
-    At most four values per shuffle partition are collected. Any further value holds less than a
-    quarter of one partition's fair share of the rows.
+    Since each holds a quarter of a partition's share, there are at most four per partition.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.selectExpr(f"xxhash64({quoted(key)}) AS hashed").sample(SAMPLE_FRACTION, seed=0)
-    needed = f"ceil(count(*) / double({SAMPLE_FRACTION * rows_per_salt}))"
-    hottest = (
-        summarize(sample, ["hashed"], salts=needed)
-        .where("salts > 1")
-        .orderBy("salts", ascending=False)
-        .limit(4 * partitions)
+    if is_small(rows):
+        return HotKeys(key)
+    settings = rows.sparkSession.conf
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    hot_rows = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    sampled_rows = min(SAMPLED_ROWS, hot_rows)
+    frequent = dict(
+        rows.select(F.xxhash64(key).alias("hashed"))
+        .sample(sampled_rows / hot_rows, seed=0)
+        .rollup("hashed")
+        .count()
+        .where(f"count > {sampled_rows}")
+        .orderBy("count", ascending=False)
+        .take(HOT_PARTS * partitions + 1)
     )
+    fair_share = frequent.pop(None, 0) / partitions
     hashes_by_salts = defaultdict(list)
-    for hashed, salts in hottest.collect():
-        next_power_of_two = 1 << (min(salts, 8 * partitions) - 1).bit_length()
-        hashes_by_salts[next_power_of_two].append(hashed)
+    for hashed, count in frequent.items():
+        if count * HOT_PARTS > fair_share:
+            salts = int(count * SALT_PARTS / fair_share)
+            hashes_by_salts[_next_power_of_two(salts)].append(hashed)
     return HotKeys(key, dict(hashes_by_salts))
 
 
@@ -91,3 +114,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "le
     if not hot:
         return rows.join(lookup, hot.key, how)
     return hot.scatter(rows).join(hot.replicate(lookup), [hot.key, "_salt"], how).drop("_salt")
+
+
+def _next_power_of_two(number: int) -> int:
+    """Few distinct numbers of salts keep the expression that tells keys apart short."""
+    return 1 << (number - 1).bit_length()

@@ -7,10 +7,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierline.functions.sql import aliased, literal, with_columns
+from tierline.functions.sql import aliased, literal, union_all, with_columns
 from tierline.functions.times import earliness, time_literal
 from tierline.operators.aggregate import summarize
-from tierline.operators.as_of import as_of_join
 from tierline.operators.changes import side_by_side
 from tierline.operators.history import fold_runs
 from tierline.operators.latest import latest_by
@@ -91,8 +90,8 @@ class Dimension:
 
     def derive(self, bronze: Bronze) -> DataFrame:
         """The versions of a first build, straight from Bronze. The fold also drops the repeats."""
-        hot = self.log.hot_keys(bronze)
-        return self.fold(self.log.enrich(self.log.accepted(bronze), bronze, hot), hot, repeats=True)
+        parts = self.log.enriched_parts(bronze)
+        return union_all(self.fold(rows, hot, repeats=True) for rows, hot in parts)
 
     def seeds(self, first_events: DataFrame) -> DataFrame:
         """Copies of the earliest events of the first build, unless they predate the seed's start."""
@@ -153,11 +152,6 @@ class Dimension:
         values |= {self.surrogate_key: f"{UNKNOWN_KEY}L", self.natural_key: literal(UNKNOWN_ID)}
         return spark.range(1, numPartitions=1).selectExpr(*aliased(values))
 
-    def link(self, facts: DataFrame, versions: DataFrame, day: str, hot: HotKeys) -> DataFrame:
-        """Add the key and start of the version in force on each fact's day, null without one."""
-        columns = {self.surrogate_key: self.surrogate_key, self.start_column: "start_at"}
-        return as_of_join(facts, versions, hot, day, columns)
-
     def _runs(self, events: DataFrame, at: str, hot: HotKeys, ties: Sequence[str]) -> DataFrame:
         precedence = [*map(driven_by, self.preferred), *ties]
         return fold_runs(events, [self.natural_key], at, self.tracked, hot, precedence=precedence)

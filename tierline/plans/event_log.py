@@ -1,17 +1,19 @@
 """A Silver log of the changes that several feeds report about one kind of entity."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import starmap
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierline.functions.sql import aliased, listed, literal, union_all
 from tierline.operators.history import fold_runs
 from tierline.operators.latest import Pick, key_hash, latest_by, latest_of_each
 from tierline.operators.quality import REJECTION, evaluate
 from tierline.operators.running import running
-from tierline.operators.skew import HotKeys, find_hot_keys, salted_join
+from tierline.operators.skew import HotKeys, find_hot_keys
 from tierline.plans.feed import WRITE_STAMP, Feed
 from tierline.sources.tables import TableSpec
 
@@ -85,81 +87,99 @@ class EventLog:
         """The stacked rows that pass their feed's rules, repeats included."""
         return self.rows(bronze).where("NOT _rejected").drop("_rejected")
 
-    def events(self, bronze: Bronze) -> DataFrame:
-        """The accepted rows, one per feed, key and time, not yet enriched."""
-        precedence = dict.fromkeys(term for feed in bronze for term in feed.tie_breaks)
-        identity = [self.key, self.sequence, "_driving_table"]
-        return latest_by(self.accepted(bronze), identity, list(precedence))
+    def derive(self, bronze: Bronze, driving: Feed | None = None) -> DataFrame:
+        """The events, or those that one feed drives, as a run over these Bronze rows writes them."""
+        wanted = driven_by(driving) if driving else "true"
+        return union_all(self._once(rows.where(wanted)) for rows, _ in self.enriched_parts(bronze))
 
-    def latest_rows(self, bronze: Bronze, **per: str) -> DataFrame:
-        """Each feed's latest row as a struct named after the feed, per key and per ``per``."""
-        rows = self.rows(bronze).selectExpr("*", *aliased(per))
-        picks = {feed.name: Pick(driven_by(feed), feed.precedence, ["_rejected"]) for feed in bronze}
-        counted = rows.where("NOT _rejected") if self.validated_only else rows
-        return latest_of_each(counted, [self.key, *per], picks)
+    def enriched_parts(self, bronze: Bronze) -> list[tuple[DataFrame, HotKeys]]:
+        """The accepted rows, repeats included, with the other feeds' latest attributes.
 
-    def hot_keys(self, bronze: Bronze) -> HotKeys:
-        """The keys with too many rows for one task."""
-        return find_hot_keys(union_all(raw.select(self.key) for raw in bronze.values()), self.key)
+        Ordinary and hot keys come apart, so that further steps by key need not divide them again.
+        """
+        return [(self._filled(rows), hot) for rows, hot in self.beside_latest(bronze)]
 
-    def enrich(self, events: DataFrame, others: Bronze, hot: HotKeys) -> DataFrame:
-        """Give each event the other feeds' latest attributes, even those newer than the event."""
-        return self._filled(salted_join(events, self.latest_rows(others), hot))
+    def beside_latest(self, bronze: Bronze) -> Iterator[tuple[DataFrame, HotKeys]]:
+        """The accepted rows, each with its key's latest row of every feed, as a struct per feed.
 
-    def derive(self, bronze: Bronze) -> DataFrame:
-        """The log as a single run over all Bronze rows writes it."""
-        return self.enrich(self.events(bronze), bronze, self.hot_keys(bronze))
+        Ordinary keys take one shuffle, which further steps by key reuse. The rows of hot keys are
+        not shuffled: their latest rows are aggregated and, being one per hot key, broadcast.
+        """
+        picks = self._latest_picks(bronze)
+        for rows, hot in self._parts(bronze):
+            if hot:
+                latest = F.broadcast(latest_of_each(rows, [self.key], picks))
+                yield rows.join(latest, self.key, "left").where("NOT _rejected"), hot
+            else:
+                latest = {name: f"{pick.sql} OVER ({self._by_key})" for name, pick in picks.items()}
+                yield rows.selectExpr("*", *aliased(latest)).where("NOT _rejected"), hot
 
     def replay_daily(self, bronze: Bronze) -> DataFrame:
-        """The log as one run per day would have written it, with each event's ``run_date``.
+        """The log as one run per day would have written it, with each event's ``run_date``."""
+        picks, day = self._latest_picks(bronze), [self.key, "run_date"]
+        so_far = f"OVER ({self._by_key} ORDER BY run_date)"
+
+        def known_by_then(rows: DataFrame, hot: HotKeys) -> DataFrame:
+            rows = rows.selectExpr("*", "CAST(_ingested_at AS DATE) AS run_date")
+            if not hot:
+                latest = aliased({name: f"{pick.sql} {so_far}" for name, pick in picks.items()})
+                known = rows.selectExpr("*", *latest).where("NOT _rejected")
+                return self._once(self._filled(known, "run_date"))
+            days = latest_of_each(rows, day, picks).selectExpr(
+                *day, *aliased({name: f"max({name}) {so_far}" for name in picks})
+            )
+            events = hot.scatter(self._once(rows.where("NOT _rejected")))
+            return self._filled(events.join(hot.replicate(days), [*day, "_salt"]), "run_date")
 
-        Rows are reduced to one per key and load day before a key's days are ordered, and events
-        meet them by key and day, so no step holds all rows of a key.
-        """
-        run_date = "CAST(_ingested_at AS DATE)"
-        so_far = f"PARTITION BY {key_hash([self.key])}, {self.key} ORDER BY run_date"
-        known = self.latest_rows(bronze, run_date=run_date).selectExpr(
-            self.key,
-            "run_date",
-            *aliased({feed.name: f"max({feed.name}) OVER ({so_far})" for feed in bronze}),
-        )
-        events = self.events(bronze).selectExpr("*", f"{run_date} AS run_date")
-        return self._filled(events.join(known, [self.key, "run_date"], "left"), "run_date")
+        return union_all(starmap(known_by_then, self._parts(bronze)))
 
     def point_in_time(self, bronze: Bronze, tracked: tuple[str, ...]) -> DataFrame:
         """Versions of the ``tracked`` attributes in which nothing is taken from a later event."""
+        key, at = [self.key], self.sequence
+        owned = {feed: [name for name in tracked if name in feed.attributes] for feed in bronze}
         states = {
-            feed.name: (
-                "max",
-                f"""CASE WHEN {driven_by(feed)}
-                    THEN struct({listed([self.sequence, *self._of(feed, tracked)])}) END""",
-            )
+            feed.name: ("max", f"CASE WHEN {driven_by(feed)} THEN struct({listed([at, *names])}) END")
+            for feed, names in owned.items()
+        }
+        values = [f"{feed.name}.{name}" for feed, names in owned.items() for name in names]
+
+        def versions(rows: DataFrame, hot: HotKeys) -> DataFrame:
+            events = self._once(rows.where("NOT _rejected"))
+            known = running(events, key, at, states, hot).select(*key, at, "_driving_table", *values)
+            runs = fold_runs(known, key, at, tracked, hot, precedence=["_driving_table"])
+            return runs.select(*key, *tracked, "start_at", "end_at")
+
+        return union_all(starmap(versions, self._parts(bronze)))
+
+    @property
+    def _by_key(self) -> str:
+        return f"PARTITION BY {key_hash([self.key])}, {self.key}"
+
+    def _parts(self, bronze: Bronze) -> Iterator[tuple[DataFrame, HotKeys]]:
+        """The rows of ordinary keys, partitioned by key, and those of any hot keys, as they lie."""
+        keys = union_all(raw.select(self.key) for raw in bronze.values())
+        for condition, hot in find_hot_keys(keys, self.key).parts():
+            rows = self.rows({feed: raw.where(condition) for feed, raw in bronze.items()})
+            yield (rows if hot else rows.repartition(self.key)), hot
+
+    def _latest_picks(self, bronze: Bronze) -> dict[str, Pick]:
+        counts = "NOT _rejected" if self.validated_only else "true"
+        return {
+            feed.name: Pick(f"{driven_by(feed)} AND {counts}", feed.precedence, ["_rejected"])
             for feed in bronze
         }
-        hot = self.hot_keys(bronze)
-        known = running(self.events(bronze), [self.key], self.sequence, states, hot).selectExpr(
-            self.key,
-            self.sequence,
-            "_driving_table",
-            *(f"{feed.name}.{name}" for feed in bronze for name in self._of(feed, tracked)),
-        )
-        runs = fold_runs(
-            known, [self.key], self.sequence, tracked, hot, precedence=["_driving_table"]
-        )
-        return runs.select(self.key, *tracked, "start_at", "end_at")
 
-    @staticmethod
-    def _of(feed: Feed, names: tuple[str, ...]) -> list[str]:
-        return [name for name in names if name in feed.attributes]
+    def _once(self, rows: DataFrame) -> DataFrame:
+        """One row per feed, key and time."""
+        return latest_by(rows, [self.key, self.sequence, "_driving_table"], self.tie_breaks)
 
     def _filled(self, joined: DataFrame, *extra: str) -> DataFrame:
         """Take each attribute from the event if its own feed drove it, else from that feed's struct."""
-        present, values = set(joined.columns), {}
-        for feed in self.feeds:
-            for name in feed.attributes:
-                own = name if name in present else "NULL"
-                borrowed = f"{feed.name}.{name}" if feed.name in present else "NULL"
-                values[name] = f"IF({driven_by(feed)}, {own}, {borrowed})"
+        values = {
+            name: f"IF({driven_by(feed)}, {name}, {feed.name}.{name})"
+            for feed in self.feeds
+            for name in feed.attributes
+        }
         return joined.selectExpr(
             self.key, *aliased(values), self.sequence, "_ingested_at", "_driving_table", *extra
         )

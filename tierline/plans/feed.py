@@ -6,11 +6,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from tierline.functions.sql import with_columns
+from tierline.functions.sql import listed, with_columns
 from tierline.functions.times import earliness, first_midnight
 from tierline.operators import quality
 from tierline.operators.history import fold_runs
-from tierline.operators.latest import latest_by
+from tierline.operators.latest import key_hash, latest_by
+from tierline.operators.sizing import spread_early
 from tierline.operators.skew import HotKeys
 from tierline.sources.tables import TableSpec
 
@@ -117,14 +118,21 @@ class Feed:
 
     def in_force_by_day(self, raw: DataFrame) -> DataFrame:
         """The accepted rows that are a key's newest at some midnight, ready for an as-of join."""
-        dated = self.timed(raw).selectExpr("*", f"{first_midnight(self.sequence)} AS _day")
+        rows = self.timed(spread_early(raw, self.keys))
+        dated = rows.selectExpr("*", f"{first_midnight(self.sequence)} AS _day")
+        days = f"PARTITION BY {key_hash(self.keys)}, {listed(self.keys)} ORDER BY _day"
         return latest_by(dated, [*self.keys, "_day"], self.precedence).selectExpr(
             *self.keys,
             *self.attributes,
             f"{self.sequence} AS start_at",
-            "CAST(NULL AS TIMESTAMP_NTZ) AS end_at",
+            f"lead({self.sequence}) OVER ({days}) AS end_at",
         )
 
+    def latest_accepted(self, raw: DataFrame) -> DataFrame:
+        """The newest accepted row of each key."""
+        rows = self.accepted(spread_early(raw, self.keys))
+        return latest_by(rows, self.keys, self.precedence).select(*self.checks.types)
+
     def latest_known(self, raw: DataFrame) -> DataFrame:
         """The newest typed row of each key, whether or not the rules accept it."""
         keyed = quality.typed(raw.dropna(subset=list(self.keys)), self.checks.types)
@@ -149,7 +157,3 @@ class CurrentState:
         """The feed's precedence, with the file as the last resort, since the table shows it."""
         terms = [*self.feed.precedence, "_source_file", "_source_file_modified_at"]
         return list(dict.fromkeys(terms))
-
-    def derive(self, raw: DataFrame) -> DataFrame:
-        """The table's rows, computed from all Bronze rows at once."""
-        return latest_by(self.feed.accepted(raw), self.feed.keys, self.precedence)

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 
 from tierline.functions.parsing import is_finite
 from tierline.functions.sql import literal, one_of, union_all, with_columns
-from tierline.operators.quality import Checks, Rule, required
-from tierline.operators.skew import find_hot_keys
+from tierline.operators.as_of import as_of_join
+from tierline.operators.latest import latest_by
+from tierline.operators.quality import Checks, Rule, accepted, required
+from tierline.operators.sizing import spread_early
 from tierline.plans.customers import DIM_CUSTOMER
 from tierline.plans.dimension import UNKNOWN_KEY, Dimension
 from tierline.plans.feed import WRITE_STAMP, CurrentState, Feed
 from tierline.plans.products import DIM_PRODUCT
-from tierline.session import run_together
 from tierline.sources.tables import TableSpec
 
 # The statuses that an order is expected to have.
@@ -97,18 +98,26 @@ def both_channels(rows_of: Callable[[Feed], DataFrame]) -> DataFrame:
     )
 
 
+def accepted_orders(raw: DataFrame) -> DataFrame:
+    """From the stacked Bronze rows of both channels, the typed ones that pass the rules."""
+    return accepted(raw, ORDER_CHECKS)
+
+
+def latest_orders(raw: DataFrame) -> DataFrame:
+    """From the stacked Bronze rows of both channels, each order as last corrected."""
+    rows = accepted_orders(spread_early(raw, ORDER_KEY))
+    return latest_by(rows, ORDER_KEY, SAP_ORDERS.precedence).select(*ORDER_KEY, *ORDER_VALUES)
+
+
 def link_orders(orders: DataFrame, versions: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """The fact rows of stored orders. Links that the rows already have are derived anew.
+    """Add the key and start of each dimension's version on the order's date, null without one.
 
     The natural ids stay beside the surrogate keys, so that the links can always be repaired.
     """
-    hot_keys = run_together(
-        orders.sparkSession,
-        [lambda key=dimension.natural_key: find_hot_keys(orders, key) for dimension in versions],
-    )
-    fact = orders.select(*ORDER_KEY, *ORDER_VALUES, "_ingested_at")
-    for (dimension, rows), hot in zip(versions.items(), hot_keys):
-        fact = dimension.link(fact, rows, "order_date", hot)
+    fact = orders
+    for dimension, rows in versions.items():
+        link = {dimension.surrogate_key: dimension.surrogate_key, dimension.start_column: "start_at"}
+        fact = as_of_join(fact, rows, dimension.natural_key, "order_date", link, skewed_like=orders)
     return fact
 
 

@@ -13,8 +13,8 @@ from tierline.lakehouse import Lakehouse
 from tierline.plans.dimension import Dimension
 from tierline.plans.event_log import Bronze
 from tierline.plans.feed import Feed
-from tierline.plans.inventory import STOCK
-from tierline.plans.sales import CURRENT_ORDERS, both_channels
+from tierline.plans.inventory import STOCK_REPORTS
+from tierline.plans.sales import both_channels, latest_orders
 from tierline.session import run_together, scratch_folder
 from tierline.sources.tables import Batch
 
@@ -52,17 +52,17 @@ class Extract:
         """The Bronze rows of several feeds."""
         return {feed: self.raw(feed) for feed in feeds}
 
-    def accepted_orders(self) -> DataFrame:
-        """All accepted order rows of both channels, corrections and repeats included."""
-        return both_channels(lambda feed: feed.accepted(self.raw(feed)))
+    def raw_orders(self) -> DataFrame:
+        """The Bronze order rows of both channels."""
+        return both_channels(self.raw)
 
     def orders(self) -> DataFrame:
         """Each order of both channels as last corrected."""
-        return both_channels(lambda feed: CURRENT_ORDERS[feed].derive(self.raw(feed)))
+        return latest_orders(self.raw_orders())
 
     def stock(self) -> DataFrame:
         """The latest level of each product in each warehouse."""
-        return STOCK.derive(self.raw(STOCK.feed))
+        return STOCK_REPORTS.latest_accepted(self.raw(STOCK_REPORTS))
 
     def versions(self, dimension: Dimension) -> DataFrame:
         """The versions of a dimension, without surrogate keys."""

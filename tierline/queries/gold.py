@@ -1,5 +1,7 @@
 """Queries that build Gold tables from the Bronze rows of an extract."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline.functions.sql import literal
@@ -54,13 +56,9 @@ def fact_unknown_members(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_key_repair(spark: SparkSession, folder: str) -> DataFrame:
     """The links that change when a fact built on midyear dimensions is repaired after a rebuild."""
-    extract = Extract(spark, folder)
-    lakehouse = extract.lakehouse(loaded=SALES.feeds)
-    for run_no in extract.replay(lakehouse, CUSTOMERS.feeds + PRODUCTS.feeds, [MIDYEAR]):
-        if run_no == 1:
-            _build_order_fact(lakehouse)
-        else:
-            facts.rebuild_order_dimensions(lakehouse, keep_keys=False)
+    lakehouse = Extract(spark, folder).lakehouse()
+    _build_order_fact(lakehouse, dimensions_as_of=MIDYEAR)
+    facts.rebuild_order_dimensions(lakehouse, keep_keys=False)
     return facts.repair_order_fact(lakehouse)
 
 
@@ -109,12 +107,12 @@ def _gold(spark: SparkSession, folder: str, domain: Domain) -> DataFrame:
     return lakehouse.keyed(domain.gold_table).read().drop("_updated_at")
 
 
-def _build_order_fact(lakehouse: Lakehouse) -> DataFrame:
+def _build_order_fact(lakehouse: Lakehouse, dimensions_as_of: date | None = None) -> DataFrame:
     """Store the Silver orders and both dimensions, and then the fact from those tables."""
     run_together(
         lakehouse.spark,
         [
-            lambda: facts.rebuild_order_dimensions(lakehouse),
+            lambda: facts.rebuild_order_dimensions(lakehouse, loaded_before=dimensions_as_of),
             lambda: update_accepted(lakehouse, SALES),
         ],
     )

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline.models.cancellation import cancellation_risk
-from tierline.operators.skew import find_hot_keys
 from tierline.plans.customers import CREDIT_SCORES, DIM_CUSTOMER
 from tierline.plans.products import DIM_PRODUCT
-from tierline.plans.sales import CHANNELS, both_channels
+from tierline.plans.sales import CHANNELS
 from tierline.queries.extract import LAST_QUARTER, MIDYEAR, Extract
 from tierline.reports import profiles, sales
 
@@ -54,7 +53,7 @@ def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """How late orders, corrections and refunds changed the months that were reported at midyear."""
-    return sales.revenue_restatement(Extract(spark, folder).accepted_orders(), MIDYEAR)
+    return sales.revenue_restatement(Extract(spark, folder).raw_orders(), MIDYEAR)
 
 
 def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,5 +70,4 @@ def order_cancellation_risk(spark: SparkSession, folder: str) -> DataFrame:
     """The risk of cancellation of each order from the last quarter on, learned from earlier ones."""
     extract = Extract(spark, folder)
     scores = CREDIT_SCORES.in_force_by_day(extract.raw(CREDIT_SCORES))
-    hot = find_hot_keys(both_channels(extract.raw), "customer_id")
-    return cancellation_risk(extract.orders(), scores, hot, LAST_QUARTER)
+    return cancellation_risk(extract.raw_orders(), scores, LAST_QUARTER)

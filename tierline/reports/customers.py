@@ -11,7 +11,7 @@ from tierline.functions.times import date_literal, time_literal
 from tierline.operators.aggregate import summarize
 from tierline.operators.components import component_roots
 from tierline.operators.history import current_versions
-from tierline.operators.latest import Pick, key_hash, latest_by, latest_of_each
+from tierline.operators.latest import Pick, key_hash, latest_of_each
 from tierline.operators.running import rank_all, running
 from tierline.operators.skew import find_hot_keys, salted_join
 from tierline.plans.customers import ABC_CLASSES, ADDRESS, CRM, SCORE_RANGE, VALUE_CLASSES
@@ -122,8 +122,7 @@ def order_summary(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def finance_classes(raw_classes: DataFrame) -> DataFrame:
     """Each customer's latest dated ``abc_class`` from Finance, unchecked."""
-    latest = latest_by(ABC_CLASSES.accepted(raw_classes), ABC_CLASSES.keys, ABC_CLASSES.precedence)
-    return latest.select("customer_id", "abc_class")
+    return ABC_CLASSES.latest_accepted(raw_classes).select("customer_id", "abc_class")
 
 
 def class_migration(raw_classes: DataFrame, year: int) -> DataFrame:

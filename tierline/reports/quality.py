@@ -9,7 +9,7 @@ from tierline.functions.times import hours_between, month_of
 from tierline.operators.aggregate import summarize
 from tierline.operators.quality import REJECTION, WARNING, evaluate, raw_field, typed
 from tierline.operators.running import running
-from tierline.operators.skew import find_hot_keys, salted_join
+from tierline.operators.skew import find_hot_keys
 from tierline.plans.event_log import Bronze, EventLog, driven_by
 from tierline.plans.feed import Feed
 from tierline.plans.sales import ORDER_KEY, both_channels
@@ -127,7 +127,6 @@ def feed_lateness(bronze: Bronze) -> DataFrame:
 
 def enrichment_leaks(log: EventLog, bronze: Bronze) -> DataFrame:
     """Per pair of feeds, how many events borrow from a rejected row, a later row or no row."""
-    events = log.accepted(bronze).select(log.key, log.sequence, "_driving_table").distinct()
     lenders = ", ".join(
         f"""struct({literal(feed.bronze.name)} AS enriching_table,
             {feed.name} IS NULL AS missing,
@@ -135,10 +134,14 @@ def enrichment_leaks(log: EventLog, bronze: Bronze) -> DataFrame:
             {feed.name}.{log.sequence} > {log.sequence} AS future)"""
         for feed in bronze
     )
-    loans = (
-        salted_join(events, log.latest_rows(bronze), log.hot_keys(bronze))
-        .selectExpr("_driving_table", f"inline(array({lenders}))")
-        .where("enriching_table != _driving_table")
+    events = union_all(
+        rows.selectExpr(
+            log.key, log.sequence, "_driving_table", f"array({lenders}) AS lenders"
+        ).distinct()
+        for rows, _ in log.beside_latest(bronze)
+    )
+    loans = events.selectExpr("_driving_table", "inline(lenders)").where(
+        "enriching_table != _driving_table"
     )
     return summarize(
         loans,

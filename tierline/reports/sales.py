@@ -16,10 +16,11 @@ from tierline.operators.aggregate import summarize
 from tierline.operators.as_of import as_of_join
 from tierline.operators.history import current_versions
 from tierline.operators.latest import Pick, latest_by, latest_of_each
-from tierline.operators.skew import HotKeys, find_hot_keys
+from tierline.operators.sizing import spread_early
+from tierline.operators.skew import find_hot_keys
 from tierline.plans.customers import SCORE_RANGE
 from tierline.plans.event_log import Bronze
-from tierline.plans.sales import IS_SALE, ORDER_KEY, ORDER_PRECEDENCE, both_channels
+from tierline.plans.sales import IS_SALE, ORDER_KEY, SAP_ORDERS, accepted_orders, both_channels
 
 ORDER_MONTH = f"{month_of('order_date')} AS order_month"
 TOTALS = {"order_count": "count(*)", "units": "sum(quantity)", "revenue": "sum(amount)"}
@@ -158,14 +159,14 @@ def status_transitions(bronze: Bronze) -> DataFrame:
     )
 
 
-def revenue_restatement(accepted_rows: DataFrame, reported_on: date) -> DataFrame:
+def revenue_restatement(raw_orders: DataFrame, reported_on: date) -> DataFrame:
     """Monthly sales before a day, as they were known on that day and as they are known now."""
     states = latest_of_each(
-        accepted_rows,
+        accepted_orders(spread_early(raw_orders, ORDER_KEY)),
         ORDER_KEY,
         {
-            "reported": Pick(f"_ingested_at < {time_literal(reported_on)}", ORDER_PRECEDENCE),
-            "current": Pick("true", ORDER_PRECEDENCE),
+            "reported": Pick(f"_ingested_at < {time_literal(reported_on)}", SAP_ORDERS.precedence),
+            "current": Pick("true", SAP_ORDERS.precedence),
         },
     )
 
@@ -207,4 +208,4 @@ def _daily_with_version(
     also_by: Sequence[str] = (),
 ) -> DataFrame:
     daily = summarize(orders, [key, "order_date", *also_by], **measures)
-    return as_of_join(daily, versions, HotKeys(key), "order_date", columns)
+    return as_of_join(daily, versions, key, "order_date", columns, skewed_like=None)

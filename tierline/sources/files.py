@@ -29,6 +29,10 @@ class FileSystem:
         """The paths that match a pattern with wildcards."""
         return [entry.getPath().toString() for entry in self._fs.globStatus(self._path(pattern))]
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files below a folder."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
     def depth(self, folder: str) -> int:
         """The number of names in the absolute path of a folder."""
         return self._fs.makeQualified(self._path(folder)).depth()

@@ -25,9 +25,6 @@ DELETED = "_deleted"
 # Spark's file source forgets files that are a week older than the newest one; late ones must count.
 ANY_FILE_AGE = "3650000d"
 
-# Merges are kept beside the last full version; after this many the table is written whole again.
-MERGES_PER_REWRITE = 8
-
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -199,8 +196,9 @@ class AppendTable(Table):
 class KeyedTable(Table):
     """A table of one row per key, published in whole versions.
 
-    A merge writes only the rows that changed since the last full version, so its cost follows the
-    size of the change. Reading lays them over that version.
+    A merge writes only a *patch*, the rows that changed since the last full version, its *base*, so
+    its cost follows the size of the change. Reading lays the patch over the base. Once the patches
+    together have cost about as much as the base, the table is written whole again.
     """
 
     def notes(self) -> dict[str, Any]:
@@ -218,16 +216,30 @@ class KeyedTable(Table):
     def holds(self, batch: Batch) -> bool:
         return bool(self.commits()) and _covers(self.notes(), batch)
 
+    def version_before(self, batch: Batch) -> str | None:
+        """The version that the given batch found, even if the batch has been applied since."""
+        for name in reversed(self.commits()):
+            if not _covers(self._notes(f"{self.folder}/{name}"), batch):
+                return f"{self._generations[-1]}/{name}"
+        return None
+
     def read(self) -> DataFrame:
         """The published rows; none if the table was never written."""
-        return self._read(self.version())
+        return self.read_version(self.version())
 
-    def read_before(self, batch: Batch) -> DataFrame:
-        """The rows as the given batch found them, even if it has been applied since."""
-        for name in reversed(self.commits()):
-            if not _covers(self._notes(f"{self.folder}/{name}"), batch):
-                return self._read(f"{self._generations[-1]}/{name}")
-        return self._read(None)
+    def read_version(self, version: str | None) -> DataFrame:
+        """The rows of a version; None stands for the empty table before the first one."""
+        if version is None:
+            return self._scan(self.spec.columns, [])
+        base = self._notes(f"{self._home}/{version}")["base"]
+        full = self._scan(self.spec.columns, [f"{self._home}/{base or version}"])
+        return self._overlay(full, self._patch(version)) if base else full
+
+    def changes_since(self, version: str | None) -> DataFrame | None:
+        """At least the rows merged or deleted after a version; None if there was a rewrite since."""
+        published = self.version()
+        base = self._notes(f"{self._home}/{published}")["base"] if published else None
+        return self._patch(published).drop(DELETED) if version and base and base <= version else None
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, **notes: Any) -> None:
         """Publish ``rows`` as the whole table."""
@@ -237,17 +249,17 @@ class KeyedTable(Table):
         """Insert or replace one row per key; a true ``_deleted`` column removes the key instead."""
         if DELETED not in changes.columns:
             changes = changes.selectExpr("*", f"false AS {DELETED}")
-        changes, keys = self._conform(changes, DELETED), list(self.spec.keys)
-        kept = changes.where(f"NOT {DELETED}").drop(DELETED)
+        changes = self._conform(changes, DELETED)
         if not self.commits():
-            return self.replace(kept, batch, **notes)
+            return self.replace(changes.where(f"NOT {DELETED}").drop(DELETED), batch, **notes)
         version, current = self.version(), self.notes()
-        if current["merges"] >= MERGES_PER_REWRITE:
-            whole = self.read().join(changes, keys, "left_anti").unionByName(kept)
-            return self.replace(whole, batch, **notes)
-        if current["base"]:
-            changes = changes.unionByName(self._patch(version).join(changes, keys, "left_anti"))
-        layout = {"base": current["base"] or version, "merges": current["merges"] + 1}
+        if base := current["base"]:
+            # Patches grow steadily, so all of them together are half of the last one per merge.
+            if self._size(version) * current["merges"] / 2 >= self._size(base):
+                return self.replace(self._overlay(self.read(), changes), batch, **notes)
+            earlier = self._patch(version).join(changes, list(self.spec.keys), "left_anti")
+            changes = changes.unionByName(earlier)
+        layout = {"base": base or version, "merges": current["merges"] + 1}
         self._publish(changes, batch, notes | layout)
 
     def obsolete_folders(self) -> list[str]:
@@ -276,16 +288,14 @@ class KeyedTable(Table):
         number = _number(commits[-1]) + 1 if commits else 1
         self._commit(rows, f"version-{number:010d}", recorded)
 
-    def _read(self, version: str | None) -> DataFrame:
-        if version is None:
-            return self._scan(self.spec.columns, [])
-        base = self._notes(f"{self._home}/{version}")["base"]
-        full = self._scan(self.spec.columns, [f"{self._home}/{base or version}"])
-        if not base:
-            return full
-        patch = self._patch(version)
-        untouched = full.join(patch, list(self.spec.keys), "left_anti")
-        return patch.where(f"NOT {DELETED}").drop(DELETED).unionByName(untouched)
+    def _overlay(self, rows: DataFrame, patch: DataFrame) -> DataFrame:
+        # Catalyst pushes a reader's semi joins below an outer join, but not below an anti join.
+        marked = rows.join(patch.select(*self.spec.keys, DELETED), list(self.spec.keys), "left")
+        untouched = marked.where(f"{DELETED} IS NULL")
+        return patch.where(f"NOT {DELETED}").unionByName(untouched).drop(DELETED)
+
+    def _size(self, version: str) -> int:
+        return self._files.size(f"{self._home}/{version}")
 
     def _patch(self, version: str) -> DataFrame:
         return self._scan({**self.spec.columns, DELETED: "boolean"}, [f"{self._home}/{version}"])

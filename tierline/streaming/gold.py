@@ -1,17 +1,17 @@
-"""Silver into Gold: dimensions are merged incrementally, facts are replaced when stale."""
+"""Silver event logs into Gold dimensions."""
 
-from collections.abc import Callable, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame
 
+from tierline.functions.times import time_literal
 from tierline.lakehouse import Lakehouse
 from tierline.operators.skew import find_hot_keys
+from tierline.operators.touched import touched_by
 from tierline.plans.dimension import Dimension
-from tierline.session import run_together
-from tierline.sources.tables import Batch, KeyedTable, TableSpec
+from tierline.sources.tables import Batch, KeyedTable
 from tierline.streaming.flow import run_flow, stamped
-from tierline.streaming.touched import touched_by
 
 
 def update_dimension(lakehouse: Lakehouse, dimension: Dimension) -> None:
@@ -31,19 +31,13 @@ def update_dimension(lakehouse: Lakehouse, dimension: Dimension) -> None:
         _publish(table, dimension, versions, batch, seeded_from=commits if dimension.seeded else [])
 
     def merge(new_events: DataFrame, batch: Batch) -> None:
-        events = log.read()
-        narrow, hot, above = run_together(
-            lakehouse.spark,
-            [
-                lambda: touched_by(new_events, key),
-                lambda: find_hot_keys(events, key),
-                lambda: _greatest_key_issued(table, dimension),
-            ],
+        whole_log, first_log = log.read(), log.read(table.notes()["seeded_from"])
+        events, first_events, stored = touched_by(
+            new_events, [key], whole_log, first_log, table.read()
         )
-        seeds = dimension.seeds(narrow(log.read(table.notes()["seeded_from"])))
-        versions = dimension.refold(narrow(events), seeds, hot)
-        changes = dimension.changes(narrow(table.read()), versions, above)
-        table.merge(stamped(changes), batch, keys_issued=above)
+        hot, above = find_hot_keys(whole_log, key), _greatest_key_issued(table, dimension)
+        versions = dimension.refold(events, dimension.seeds(first_events), hot)
+        table.merge(stamped(dimension.changes(stored, versions, above)), batch, keys_issued=above)
 
     def store(new_events: DataFrame, batch: Batch) -> None:
         if batch.number == 0:
@@ -54,12 +48,23 @@ def update_dimension(lakehouse: Lakehouse, dimension: Dimension) -> None:
     run_flow(log.stream().select(key), table, "events", store)
 
 
-def rebuild_dimension(lakehouse: Lakehouse, dimension: Dimension, keep_keys: bool = True) -> None:
+def rebuild_dimension(
+    lakehouse: Lakehouse,
+    dimension: Dimension,
+    *,
+    loaded_before: date | None = None,
+    keep_keys: bool = True,
+) -> None:
     """Publish a dimension straight from Bronze in one batch job, without waiting for its log.
 
     This is the quickest way to a first or a repaired dimension; later updates take over from it.
+    ``loaded_before`` leaves out later loads, to get back to the state before a bad one.
     """
-    bronze = {feed: lakehouse.appended(feed.bronze).read_declared() for feed in dimension.log.feeds}
+    wanted = f"_ingested_at < {time_literal(loaded_before)}" if loaded_before else "true"
+    bronze = {
+        feed: lakehouse.appended(feed.bronze).read_declared().where(wanted)
+        for feed in dimension.log.feeds
+    }
     table = lakehouse.keyed(dimension.table)
     table.start_over()
     _publish(table, dimension, dimension.derive(bronze), keep_keys=keep_keys)
@@ -72,20 +77,6 @@ def add_unknown_member(lakehouse: Lakehouse, dimension: Dimension) -> None:
         table.merge(stamped(dimension.unknown_member(lakehouse.spark)), has_unknown_member=True)
 
 
-def refresh_view(
-    lakehouse: Lakehouse,
-    spec: TableSpec,
-    inputs: Sequence[TableSpec],
-    query: Callable[[], DataFrame],
-    **options: Any,
-) -> None:
-    """Replace a table by its query's rows, unless it was built from these very inputs and options."""
-    table = lakehouse.keyed(spec)
-    built_from = {source.name: lakehouse.keyed(source).version() for source in inputs} | options
-    if not table.commits() or table.notes().get("built_from") != built_from:
-        table.replace(stamped(query()), built_from=built_from)
-
-
 def _publish(
     table: KeyedTable,
     dimension: Dimension,

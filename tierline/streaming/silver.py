@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 
 from tierline.lakehouse import Lakehouse
 from tierline.operators.latest import latest_by, winning_updates
+from tierline.operators.sizing import spread_early
+from tierline.operators.touched import touched_by
 from tierline.plans.event_log import EventLog
 from tierline.plans.feed import CurrentState, Feed
 from tierline.sources.tables import Batch, KeyedTable
 from tierline.streaming.flow import run_flow, stamped
-from tierline.streaming.touched import touched_by
 
-# Told of each merged batch, with the rows of its keys before and after the merge.
+# Told of each merged batch. The second frame has at least the rows that the merge stored; the first
+# has at least the rows that their keys had before.
 MergeListener = Callable[[DataFrame, DataFrame, Batch], None]
 
 
@@ -29,33 +31,30 @@ def record_findings(lakehouse: Lakehouse, feed: Feed) -> None:
 
 def upsert(
     stream: DataFrame,
+    accept: Callable[[DataFrame], DataFrame],
     table: KeyedTable,
     precedence: Sequence[str],
     listener: MergeListener | None = None,
 ) -> None:
     """Keep the winning row of each key in the table, however rows are ordered or split into runs.
 
-    The listener is called again if a batch is replayed, with the same rows, so whatever it stores
-    under the batch stays in step with the table.
+    ``accept`` turns raw rows of the stream into rows of the table. The listener is called again if
+    a batch is replayed, with the same rows, so what it stores under the batch stays in step.
     """
     keys = list(table.spec.keys)
 
-    def store(rows: DataFrame, batch: Batch) -> None:
-        before = table.read_before(batch)
-        if batch.number == 0:
-            winners = latest_by(rows, keys, precedence)
+    def store(raw: DataFrame, batch: Batch) -> None:
+        found = table.version_before(batch)
+        stored = table.read_version(found)
+        if found is None:
+            winners = latest_by(accept(spread_early(raw, keys)), keys, precedence)
         else:
-            winners = winning_updates(before, rows, keys, precedence)
+            (rivals,) = touched_by(raw, keys, stored)
+            winners = winning_updates(rivals, accept(raw), keys, precedence)
         table.merge(stamped(winners), batch)
-        if listener and batch.number == 0:
-            listener(before, table.read(), batch)
-        elif listener:
-            touched = rows.select(*keys).distinct()
-            listener(
-                before.join(touched, keys, "left_semi"),
-                table.read().join(touched, keys, "left_semi"),
-                batch,
-            )
+        if listener:
+            states = stored, table.changes_since(found) or table.read()
+            listener(*(touched_by(raw, keys, *states) if found else states), batch)
 
     run_flow(stream, table, "upsert", store)
 
@@ -64,8 +63,8 @@ def update_current_state(
     lakehouse: Lakehouse, state: CurrentState, listener: MergeListener | None = None
 ) -> None:
     """Merge a feed's new accepted rows into its table of current rows."""
-    rows = state.feed.accepted(lakehouse.appended(state.feed.bronze).stream())
-    upsert(rows, lakehouse.keyed(state.table), state.precedence, listener)
+    stream, table = lakehouse.appended(state.feed.bronze).stream(), lakehouse.keyed(state.table)
+    upsert(stream, state.feed.accepted, table, state.precedence, listener)
 
 
 def log_events(lakehouse: Lakehouse, log: EventLog, feed: Feed) -> None:
@@ -74,18 +73,14 @@ def log_events(lakehouse: Lakehouse, log: EventLog, feed: Feed) -> None:
     The log itself remembers which events were seen, so a replay is dropped however late it comes
     and no state store grows beside the table.
     """
-    table = lakehouse.appended(log.table)
+    table, others = lakehouse.appended(log.table), [other for other in log.feeds if other != feed]
 
     def store(raw: DataFrame, batch: Batch) -> None:
-        events = log.events({feed: raw})
-        others = {f: lakehouse.appended(f.bronze).read_declared() for f in log.feeds if f != feed}
+        known = [lakehouse.appended(other.bronze).read_declared() for other in others]
+        logged = table.read(table.commits(batch.flow))
         if batch.number > 0:
-            narrow = touched_by(raw, log.key)
-            logged = narrow(table.read(table.commits(batch.flow)))
-            events = events.join(logged, [log.key, log.sequence], "left_anti")
-            others = {other: narrow(rows) for other, rows in others.items()}
-        if others:
-            events = log.enrich(events, others, log.hot_keys({feed: raw}))
-        table.append(stamped(events), batch)
+            logged, *known = touched_by(raw, [log.key], logged, *known)
+        events = log.derive({feed: raw, **dict(zip(others, known))}, driving=feed)
+        table.append(stamped(events.join(logged, [log.key, log.sequence], "left_anti")), batch)
 
     run_flow(lakehouse.appended(feed.bronze).stream(), table, feed.name, store)
