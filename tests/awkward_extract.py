@@ -147,7 +147,7 @@ def awkward_tables(seed=7):
         lines.extend({"file_id": files[-1]["file_id"], "line_text": text} for text in texts)
 
     for feed in FEEDS:
-        folder = Settings.load().folders("", feed.source, feed.entity).folder
+        folder = Settings.load().delivery("", feed.source, feed.entity).folder
         contents = [[json.dumps(record(feed)) for _ in range(6)] for _ in FILE_NAMES]
         contents[0] += ODD_LINES
         contents[1] = contents[2][::-1]

@@ -9,12 +9,23 @@ from tierline.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def shared_folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("shared")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, shared_folder):
     """A session in a zone with daylight saving, which must make no difference to any result."""
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
+            "spark.checkpoint.dir": str(shared_folder),
             "spark.driver.memory": "6g",
+            # Tests run thousands of tiny plans once each, so the optimizing compiler never pays.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -34,6 +45,12 @@ def large_spark(spark):
     return session
 
 
+@pytest.fixture(scope="module", params=["spark", "large_spark"], ids=["small", "large"])
+def either_spark(request):
+    """Each of the two sessions in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds the sample extracts."""

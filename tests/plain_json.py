@@ -41,7 +41,7 @@ def is_bigint(value):
 
 
 def folder_of(feed):
-    return Settings.load().folders("", feed.source, feed.entity).folder
+    return Settings.load().delivery("", feed.source, feed.entity).folder
 
 
 def waiting_lines(tables, folder=""):

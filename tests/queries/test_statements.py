@@ -29,6 +29,7 @@ FULLY_STATED = [
     gold.fact_key_repair,
     gold.stream_daily_revenue,
     runs.trigger_silver_gold_operations,
+    runs.dimension_integrity,
     quality.orders_classified,
     quality.dq_reconciliation,
     quality.findings_bad_values,

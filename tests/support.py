@@ -1,18 +1,27 @@
 """Helpers to build inputs and to compare results."""
 
+import io
+import json
 import math
-from contextlib import contextmanager
-from datetime import datetime
+import os
+from contextlib import contextmanager, redirect_stdout
+from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tierline.functions.sql import schema_text
 from tierline.jobs.domains import FEEDS
+from tierline.sources.files import FileSystem
 from tierline.sources.tables import Batch
 
+CRASH = "crashed on purpose"
 ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp_ntz": pa.timestamp("us")}
 TABLES = {feed.name: feed.bronze.columns for feed in FEEDS} | {
     "landing_files": {
@@ -44,7 +53,7 @@ def tuples(frame, *columns):
 
 def frame_of(spark, schema, rows):
     """A DataFrame from tuples and a schema string."""
-    arrow_schema = spark.createDataFrame([], schema).limit(0).toArrow().schema
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     records = [dict(zip(arrow_schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), schema)
 
@@ -86,8 +95,8 @@ def read_extract(folder):
 def run_sql(tables, sql):
     """The rows that DuckDB gives for a statement over the tables of an extract."""
     with duckdb.connect() as database:
-        for name, rows in tables.items():
-            database.register("given", arrow_table(name, rows))
+        for name in filter(sql.__contains__, tables):
+            database.register("given", arrow_table(name, tables[name]))
             database.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
         result = database.execute(sql)
         names = [column[0] for column in result.description]
@@ -112,6 +121,53 @@ def deliver(lakehouse, feed, rows, sent="2025-01-01", loaded=None):
     table.append(frame, Batch("test", len(table.commits())))
 
 
+def land(lakehouse, feed, name, lines, modified="2025-01-01"):
+    """Put a file of dictionaries or raw lines into a feed's landing folder and return its path."""
+    delivery = lakehouse.delivery(feed)
+    file = Path(delivery.landing, delivery.folder, name)
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_text("\n".join(line if type(line) is str else json.dumps(line) for line in lines))
+    os.utime(file, (0, at(modified).replace(tzinfo=UTC).timestamp()))
+    return file
+
+
+@contextmanager
+def crashes(moment):
+    """Make the first attempt at each commit fail, just "before" or just "after" it takes effect."""
+    move, attempted = FileSystem.move, set()
+
+    def unreliable_move(files, source, target):
+        is_first = target not in attempted
+        attempted.add(target)
+        if moment == "after" or not is_first:
+            move(files, source, target)
+        if is_first:
+            raise ConnectionError(CRASH)
+
+    with patch.object(FileSystem, "move", unreliable_move):
+        yield
+
+
+def run_despite_crashes(moment, job):
+    """Start a job again after each of its :func:`crashes`; return how often that was needed."""
+    with crashes(moment):
+        for restarts in range(20):
+            try:
+                job()
+                return restarts
+            except (ConnectionError, StreamingQueryException) as error:
+                if CRASH not in str(error):
+                    raise
+    raise AssertionError("the job makes no progress")
+
+
+def plan_of(frame, mode="simple"):
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def stored_files(lakehouse):
     """Every data file below a lakehouse's root."""
     return sorted(Path(lakehouse.root).rglob("*.parquet"))

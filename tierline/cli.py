@@ -1,10 +1,14 @@
-"""The command line: one command for each job that a scheduler or an operator starts."""
+"""Run one job of a lakehouse, or one ready-made query over an extract."""
 
 import argparse
-from collections.abc import Sequence
+import inspect
+from collections.abc import Callable, Sequence
 
-from tierline.jobs import domains, facts
+from pyspark.sql import DataFrame, SparkSession
+
+from tierline.jobs import catalog, database, domains, facts, sales, upkeep
 from tierline.lakehouse import Lakehouse
+from tierline.queries.listing import all_queries
 from tierline.session import build_session
 from tierline.settings import Settings
 from tierline.streaming import bronze, orders
@@ -12,72 +16,92 @@ from tierline.streaming import bronze, orders
 DOMAINS = {domain.name: domain for domain in domains.DOMAINS}
 SOURCES = sorted({feed.source for feed in domains.FEEDS})
 
+# Jobs that take the lakehouse and the name of what to load.
+LOAD_JOBS = {
+    "load": domains.load_source,
+    "load-database-table": database.load_database_table,
+}
+
+# Jobs that take the lakehouse and any number of domains.
+DOMAIN_JOBS = {
+    "update": domains.update,
+    "refresh": domains.refresh,
+    "row-counts": upkeep.row_counts,
+    "compact": upkeep.compact,
+    "obsolete-folders": upkeep.obsolete_folders,
+}
+
 # Jobs that need nothing but the lakehouse.
 PLAIN_JOBS = {
+    "publish-views": catalog.publish_views,
     "load-customer-drop": bronze.load_customer_drop,
+    "check-dimensions": upkeep.check_dimensions,
+    "rebuild-dimensions": facts.rebuild_order_dimensions,
     "use-unknown-members": facts.use_unknown_members,
     "repair-order-fact": facts.repair_order_fact,
-    "publish-order-changes": orders.merge_and_publish_changes,
+    "publish-order-changes": sales.merge_and_publish_changes,
+    "track-daily-revenue": sales.track_daily_revenue,
     "track-arrivals": orders.track_arrivals,
-    "track-daily-revenue": orders.track_daily_revenue,
     "monitor-findings": orders.monitor_findings,
     "price-webshop-orders": orders.price_webshop_orders,
 }
 
-
-def print_row_counts(lakehouse: Lakehouse, *chosen: domains.Domain) -> None:
-    """Print the number of rows of every table of the domains."""
-    for name, rows in sorted(domains.row_counts(lakehouse, chosen).collect()):
-        print(f"{name}\t{rows}")
-
-
-def print_obsolete_folders(lakehouse: Lakehouse, *chosen: domains.Domain) -> None:
-    """Print the folders that no new read uses any more, for a retention job to remove."""
-    for domain in chosen:
-        for spec in domain.tables:
-            for folder in lakehouse.table(spec).obsolete_folders():
-                print(folder)
-
-
-# Jobs that take the lakehouse and any number of domains.
-DOMAIN_JOBS = {
-    "update": domains.update,
-    "refresh": domains.refresh,
-    "row-counts": print_row_counts,
-    "obsolete-folders": print_obsolete_folders,
-}
+SHOWN_ROWS = 50
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The commands, each described by the first line of its job's docstring."""
+    """The commands, each described by its job's docstring."""
     parser = argparse.ArgumentParser(prog="tierline", description=__doc__)
-    parser.add_argument("--root", required=True, help="folder of the lakehouse")
-    parser.add_argument("--environment", default="dev", help="environment of the settings")
-    parser.add_argument("--settings", help="TOML file to use instead of the packaged settings")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    for name, job in {"load": domains.load_source, **DOMAIN_JOBS, **PLAIN_JOBS}.items():
-        command = commands.add_parser(name, help=job.__doc__.splitlines()[0])
-        if name == "load":
-            command.add_argument("source", choices=SOURCES)
+    for name, job in (LOAD_JOBS | DOMAIN_JOBS | PLAIN_JOBS).items():
+        command = commands.add_parser(name, **_described(job))
+        if name in LOAD_JOBS:
+            command.add_argument("source", choices=SOURCES if name == "load" else None)
         elif name in DOMAIN_JOBS:
             command.add_argument("domains", nargs="+", choices=[*DOMAINS, "all"])
+        command.add_argument("--root", required=True, help="folder of the lakehouse")
+        command.add_argument("--environment", default="dev", help="environment of the settings")
+        command.add_argument("--settings", help="TOML file to use instead of the packaged settings")
+
+    query = commands.add_parser("query", help="Run a ready-made query over an extract.")
+    names = query.add_subparsers(dest="query", required=True, metavar="name")
+    for name, function in all_queries().items():
+        command = names.add_parser(name, **_described(function))
+        command.add_argument("extract", help="folder with one Parquet table per feed")
+        command.add_argument("--output", help="new folder for the whole result, as Parquet")
     return parser
 
 
-def run(lakehouse: Lakehouse, options: argparse.Namespace) -> None:
-    """Run a parsed command."""
-    if options.command == "load":
-        domains.load_source(lakehouse, options.source)
-    elif options.command in DOMAIN_JOBS:
-        chosen = [domain for name, domain in DOMAINS.items() if {name, "all"} & {*options.domains}]
-        DOMAIN_JOBS[options.command](lakehouse, *chosen)
-    else:
-        PLAIN_JOBS[options.command](lakehouse)
+def run(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a parsed command and show or store what it returns."""
+    result = _result(spark, options)
+    if getattr(options, "output", None):
+        result.write.parquet(options.output)
+    elif isinstance(result, DataFrame):
+        result.show(SHOWN_ROWS, truncate=80)
+    elif result:
+        print(*result, sep="\n")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command in a session that ``spark-submit`` configures."""
     options = build_parser().parse_args(arguments)
-    settings = Settings.load(options.environment, options.settings)
-    run(Lakehouse(build_session(), options.root, settings), options)
+    run(build_session(), options)
+
+
+def _result(spark: SparkSession, options: argparse.Namespace) -> DataFrame | list[str] | None:
+    if options.command == "query":
+        return all_queries()[options.query](spark, options.extract)
+    lakehouse = Lakehouse(spark, options.root, Settings.load(options.environment, options.settings))
+    if options.command in LOAD_JOBS:
+        return LOAD_JOBS[options.command](lakehouse, options.source)
+    if options.command in DOMAIN_JOBS:
+        names = DOMAINS if "all" in options.domains else dict.fromkeys(options.domains)
+        return DOMAIN_JOBS[options.command](lakehouse, *map(DOMAINS.get, names))
+    return PLAIN_JOBS[options.command](lakehouse)
+
+
+def _described(job: Callable) -> dict[str, str]:
+    text = inspect.getdoc(job).replace("``", "")
+    return {"help": text.splitlines()[0].replace("%", "%%"), "description": text}

@@ -1,20 +1,41 @@
 """Look into JSON text without rewriting it.
 
 ``from_json`` respells numbers (``12.50`` becomes ``12.5``), ignores what follows the first value
-and cannot tell ``3`` from ``"3"`` in a text column. A verbatim layer needs all three. So Spark's
-parser checks an object and decodes its field names, and one pattern cuts out each value as written.
+and cannot tell ``3`` from ``"3"`` in a text column. A verbatim layer needs all three, so values are
+cut out as written, in one of two ways:
+
+* :func:`cut_fields` takes an ordinary line, with expected fields only, apart in a single pass;
+* :func:`with_members` takes any text, and leaves it to Spark's parser to say what is an object.
+
 Below, ``value`` always means such a piece of JSON text.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
-from tierline.functions.sql import compute_once, with_columns
+from tierline.functions.sql import compute_once, literal, with_columns
 
 # An object that nests deeper than this counts as corrupt, which keeps its text whole.
 MAX_NESTING = 64
 
+
+def _separated(item: str) -> str:
+    return rf" *+(?:{item} *+(?:, *+{item} *+)*+)?"
+
+
+# The values that ordinary lines hold.
+STRING = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u\p{XDigit}{4})[^"\\\x00-\x1f]*+)*+"'
+NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
+SHORT_INTEGER = r"-?(?:0|[1-9]\d{0,17})"
+BOOLEAN = "true|false"
+SCALAR = f"(?:{STRING}|{NUMBER}|{BOOLEAN}|null)"
+STRING_ARRAY = rf"\[{_separated(STRING)}\]"
+FLAT_ARRAY = rf"\[{_separated(SCALAR)}\]"
+FLAT_OBJECT = rf"\{{{_separated(f'{STRING} *+: *+{SCALAR}')}\}}"
+
+# Where a value ends, in an object that Spark's parser has accepted.
 SPACE = r"[ \t\r\n]*+"
-STRING = r'"[^"\\\x00-\x1f]*+(?:\\["\\/bfnrtu][^"\\\x00-\x1f]*+)*+"'
 NESTED = (
     rf'[\[{{](?:[^"\x27\[\]{{}}]++|{STRING}|' * MAX_NESTING + "(?!)" + r")*+[\]}]" * MAX_NESTING
 )
@@ -23,7 +44,19 @@ MEMBER = (
     rf"({STRING}|[-+.\w]++|{NESTED}){SPACE}(?=,|\}}{SPACE}\z)"
 )
 EMPTY_OBJECT = rf"^{SPACE}\{{{SPACE}\}}{SPACE}\z"
-STRING_LIST = rf"^\[(?:{SPACE}{STRING}{SPACE},?)*+{SPACE}\]\z"
+ONLY_STRINGS = rf"^\[(?:{SPACE}{STRING}{SPACE},?)*+{SPACE}\]\z"
+
+
+def cut_fields(line: str, patterns: Mapping[str, str]) -> str:
+    """An array with the values of the fields that ``patterns`` names, from index 1 on.
+
+    An absent field's value is empty text. If the line is anything but an object of these fields,
+    each null or matching its pattern, the array holds only the line itself.
+    """
+    field = "|".join(rf'\Q{name}\E" *+: *+({value}|null)' for name, value in patterns.items())
+    whole = rf'^\{{(?: *+"(?:{field}) *+(?:,(?= *+")|(?=\}})))*+\}} *+\z'
+    values = "".join(rf"\n${number}" for number in range(1, len(patterns) + 1))
+    return rf"split(regexp_replace({line}, {literal(whole)}, '{values}'), '\n')"
 
 
 def with_members(frame: DataFrame, text: str) -> DataFrame:
@@ -39,8 +72,9 @@ def with_members(frame: DataFrame, text: str) -> DataFrame:
             "_values": f"reverse(regexp_extract_all({text}, r'{MEMBER}', 1))",
         },
     )
-    whole = f"size(_names) = size(_values) AND (size(_names) > 0 OR {text} RLIKE r'{EMPTY_OBJECT}')"
-    return with_columns(split, {"_names": f"CASE WHEN {whole} THEN _names END"})
+    is_empty = f"{text} RLIKE r'{EMPTY_OBJECT}'"
+    is_whole = f"size(_names) = size(_values) AND (size(_names) > 0 OR {is_empty})"
+    return with_columns(split, {"_names": f"CASE WHEN {is_whole} THEN _names END"})
 
 
 def member(name: str) -> str:
@@ -65,13 +99,13 @@ def as_string(value: str) -> str:
     return f"""CASE WHEN startswith({value}, '"') THEN
         IF(contains({value}, r'\\'),
            get_json_object(concat('[', {value}, ']'), '$[0]'),
-           substr({value}, 2, length({value}) - 2))
+           btrim({value}, '"'))
     END"""
 
 
 def as_text(value: str) -> str:
     """The content of a string, or any other value as written."""
-    return f"coalesce({as_string(value)}, CASE WHEN {value} != 'null' THEN {value} END)"
+    return f"coalesce({as_string(value)}, CASE WHEN {value} NOT IN ('', 'null') THEN {value} END)"
 
 
 def as_integer(value: str) -> str:
@@ -91,7 +125,7 @@ def as_boolean(value: str) -> str:
 
 def as_string_list(value: str) -> str:
     """A list that holds only strings; null for any other value."""
-    return f"CASE WHEN {value} RLIKE r'{STRING_LIST}' THEN from_json({value}, 'array<string>') END"
+    return f"CASE WHEN {value} RLIKE r'{ONLY_STRINGS}' THEN from_json({value}, 'array<string>') END"
 
 
 def as_array_text(value: str) -> str:

@@ -31,6 +31,11 @@ def aliased(expressions: Mapping[str, str]) -> list[str]:
     return [f"{sql} AS {quoted(name)}" for name, sql in expressions.items()]
 
 
+def nulls(columns: Mapping[str, str]) -> dict[str, str]:
+    """For each column name and type, a null of that type."""
+    return {name: f"CAST(NULL AS {data_type})" for name, data_type in columns.items()}
+
+
 def schema_text(columns: Mapping[str, str]) -> str:
     """Column names and types as a schema string."""
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())

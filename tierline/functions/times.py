@@ -28,11 +28,6 @@ def earliness(time: str) -> str:
     return f"({EPOCH} - {time})"
 
 
-def hour_number(time: str) -> str:
-    """Whole hours since 1970."""
-    return f"(({time} - {EPOCH}) DIV INTERVAL '1' HOUR)"
-
-
 def microseconds(time: str) -> str:
     """Microseconds since 1970."""
     return f"(({time} - {EPOCH}) DIV INTERVAL '0.000001' SECOND)"

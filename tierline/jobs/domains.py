@@ -11,9 +11,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
-
-from tierline.functions.sql import literal, union_all
 from tierline.jobs.facts import refresh_order_fact, refresh_stock_snapshot
 from tierline.lakehouse import Lakehouse
 from tierline.plans.customers import DIM_CUSTOMER
@@ -155,17 +152,6 @@ def refresh(lakehouse: Lakehouse, *domains: Domain) -> None:
     _through_gold(lakehouse, domains, reload_silver)
 
 
-def row_counts(lakehouse: Lakehouse, domains: Sequence[Domain] = DOMAINS) -> DataFrame:
-    """The number of stored rows of every table of the domains."""
-    return union_all(
-        lakehouse.table(spec)
-        .read()
-        .selectExpr(f"{literal(spec.name)} AS table_name", "count(*) AS row_count")
-        for domain in domains
-        for spec in domain.tables
-    )
-
-
 def _through_gold(
     lakehouse: Lakehouse, domains: Sequence[Domain], silver: Callable[[Lakehouse, Domain], None]
 ) -> None:

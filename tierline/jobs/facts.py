@@ -58,7 +58,7 @@ def refresh_order_fact(lakehouse: Lakehouse) -> None:
     """Bring the order fact up to date with the Silver orders and both dimensions.
 
     While the inputs have only been merged into, only the orders that this affects are linked again.
-    Once one of them has been rewritten, so is the fact.
+    Once one of them has been replaced, so is the fact.
     """
     fact = lakehouse.keyed(FACT_ORDERS)
     inputs = {spec.name: lakehouse.keyed(spec) for spec in FACT_INPUTS}

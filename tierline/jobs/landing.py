@@ -68,7 +68,7 @@ def infer_landing_schemas(lakehouse: Lakehouse, lines: DataFrame, feeds: Sequenc
     located = lines.selectExpr("line", f"{folder_of('file_path')} AS folder", "arrived_at")
     table.replace(stamped(infer_fields(located, ["folder"], first_arrived_at="min(arrived_at)")))
 
-    feed_in = {lakehouse.folders(feed).folder: feed for feed in feeds}
+    feed_in = {lakehouse.delivery(feed).folder: feed for feed in feeds}
     place = "row_number() OVER (PARTITION BY folder ORDER BY filled_lines DESC, field_name)"
     fields = (
         table.read()
@@ -87,7 +87,7 @@ def read_orders_strictly(lakehouse: Lakehouse, lines: DataFrame) -> None:
 
     ``lines`` has the columns ``line``, ``line_id`` and ``file_path``.
     """
-    folders = (lakehouse.folders(feed).folder for feed in CHANNELS)
+    folders = (lakehouse.delivery(feed).folder for feed in CHANNELS)
     orders = lines.where(" OR ".join(f"startswith(file_path, '{folder}')" for folder in folders))
     typed = apply_schema(orders.select("line", "line_id", "file_path"), STRICT_ORDER_SCHEMA)
     lakehouse.keyed(STRICT_ORDERS).replace(typed.where(f"{CORRUPT} IS NULL").drop(CORRUPT))

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 from tierline.plans.feed import Feed
-from tierline.settings import FeedFolders, Settings
+from tierline.settings import Delivery, Settings
 from tierline.sources.files import FileSystem
 from tierline.sources.landing import LandingZone
 from tierline.sources.tables import AppendTable, KeyedTable, TableSpec
@@ -43,11 +43,11 @@ class Lakehouse:
         """Open a table of either kind."""
         return self.keyed(spec) if spec.keys else self.appended(spec)
 
-    def folders(self, feed: Feed) -> FeedFolders:
-        """Where a feed's files and schema lie."""
-        return self.settings.folders(self.root, feed.source, feed.entity)
+    def delivery(self, feed: Feed) -> Delivery:
+        """Where a feed's files and schema lie, and how they are loaded."""
+        return self.settings.delivery(self.root, feed.source, feed.entity)
 
     def landing(self, feed: Feed | None = None) -> LandingZone:
         """The landing zone of a feed, or the environment's default one."""
-        root = self.folders(feed).landing if feed else self.settings.landing(self.root)
+        root = self.delivery(feed).landing if feed else self.settings.landing(self.root)
         return LandingZone(self.spark, root)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tierline.functions.sql import aliased, quoted
 from tierline.functions.times import first_midnight
 from tierline.operators.latest import key_hash
-from tierline.operators.sizing import is_small
+from tierline.operators.sizing import can_broadcast
 from tierline.operators.skew import HotKeys, find_hot_keys
 
 
@@ -28,15 +28,17 @@ def as_of_join(
     are null. Versions that span no midnight can match nothing, which leaves at most one per key
     and day, however often a key changes.
 
-    Small versions are broadcast. Otherwise hot keys are salted; they are looked for in
-    ``skewed_like``, the facts or a cheaper frame with their keys. None promises that there are none.
+    The versions are broadcast if their size allows it. Otherwise hot keys are salted; they are
+    looked for in ``skewed_like``, the facts or a cheaper frame with their keys. None promises that
+    there are none.
     """
+    fields = aliased({**columns, "_end_day": first_midnight("end_at")})
     spans = versions.selectExpr(
         quoted(key),
         f"{first_midnight('start_at')} AS _first_day",
-        f"struct({', '.join(aliased(columns))}, {first_midnight('end_at')} AS _end_day) AS _version",
+        f"struct({', '.join(fields)}) AS _version",
     ).where(f"{quoted(key)} IS NOT NULL AND _first_day IS NOT NULL AND {_lasts_to('_first_day')}")
-    if is_small(versions):
+    if can_broadcast(spans):
         matched = _look_up(facts, spans, key, day)
     else:
         hot = HotKeys(key) if skewed_like is None else find_hot_keys(skewed_like, key)

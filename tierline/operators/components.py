@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tierline.operators.aggregate import summarize
-from tierline.operators.skew import find_hot_keys, salted_join
+from tierline.operators.skew import lookup_join
 from tierline.session import checkpoint
 
 
@@ -30,14 +30,14 @@ def component_roots(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge at the least neighbour of its root."""
     least = summarize(edges, ["node AS root"], least="min(root)")
-    moved = salted_join(edges, least, find_hot_keys(edges, "root"))
+    moved = lookup_join(edges, least, "root")
     return moved.selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Where a node has several roots, hang all but the least of them below that one."""
     least = summarize(edges, ["node"], least="min(root)")
-    moved = salted_join(edges, least, find_hot_keys(edges, "node"), "inner")
+    moved = lookup_join(edges, least, "node", "inner")
     return moved.selectExpr("IF(root = least, node, root) AS node", "least AS root").distinct()
 
 

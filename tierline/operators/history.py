@@ -1,9 +1,13 @@
 """Fold timed events into versions (type 2 history).
 
+The fold works on *pieces*: stretches of a key's events with equal tracked columns. A piece has the
+columns of its last event and knows its ``_first`` event, its ``event_count`` and, once it is known
+to have ended, the ``_next`` event. Every event starts as a piece, and neighbours are then joined.
+
 An ordinary key is folded in one sorted pass. The events of a hot key are first deduplicated on the
-map side and folded hour by hour. A run strictly inside an hour is then final; only the first and
-last run of each hour can continue in another. So the pass by key sees at most two rows per hour of
-a hot key's history, even if that key holds most of all events.
+map side and folded slice by slice. A piece strictly inside a slice is then final; only the first
+and last one can continue in another slice. So the pass by key sees at most two rows per slice of a
+hot key, even if that key holds most of all events.
 """
 
 from collections.abc import Sequence
@@ -11,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tierline.functions.sql import listed, quoted, with_columns
-from tierline.functions.times import hour_number
 from tierline.operators.latest import key_hash, latest_by
 from tierline.operators.skew import HotKeys
 
@@ -38,28 +41,33 @@ def fold_runs(
     * ``event_count``, and ``is_first``, true for the earliest run of its key;
     * ``next_<column>`` for each of ``upcoming``: that column of the event that ended the run.
     """
-    columns = [quoted(name) for name in events.columns]
     opening = f"struct({listed([at, *upcoming])})"
-    fresh = [f"{opening} AS _first", f"IF(false, {opening}, NULL) AS _next", "1L AS event_count"]
-
-    def sliced(rows: DataFrame, piece_columns: Sequence[str], slice_sql: str) -> DataFrame:
-        grouping = [f"{slice_sql} AS _slice", f"{key_hash(keys)} AS _hash"]
-        return rows.selectExpr(*columns, *piece_columns, *grouping)
 
-    pieces = sliced(events.where(f"NOT {hot.matches}"), fresh, "bigint(NULL)")
+    def as_pieces(rows: DataFrame, slice_no: str) -> DataFrame:
+        return rows.selectExpr(
+            "*",
+            f"{key_hash(keys)} AS _hash",
+            f"{slice_no} AS _slice",
+            f"{opening} AS _first",
+            f"IF(false, {opening}, NULL) AS _next",
+            "1L AS event_count",
+        )
+
+    # A null slice stands for the whole history of a key.
+    pieces = as_pieces(events.where(f"NOT {hot.matches}"), "int(NULL)")
     if hot:
         crowded = events.where(hot.matches)
+        slice_no = hot.with_slices(crowded, at).slice_of(at)
         if precedence:
             crowded = latest_by(crowded, [*keys, at], precedence)
-        hours = _join_neighbours(sliced(crowded, fresh, hour_number(quoted(at))), keys, at, tracked)
-        settled = "CASE WHEN NOT _leads AND _next IS NOT NULL THEN _slice END"
-        pieces = pieces.union(sliced(hours, ["_first", "_next", "event_count"], settled))
+        sliced = _join_neighbours(as_pieces(crowded, slice_no), keys, at, tracked)
+        only_if_final = "CASE WHEN NOT _leads AND _next IS NOT NULL THEN _slice END"
+        pieces = pieces.unionByName(with_columns(sliced, {"_slice": only_if_final}).drop("_leads"))
     if precedence:
-        following = f"lead({quoted(at)}) OVER ({_in_order(keys, at)}, {', '.join(precedence)})"
-        pieces = pieces.selectExpr("*", f"{following} <=> {quoted(at)} AS _loses").where("NOT _loses")
+        pieces = _one_per_time(pieces, keys, at, precedence)
 
     return _join_neighbours(pieces, keys, at, tracked).selectExpr(
-        *columns,
+        *map(quoted, events.columns),
         f"_first.{quoted(at)} AS start_at",
         f"_next.{quoted(at)} AS end_at",
         "event_count",
@@ -77,13 +85,20 @@ def _in_order(keys: Sequence[str], at: str) -> str:
     return f"PARTITION BY _hash, {listed(keys)}, _slice ORDER BY {quoted(at)}"
 
 
+def _one_per_time(
+    pieces: DataFrame, keys: Sequence[str], at: str, precedence: Sequence[str]
+) -> DataFrame:
+    """Keep the winner of each time. The sort for this also serves the fold that follows."""
+    following = f"lead({quoted(at)}) OVER ({_in_order(keys, at)}, {', '.join(precedence)})"
+    return pieces.selectExpr("*", f"{following} <=> {quoted(at)} AS _loses").where("NOT _loses")
+
+
 def _join_neighbours(
     pieces: DataFrame, keys: Sequence[str], at: str, tracked: Sequence[str]
 ) -> DataFrame:
     """Merge the neighbouring pieces of each slice that belong to one run; the last one stays.
 
-    A piece knows its ``_first`` event and, once it has ended, the ``_next`` one. An ended piece
-    joins nothing after it. ``_leads`` marks the first piece that is left in a slice.
+    An ended piece joins nothing after it. ``_leads`` marks the first piece that is left in a slice.
     """
     in_order = _in_order(keys, at)
     so_far = f"{in_order} ROWS UNBOUNDED PRECEDING"
@@ -95,12 +110,10 @@ def _join_neighbours(
         f"min(_first) OVER ({so_far}) AS _earliest",
         f"sum(event_count) OVER ({so_far}) AS _through",
     ).where("_next IS NOT NULL OR _following IS NULL OR NOT _unchanged")
-    return with_columns(
-        last_pieces,
-        {
-            "_first": f"coalesce(lag(_following) OVER ({in_order}), _earliest)",
-            "_next": "coalesce(_next, _following)",
-            "event_count": f"_through - lag(_through, 1, 0) OVER ({in_order})",
-            "_leads": f"lag(false, 1, true) OVER ({in_order})",
-        },
-    )
+    joined = {
+        "_first": f"coalesce(lag(_following) OVER ({in_order}), _earliest)",
+        "_next": "coalesce(_next, _following)",
+        "event_count": f"_through - lag(_through, 1, 0) OVER ({in_order})",
+        "_leads": f"lag(false, 1, true) OVER ({in_order})",
+    }
+    return with_columns(last_pieces, joined).select(*map(quoted, pieces.columns), "_leads")

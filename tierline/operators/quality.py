@@ -1,7 +1,7 @@
 """Type raw rows, judge them by ordered rules and keep the failures as findings."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -47,8 +47,14 @@ class Checks:
 
     @property
     def rules(self) -> tuple[Rule, ...]:
+        """The hard rules, then the soft ones."""
         return self.reject + self.warn
 
+    @property
+    def tested_only(self) -> "Checks":
+        """The same rules with only their own columns typed, so that no other has to be read."""
+        return replace(self, types={rule.column: self.types[rule.column] for rule in self.rules})
+
 
 def typed(raw: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Replace text columns by their typed values, null where the text is unreadable."""
@@ -111,6 +117,6 @@ def _reasons(checks: Checks) -> tuple[str, str]:
 
 
 def _judged(raw: DataFrame, checks: Checks) -> DataFrame:
-    tested = {rule.column: checks.types[rule.column] for rule in checks.rules}
+    tested = checks.tested_only.types
     beside_raw = raw.selectExpr("struct(*) AS _raw", *map(quoted, tested))
     return typed(beside_raw, tested).selectExpr("_raw", *_reasons(checks))

@@ -5,15 +5,13 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 
-from tierline.functions.sql import aliased, listed, quoted
+from tierline.functions.sql import aliased, listed, quoted, with_columns
 from tierline.functions.times import microseconds
 from tierline.operators.aggregate import summarize
 from tierline.operators.latest import key_hash
 from tierline.operators.skew import HotKeys
 from tierline.session import checkpoint
 
-SLICE_MICROSECONDS = 3_600_000_000
-
 # monotonically_increasing_id() counts the rows of a partition in this many low bits.
 POSITION_BITS = 33
 
@@ -32,26 +30,25 @@ def running(
     ``aggregates`` maps a new column to a function (``sum``, ``min`` or ``max``) and its SQL input.
     With ``strictly_before``, rows at the same time are left out.
 
-    Each hour of a hot key is scanned on its own, after one extra row that stands for all earlier
-    hours. Only these extra rows, one per hour, are ever ordered by that key alone.
+    Each slice of a hot key is scanned on its own, after one extra row that stands for all earlier
+    slices. Only these extra rows, one per slice, are ever ordered by that key alone.
     """
     inputs = {name: sql for name, (_, sql) in aggregates.items()}
     folds = {name: f"{function}({quoted(name)})" for name, (function, _) in aggregates.items()}
-    tick = microseconds(quoted(at))
-    hour = f"CASE WHEN {hot.matches} THEN {tick} - pmod({tick}, {SLICE_MICROSECONDS}) END"
     by_key = f"PARTITION BY {key_hash(keys)}, {listed(keys)}"
-    sliced = rows.selectExpr("*", *aliased(inputs), f"{tick} AS _tick", f"{hour} AS _slice")
+    sliced = rows.selectExpr(
+        "*",
+        *aliased(inputs),
+        f"{microseconds(quoted(at))} AS _tick",
+        f"CASE WHEN {hot.matches} THEN {hot.with_slices(rows, at).slice_of(at)} END AS _slice",
+    )
 
     if hot:
-        earlier_hours = f"{by_key} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        hours = summarize(sliced.where(hot.matches), [*map(quoted, keys), "_slice"], **folds)
-        carried = hours.selectExpr(
-            *map(quoted, keys),
-            "_slice",
-            "_slice - 1 AS _tick",
-            *aliased({name: f"{fold} OVER ({earlier_hours})" for name, fold in folds.items()}),
-        )
-        sliced = sliced.unionByName(carried, allowMissingColumns=True)
+        groups = [*map(quoted, keys), "_slice"]
+        totals = summarize(sliced.where(hot.matches), groups, _tick="min(_tick) - 1", **folds)
+        earlier = f"{by_key} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        carried = {name: f"{fold} OVER ({earlier})" for name, fold in folds.items()}
+        sliced = sliced.unionByName(with_columns(totals, carried), allowMissingColumns=True)
 
     last = "1 PRECEDING" if strictly_before else "CURRENT ROW"
     so_far = f"{by_key}, _slice ORDER BY _tick RANGE BETWEEN UNBOUNDED PRECEDING AND {last}"
@@ -67,7 +64,8 @@ def rank_all(rows: DataFrame, order: Sequence[Column], rank: str) -> tuple[DataF
     Ranges of the order are sorted and numbered in parallel, then shifted by the sizes of the ranges
     before them. The checkpoint pins the sampled range bounds, so both steps see the same ranges.
     """
-    ranges = checkpoint(rows.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _id"))
+    numbered = rows.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _id")
+    ranges = checkpoint(numbered)
     range_no = f"int(shiftright(_id, {POSITION_BITS}))"
     sizes = dict(summarize(ranges, [range_no], size="count(*)").collect())
     starts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=1)

@@ -1,7 +1,8 @@
 """Find the keys with too many rows for one task, and spread their rows over many.
 
-The rows of a hot key get one of several *salts*, and the few rows that they must meet are copied
-to each salt. Which keys count as hot changes how work is spread, never the result.
+For a join, the rows of a hot key get one of several *salts*, and the few rows that they must meet
+are copied to each salt. For work in time order, a hot key's history is cut into *slices* of similar
+size. Which keys count as hot changes how work is spread, never the result.
 """
 
 import re
@@ -13,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.sql import listed, quoted
-from tierline.operators.sizing import is_small
+from tierline.functions.times import microseconds
+from tierline.operators.sizing import can_broadcast, is_small
 
 # A key with no more rows than this session setting is never hot.
 HOT_ROWS_SETTING = "spark.tierline.hotKeyRows"
@@ -23,10 +25,17 @@ DEFAULT_HOT_ROWS = 20_000
 SAMPLED_ROWS = 100
 
 # In parts of one shuffle partition's fair share of the rows: the least that a hot key holds, and
-# about how much each of its salts gets.
+# about how much each of its salts gets. Many small parts even out the luck of hashing.
 HOT_PARTS = 4
 SALT_PARTS = 16
 
+# Slices copy no rows, so there can be more of them. Their limits are quantiles of a sample.
+SLICES_PER_SALT = 2
+SAMPLED_PER_SLICE = 8
+
+# Neither salts nor slices go beyond this number, however many partitions there are.
+MAX_SPREAD = 2**14
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -38,7 +47,9 @@ class HotKeys:
 
     key: str
     hashes_by_salts: Mapping[int, Sequence[int]] = field(default_factory=dict)
+    estimated_rows: float = 0
     isolated: bool = False
+    slice_starts: Sequence[int] | None = None
 
     def __bool__(self) -> bool:
         return bool(self.hashes_by_salts)
@@ -71,6 +82,34 @@ class HotKeys:
         last_salt = self._by_salts(lambda salts: f"{salts - 1}L")
         return rows.selectExpr("*", f"explode(sequence(0L, {last_salt})) AS _salt")
 
+    def with_slices(self, rows: DataFrame, at: str) -> "HotKeys":
+        """Let slices start at quantiles of the hot rows' times, unless they are set already.
+
+        That makes slices short where rows are dense, be it over years or within one second.
+        """
+        if not self or self.slice_starts is not None:
+            return self
+        salts = sum(each * len(hashes) for each, hashes in self.hashes_by_salts.items())
+        wanted = min(salts * SLICES_PER_SALT, MAX_SPREAD) * SAMPLED_PER_SLICE
+        picked = (
+            rows.where(f"{self.matches} AND {quoted(at)} IS NOT NULL")
+            .selectExpr(f"{microseconds(quoted(at))} AS start")
+            .sample(min(1.0, wanted / self.estimated_rows), seed=0)
+            .orderBy("start")
+            .take(2 * wanted)
+        )
+        return replace(self, slice_starts=[row.start for row in picked[::SAMPLED_PER_SLICE]])
+
+    def slice_of(self, at: str) -> str:
+        """After :meth:`with_slices`, SQL for the number of a time's slice, by binary search."""
+        if not self.slice_starts:
+            return "0"
+        starts = ", ".join(f"{start}L" for start in self.slice_starts)
+        steps = (str(1 << bit) for bit in reversed(range(len(self.slice_starts).bit_length())))
+        has_begun = f"get(array({starts}), _begun + _step - 1) <= {microseconds(quoted(at))}"
+        advance = f"(_begun, _step) -> IF({has_begun}, _begun + _step, _begun)"
+        return f"aggregate(array({', '.join(steps)}), 0, {advance})"
+
     def _by_salts(self, if_hot: Callable[[int], str]) -> str:
         branches = " ".join(
             f"WHEN xxhash64({quoted(self.key)}) IN ({', '.join(f'{h}L' for h in hashes)}) "
@@ -90,30 +129,36 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     settings = rows.sparkSession.conf
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
     hot_rows = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    sampled_rows = min(SAMPLED_ROWS, hot_rows)
+    fraction = min(SAMPLED_ROWS / hot_rows, 1.0)
     frequent = dict(
         rows.select(F.xxhash64(key).alias("hashed"))
-        .sample(sampled_rows / hot_rows, seed=0)
+        .sample(fraction, seed=0)
         .rollup("hashed")
         .count()
-        .where(f"count > {sampled_rows}")
+        .where(f"count > {fraction * hot_rows}")
         .orderBy("count", ascending=False)
         .take(HOT_PARTS * partitions + 1)
     )
     fair_share = frequent.pop(None, 0) / partitions
+    hot = {hashed: count for hashed, count in frequent.items() if count * HOT_PARTS > fair_share}
     hashes_by_salts = defaultdict(list)
-    for hashed, count in frequent.items():
-        if count * HOT_PARTS > fair_share:
-            salts = int(count * SALT_PARTS / fair_share)
-            hashes_by_salts[_next_power_of_two(salts)].append(hashed)
-    return HotKeys(key, dict(hashes_by_salts))
+    for hashed, count in hot.items():
+        salts = min(int(count * SALT_PARTS / fair_share), MAX_SPREAD)
+        hashes_by_salts[_next_power_of_two(salts)].append(hashed)
+    return HotKeys(key, dict(hashes_by_salts), sum(hot.values()) / fraction)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``lookup`` of one row per key; ``how`` is inner, left, semi or anti."""
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join ``rows`` to a ``lookup`` of one row per key; ``how`` is inner, left, semi or anti.
+
+    The lookup is broadcast if its size allows it. Otherwise the hot keys of the rows are salted.
+    """
+    if can_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    hot = find_hot_keys(rows, key)
     if not hot:
-        return rows.join(lookup, hot.key, how)
-    return hot.scatter(rows).join(hot.replicate(lookup), [hot.key, "_salt"], how).drop("_salt")
+        return rows.join(lookup, key, how)
+    return hot.scatter(rows).join(hot.replicate(lookup), [key, "_salt"], how).drop("_salt")
 
 
 def _next_power_of_two(number: int) -> int:

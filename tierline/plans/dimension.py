@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierline.functions.sql import aliased, literal, union_all, with_columns
+from tierline.functions.sql import aliased, literal, nulls, union_all, with_columns
 from tierline.functions.times import earliness, time_literal
 from tierline.operators.aggregate import summarize
 from tierline.operators.changes import side_by_side
@@ -73,7 +73,8 @@ class Dimension:
     @cached_property
     def table(self) -> TableSpec:
         columns = {self.surrogate_key: "bigint", **self.version_columns, **WRITE_STAMP}
-        return TableSpec(self.name, self.comment, columns, (self.surrogate_key,))
+        keys = (self.surrogate_key,)
+        return TableSpec(self.name, self.comment, columns, keys, cluster_by=(self.natural_key,))
 
     def fold(self, events: DataFrame, hot: HotKeys, *, repeats: bool = False) -> DataFrame:
         """The versions of a first build, in which every entity is seeded.
@@ -148,8 +149,8 @@ class Dimension:
 
     def unknown_member(self, spark: SparkSession) -> DataFrame:
         """The reserved row. It has no start, so no fact can match it by id and date."""
-        values = {name: f"CAST(NULL AS {kind})" for name, kind in self.version_columns.items()}
-        values |= {self.surrogate_key: f"{UNKNOWN_KEY}L", self.natural_key: literal(UNKNOWN_ID)}
+        keys = {self.surrogate_key: f"{UNKNOWN_KEY}L", self.natural_key: literal(UNKNOWN_ID)}
+        values = nulls(self.version_columns) | keys
         return spark.range(1, numPartitions=1).selectExpr(*aliased(values))
 
     def _runs(self, events: DataFrame, at: str, hot: HotKeys, ties: Sequence[str]) -> DataFrame:

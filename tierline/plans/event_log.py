@@ -138,15 +138,16 @@ class EventLog:
         key, at = [self.key], self.sequence
         owned = {feed: [name for name in tracked if name in feed.attributes] for feed in bronze}
         states = {
-            feed.name: ("max", f"CASE WHEN {driven_by(feed)} THEN struct({listed([at, *names])}) END")
+            feed.name: ("max", f"IF({driven_by(feed)}, struct({listed([at, *names])}), NULL)")
             for feed, names in owned.items()
         }
         values = [f"{feed.name}.{name}" for feed, names in owned.items() for name in names]
 
         def versions(rows: DataFrame, hot: HotKeys) -> DataFrame:
-            events = self._once(rows.where("NOT _rejected"))
-            known = running(events, key, at, states, hot).select(*key, at, "_driving_table", *values)
-            runs = fold_runs(known, key, at, tracked, hot, precedence=["_driving_table"])
+            events, hot = self._once(rows.where("NOT _rejected")), hot.with_slices(rows, at)
+            known = running(events, key, at, states, hot)
+            timeline = known.select(*key, at, "_driving_table", *values)
+            runs = fold_runs(timeline, key, at, tracked, hot, precedence=["_driving_table"])
             return runs.select(*key, *tracked, "start_at", "end_at")
 
         return union_all(starmap(versions, self._parts(bronze)))

@@ -35,8 +35,8 @@ FINDING_COLUMNS = {
 class Feed:
     """Rows describe the thing named by ``keys`` as it was at the time in ``sequence``.
 
-    ``hints`` fixes the Bronze types of optional fields, should they appear. ``bronze_only`` columns
-    go no further than Bronze.
+    ``hints`` fixes the Bronze types of optional fields, which would otherwise be inferred from the
+    first files that have them. ``bronze_only`` columns go no further than Bronze.
     """
 
     source: str

@@ -87,6 +87,7 @@ FACT_ORDERS = TableSpec(
         **WRITE_STAMP,
     },
     keys=ORDER_KEY,
+    cluster_by=("order_date",),
 )
 
 

@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline.functions.json_text import as_text, member, with_members
-from tierline.functions.sql import literal, union_all, with_columns
+from tierline.functions.sql import literal, nulls, union_all, with_columns
 from tierline.functions.times import time_literal
 from tierline.jobs import landing
 from tierline.jobs.domains import FEEDS, feeds_of, load_feeds, load_source
@@ -16,7 +15,6 @@ from tierline.lakehouse import Lakehouse
 from tierline.plans.feed import Feed
 from tierline.queries.extract import YEAR, Extract
 from tierline.reports import files
-from tierline.session import run_together
 from tierline.sources.schemas import CORRUPT, FIELD_TYPES
 from tierline.sources.tables import Batch
 from tierline.streaming.bronze import (
@@ -123,7 +121,7 @@ def ingest_restart_ledger(spark: SparkSession, folder: str) -> DataFrame:
     landing.record_loads(lakehouse, FEEDS, run_no=1)
 
     extract.restore_feeds(lakehouse, FEEDS, f"NOT {is_early}")
-    run_together(spark, [partial(_load_until_crash, lakehouse, feed) for feed in FEEDS])
+    _load_until_crash(lakehouse)
     load_feeds(lakehouse, FEEDS)
     landing.record_loads(lakehouse, FEEDS, run_no=2)
 
@@ -131,14 +129,15 @@ def ingest_restart_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return landing.audit_loads(lakehouse, FEEDS)
 
 
-def _load_until_crash(lakehouse: Lakehouse, feed: Feed) -> None:
+def _load_until_crash(lakehouse: Lakehouse) -> None:
     """Stop at the worst moment: one file's rows are stored, but the stream has not noted it yet."""
 
     def stop(batch: Batch) -> None:
         raise DrillStop(batch)
 
     try:
-        load_files(lakehouse, feed, files_per_batch=1, after_batch=stop)
+        for feed in FEEDS:
+            load_files(lakehouse, feed, files_per_batch=1, after_batch=stop)
     except StreamingQueryException as error:
         if DrillStop.__name__ not in str(error):
             raise
@@ -157,12 +156,9 @@ def _stored_fields(lakehouse: Lakehouse, feeds: Sequence[Feed]) -> DataFrame:
     def fields(feed: Feed) -> DataFrame:
         rows = lakehouse.appended(feed.bronze).read()
         optional = {name: FIELD_TYPES[kind].stored_as for name, kind in feed.hints.items()}
-        never_seen = {
-            name: f"CAST(NULL AS {kind})"
-            for name, kind in (optional | {CORRUPT: "string"}).items()
-            if name not in rows.columns
-        }
-        return with_columns(rows, never_seen).selectExpr(
+        if CORRUPT not in rows.columns:
+            rows = with_columns(rows, nulls(optional | {CORRUPT: "string"}))
+        return rows.selectExpr(
             f"{literal(feed.name)} AS bronze_table", *feed.raw_columns, *optional, *PROVENANCE
         )
 

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from tierline.functions.sql import literal, schema_text
 from tierline.functions.times import time_literal
 from tierline.jobs.domains import FEEDS
 from tierline.lakehouse import Lakehouse
+from tierline.operators.skew import lookup_join
 from tierline.plans.dimension import Dimension
 from tierline.plans.event_log import Bronze
 from tierline.plans.feed import Feed
@@ -71,7 +73,7 @@ class Extract:
     def waiting_lines(self) -> DataFrame:
         """Each waiting ``line`` beside the columns of its file."""
         lines = self.table("landing_lines").withColumnRenamed("line_text", "line")
-        return lines.join(self.table("landing_files"), "file_id")
+        return lookup_join(lines, self.table("landing_files"), "file_id", "inner")
 
     def lakehouse(self, loaded: Iterable[Feed] = FEEDS) -> Lakehouse:
         """A new lakehouse in which the rows of the ``loaded`` feeds already count as Bronze."""
@@ -86,27 +88,36 @@ class Extract:
 
     def restore_feeds(self, lakehouse: Lakehouse, feeds: Iterable[Feed], where: str = "true") -> None:
         """Put the feeds' waiting files into the lakehouse's landing zone."""
-        self.restore_files(lakehouse, [lakehouse.folders(feed).folder for feed in feeds], where)
+        self.restore_files(lakehouse, [lakehouse.delivery(feed).folder for feed in feeds], where)
 
     def replay(
         self, lakehouse: Lakehouse, feeds: Sequence[Feed], cuts: Sequence[date]
     ) -> Iterator[int]:
         """Let Bronze grow as it once did: up to each cut in turn, and then to the end.
 
-        Yields the number of the run, from 1, each time that the next rows have been appended.
+        All parts are written at once, unseen. The returned iterator then commits one part per step
+        and gives the number of the run, from 1.
         """
+        tables = {feed: lakehouse.appended(feed.bronze) for feed in feeds}
+        periods = list(pairwise([None, *cuts, None]))
 
-        def deliver(feed: Feed, run_no: int) -> None:
+        def prepare(feed: Feed, start: date | None, end: date | None) -> str:
             rows = self.raw(feed)
-            if run_no > 1:
-                rows = rows.where(f"_ingested_at >= {time_literal(cuts[run_no - 2])}")
-            if run_no <= len(cuts):
-                rows = rows.where(f"_ingested_at < {time_literal(cuts[run_no - 1])}")
-            lakehouse.appended(feed.bronze).append(rows, Batch("replay", run_no))
-
-        for run_no in range(1, len(cuts) + 2):
-            run_together(self.spark, [partial(deliver, feed, run_no) for feed in feeds])
-            yield run_no
+            if start:
+                rows = rows.where(f"_ingested_at >= {time_literal(start)}")
+            if end:
+                rows = rows.where(f"_ingested_at < {time_literal(end)}")
+            return tables[feed].prepare(rows)
+
+        parts = [partial(prepare, feed, *period) for period in periods for feed in feeds]
+        drafts = iter(run_together(self.spark, parts))
+
+        def deliver(run_no: int) -> int:
+            for table in tables.values():
+                table.commit(next(drafts), Batch("replay", run_no))
+            return run_no
+
+        return map(deliver, range(1, len(periods) + 1))
 
     def _path(self, table: str) -> str:
         return f"{self._folder}/{table}.parquet"

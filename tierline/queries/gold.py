@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierline.functions.sql import literal
 from tierline.jobs import facts
 from tierline.jobs.domains import CUSTOMERS, OPERATIONS, PRODUCTS, SALES, Domain, update_accepted
+from tierline.jobs.sales import DAILY_REVENUE, track_daily_revenue
 from tierline.lakehouse import Lakehouse
 from tierline.operators.changes import side_by_side
 from tierline.plans.customers import SCORE_HISTORY
@@ -16,7 +17,6 @@ from tierline.plans.sales import FACT_ORDERS, ORDER_DIMENSIONS, ORDER_KEY
 from tierline.queries.extract import MIDYEAR, Extract
 from tierline.session import run_together
 from tierline.streaming.gold import update_dimension
-from tierline.streaming.orders import DAILY_REVENUE, track_daily_revenue
 from tierline.streaming.silver import log_events
 
 

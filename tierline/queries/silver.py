@@ -14,6 +14,7 @@ from tierline.jobs.domains import (
     update_silver,
 )
 from tierline.jobs.facts import current_orders
+from tierline.jobs.sales import ORDER_CHANGES, merge_and_publish_changes
 from tierline.lakehouse import Lakehouse
 from tierline.plans.customers import CREDIT_SCORES, CRM, CUSTOMER_LOG, SCORE_LOG
 from tierline.plans.inventory import STOCK
@@ -71,8 +72,8 @@ def order_change_feed(spark: SparkSession, folder: str) -> DataFrame:
         if run_no == 1:
             update_accepted(lakehouse, SALES)
         else:
-            orders.merge_and_publish_changes(lakehouse)
-    return lakehouse.appended(orders.ORDER_CHANGES).read().drop("merge_no", "_updated_at")
+            merge_and_publish_changes(lakehouse)
+    return lakehouse.appended(ORDER_CHANGES).read().drop("merge_no", "_updated_at")
 
 
 def orders_first_seen(spark: SparkSession, folder: str) -> DataFrame:

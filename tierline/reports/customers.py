@@ -13,7 +13,7 @@ from tierline.operators.components import component_roots
 from tierline.operators.history import current_versions
 from tierline.operators.latest import Pick, key_hash, latest_of_each
 from tierline.operators.running import rank_all, running
-from tierline.operators.skew import find_hot_keys, salted_join
+from tierline.operators.skew import find_hot_keys, lookup_join
 from tierline.plans.customers import ABC_CLASSES, ADDRESS, CRM, SCORE_RANGE, VALUE_CLASSES
 from tierline.plans.dimension import Dimension
 from tierline.plans.sales import IS_SALE
@@ -62,7 +62,7 @@ def change_reasons(dimension: Dimension, versions: DataFrame) -> DataFrame:
 
 def address_history(raw_crm: DataFrame) -> DataFrame:
     """Each customer's numbered addresses from their real start, with the last contact details."""
-    hot = find_hot_keys(raw_crm, "customer_id")
+    hot = find_hot_keys(raw_crm, "customer_id").with_slices(CRM.timed(raw_crm), CRM.sequence)
     addresses = CRM.runs(raw_crm, {name: name for name in ADDRESS}, hot)
     return running(addresses, CRM.keys, "start_at", {"version_no": ("sum", "1")}, hot).selectExpr(
         "customer_id",
@@ -166,7 +166,8 @@ def classes_from_revenue(orders: DataFrame, raw_classes: DataFrame) -> DataFrame
 
 def normalized_phones(raw_crm: DataFrame, calling_codes: DataFrame) -> DataFrame:
     """Every CRM row's phone in international form, using its country's calling code if needed."""
-    return raw_crm.join(calling_codes, "country", "left").selectExpr(
+    phones = raw_crm.select("customer_id", "country", "phone")
+    return lookup_join(phones, calling_codes, "country").selectExpr(
         "customer_id",
         "country",
         "phone",
@@ -197,7 +198,7 @@ def duplicate_groups(raw_crm: DataFrame, placeholder_above: int = 10) -> DataFra
     )
     members = component_roots(links)
     sizes = summarize(members, ["root"], size="count(*) + 1")
-    grouped = salted_join(members, sizes, find_hot_keys(members, "root"), "inner").unionByName(
+    grouped = lookup_join(members, sizes, "root", "inner").unionByName(
         sizes.selectExpr("*", "root AS node")
     )
     return (

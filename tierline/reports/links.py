@@ -1,4 +1,4 @@
-"""Audits of how orders are linked to dimension versions."""
+"""Audits of the dimensions and of how orders are linked to their versions."""
 
 from collections.abc import Callable, Iterable, Mapping
 
@@ -13,6 +13,14 @@ from tierline.plans.sales import ORDER_KEY
 
 MEMBER = ["dimension_name", "natural_id"]
 MEMBER_DAY = [*MEMBER, "order_date"]
+INTEGRITY_COUNTS = (
+    "entity_count",
+    "version_count",
+    "not_one_open_version",
+    "gaps_or_overlaps",
+    "empty_versions",
+    "ambiguous_keys",
+)
 
 
 def unmatched_keys(orders: DataFrame, coverage: Mapping[Dimension, DataFrame]) -> DataFrame:
@@ -83,6 +91,45 @@ def same_day_changes(orders: DataFrame, versions: Mapping[Dimension, DataFrame])
     )
 
 
+def dimension_integrity(versions: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Per dimension, its size and its faults. All counts but the first two should be zero.
+
+    Where versions follow each other without gap or overlap, every inner boundary is the end of one
+    and the start of one. So boundaries are counted, and no entity's history has to be sorted.
+    """
+
+    def counts(dimension: Dimension) -> DataFrame:
+        key, rows = dimension.natural_key, versions[dimension].where("start_at IS NOT NULL")
+        boundaries = summarize(
+            rows.selectExpr(key, "stack(2, start_at, true, end_at, false) AS (moment, begins)"),
+            [key, "moment"],
+            starts="count_if(begins)",
+            ends="count_if(NOT begins)",
+        )
+        entities = summarize(
+            boundaries,
+            [key],
+            entity_count="1L",
+            not_one_open_version="bigint(sum(IF(moment IS NULL, ends, 0)) != 1)",
+            gaps_or_overlaps="""bigint(max(starts) > 1
+                OR count_if(moment IS NOT NULL AND starts != ends) > 1)""",
+        )
+        keys = summarize(
+            rows,
+            [f"{dimension.surrogate_key} AS key"],
+            version_count="count(*)",
+            empty_versions="count_if(end_at <= start_at)",
+            ambiguous_keys=f"count(*) - bigint(count({dimension.surrogate_key}) = 1)",
+        )
+        return summarize(
+            entities.unionByName(keys, allowMissingColumns=True),
+            [],
+            **{name: f"coalesce(sum({name}), 0)" for name in INTEGRITY_COUNTS},
+        )
+
+    return _per_dimension(versions, counts)
+
+
 def _per_dimension(
     dimensions: Iterable[Dimension], rows_of: Callable[[Dimension], DataFrame]
 ) -> DataFrame:

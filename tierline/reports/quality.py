@@ -4,12 +4,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tierline.functions.sql import aliased, literal, union_all
+from tierline.functions.sql import aliased, listed, literal, union_all
 from tierline.functions.times import hours_between, month_of
 from tierline.operators.aggregate import summarize
 from tierline.operators.quality import REJECTION, WARNING, evaluate, raw_field, typed
 from tierline.operators.running import running
-from tierline.operators.skew import find_hot_keys
+from tierline.operators.skew import HotKeys, find_hot_keys, lookup_join
 from tierline.plans.event_log import Bronze, EventLog, driven_by
 from tierline.plans.feed import Feed
 from tierline.plans.sales import ORDER_KEY, both_channels
@@ -23,7 +23,7 @@ def reconcile(bronze: Bronze, silver_keys: Mapping[Feed, Sequence[str]]) -> Data
 
     def account(feed: Feed) -> DataFrame:
         groups = summarize(
-            evaluate(bronze[feed], feed.checks),
+            evaluate(bronze[feed], feed.checks.tested_only),
             [*silver_keys[feed], f"{REJECTION} IS NULL AS accepted"],
             row_count="count(*)",
             warned=f"count({WARNING})",
@@ -70,13 +70,15 @@ def bad_values(findings: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 def rejected_orders_followup(bronze: Bronze) -> DataFrame:
     """For each order with a rejected row, whether Silver lacks it, is stale or has been put right."""
-    rows = both_channels(
-        lambda feed: evaluate(bronze[feed].where("order_id IS NOT NULL"), feed.checks).selectExpr(
+
+    def verdicts(feed: Feed) -> DataFrame:
+        rows = evaluate(bronze[feed].where("order_id IS NOT NULL"), feed.checks.tested_only)
+        return rows.selectExpr(
             "order_id", f"{feed.sequence} AS sent_at", f"{REJECTION} IS NOT NULL AS rejected"
         )
-    )
+
     orders = summarize(
-        rows,
+        both_channels(verdicts),
         ORDER_KEY,
         rejected_rows="count_if(rejected)",
         last_rejected_at="max(sent_at) FILTER (WHERE rejected)",
@@ -106,22 +108,18 @@ def feed_lateness(bronze: Bronze) -> DataFrame:
     rows = union_all(map(arrivals, bronze), pad=True)
     keys = [name for name in rows.columns if name not in ("sequence", "_ingested_at")]
     first_keys = union_all(raw.selectExpr(f"{f.keys[0]} AS key_0") for f, raw in bronze.items())
-    hot = find_hot_keys(first_keys, "key_0")
-    compared = running(
-        summarize(rows, rows.columns, copies="count(*)") if hot else rows.selectExpr("*", "1L copies"),
-        keys,
-        "_ingested_at",
-        {"newest_before": ("max", "sequence")},
-        hot,
-        strictly_before=True,
+    compared = union_all(
+        _beside_newest_before(rows.where(condition), keys, hot)
+        for condition, hot in find_hot_keys(first_keys, "key_0").parts()
     )
+    delay = hours_between("sequence", "_ingested_at")
     return summarize(
-        compared.selectExpr("*", f"{hours_between('sequence', '_ingested_at')} AS delay"),
+        compared,
         ["feed", f"{month_of('_ingested_at')} AS load_month"],
-        row_count="sum(copies)",
-        out_of_order_rows="sum(IF(newest_before > sequence, copies, 0))",
-        mean_delay_hours="sum(delay * copies) / sum(copies)",
-        max_delay_hours="max(delay)",
+        row_count="count(*)",
+        out_of_order_rows="count_if(newest_before > sequence)",
+        mean_delay_hours=f"avg({delay})",
+        max_delay_hours=f"max({delay})",
     )
 
 
@@ -151,3 +149,17 @@ def enrichment_leaks(log: EventLog, bronze: Bronze) -> DataFrame:
         rejected_count="count_if(rejected)",
         future_count="count_if(future)",
     )
+
+
+def _beside_newest_before(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Add ``newest_before``, the greatest sequence that earlier loads brought for a row's key."""
+    newest = {"newest_before": ("max", "sequence")}
+    if not hot:
+        return running(rows, keys, "_ingested_at", newest, hot, strictly_before=True)
+
+    # One load may bring most rows of a hot key, so only its loads are put in order.
+    loads = summarize(rows, [*keys, "_ingested_at"], sequence="max(sequence)")
+    loads = running(loads, keys, "_ingested_at", newest, hot, strictly_before=True)
+    load = f"struct({listed(keys)}, _ingested_at) AS load"
+    lookup = loads.selectExpr(load, "newest_before")
+    return lookup_join(rows.selectExpr("*", load), lookup, "load").drop("load")

@@ -29,6 +29,12 @@ TOTALS_OF_TOTALS = {name: f"sum({name})" for name in TOTALS}
 SCORE_BAND_WIDTH = 50
 
 
+def daily_sales(orders: DataFrame) -> DataFrame:
+    """Sales per channel and order date."""
+    sales = orders.where(f"{IS_SALE} AND order_date IS NOT NULL")
+    return summarize(sales, ["order_source", "order_date"], **TOTALS)
+
+
 def sales_rollup(orders: DataFrame) -> DataFrame:
     """Sales by channel, shipping region and month, with every subtotal.
 

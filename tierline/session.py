@@ -17,6 +17,8 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job runs many flows side by side, whose generated classes outnumber the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

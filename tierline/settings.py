@@ -1,5 +1,6 @@
-"""Which folders each source system delivers to in an environment."""
+"""Where and how each source system delivers in an environment."""
 
+import os
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -7,52 +8,89 @@ from importlib import resources
 from pathlib import Path
 from typing import Any, NamedTuple
 
+from tierline.sources.database import DatabaseTable
 
-class FeedFolders(NamedTuple):
-    """An entity's files lie in ``folder``, relative to ``landing``; ``schema`` keeps its schema."""
+Entries = Mapping[str, Mapping[str, Any]]
+
+# What can become of a field that no earlier file had: a new column, or an entry of _rescued_data.
+NEW_FIELD_POLICIES = ("add", "rescue")
+
+
+class Delivery(NamedTuple):
+    """An entity's files lie in ``folder``, relative to ``landing``; ``schema`` keeps its schema.
+
+    ``files_per_batch`` breaks a large backlog into steps that survive a crash.
+    """
 
     landing: str
     folder: str
     schema: str
+    adds_columns: bool
+    files_per_batch: int | None
 
 
 @dataclass(frozen=True)
 class Settings:
-    """The settings of one environment: its defaults, and those of every registered source."""
+    """The settings of one environment: its defaults, its file sources and its database tables."""
 
-    defaults: Mapping[str, str]
-    sources: Mapping[str, Mapping[str, Any]]
+    defaults: Mapping[str, Any]
+    sources: Entries
+    database_tables: Entries
 
     @classmethod
     def load(cls, environment: str = "dev", path: str | None = None) -> "Settings":
         """Read and check a settings file; without ``path``, the packaged ``sources.toml``."""
         file = Path(path) if path else resources.files("tierline") / "sources.toml"
         document = tomllib.loads(file.read_text(encoding="utf-8"))
-        environments = document["environments"]
-        if environment not in environments:
-            raise ValueError(f"unknown environment {environment!r}; known: {sorted(environments)}")
-        sources = {}
-        for name, source in document["sources"].items():
-            overrides = source.get("environments", {})
-            if unknown := sorted(overrides.keys() - environments.keys()):
-                raise ValueError(f"source {name!r} names unknown environments {unknown}")
-            sources[name] = environments[environment] | source | overrides.get(environment, {})
-            for field in ("description", "zone", "landing", "schemas"):
-                if not sources[name].get(field):
-                    raise ValueError(f"source {name!r} has no {field} in {environment!r}")
-        return cls(environments[environment], sources)
+        known = document["environments"]
+        if environment not in known:
+            raise ValueError(f"unknown environment {environment!r}; known: {sorted(known)}")
+
+        def resolved(section: str, defaults: Mapping[str, Any], *required: str) -> Entries:
+            entries = {}
+            for name, entry in document.get(section, {}).items():
+                overrides = entry.get("environments", {})
+                if unknown := sorted(overrides.keys() - known.keys()):
+                    raise ValueError(f"{name!r} names unknown environments {unknown}")
+                entries[name] = {**defaults, **entry, **overrides.get(environment, {})}
+                if missing := [field for field in required if not entries[name].get(field)]:
+                    raise ValueError(f"{name!r} lacks {missing} in {environment!r}")
+            return entries
+
+        defaults = {"new_fields": "add"} | known[environment]
+        sources = resolved("sources", defaults, "description", "zone", "landing", "schemas")
+        for name, source in sources.items():
+            if source["new_fields"] not in NEW_FIELD_POLICIES:
+                raise ValueError(f"new_fields of {name!r} must be one of {NEW_FIELD_POLICIES}")
+        return cls(defaults, sources, resolved("database_tables", {}, "url", "table", "cursor"))
 
     def landing(self, root: str) -> str:
         """The environment's default landing folder."""
         return self.defaults["landing"].format(root=root)
 
-    def folders(self, root: str, source: str, entity: str) -> FeedFolders:
-        """The folders of one entity. A source can add entities without new settings."""
+    def delivery(self, root: str, source: str, entity: str) -> Delivery:
+        """How one entity is delivered. A source can add entities without new settings."""
         if source not in self.sources:
             raise ValueError(f"source {source!r} is not registered")
         entry = self.sources[source]
-        return FeedFolders(
+        return Delivery(
             landing=entry["landing"].format(root=root),
             folder=f"{entry['zone']}/{source}/{entity}/",
             schema=f"{entry['schemas'].format(root=root)}/{source}_{entity}_bronze",
+            adds_columns=entry["new_fields"] == "add",
+            files_per_batch=entry.get("files_per_batch"),
+        )
+
+    def database_table(self, name: str) -> DatabaseTable:
+        """A registered database table. Its ``secrets`` map JDBC options to environment variables."""
+        if name not in self.database_tables:
+            raise ValueError(f"database table {name!r} is not registered")
+        entry = self.database_tables[name]
+        secrets = {option: os.environ[var] for option, var in entry.get("secrets", {}).items()}
+        return DatabaseTable(
+            entry["url"],
+            entry["table"],
+            entry["cursor"],
+            entry.get("connections", DatabaseTable.connections),
+            entry.get("options", {}) | secrets,
         )

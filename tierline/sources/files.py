@@ -15,6 +15,7 @@ class FileSystem:
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._fs.exists(self._path(path))
 
     def names(self, folder: str) -> list[str]:
@@ -38,6 +39,7 @@ class FileSystem:
         return self._fs.makeQualified(self._path(folder)).depth()
 
     def make_folder(self, folder: str) -> None:
+        """Make a folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path(folder))
 
     def move(self, source: str, target: str) -> None:
@@ -46,6 +48,9 @@ class FileSystem:
             raise FileExistsError(target)
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
+        # If another writer took the name just now, the folder has landed inside of theirs.
+        if self.exists(f"{target}/{source.rpartition('/')[2]}"):
+            raise FileExistsError(target)
 
     def set_modified(self, path: str, milliseconds: int) -> int:
         """Ask for a modification time and return the one that the file has afterwards."""
@@ -54,6 +59,7 @@ class FileSystem:
         return self._fs.getFileStatus(file).getModificationTime()
 
     def create(self, path: str, content: bytes = b"") -> None:
+        """Write a small new file."""
         stream = self._fs.create(self._path(path), False)
         try:
             stream.write(content)

@@ -6,10 +6,13 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tierline.functions.sql import with_columns
 from tierline.functions.times import in_utc, microseconds
 from tierline.operators.aggregate import summarize
+from tierline.operators.sizing import can_broadcast, is_small
+from tierline.operators.skew import lookup_join
 from tierline.sources.files import FileSystem
 from tierline.sources.tables import file_stream
 
@@ -68,25 +71,15 @@ class LandingZone:
         zone and put back into the lineage of its rows.
         """
         draft = f"{self._root}/_draft-{uuid.uuid4().hex}"
-        wanted = lines.join(files, "file_id", "left_semi")
-        extents = summarize(
-            wanted,
-            ["file_id"],
-            first="min(line_id)",
-            last="max(line_id)",
-            pieces=f"ceil(count(*) / {lines_per_piece})",
-        )
-        piece = "least(coalesce(width_bucket(line_id, first, last, pieces), 1), pieces) - 1"
         (
-            lines.join(extents, "file_id")
-            .selectExpr("file_id", f"{piece} AS piece", "line_id", "line_text")
+            _in_pieces(files, lines, lines_per_piece)
             .repartition(self._spark.sparkContext.defaultParallelism, "file_id", "piece")
             .sortWithinPartitions("file_id", "piece", "line_id")
-            .drop("line_id")
+            .select("file_id", "piece", "line_text")
             .write.partitionBy("file_id", "piece")
             .text(draft, compression="none")
         )
-        listing = files.selectExpr("file_id", "file_path", f"{microseconds('modified_at')} AS micros")
+        listing = files.selectExpr("file_id", "file_path", f"{microseconds('modified_at')} micros")
         notes = [note for file in listing.toLocalIterator() for note in self._place(draft, file)]
         if notes:
             content = "\n".join(map(json.dumps, notes)).encode()
@@ -129,5 +122,26 @@ class LandingZone:
         return f"url_decode(replace(regexp_replace({uri}, r'{root}', ''), '+', '%2B'))"
 
 
+def _in_pieces(files: DataFrame, lines: DataFrame, lines_per_piece: int) -> DataFrame:
+    """The lines of the files, each with the number of its ``piece``: a range of a file's line ids."""
+    if is_small(lines):
+        return lines.join(files, "file_id", "left_semi").selectExpr("*", "0 AS piece")
+    extents = summarize(
+        lines,
+        ["file_id"],
+        first="min(line_id)",
+        last="max(line_id)",
+        pieces=f"ceil(count(*) / {lines_per_piece})",
+    ).join(files.select("file_id"), "file_id")
+    # Spark cannot tell that there are no more extents than files.
+    located = (
+        lines.join(F.broadcast(extents), "file_id")
+        if can_broadcast(files)
+        else lookup_join(lines, extents, "file_id", "inner")
+    )
+    piece = "least(coalesce(width_bucket(line_id, first, last, pieces), 1), pieces) - 1"
+    return located.selectExpr("*", f"{piece} AS piece")
+
+
 def _storable(name: str) -> str:
     return name if PLAIN_NAME.fullmatch(name) else hashlib.sha256(name.encode()).hexdigest()

@@ -10,8 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline.functions import json_text
-from tierline.functions.json_text import json_type, member, with_members
-from tierline.functions.sql import aliased, literal, quoted
+from tierline.functions.json_text import cut_fields, json_type, member, with_members
+from tierline.functions.sql import aliased, compute_once, one_of, quoted
 from tierline.operators.aggregate import summarize
 from tierline.sources.files import FileSystem
 
@@ -24,21 +24,25 @@ MAX_COLUMNS = 500
 
 
 class FieldType(NamedTuple):
-    """A column's SQL type, and how it reads a JSON value; a value that does not fit reads as null."""
+    """A column's SQL type, how it reads a JSON value, and a pattern for the usual values that fit.
+
+    A value that does not fit reads as null.
+    """
 
     stored_as: str
     read: Callable[[str], str]
+    usual: str
 
 
 FIELD_TYPES = {
-    "string": FieldType("string", json_text.as_text),
-    "strict_string": FieldType("string", json_text.as_string),
-    "bigint": FieldType("bigint", json_text.as_integer),
-    "double": FieldType("double", json_text.as_number),
-    "boolean": FieldType("boolean", json_text.as_boolean),
-    "array<string>": FieldType("array<string>", json_text.as_string_list),
-    "array": FieldType("string", json_text.as_array_text),
-    "struct": FieldType("string", json_text.as_object_text),
+    "string": FieldType("string", json_text.as_text, json_text.SCALAR),
+    "strict_string": FieldType("string", json_text.as_string, json_text.STRING),
+    "bigint": FieldType("bigint", json_text.as_integer, json_text.SHORT_INTEGER),
+    "double": FieldType("double", json_text.as_number, json_text.NUMBER),
+    "boolean": FieldType("boolean", json_text.as_boolean, json_text.BOOLEAN),
+    "array<string>": FieldType("array<string>", json_text.as_string_list, json_text.STRING_ARRAY),
+    "array": FieldType("string", json_text.as_array_text, json_text.FLAT_ARRAY),
+    "struct": FieldType("string", json_text.as_object_text, json_text.FLAT_OBJECT),
 }
 
 
@@ -51,7 +55,7 @@ def infer_fields(lines: DataFrame, by: Sequence[str] = (), **measures: str) -> D
     others = [quoted(name) for name in lines.columns if name != "line"]
     fields = (
         with_members(lines, "line")
-        .selectExpr(*others, "_names", "_values", "explode_outer(array_distinct(_names)) field_name")
+        .selectExpr("*", "explode_outer(array_distinct(_names)) AS field_name")
         .where("field_name IS NOT NULL")
         .selectExpr(*others, "field_name", f"{member('field_name')} AS value")
     )
@@ -78,12 +82,14 @@ def unknown_fields(lines: DataFrame, schema: Mapping[str, str]) -> list[tuple[st
     """The names and types of the fields in ``lines`` that could become new columns of a schema."""
     if len(schema) >= MAX_COLUMNS:
         return []
-    known = f"array({', '.join(map(literal, schema))})"
-    taken = f"array({', '.join(literal(name.lower()) for name in schema)})"
-    fields = infer_fields(lines.where(f"size(array_except(json_object_keys(line), {known})) > 0"))
-    usable = rf"field_name RLIKE r'^{COLUMN_NAME}\z' AND NOT array_contains({taken}, lower(field_name))"
-    commonest = fields.where(usable).orderBy(["filled_lines", "field_name"], ascending=False)
-    return [(row.field_name, row.data_type) for row in commonest.limit(MAX_COLUMNS).collect()]
+    has_news = f"size(array_except(json_object_keys(line), array{one_of(schema)})) > 0"
+    commonest = (
+        infer_fields(lines.where(has_news))
+        .where(rf"field_name RLIKE r'^{COLUMN_NAME}\z'")
+        .where(f"lower(field_name) NOT IN {one_of(map(str.lower, schema))}")
+        .orderBy(["filled_lines", "field_name"], ascending=False)
+    )
+    return [(row.field_name, row.data_type) for row in commonest.take(MAX_COLUMNS)]
 
 
 def apply_schema(lines: DataFrame, schema: Mapping[str, str]) -> DataFrame:
@@ -91,55 +97,57 @@ def apply_schema(lines: DataFrame, schema: Mapping[str, str]) -> DataFrame:
 
     A line that is not one JSON object is kept whole in ``_corrupt_record``. Values that do not fit
     their column, and fields without a column, are kept as written in the map ``_rescued_data``.
+    Ordinary lines have neither, so only the ``_odd`` ones are searched field by field.
     """
     others = [quoted(name) for name in lines.columns if name != "line"]
-    written = {name: f"_field_{position}" for position, name in enumerate(schema)}
-    helpers = [*others, "_names", "_values"]
-    read = (
-        with_members(lines, "line")
-        .selectExpr(
-            *helpers,
-            f"CASE WHEN _names IS NULL THEN line END AS {CORRUPT}",
-            *aliased({value: member(literal(name)) for name, value in written.items()}),
-        )
-        .selectExpr(
-            "*", *aliased({n: FIELD_TYPES[schema[n]].read(value) for n, value in written.items()})
-        )
+    types = {name: FIELD_TYPES[kind] for name, kind in schema.items()}
+    usual = {name: field_type.usual for name, field_type in types.items()}
+    cut = compute_once(lines, {"_cut": cut_fields("line", usual)}).selectExpr(
+        *others, "_cut", "CASE WHEN size(_cut) = 1 THEN line END AS _odd"
+    )
+
+    value = member("_name")
+    searched = f"array_prepend(transform(array{one_of(schema)}, _name -> {value}), NULL)"
+    written = with_members(cut, "_odd").selectExpr(
+        "*",
+        f"IF(_odd IS NULL, _cut, {searched}) AS _written",
+        f"filter(array_distinct(_names), _name -> {_is_misfit('_name', schema)}) AS _misfits",
     )
-    fits = {n: f"({quoted(n)} IS NOT NULL OR {value} <=> 'null')" for n, value in written.items()}
-    fitting = ", ".join(f"CASE WHEN {fit} THEN {literal(name)} END" for name, fit in fits.items())
-    misfits = f"filter(array_except(_names, array({fitting})), _n -> {member('_n')} != 'null')"
-    any_misfit = f"size(_names) > {' + '.join(f'int({fit})' for fit in fits.values())}"
-    return read.selectExpr("*", f"CASE WHEN {any_misfit} THEN {misfits} END AS _misfits").selectExpr(
-        *map(quoted, schema),
-        CORRUPT,
-        f"""CASE WHEN size(_misfits) > 0
-            THEN map_from_arrays(_misfits, transform(_misfits, _n -> {member("_n")}))
-        END AS {RESCUED}""",
+    fields = {name: types[name].read(f"_written[{index}]") for index, name in enumerate(types, 1)}
+    rescued = f"map_from_arrays(_misfits, transform(_misfits, _name -> {value}))"
+    return written.selectExpr(
+        *aliased(fields),
+        f"CASE WHEN _names IS NULL THEN _odd END AS {CORRUPT}",
+        f"CASE WHEN size(_misfits) > 0 THEN {rescued} END AS {RESCUED}",
         *others,
     )
 
 
+def _is_misfit(name: str, schema: Mapping[str, str]) -> str:
+    """SQL that is true if the named field has a value that no column of the schema can hold."""
+    value = member(name)
+    unreadable = " ".join(
+        f"WHEN {name} IN {one_of(field for field in schema if schema[field] == kind)} "
+        f"THEN {FIELD_TYPES[kind].read(value)} IS NULL"
+        for kind in dict.fromkeys(schema.values())
+    )
+    return f"{value} != 'null' AND CASE {unreadable} ELSE true END"
+
+
 class SchemaStore:
     """The schema of one feed, kept in a folder as numbered documents. It only gains fields.
 
-    It starts as ``declared``. A new field takes its type from ``hints``, or else from its values
-    when it is first seen, and keeps it.
+    It starts as ``declared``. A new field takes its type from its values when it is first seen,
+    and keeps it.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        declared: Mapping[str, str],
-        hints: Mapping[str, str],
-    ):
+    def __init__(self, spark: SparkSession, folder: str, declared: Mapping[str, str]):
         self._files = FileSystem(spark, folder)
         self._folder = folder
         self._declared = declared
-        self._hints = hints
 
     def read(self) -> dict[str, str]:
+        """The declared fields and all that have been added since."""
         versions = self._files.names(self._folder)
         stored = self._files.read_json(f"{self._folder}/{versions[-1]}") if versions else {}
         return dict(self._declared) | stored
@@ -149,14 +157,14 @@ class SchemaStore:
         schema, versions = self.read(), self._files.names(self._folder)
         known = len(schema)
         for name, data_type in fields:
-            if name not in schema and (name in self._hints or self._has_room_for(name, schema)):
-                schema[name] = self._hints.get(name, data_type)
+            if _has_room_for(name, schema):
+                schema[name] = data_type
         if len(schema) > known or not versions:
             self._files.write_json(f"{self._folder}/{len(versions) + 1:06d}.json", schema)
         return schema
 
-    def _has_room_for(self, name: str, schema: Mapping[str, str]) -> bool:
-        # Spark's column names ignore case, while field names do not.
-        taken = {column.lower() for column in (*schema, *self._hints)}
-        usable = re.fullmatch(COLUMN_NAME, name) and name.lower() not in taken
-        return bool(usable) and len(taken) < MAX_COLUMNS
+
+def _has_room_for(name: str, schema: Mapping[str, str]) -> bool:
+    # Spark's column names ignore case, while field names do not.
+    is_free = name.lower() not in map(str.lower, schema)
+    return is_free and len(schema) < MAX_COLUMNS and bool(re.fullmatch(COLUMN_NAME, name))

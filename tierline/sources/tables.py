@@ -1,15 +1,19 @@
 """Parquet tables that can be appended to, merged into and replaced while they are being read.
 
-Every write goes to a hidden folder that is renamed when it is complete::
+Plain Parquet has no atomic overwrite and no MERGE, so every write goes to a hidden folder that is
+renamed when it is complete::
 
     <root>/<schema>/<table>/generation-0001/<commit>/part-*.parquet
 
-So a reader never sees half a write, a failed write leaves nothing visible, and a frame keeps
-showing the state that it was read from. Nothing is ever deleted. Starting over opens a new
-*generation*, which also holds the stream checkpoints of the flows that fill it.
+A reader never sees half a write, a failed write leaves nothing visible, and a frame keeps showing
+the state that it was read from. A commit can carry *notes*, such as how far its job has come, which
+appear together with its rows. Nothing is ever deleted. Starting over opens a new *generation*,
+which also holds the stream checkpoints of the flows that fill it.
 """
 
+import json
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
@@ -17,10 +21,12 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from tierline.functions.sql import quoted, schema_text
+from tierline.functions.sql import aliased, literal, nulls, quoted, schema_text
 from tierline.sources.files import FileSystem
 
+# The columns that a patch adds: whether its row removes the key, and the version that brought it.
 DELETED = "_deleted"
+MERGED_IN = "_merged_in"
 
 # Spark's file source forgets files that are a week older than the newest one; late ones must count.
 ANY_FILE_AGE = "3650000d"
@@ -30,14 +36,15 @@ ANY_FILE_AGE = "3650000d"
 class TableSpec:
     """A table's qualified name, purpose and columns (name to SQL type).
 
-    ``keys`` identify a row of a keyed table and are never null. An ``evolving`` table also takes
-    columns beyond the declared ones.
+    ``keys`` identify a row of a keyed table and are never null; ``cluster_by`` names the columns by
+    which its readers mostly filter. An ``evolving`` table also takes undeclared columns.
     """
 
     name: str
     comment: str
     columns: Mapping[str, str]
     keys: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
     evolving: bool = False
 
 
@@ -48,12 +55,19 @@ class Batch(NamedTuple):
     number: int
 
 
+class Layout(NamedTuple):
+    """The Parquet folders of one state of a table. Rows of the ``patch`` override the others."""
+
+    folders: Sequence[str]
+    patch: str | None = None
+
+
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader that takes every file below a folder once, however old it is when it appears."""
     return spark.readStream.options(maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True)
 
 
-class Table:
+class Table(ABC):
     """The folders of one table. Each flow must have a single writer at a time."""
 
     def __init__(self, spark: SparkSession, files: FileSystem, root: str, spec: TableSpec):
@@ -65,9 +79,11 @@ class Table:
 
     @property
     def folder(self) -> str:
+        """The folder of the newest generation."""
         return f"{self._home}/{self._generations[-1]}"
 
     def checkpoint_folder(self, flow: str) -> str:
+        """Where a stream into this table keeps its progress."""
         return f"{self.folder}/_checkpoints/{flow}"
 
     def commits(self, flow: str | None = None) -> list[str]:
@@ -81,24 +97,42 @@ class Table:
             self._generations.append(f"generation-{_number(self._generations[-1]) + 1:04d}")
             self._files.make_folder(self.folder)
 
+    @abstractmethod
+    def holds(self, batch: Batch) -> bool:
+        """Whether the batch has been stored already."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """All rows as of now; none if the table was never written."""
+
+    @abstractmethod
+    def layout(self) -> Layout:
+        """Where the rows lie now."""
+
+    @abstractmethod
+    def obsolete_folders(self) -> list[str]:
+        """Folders that no new read uses any more and that a retention job may remove."""
+
     def _conform(self, rows: DataFrame, *helpers: str) -> DataFrame:
+        """Cast rows to the declared types, and refuse them if their columns differ."""
         declared, given = self.spec.columns, rows.columns
         extra = [name for name in given if name not in declared]
         unexpected = [] if self.spec.evolving else [name for name in extra if name not in helpers]
         missing = [name for name in declared if name not in given]
         if unexpected or missing:
-            raise ValueError(f"{self.spec.name}: missing columns {missing}, unexpected {unexpected}")
-        casts = (f"CAST({quoted(n)} AS {kind}) AS {quoted(n)}" for n, kind in declared.items())
-        return rows.selectExpr(*casts, *map(quoted, extra))
+            raise ValueError(f"{self.spec.name}: missing {missing}, unexpected {unexpected}")
+        casts = {name: f"CAST({quoted(name)} AS {kind})" for name, kind in declared.items()}
+        return rows.selectExpr(*aliased(casts), *map(quoted, extra))
 
-    def _commit(
-        self, rows: DataFrame, name: str, notes: Mapping[str, Any], folders: Sequence[str] = ()
-    ) -> None:
+    def _draft(
+        self, rows: DataFrame | None, notes: Mapping[str, Any], partition_by: str | None = None
+    ) -> str:
         draft = f"{self.folder}/_draft-{uuid.uuid4().hex}"
-        rows.write.parquet(draft, partitionBy=list(folders) or None)
+        if rows is not None:
+            rows.write.parquet(draft, partitionBy=partition_by)
         if notes:
-            self._files.write_json(f"{draft}/_notes.json", notes)
-        self._files.move(draft, f"{self.folder}/{name}")
+            self._files.create(f"{draft}/_notes.json", json.dumps(notes, indent=1).encode())
+        return draft
 
     def _notes(self, commit_folder: str) -> dict[str, Any]:
         path = f"{commit_folder}/_notes.json"
@@ -106,8 +140,7 @@ class Table:
 
     def _scan(self, columns: Mapping[str, str], folders: Sequence[str]) -> DataFrame:
         if not folders:
-            nulls = (f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in columns.items())
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            return self.spark.range(0).selectExpr(*aliased(nulls(columns))).limit(0)
         reader = self.spark.read.schema(schema_text(columns))
         return reader.parquet(*folders, recursiveFileLookup=True)
 
@@ -131,35 +164,51 @@ class AppendTable(Table):
         self._adopted = adopted
 
     def holds(self, batch: Batch) -> bool:
-        return self._files.exists(f"{self.folder}/{_commit_name(batch)}")
+        return self._files.exists(self._commit_folder(batch))
 
-    def notes(self) -> dict[str, Any]:
-        """What the last commit, in name order, recorded."""
-        commits = self.commits()
+    def notes(self, flow: str) -> dict[str, Any]:
+        """What the last commit of a flow recorded."""
+        commits = self.commits(flow)
         return self._notes(f"{self.folder}/{commits[-1]}") if commits else {}
 
+    def next_batch(self, flow: str) -> Batch:
+        """The batch that follows the last one of a flow, for flows that no stream numbers."""
+        commits = self.commits(flow)
+        return Batch(flow, _number(commits[-1]) + 1 if commits else 0)
+
     def append(
         self, rows: DataFrame, batch: Batch, *, apart_by: str | None = None, **notes: Any
     ) -> None:
-        """Add the rows of a batch. With ``apart_by``, each value of that column gets own folders."""
-        if self.holds(batch):
-            return
+        """Add the rows of a batch. Each value of the column ``apart_by`` gets its own folder."""
+        if not self.holds(batch):
+            self.commit(self.prepare(rows, apart_by=apart_by, **notes), batch)
+
+    def prepare(self, rows: DataFrame, *, apart_by: str | None = None, **notes: Any) -> str:
+        """Write rows that stay invisible until the returned draft is committed."""
         rows = self._conform(rows)
         if self.spec.evolving:
             notes["columns"] = dict(rows.dtypes)
-        if apart_by:
-            rows = rows.selectExpr("*", f"{quoted(apart_by)} AS rows_of")
-        self._commit(rows, _commit_name(batch), notes, ["rows_of"] if apart_by else [])
+        if not apart_by:
+            return self._draft(rows, notes)
+        return self._draft(rows.selectExpr("*", f"{quoted(apart_by)} AS rows_of"), notes, "rows_of")
+
+    def commit(self, draft: str, batch: Batch) -> None:
+        """Make prepared rows visible, all at once."""
+        self._files.move(draft, self._commit_folder(batch))
+
+    def note(self, flow: str, **notes: Any) -> None:
+        """Record notes for a flow without adding rows."""
+        self.commit(self._draft(None, notes), self.next_batch(flow))
 
     def read(self, commits: Sequence[str] | None = None) -> DataFrame:
         """All rows as of now, or only those of the named commits."""
         if commits is None:
-            return self._scan(self.columns(), self._all_folders())
+            return self._scan(self.columns(), self.layout().folders)
         return self._scan(self.columns(), [f"{self.folder}/{name}" for name in commits])
 
     def read_declared(self) -> DataFrame:
         """All rows as of now, without looking for further columns."""
-        return self._scan(self.spec.columns, self._all_folders())
+        return self._scan(self.spec.columns, self.layout().folders)
 
     def stream(self, columns: Mapping[str, str] | None = None) -> DataFrame:
         """A stream that delivers each row once, with the declared or the given columns."""
@@ -172,10 +221,6 @@ class AppendTable(Table):
         parent, slash, name = self._adopted.rstrip("/").rpartition("/")
         return own.union(reader.parquet(f"{parent}{slash}{{{name}}}"))
 
-    def obsolete_folders(self) -> list[str]:
-        """Folders that no new read uses any more and that a retention job may remove."""
-        return [f"{self._home}/{generation}" for generation in self._generations[:-1]]
-
     def columns(self) -> dict[str, str]:
         """The declared columns, and any others that adopted or appended rows have."""
         columns = dict(self.spec.columns)
@@ -183,29 +228,29 @@ class AppendTable(Table):
             adopted = self.spark.read.parquet(self._adopted, recursiveFileLookup=True).dtypes
             columns |= {name: kind for name, kind in adopted if name not in columns}
         if self.spec.evolving:
-            last_of_each_flow = {name.rpartition("-")[0]: name for name in self.commits()}
-            for name in last_of_each_flow.values():
-                columns |= self._notes(f"{self.folder}/{name}")["columns"]
+            for flow in dict.fromkeys(name.rpartition("-")[0] for name in self.commits()):
+                columns |= self.notes(flow)["columns"]
         return columns
 
-    def _all_folders(self) -> list[str]:
-        own = [self.folder] if self._files.exists(self.folder) else []
-        return [*own, self._adopted] if self._adopted else own
+    def layout(self) -> Layout:
+        own = [self.folder] if self.commits() else []
+        return Layout([*own, self._adopted] if self._adopted else own)
+
+    def obsolete_folders(self) -> list[str]:
+        return [f"{self._home}/{generation}" for generation in self._generations[:-1]]
+
+    def _commit_folder(self, batch: Batch) -> str:
+        return f"{self.folder}/{batch.flow}-{batch.number:010d}"
 
 
 class KeyedTable(Table):
-    """A table of one row per key, published in whole versions.
+    """A table of one row per key, published in whole versions, whose names sort by age.
 
-    A merge writes only a *patch*, the rows that changed since the last full version, its *base*, so
+    A merge writes only a *patch*: the rows that changed since the last full version, its *base*. So
     its cost follows the size of the change. Reading lays the patch over the base. Once the patches
-    together have cost about as much as the base, the table is written whole again.
+    together have cost about as much as the base, the table is compacted.
     """
 
-    def notes(self) -> dict[str, Any]:
-        """What the published version and its predecessors recorded."""
-        version = self.version()
-        return self._notes(f"{self._home}/{version}") if version else {}
-
     def version(self) -> str | None:
         """The version that readers see. It stays up while a new generation is being built."""
         for generation in reversed(self._generations):
@@ -213,101 +258,126 @@ class KeyedTable(Table):
                 return f"{generation}/{commits[-1]}"
         return None
 
+    def notes(self) -> dict[str, Any]:
+        """What the published version and its predecessors in the same generation recorded."""
+        version = self.version()
+        return self._notes(self._folder_of(version)) if version else {}
+
     def holds(self, batch: Batch) -> bool:
-        return bool(self.commits()) and _covers(self.notes(), batch)
+        return bool(self.commits()) and self.notes()["batches"].get(batch.flow, -1) >= batch.number
 
-    def version_before(self, batch: Batch) -> str | None:
-        """The version that the given batch found, even if the batch has been applied since."""
-        for name in reversed(self.commits()):
-            if not _covers(self._notes(f"{self.folder}/{name}"), batch):
-                return f"{self._generations[-1]}/{name}"
-        return None
+    def layout(self) -> Layout:
+        return self._layout(self.version())
 
     def read(self) -> DataFrame:
-        """The published rows; none if the table was never written."""
         return self.read_version(self.version())
 
     def read_version(self, version: str | None) -> DataFrame:
         """The rows of a version; None stands for the empty table before the first one."""
-        if version is None:
-            return self._scan(self.spec.columns, [])
-        base = self._notes(f"{self._home}/{version}")["base"]
-        full = self._scan(self.spec.columns, [f"{self._home}/{base or version}"])
-        return self._overlay(full, self._patch(version)) if base else full
+        layout = self._layout(version)
+        base = self._scan(self.spec.columns, layout.folders)
+        if not layout.patch:
+            return base
+        # Catalyst pushes a reader's semi joins below an outer join, but not below an anti join.
+        patch = self._patch(layout).drop(MERGED_IN)
+        marked = base.join(patch.select(*self.spec.keys, DELETED), list(self.spec.keys), "left")
+        untouched = marked.where(f"{DELETED} IS NULL")
+        return patch.where(f"NOT {DELETED}").unionByName(untouched).drop(DELETED)
 
     def changes_since(self, version: str | None) -> DataFrame | None:
-        """At least the rows merged or deleted after a version; None if there was a rewrite since."""
-        published = self.version()
-        base = self._notes(f"{self._home}/{published}")["base"] if published else None
-        return self._patch(published).drop(DELETED) if version and base and base <= version else None
+        """The rows merged or deleted after a version; None if the patch does not reach that far."""
+        if version is None or version < self.notes()["changes_after"]:
+            return None
+        later = self._patch(self.layout()).where(f"{MERGED_IN} > {literal(version)}")
+        return later.drop(DELETED, MERGED_IN)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, **notes: Any) -> None:
         """Publish ``rows`` as the whole table."""
-        self._publish(self._conform(rows), batch, notes | {"base": None, "merges": 0})
+        if not (batch and self.holds(batch)):
+            self._publish_base(self._conform(rows), batch, notes, self._next_version())
 
     def merge(self, changes: DataFrame, batch: Batch | None = None, **notes: Any) -> None:
         """Insert or replace one row per key; a true ``_deleted`` column removes the key instead."""
+        if batch and self.holds(batch):
+            return
         if DELETED not in changes.columns:
             changes = changes.selectExpr("*", f"false AS {DELETED}")
-        changes = self._conform(changes, DELETED)
         if not self.commits():
-            return self.replace(changes.where(f"NOT {DELETED}").drop(DELETED), batch, **notes)
-        version, current = self.version(), self.notes()
-        if base := current["base"]:
-            # Patches grow steadily, so all of them together are half of the last one per merge.
-            if self._size(version) * current["merges"] / 2 >= self._size(base):
-                return self.replace(self._overlay(self.read(), changes), batch, **notes)
-            earlier = self._patch(version).join(changes, list(self.spec.keys), "left_anti")
-            changes = changes.unionByName(earlier)
-        layout = {"base": base or version, "merges": current["merges"] + 1}
-        self._publish(changes, batch, notes | layout)
+            self.replace(changes.where(f"NOT {DELETED}").drop(DELETED), batch, **notes)
+            return
+        if self._patches_outweigh_base():
+            self.compact()
+        current, layout = self.notes(), self.layout()
+        patch = self._conform(changes, DELETED).selectExpr(
+            "*", f"{literal(self._next_version())} AS {MERGED_IN}"
+        )
+        if layout.patch:
+            earlier = self._patch(layout).join(changes, list(self.spec.keys), "left_anti")
+            patch = patch.unionByName(earlier)
+        position = {"base": current["base"] or self.version(), "merges": current["merges"] + 1}
+        self._publish(patch, batch, notes | position)
+
+    def compact(self) -> None:
+        """Write the same rows again without a patch, sorted so that filters can skip files."""
+        if self.commits():
+            order = list(dict.fromkeys([*self.spec.cluster_by, *self.spec.keys]))
+            self._publish_base(self.read().orderBy(*order), None, {}, self.version())
 
     def obsolete_folders(self) -> list[str]:
         """Folders that no new read uses any more and that a retention job may remove.
 
-        The version before the published one is kept, because a replayed batch may read it.
+        The two versions before the published one are kept for the jobs that compare states.
         """
-        version = self.version()
-        if version is None:
-            return []
-        live = version.partition("/")[0]
-        versions = [f"{live}/{name}" for name in self._files.names(f"{self._home}/{live}")]
-        recent = versions[-2:]
-        needed = {*recent, *(self._notes(f"{self._home}/{name}")["base"] for name in recent)}
-        unused = [name for name in self._generations if name < live]
-        unused += [name for name in versions if name not in needed]
-        return [f"{self._home}/{name}" for name in unused]
-
-    def _publish(self, rows: DataFrame, batch: Batch | None, notes: Mapping[str, Any]) -> None:
-        if batch and self.holds(batch):
-            return
-        commits = self.commits()
-        recorded = (self.notes() if commits else {"batches": {}}) | dict(notes)
+        versions = [
+            f"{generation}/{name}"
+            for generation in self._generations
+            for name in self._files.names(f"{self._home}/{generation}")
+        ]
+        recent = versions[-3:]
+        needed = {*recent, *(self._notes(self._folder_of(name))["base"] or name for name in recent)}
+        live = {name.partition("/")[0] for name in needed} | {self._generations[-1]}
+        unused = [generation for generation in self._generations if generation not in live]
+        unused += [n for n in versions if n not in needed and n.partition("/")[0] in live]
+        return list(map(self._folder_of, unused))
+
+    def _publish_base(
+        self, rows: DataFrame, batch: Batch | None, notes: dict[str, Any], changes_after: str
+    ) -> None:
+        """Later patches will list everything that changed after the version ``changes_after``."""
+        position = {"base": None, "merges": 0, "changes_after": changes_after}
+        self._publish(rows, batch, notes | position)
+
+    def _publish(self, rows: DataFrame, batch: Batch | None, notes: dict[str, Any]) -> None:
+        target = self._folder_of(self._next_version())
+        recorded = (self.notes() if self.commits() else {"batches": {}}) | notes
         if batch:
             recorded["batches"][batch.flow] = batch.number
-        number = _number(commits[-1]) + 1 if commits else 1
-        self._commit(rows, f"version-{number:010d}", recorded)
+        self._files.move(self._draft(rows, recorded), target)
 
-    def _overlay(self, rows: DataFrame, patch: DataFrame) -> DataFrame:
-        # Catalyst pushes a reader's semi joins below an outer join, but not below an anti join.
-        marked = rows.join(patch.select(*self.spec.keys, DELETED), list(self.spec.keys), "left")
-        untouched = marked.where(f"{DELETED} IS NULL")
-        return patch.where(f"NOT {DELETED}").unionByName(untouched).drop(DELETED)
+    def _patches_outweigh_base(self) -> bool:
+        """Patches grow steadily, so all of them together are half of the last one per merge."""
+        (base,), patch = self.layout()
+        written = self._files.size(patch) * self.notes()["merges"] / 2 if patch else 0
+        return written >= self._files.size(base)
 
-    def _size(self, version: str) -> int:
-        return self._files.size(f"{self._home}/{version}")
+    def _next_version(self) -> str:
+        commits = self.commits()
+        return f"{self._generations[-1]}/version-{_number(commits[-1]) + 1 if commits else 1:010d}"
 
-    def _patch(self, version: str) -> DataFrame:
-        return self._scan({**self.spec.columns, DELETED: "boolean"}, [f"{self._home}/{version}"])
+    def _folder_of(self, version: str) -> str:
+        return f"{self._home}/{version}"
 
+    def _layout(self, version: str | None) -> Layout:
+        if version is None:
+            return Layout([])
+        folder = self._folder_of(version)
+        base = self._notes(folder).get("base")
+        return Layout([self._folder_of(base)], folder) if base else Layout([folder])
 
-def _commit_name(batch: Batch) -> str:
-    return f"{batch.flow}-{batch.number:010d}"
+    def _patch(self, layout: Layout) -> DataFrame:
+        columns = {**self.spec.columns, DELETED: "boolean", MERGED_IN: "string"}
+        return self._scan(columns, [layout.patch] if layout.patch else [])
 
 
 def _number(name: str) -> int:
     return int(name.rpartition("-")[2])
-
-
-def _covers(notes: Mapping[str, Any], batch: Batch) -> bool:
-    return notes["batches"].get(batch.flow, -1) >= batch.number

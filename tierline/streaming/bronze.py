@@ -23,8 +23,8 @@ CUSTOMER_DROP = TableSpec(
 
 def schema_store(lakehouse: Lakehouse, feed: Feed) -> SchemaStore:
     """Where the fields seen in a feed's files are remembered."""
-    folder = lakehouse.folders(feed).schema
-    return SchemaStore(lakehouse.spark, folder, feed.raw_columns, feed.hints)
+    folder = lakehouse.delivery(feed).schema
+    return SchemaStore(lakehouse.spark, folder, feed.raw_columns | feed.hints)
 
 
 def load_files(
@@ -35,19 +35,20 @@ def load_files(
 ) -> None:
     """Append the lines of a feed's new files to its Bronze table.
 
-    Fields that were not seen before become new columns. ``files_per_batch`` breaks a large backlog
-    into steps that survive a crash, and ``after_batch`` is called as each is stored.
+    Fields that were not seen before become new columns, unless the source's settings say otherwise.
+    ``files_per_batch`` overrides that setting, and ``after_batch`` is called as each is stored.
     """
     table, schemas = lakehouse.appended(feed.bronze), schema_store(lakehouse, feed)
+    delivery = lakehouse.delivery(feed)
 
     def store(lines: DataFrame, batch: Batch) -> None:
-        if not table.holds(batch):
-            schema = schemas.extend(unknown_fields(lines.select("line"), schemas.read()))
-            table.append(stamped(apply_schema(lines, schema), "_ingested_at"), batch)
+        new = unknown_fields(lines.select("line"), schemas.read()) if delivery.adds_columns else []
+        table.append(stamped(apply_schema(lines, schemas.extend(new)), "_ingested_at"), batch)
         if after_batch:
             after_batch(batch)
 
-    lines = lakehouse.landing(feed).stream_lines(lakehouse.folders(feed).folder, files_per_batch)
+    step = files_per_batch or delivery.files_per_batch
+    lines = lakehouse.landing(feed).stream_lines(delivery.folder, step)
     run_flow(lines, table, LANDING_FLOW, store)
 
 

@@ -12,14 +12,20 @@ from tierline.sources.tables import Batch, Table
 def run_flow(
     stream: DataFrame, target: Table, flow: str, store: Callable[[DataFrame, Batch], None]
 ) -> None:
-    """Hand the stream's unprocessed rows to ``store``, batch by batch, and return when none is left.
+    """Hand the stream's new rows to ``store``, batch by batch, and return when none is left.
 
     Progress is kept with the target under the flow's name. After a crash Spark repeats the
-    unfinished batch with the same rows and number, and a table that already holds it ignores it.
+    unfinished batch with the same rows and number; it is skipped if the target already holds it.
     Without new rows, ``store`` is not called.
     """
+
+    def store_once(rows: DataFrame, number: int) -> None:
+        batch = Batch(flow, number)
+        if not target.holds(batch):
+            store(rows, batch)
+
     query = (
-        stream.writeStream.foreachBatch(lambda rows, number: store(rows, Batch(flow, number)))
+        stream.writeStream.foreachBatch(store_once)
         .option("checkpointLocation", target.checkpoint_folder(flow))
         .trigger(availableNow=True)
         .start()

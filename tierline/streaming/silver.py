@@ -1,7 +1,5 @@
 """New Bronze rows into Silver: checked, typed and free of repeats."""
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame
 
 from tierline.lakehouse import Lakehouse
@@ -10,13 +8,9 @@ from tierline.operators.sizing import spread_early
 from tierline.operators.touched import touched_by
 from tierline.plans.event_log import EventLog
 from tierline.plans.feed import CurrentState, Feed
-from tierline.sources.tables import Batch, KeyedTable
+from tierline.sources.tables import Batch
 from tierline.streaming.flow import run_flow, stamped
 
-# Told of each merged batch. The second frame has at least the rows that the merge stored; the first
-# has at least the rows that their keys had before.
-MergeListener = Callable[[DataFrame, DataFrame, Batch], None]
-
 
 def record_findings(lakehouse: Lakehouse, feed: Feed) -> None:
     """Append the feed's new rejected and suspicious rows to its findings table."""
@@ -29,42 +23,23 @@ def record_findings(lakehouse: Lakehouse, feed: Feed) -> None:
     run_flow(feed.findings(bronze.stream(bronze.columns())), table, feed.name, store)
 
 
-def upsert(
-    stream: DataFrame,
-    accept: Callable[[DataFrame], DataFrame],
-    table: KeyedTable,
-    precedence: Sequence[str],
-    listener: MergeListener | None = None,
-) -> None:
-    """Keep the winning row of each key in the table, however rows are ordered or split into runs.
+def update_current_state(lakehouse: Lakehouse, state: CurrentState) -> None:
+    """Merge a feed's new accepted rows into its table of current rows.
 
-    ``accept`` turns raw rows of the stream into rows of the table. The listener is called again if
-    a batch is replayed, with the same rows, so what it stores under the batch stays in step.
+    The winning row of each key stays, however the rows are ordered or split into runs.
     """
-    keys = list(table.spec.keys)
+    feed, table = state.feed, lakehouse.keyed(state.table)
 
     def store(raw: DataFrame, batch: Batch) -> None:
-        found = table.version_before(batch)
-        stored = table.read_version(found)
-        if found is None:
-            winners = latest_by(accept(spread_early(raw, keys)), keys, precedence)
+        if table.commits():
+            (rivals,) = touched_by(raw, feed.keys, table.read())
+            winners = winning_updates(rivals, feed.accepted(raw), feed.keys, state.precedence)
         else:
-            (rivals,) = touched_by(raw, keys, stored)
-            winners = winning_updates(rivals, accept(raw), keys, precedence)
+            rows = feed.accepted(spread_early(raw, feed.keys))
+            winners = latest_by(rows, feed.keys, state.precedence)
         table.merge(stamped(winners), batch)
-        if listener:
-            states = stored, table.changes_since(found) or table.read()
-            listener(*(touched_by(raw, keys, *states) if found else states), batch)
-
-    run_flow(stream, table, "upsert", store)
-
 
-def update_current_state(
-    lakehouse: Lakehouse, state: CurrentState, listener: MergeListener | None = None
-) -> None:
-    """Merge a feed's new accepted rows into its table of current rows."""
-    stream, table = lakehouse.appended(state.feed.bronze).stream(), lakehouse.keyed(state.table)
-    upsert(stream, state.feed.accepted, table, state.precedence, listener)
+    run_flow(lakehouse.appended(feed.bronze).stream(), table, "upsert", store)
 
 
 def log_events(lakehouse: Lakehouse, log: EventLog, feed: Feed) -> None:
