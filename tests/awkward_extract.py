@@ -72,8 +72,8 @@ CHOICES = {
 }
 PHONES = [
     *("+214 555 0100", " +214-555-0101 ext. 7", "00214 555 0102", "0555 0103", "555 0104 x9"),
-    *("+0214 555 0105", "000214 555 0106", "+214 555", "+214 555 0107 12345 678", "\t+214 555 0108"),
-    *("call 555 0109", "(+214) 555 0110", "٠555 0111", "+", "00"),
+    *("+0214 555 0105", "000214 555 0106", "+214 555", "+214 555 0107 12345 678"),
+    *("\t+214 555 0108", "call 555 0109", "(+214) 555 0110", "٠555 0111", "+", "00"),
 ]
 ODD_LINES = [
     *("", "   ", "\t", "transfer broke off", "{", '{"order_id":"O1"', "null", "7", '"text"', "{}"),

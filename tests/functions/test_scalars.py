@@ -88,4 +88,5 @@ def test_durations_ignore_the_sessions_daylight_saving(spark):
 
 def test_any_text_can_be_a_literal_or_a_name(spark):
     text = "it's a `back\\slash` -- ; \n"
-    assert rows_of(spark.range(1).selectExpr(f"{literal(text)} AS {quoted(text)}")) == [{text: text}]
+    frame = spark.range(1).selectExpr(f"{literal(text)} AS {quoted(text)}")
+    assert rows_of(frame) == [{text: text}]

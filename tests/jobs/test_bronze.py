@@ -70,7 +70,7 @@ def test_a_crash_at_every_commit_loses_and_repeats_no_file(lakehouse, moment):
     for name in "abc":
         land(lakehouse, PRICES, name, [{"product_id": name, name: 1}] * 2)
     stepwise = with_source_settings(lakehouse, files_per_batch=1)
-    assert run_despite_crashes(moment, lambda: load_files(stepwise, PRICES)) >= 3
+    assert run_despite_crashes(moment, load_files, stepwise, PRICES) >= 3
     assert prices(lakehouse, "product_id", "coalesce(a, b, c)") == [(n, 1) for n in "aabbcc"]
 
 

@@ -105,7 +105,7 @@ def test_a_run_without_new_rows_writes_nothing(two_runs):
 def test_a_crash_at_every_commit_changes_no_result(lakehouse, moment):
     for deliveries in (first_deliveries, second_deliveries):
         deliveries(lakehouse)
-        assert run_despite_crashes(moment, lambda: update(lakehouse, PRODUCTS)) == 2
+        assert run_despite_crashes(moment, update, lakehouse, PRODUCTS) == 2
     assert versions(lakehouse) == AFTER_BOTH
     assert lakehouse.appended(PRODUCT_LOG.table).read().count() == 11
     assert lakehouse.appended(MASTER.findings_table).read().count() == 2

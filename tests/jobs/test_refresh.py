@@ -12,8 +12,9 @@ from tierline.plans.inventory import STOCK_REPORTS, STOCK_SNAPSHOT
 
 
 def count_stock(lakehouse, day, quantity):
-    report = {"sku": "lamp", "warehouse_id": "WH-1", "quantity_on_hand": quantity, "updated_at": day}
-    land(lakehouse, STOCK_REPORTS, f"{day}.json", [report, report | {"quantity_on_hand": -1}])
+    shelf = {"sku": "lamp", "warehouse_id": "WH-1", "updated_at": day}
+    reports = [shelf | {"quantity_on_hand": counted} for counted in (quantity, -1)]
+    land(lakehouse, STOCK_REPORTS, f"{day}.json", reports)
 
 
 def snapshot(lakehouse):
@@ -54,7 +55,8 @@ def test_a_failed_dimension_stops_the_order_fact_but_no_other_domain(lakehouse):
 
 def test_the_command_line_carries_files_through_to_sql(spark, lakehouse, capsys):
     count_stock(lakehouse, "2025-01-01", 5)
-    for command in ("load wms", "update operations", "compact all", "publish-views", "row-counts all"):
+    commands = ("load wms", "update operations", "compact all", "publish-views", "row-counts all")
+    for command in commands:
         cli.run(spark, cli.build_parser().parse_args([*command.split(), "--root", lakehouse.root]))
     assert "bronze.wms_inventory|        2|" in capsys.readouterr().out
     assert tuples(spark.table(STOCK_SNAPSHOT.name), "total_quantity_on_hand") == [(5,)]

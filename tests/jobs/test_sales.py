@@ -2,9 +2,17 @@
 
 from datetime import date
 
-import pytest
-
-from tests.support import at, deliver, run_despite_crashes, stored_files, tuples
+from tests.awkward_extract import awkward_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    bronze_rows,
+    deliver,
+    rows_of,
+    run_despite_crashes,
+    stored_files,
+    tuples,
+)
 from tierline.jobs import facts, upkeep
 from tierline.jobs.domains import PRODUCTS, SALES, start_over, update, update_accepted
 from tierline.jobs.sales import (
@@ -14,9 +22,10 @@ from tierline.jobs.sales import (
     track_daily_revenue,
 )
 from tierline.lakehouse import Lakehouse
-from tierline.plans.products import PRICES
-from tierline.plans.sales import FACT_ORDERS, SAP_ORDERS, WEBSHOP_ORDERS
+from tierline.plans.products import MASTER, PRICES
+from tierline.plans.sales import CURRENT_ORDERS, FACT_ORDERS, SAP_ORDERS, WEBSHOP_ORDERS
 from tierline.streaming import orders
+from tierline.streaming.silver import update_current_state
 
 USUAL = {
     "product_id": "lamp",
@@ -71,6 +80,34 @@ def test_the_fact_follows_corrections_and_late_versions_by_merging(either_spark,
     assert tuples(fact.read().drop("_updated_at")) == merged
 
 
+def test_orders_of_a_deleted_version_return_to_the_one_before(lakehouse):
+    def linked_start():
+        update(lakehouse, PRODUCTS, SALES)
+        return tuples(lakehouse.keyed(FACT_ORDERS).read(), "product_start_at")
+
+    list_price(lakehouse, "2025-01-01", "1")
+    list_price(lakehouse, "2025-06-01", "2")
+    deliver(lakehouse, MASTER, [{"product_id": "lamp"}], "2025-02-01")
+    send(lakehouse, "2025-03-01", a={})
+    assert linked_start() == [(at("2025-02-01"),)], "the master event borrows the latest price"
+    list_price(lakehouse, "2025-02-01", "1")
+    assert linked_start() == [(at("1900-01-01"),)]
+
+
+def test_the_split_into_runs_does_not_change_silver(either_spark, tmp_path):
+    rows, state = awkward_tables()[SAP_ORDERS.name], CURRENT_ORDERS[SAP_ORDERS]
+    lakehouse = Lakehouse(either_spark, str(tmp_path))
+
+    # The cuts fall within loads, so that rows of the same load time meet across runs.
+    by_load = sorted(rows, key=lambda row: row["_ingested_at"])
+    for part in (by_load[100:250], by_load[250:400], [], by_load[400:], by_load[:100]):
+        deliver(lakehouse, SAP_ORDERS, part)
+        update_current_state(lakehouse, state)
+    stored = lakehouse.keyed(state.table).read().drop("_updated_at")
+    at_once = state.winners(bronze_rows(either_spark, SAP_ORDERS, rows))
+    assert_same_rows(rows_of(stored), rows_of(at_once))
+
+
 def test_after_a_repair_every_key_finds_its_one_member(lakehouse):
     list_price(lakehouse, "2025-01-01", "1")
     send(lakehouse, "2025-03-01", known={}, unknown={"product_id": "sofa"})
@@ -79,8 +116,9 @@ def test_after_a_repair_every_key_finds_its_one_member(lakehouse):
     update(lakehouse, SALES)
 
     def members():
-        fact, products = (lakehouse.keyed(spec).read() for spec in (FACT_ORDERS, PRODUCTS.gold_table))
-        return tuples(fact.drop("product_id").join(products, "product_key"), "order_id", "product_id")
+        links = lakehouse.keyed(FACT_ORDERS).read().select("order_id", "product_key")
+        products = lakehouse.keyed(PRODUCTS.gold_table).read()
+        return tuples(links.join(products, "product_key"), "order_id", "product_id")
 
     facts.rebuild_order_dimensions(lakehouse, keep_keys=False)
     assert members() == [("unknown", "UNKNOWN")]
@@ -90,7 +128,7 @@ def test_after_a_repair_every_key_finds_its_one_member(lakehouse):
 
 def test_no_change_is_missed_whoever_merges_and_wherever_a_run_stops(lakehouse):
     def publish():
-        run_despite_crashes("after", lambda: merge_and_publish_changes(lakehouse))
+        run_despite_crashes("after", merge_and_publish_changes, lakehouse)
 
     send(lakehouse, "2025-03-01", a={"amount": "1"}, resent={})
     publish()
@@ -120,8 +158,9 @@ def test_corrections_take_revenue_back_without_a_trace(either_spark, tmp_path):
     send(lakehouse, "2025-03-01", mistyped={"amount": "1e30"}, refunded={}, moved=elsewhen)
     send(lakehouse, "2025-03-01", feed=SAP_ORDERS, quiet={})
     track_daily_revenue(lakehouse)
-    send(lakehouse, "2025-03-02", mistyped={"amount": ".1"}, refunded={"status": "refunded"}, moved={})
-    run_despite_crashes("before", lambda: track_daily_revenue(lakehouse))
+    refund = {"status": "refunded"}
+    send(lakehouse, "2025-03-02", mistyped={"amount": ".1"}, refunded=refund, moved={})
+    run_despite_crashes("before", track_daily_revenue, lakehouse)
     assert tuples(lakehouse.keyed(DAILY_REVENUE).read().drop("_updated_at")) == [
         ("sap", date(2025, 3, 1), 1, 1, 10.0),
         ("webshop", date(2025, 3, 1), 2, 2, 10.1),
@@ -134,7 +173,7 @@ def test_the_first_arrival_outlasts_corrections(lakehouse):
     orders.track_arrivals(lakehouse)
     send(lakehouse, "2025-03-02", a={"amount": "2"}, b={})
     send(lakehouse, "2025-02-01", "2025-03-03", a={"amount": "3"})
-    run_despite_crashes("after", lambda: orders.track_arrivals(lakehouse))
+    run_despite_crashes("after", orders.track_arrivals, lakehouse)
     days = (f"day({name})" for name in ("first_seen_at", "_ingested_at", "last_seen_at"))
     found = tuples(lakehouse.keyed(orders.ORDER_ARRIVALS).read(), "order_id", "amount", *days)
     assert found == [("a", 2.0, 1, 2, 3), ("b", 10.0, 2, 2, 2)]
@@ -144,7 +183,7 @@ def test_daily_findings_count_each_row_once(lakehouse):
     send(lakehouse, "2025-03-01", a={}, b={"amount": "0"})
     orders.monitor_findings(lakehouse)
     send(lakehouse, "2025-03-01", c={"status": "lost"}, d={})
-    run_despite_crashes("after", lambda: orders.monitor_findings(lakehouse))
+    run_despite_crashes("after", orders.monitor_findings, lakehouse)
     counts = lakehouse.keyed(orders.DAILY_FINDINGS).read().drop("_updated_at")
     assert tuples(counts) == [("webshop", date(2025, 3, 1), 4, 1, 1, 0.25)]
 
@@ -153,6 +192,6 @@ def test_orders_are_priced_with_the_prices_known_at_their_run(lakehouse):
     for number, price in enumerate(["5", "7"], 1):
         list_price(lakehouse, f"2025-01-0{number}", price)
         send(lakehouse, "2025-03-01", **{f"run {number}": {"quantity": "2"}})
-        run_despite_crashes("after", lambda: orders.price_webshop_orders(lakehouse))
+        run_despite_crashes("after", orders.price_webshop_orders, lakehouse)
     priced = lakehouse.appended(orders.PRICED_ORDERS).read()
     assert tuples(priced, "order_id", "list_amount") == [("run 1", 10.0), ("run 2", 14.0)]

@@ -14,7 +14,8 @@ ROWS = 30_000
 
 
 def skewed(session, hot_value):
-    return session.range(ROWS).selectExpr("id", f"IF(id % 3 = 0, {hot_value}, string(id % 5000)) key")
+    key = f"IF(id % 3 = 0, {hot_value}, string(id % 5000))"
+    return session.range(ROWS).selectExpr("id", f"{key} AS key")
 
 
 @pytest.mark.parametrize("hot_value", ["'hot'", "NULL"])

@@ -5,7 +5,14 @@ from datetime import datetime
 
 from tierline.settings import Settings
 
-KINDS = {str: "string", bool: "boolean", int: "number", float: "number", list: "array", dict: "object"}
+KINDS = {
+    str: "string",
+    bool: "boolean",
+    int: "number",
+    float: "number",
+    list: "array",
+    dict: "object",
+}
 
 
 def members(line):

@@ -78,7 +78,8 @@ def test_amount_quantiles(result, orders):
     groups = defaultdict(list)
     for order in orders:
         if order["order_date"] and math.isfinite(order["amount"]):
-            groups[order["order_source"], order["order_date"].replace(day=1)].append(order["amount"])
+            month = order["order_date"].replace(day=1)
+            groups[order["order_source"], month].append(order["amount"])
     assert sorted((row["order_source"], row["order_month"]) for row in result) == sorted(groups)
     for row in result:
         amounts = np.array(groups[row["order_source"], row["order_month"]])

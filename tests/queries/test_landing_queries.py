@@ -4,7 +4,15 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.plain_json import KINDS, bronze_row, folder_of, is_bigint, members, text_of, waiting_lines
+from tests.plain_json import (
+    KINDS,
+    bronze_row,
+    folder_of,
+    is_bigint,
+    members,
+    text_of,
+    waiting_lines,
+)
 from tests.support import assert_same_rows, at
 from tierline.jobs.domains import FEEDS, feeds_of
 from tierline.plans.sales import CHANNELS, ORDER_CHECKS
@@ -52,7 +60,8 @@ def test_bronze_holds_every_line_verbatim(result, tables, source):
 @pytest.mark.parametrize("query", [bronze.bronze_finance_feeds])
 def test_each_finance_entity_has_its_own_table(result, tables):
     expected = [
-        {"bronze_table": feed.name, "credit_score": None, "abc_class": None} | bronze_row(feed, line)
+        {"bronze_table": feed.name, "credit_score": None, "abc_class": None}
+        | bronze_row(feed, line)
         for feed in feeds_of("finance")
         for line in waiting_lines(tables, folder_of(feed))
     ]
@@ -63,7 +72,7 @@ def test_each_finance_entity_has_its_own_table(result, tables):
 def test_submitted_lines_belong_to_their_folders_owner(result, tables):
     expected = [
         {
-            "customer": line["file_path"].split("/")[1] if line["file_path"].count("/") > 1 else None,
+            "customer": next(iter(line["file_path"].split("/")[1:-1]), None),
             "payload": None if line["fields"] is None else line["line_text"],
             "_corrupt_record": line["line_text"] if line["fields"] is None else None,
             "_source_file": line["file_path"],

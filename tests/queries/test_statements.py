@@ -104,16 +104,19 @@ def test_dimension_has_the_stated_versions_with_unique_keys(result, expected):
 def test_fact_has_the_stated_links_with_one_key_per_version(result, expected):
     assert_same_rows(without(result, *SURROGATE_KEYS), expected)
     for entity in ("customer", "product"):
-        links = {tuple(row[f"{entity}_{part}"] for part in ("key", "id", "start_at")) for row in result}
+        columns = [f"{entity}_{part}" for part in ("key", "id", "start_at")]
+        links = {tuple(row[name] for name in columns) for row in result}
         assert all((key is None) == (start is None) for key, _, start in links)
         matched = [link for link in links if link[0] is not None]
-        assert len(matched) == len({link[0] for link in matched}) == len({link[1:] for link in matched})
+        assert len(matched) == len({link[0] for link in matched})
+        assert len(matched) == len({link[1:] for link in matched})
 
 
 @pytest.mark.parametrize("query", [gold.fact_unknown_members])
 def test_exactly_the_unmatched_orders_point_at_unknown_members(result, expected, tables):
     assert_same_rows(without(result, *SURROGATE_KEYS), expected)
-    fact = {(r["order_source"], r["order_id"]): r for r in run_sql(tables, statement("fact_orders"))}
+    orders = run_sql(tables, statement("fact_orders"))
+    fact = {(row["order_source"], row["order_id"]): row for row in orders}
     for row in result:
         for entity in ("customer", "product"):
             start = fact[row["order_source"], row["order_id"]][f"{entity}_start_at"]
@@ -144,7 +147,9 @@ def test_findings_state_their_rule_and_keep_the_whole_row(result, expected, tabl
         row |= {name: at(row[name]) for name in ("_source_file_modified_at", "_ingested_at")}
         return finding["_driving_table"], frozenset(row.items())
 
-    given = Counter((f.bronze.name, frozenset(row.items())) for f in FEEDS for row in tables[f.name])
+    given = Counter(
+        (feed.bronze.name, frozenset(row.items())) for feed in FEEDS for row in tables[feed.name]
+    )
     assert Counter(map(raw_row, result)) <= given
 
 
@@ -154,7 +159,9 @@ def test_findings_state_their_rule_and_keep_the_whole_row(result, expected, tabl
         pytest.param(runs.refresh_sales_full, SALES, "fact_orders", id="sales"),
         pytest.param(runs.refresh_customers_full, CUSTOMERS, "dim_customer", id="customers"),
         pytest.param(runs.refresh_products_full, PRODUCTS, "dim_product", id="products"),
-        pytest.param(runs.refresh_operations_full, OPERATIONS, "fact_inventory_snapshot", id="stock"),
+        pytest.param(
+            runs.refresh_operations_full, OPERATIONS, "fact_inventory_snapshot", id="operations"
+        ),
     ],
 )
 def test_refresh_builds_gold_from_loaded_and_waiting_rows(result, tables, domain, gold_table):
@@ -167,7 +174,8 @@ def test_full_refresh_fills_every_table(result, tables):
     loaded = after_loading(tables, FEEDS)
 
     def count(name, where="true"):
-        return run_sql(loaded, f"SELECT count(*) AS n FROM ({statement(name)}) WHERE {where}")[0]["n"]
+        (row,) = run_sql(loaded, f"SELECT count(*) AS n FROM ({statement(name)}) WHERE {where}")
+        return row["n"]
 
     findings = Counter(row["_driving_table"] for row in run_sql(loaded, statement("all_findings")))
     assert len(result) == 25

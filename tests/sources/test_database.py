@@ -10,7 +10,8 @@ from tierline.sources.database import DatabaseTable
 @pytest.fixture
 def source(spark, tmp_path):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "database.log"))
-    return DatabaseTable(f"jdbc:derby:memory:{tmp_path.name};create=true", "CHANGES", "CHANGE_NO", 4)
+    url = f"jdbc:derby:memory:{tmp_path.name};create=true"
+    return DatabaseTable(url, "CHANGES", "CHANGE_NO", connections=4)
 
 
 def record_changes(spark, source, first, last):
@@ -26,7 +27,7 @@ def test_every_change_lands_once_across_runs_and_a_crash(spark, lakehouse, sourc
     record_changes(spark, source, 1, 40)
     load()
     record_changes(spark, source, 41, 41)
-    with crashes("before"), pytest.raises(ConnectionError):
+    with crashes(lakehouse, "before"), pytest.raises(ConnectionError):
         load()
     record_changes(spark, source, 50, 60)
     load()

@@ -90,7 +90,7 @@ def test_merges_equal_updates_of_a_dictionary_and_report_their_changes(lakehouse
         table.merge(changes(*step.items()).coalesce(1), Batch("one", number))
         table.merge(changes((0, "replayed")), Batch("one", number))
         assert tuples(table.read()) == sorted(item for item in expected.items() if item[1])
-        assert tuples(table.changes_since(before)) == sorted(step.items())
+        assert tuples(table.changes_since(before)) == tuples(changes(*step.items()))
     assert len(table.commits()) > 7, "the patches should have been compacted on the way"
 
 
@@ -101,7 +101,7 @@ def test_a_merge_writes_only_the_change(spark, lakehouse, changes):
     table.merge(changes((1, "a")))
     table.merge(changes((2, None)))
     assert spark.read.parquet(table.layout().patch).count() == 2
-    assert tuples(table.changes_since(first)) == [(1, "a"), (2, None)]
+    assert tuples(table.changes_since(first)) == [(1, "a", False), (2, None, True)]
 
 
 def test_compaction_sorts_rows_into_files_and_is_no_change(spark, lakehouse, changes):

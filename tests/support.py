@@ -132,12 +132,12 @@ def land(lakehouse, feed, name, lines, modified="2025-01-01"):
 
 
 @contextmanager
-def crashes(moment):
+def crashes(lakehouse, moment):
     """Make the first attempt at each commit fail, just "before" or just "after" it takes effect."""
     move, attempted = FileSystem.move, set()
 
     def unreliable_move(files, source, target):
-        is_first = target not in attempted
+        is_first = target.startswith(lakehouse.root) and target not in attempted
         attempted.add(target)
         if moment == "after" or not is_first:
             move(files, source, target)
@@ -148,12 +148,12 @@ def crashes(moment):
         yield
 
 
-def run_despite_crashes(moment, job):
+def run_despite_crashes(moment, job, lakehouse, *arguments):
     """Start a job again after each of its :func:`crashes`; return how often that was needed."""
-    with crashes(moment):
+    with crashes(lakehouse, moment):
         for restarts in range(20):
             try:
-                job()
+                job(lakehouse, *arguments)
                 return restarts
             except (ConnectionError, StreamingQueryException) as error:
                 if CRASH not in str(error):
@@ -197,5 +197,6 @@ def _order(values):
 
 def _same(found, wanted):
     if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9) or repr(found) == repr(wanted)
+        both_nan = math.isnan(found) and math.isnan(wanted)
+        return both_nan or math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return type(found) is type(wanted) and found == wanted

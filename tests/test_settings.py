@@ -5,7 +5,7 @@ from functools import partial
 import pytest
 
 from tierline.jobs.domains import FEEDS
-from tierline.session import checkpoint, run_together, scratch_folder
+from tierline.session import materialize, run_together, scratch_folder
 from tierline.settings import Settings
 
 DOCUMENT = """
@@ -75,7 +75,7 @@ def test_secrets_come_from_the_environment_and_are_never_shown(load, monkeypatch
 
 def test_scratch_data_goes_to_the_shared_folder(spark, shared_folder):
     before = set(shared_folder.rglob("part-*"))
-    checkpoint(spark.range(3))
+    materialize(spark.range(3))
     assert set(shared_folder.rglob("part-*")) > before
     assert scratch_folder(spark).startswith(f"{shared_folder}/")
 

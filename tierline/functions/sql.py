@@ -26,6 +26,11 @@ def one_of(texts: Iterable[str]) -> str:
     return "(" + ", ".join(map(literal, texts)) + ")"
 
 
+def starts_with_any(text: str, prefixes: Iterable[str]) -> str:
+    """Whether a text starts with one of the prefixes."""
+    return "(" + " OR ".join(f"startswith({text}, {literal(prefix)})" for prefix in prefixes) + ")"
+
+
 def aliased(expressions: Mapping[str, str]) -> list[str]:
     """Named expressions as select items."""
     return [f"{sql} AS {quoted(name)}" for name, sql in expressions.items()]

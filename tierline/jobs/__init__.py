@@ -1 +1 @@
-"""The entry points that a scheduler calls. Each can be run again at any time, also after a crash."""
+"""The entry points that a scheduler calls. Each can be run again, also after a crash."""

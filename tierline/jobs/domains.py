@@ -115,7 +115,7 @@ def update_findings(lakehouse: Lakehouse, feeds: Sequence[Feed]) -> None:
 
 
 def update_accepted(lakehouse: Lakehouse, domain: Domain) -> None:
-    """Carry the new accepted Bronze rows of a domain into Silver; findings keep their own progress."""
+    """Carry a domain's new accepted Bronze rows into Silver; findings keep their own progress."""
     run_together(lakehouse.spark, [partial(domain.silver_flow, lakehouse, f) for f in domain.feeds])
 
 

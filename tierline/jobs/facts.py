@@ -1,6 +1,6 @@
 """The Gold facts. Each notes the versions of its inputs, so a run without news writes nothing."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -8,8 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tierline.functions.sql import listed, literal, union_all
+from tierline.functions.times import date_literal
 from tierline.lakehouse import Lakehouse
 from tierline.operators.touched import KeyFilter
+from tierline.plans.dimension import Dimension
 from tierline.plans.inventory import STOCK, STOCK_SNAPSHOT, stock_snapshot
 from tierline.plans.sales import (
     CURRENT_ORDERS,
@@ -40,12 +42,18 @@ def current_orders(lakehouse: Lakehouse) -> DataFrame:
     return both_channels(lambda feed: lakehouse.keyed(CURRENT_ORDERS[feed].table).read())
 
 
+def order_dimensions(lakehouse: Lakehouse) -> dict[Dimension, DataFrame]:
+    """The stored versions of both dimensions of the order fact."""
+    return {dimension: lakehouse.keyed(dimension.table).read() for dimension in ORDER_DIMENSIONS}
+
+
 def rebuild_order_dimensions(
     lakehouse: Lakehouse, *, loaded_before: date | None = None, keep_keys: bool = True
 ) -> None:
     """Publish both dimensions of the order fact straight from Bronze."""
-    rebuild = partial(rebuild_dimension, lakehouse, loaded_before=loaded_before, keep_keys=keep_keys)
-    run_together(lakehouse.spark, [partial(rebuild, dimension) for dimension in ORDER_DIMENSIONS])
+    rebuild = partial(rebuild_dimension, loaded_before=loaded_before, keep_keys=keep_keys)
+    steps = [partial(rebuild, lakehouse, dimension) for dimension in ORDER_DIMENSIONS]
+    run_together(lakehouse.spark, steps)
 
 
 def use_unknown_members(lakehouse: Lakehouse) -> None:
@@ -67,15 +75,16 @@ def refresh_order_fact(lakehouse: Lakehouse) -> None:
 
     last = fact.notes()
     if fact.commits() and last.get("unknown_members") == notes["unknown_members"]:
+        seen = last["built_from"]
         changes = {
-            name: inputs[name].changes_since(version)
-            for name, version in last["built_from"].items()
-            if version != versions[name]
+            name: table.changes_since(seen[name])
+            for name, table in inputs.items()
+            if seen[name] != versions[name]
         }
         if not changes:
             return
         if None not in changes.values():
-            fact.merge(stamped(_fact_changes(lakehouse, fact.read(), changes)), **notes)
+            fact.merge(stamped(_fact_changes(lakehouse, seen, changes)), **notes)
             return
     fact.replace(stamped(_linked(lakehouse, current_orders(lakehouse))), **notes)
 
@@ -86,10 +95,13 @@ def repair_order_fact(lakehouse: Lakehouse) -> DataFrame:
     Returns one row per order and dimension that is now linked to another version. A mere new key
     for the same version is not reported.
     """
-    stored = lakehouse.keyed(FACT_ORDERS).read()
+    stored, repaired = lakehouse.keyed(FACT_ORDERS), lakehouse.keyed(REPAIRED_FACT)
     former = (f"{dimension.start_column} AS {name}" for dimension, name in FORMER_STARTS.items())
-    repaired = lakehouse.keyed(REPAIRED_FACT)
-    repaired.replace(stamped(_linked(lakehouse, stored, *former)))
+    used = {d.name: lakehouse.keyed(d.table).version() for d in ORDER_DIMENSIONS}
+    repaired.replace(
+        stamped(_linked(lakehouse, stored.read(), *former)),
+        built_from=stored.notes().get("built_from", {}) | used,
+    )
     links = ", ".join(
         f"""struct({literal(dimension.entity)} AS dimension_name,
             {dimension.natural_key} AS natural_id,
@@ -114,38 +126,61 @@ def refresh_stock_snapshot(lakehouse: Lakehouse) -> None:
 
 
 def _fact_changes(
-    lakehouse: Lakehouse, fact: DataFrame, changes: Mapping[str, DataFrame]
+    lakehouse: Lakehouse, seen: Mapping[str, str], changes: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """The fact rows of changed orders, and of others that a changed dimension links differently."""
+    """The fact rows of changed orders, and of others that a changed dimension links differently.
+
+    By table name, ``seen`` has the version in the fact and ``changes`` any rows merged since.
+    """
     corrected = [
         changes[state.name].selectExpr(f"{literal(feed.source)} AS order_source", "*")
         for feed, state in CURRENT_ORDERS.items()
         if state.name in changes
     ]
-    suspects = []
-    for dimension in ORDER_DIMENSIONS:
-        if dimension.name in changes:
-            changed_ids = KeyFilter(changes[dimension.name], [dimension.natural_key])
-            suspects.append(changed_ids.passing(fact))
-            fact = changed_ids.failing(fact)
-
+    shifts = {
+        dimension: dimension.shifted_starts(
+            lakehouse.keyed(dimension.table).read_version(seen[dimension.name]),
+            changes[dimension.name],
+        )
+        for dimension in ORDER_DIMENSIONS
+        if dimension.name in changes
+    }
     parts = [_linked(lakehouse, union_all(corrected))] if corrected else []
-    if suspects:
-        keys = f"array({listed(dimension.surrogate_key for dimension in ORDER_DIMENSIONS)})"
-        relinked = _linked(lakehouse, union_all(suspects), f"{keys} AS _former_keys")
-        moved = relinked.where(f"_former_keys != {keys}").drop("_former_keys")
-        for orders in corrected:
-            moved = moved.join(orders, list(ORDER_KEY), "left_anti")
-        parts.append(moved)
+    if shifts:
+        parts.append(_moved_links(lakehouse, shifts, corrected))
     return union_all(parts)
 
 
+def _moved_links(
+    lakehouse: Lakehouse, shifts: Mapping[Dimension, DataFrame], corrected: Sequence[DataFrame]
+) -> DataFrame:
+    """The stored orders, but for the ``corrected`` ones, that now belong to another version.
+
+    Only orders from the earliest shifted start on are read, so older files can be skipped.
+    """
+    starts = union_all(shifted.select("start_at") for shifted in shifts.values())
+    (since,) = starts.selectExpr("CAST(min(start_at) AS DATE)").first()
+    fact = lakehouse.keyed(FACT_ORDERS).read()
+    others = fact.where(f"order_date >= {date_literal(since)}" if since else "false")
+
+    suspects = []
+    for dimension, shifted in shifts.items():
+        ids = KeyFilter(shifted, [dimension.natural_key])
+        suspects.append(ids.passing(others))
+        others = ids.failing(others)
+
+    keys = f"array({listed(dimension.surrogate_key for dimension in ORDER_DIMENSIONS)})"
+    relinked = _linked(lakehouse, union_all(suspects), f"{keys} AS _former_keys")
+    moved = relinked.where(f"_former_keys != {keys}").drop("_former_keys")
+    for orders in corrected:
+        moved = moved.join(orders, list(ORDER_KEY), "left_anti")
+    return moved
+
+
 def _linked(lakehouse: Lakehouse, orders: DataFrame, *carried: str) -> DataFrame:
     """Fact rows for orders, from the dimensions as they stand now, with any ``carried`` items."""
-    versions = {dimension: lakehouse.keyed(dimension.table).read() for dimension in ORDER_DIMENSIONS}
-    fact = link_orders(
-        orders.selectExpr(*ORDER_KEY, *ORDER_VALUES, "_ingested_at", *carried), versions
-    )
+    own = orders.selectExpr(*ORDER_KEY, *ORDER_VALUES, "_ingested_at", *carried)
+    fact = link_orders(own, order_dimensions(lakehouse))
     return point_at_unknown_members(fact) if _has_unknown_members(lakehouse) else fact
 
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tierline.functions.sql import one_of, union_all
+from tierline.functions.sql import one_of, starts_with_any, union_all
 from tierline.lakehouse import Lakehouse
 from tierline.operators.aggregate import summarize
 from tierline.plans.feed import WRITE_STAMP, Feed
@@ -88,7 +88,7 @@ def read_orders_strictly(lakehouse: Lakehouse, lines: DataFrame) -> None:
     ``lines`` has the columns ``line``, ``line_id`` and ``file_path``.
     """
     folders = (lakehouse.delivery(feed).folder for feed in CHANNELS)
-    orders = lines.where(" OR ".join(f"startswith(file_path, '{folder}')" for folder in folders))
+    orders = lines.where(starts_with_any("file_path", folders))
     typed = apply_schema(orders.select("line", "line_id", "file_path"), STRICT_ORDER_SCHEMA)
     lakehouse.keyed(STRICT_ORDERS).replace(typed.where(f"{CORRUPT} IS NULL").drop(CORRUPT))
 
@@ -103,16 +103,15 @@ def record_loads(lakehouse: Lakehouse, feeds: Sequence[Feed], run_no: int) -> No
 
 
 def audit_loads(lakehouse: Lakehouse, feeds: Sequence[Feed]) -> DataFrame:
-    """Each file of the ledger, with how many rows and how many corrupt rows Bronze holds from it."""
+    """Each file of the ledger, with the number of its rows and corrupt rows in Bronze."""
 
     def lineage(feed: Feed) -> DataFrame:
         rows = lakehouse.appended(feed.bronze).read()
         corrupt = f"{CORRUPT} IS NOT NULL" if CORRUPT in rows.columns else "false"
         return rows.selectExpr("_source_file AS file_path", f"{corrupt} AS corrupt")
 
-    stored = summarize(
-        union_all(map(lineage, feeds)), ["file_path"], stored="count(*)", corrupt="count_if(corrupt)"
-    )
+    rows = union_all(map(lineage, feeds))
+    stored = summarize(rows, ["file_path"], stored="count(*)", corrupt="count_if(corrupt)")
     return (
         lakehouse.appended(LOAD_LEDGER)
         .read()

@@ -10,7 +10,7 @@ from tierline.models.classifier import with_probabilities
 from tierline.operators.as_of import as_of_join
 from tierline.plans.customers import SCORE_RANGE
 from tierline.plans.sales import ORDER_KEY, latest_orders
-from tierline.session import checkpoint
+from tierline.session import materialize
 
 FEATURES = (
     "score IS NULL",
@@ -39,7 +39,7 @@ def cancellation_risk(raw_orders: DataFrame, scores: DataFrame, from_day: date)
             WHEN status IN ('completed', 'refunded') THEN false END AS cancelled""",
     )
     score = {"score": f"CASE WHEN credit_score {SCORE_RANGE} THEN credit_score END"}
-    rated = checkpoint(
+    rated = materialize(
         as_of_join(dated, scores, "customer_id", "order_date", score, skewed_like=raw_orders)
     )
     is_past = f"order_date < {date_literal(from_day)}"

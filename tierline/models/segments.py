@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tierline.functions.times import date_literal
 from tierline.operators.aggregate import summarize
 from tierline.plans.sales import IS_SALE
-from tierline.session import checkpoint
+from tierline.session import materialize
 
 HABITS = ("recency_days", "order_count", "revenue")
 
@@ -21,7 +21,7 @@ def segment_customers(orders: DataFrame, as_of: date, segments: int = 5) -> Data
     The three habits span orders of magnitude, so k-means sees their standardised logarithms.
     """
     day = date_literal(as_of)
-    customers = checkpoint(
+    customers = materialize(
         summarize(
             orders.where(f"{IS_SALE} AND customer_id IS NOT NULL AND order_date <= {day}"),
             ["customer_id"],

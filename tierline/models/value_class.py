@@ -7,7 +7,7 @@ from tierline.models.classifier import with_probabilities
 from tierline.operators.aggregate import summarize
 from tierline.plans.customers import VALUE_CLASSES
 from tierline.plans.sales import IS_SALE
-from tierline.session import checkpoint
+from tierline.session import materialize
 
 FEATURES = ("ln(1 + order_count)", "ln(1 + sale_count)", "ln(1 + units)", "ln(1 + revenue)")
 
@@ -37,7 +37,7 @@ def impute_classes(orders: DataFrame, finance_classes: DataFrame) -> DataFrame:
     )
     role = f"""CASE WHEN known_class IS NULL THEN 'unlabeled'
         WHEN {HELD_OUT} THEN 'test' ELSE 'train' END"""
-    customers = checkpoint(
+    customers = materialize(
         histories.join(known, "customer_id", "left").selectExpr("*", f"{role} AS data_role")
     )
     classes = f"array{one_of(VALUE_CLASSES)}"

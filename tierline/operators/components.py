@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from tierline.operators.aggregate import summarize
 from tierline.operators.skew import lookup_join
-from tierline.session import checkpoint
+from tierline.session import materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -21,9 +21,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     Roots themselves have no row.
     """
     oriented = edges.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    stars = checkpoint(_shortcut_locally(oriented.where("node != root")))
+    stars = materialize(_shortcut_locally(oriented.where("node != root")))
     while not _only_stars(stars):
-        stars = checkpoint(_shortcut_locally(_small_star(checkpoint(_large_star(stars)))))
+        stars = materialize(_shortcut_locally(_small_star(materialize(_large_star(stars)))))
     return stars
 
 

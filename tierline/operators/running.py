@@ -10,7 +10,7 @@ from tierline.functions.times import microseconds
 from tierline.operators.aggregate import summarize
 from tierline.operators.latest import key_hash
 from tierline.operators.skew import HotKeys
-from tierline.session import checkpoint
+from tierline.session import materialize
 
 # monotonically_increasing_id() counts the rows of a partition in this many low bits.
 POSITION_BITS = 33
@@ -62,10 +62,10 @@ def rank_all(rows: DataFrame, order: Sequence[Column], rank: str) -> tuple[DataF
     """Number all rows from 1 in a total ``order``; also return how many there are.
 
     Ranges of the order are sorted and numbered in parallel, then shifted by the sizes of the ranges
-    before them. The checkpoint pins the sampled range bounds, so both steps see the same ranges.
+    before them. Range bounds are sampled, so the rows are stored for both steps to see the same.
     """
     numbered = rows.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _id")
-    ranges = checkpoint(numbered)
+    ranges = materialize(numbered)
     range_no = f"int(shiftright(_id, {POSITION_BITS}))"
     sizes = dict(summarize(ranges, [range_no], size="count(*)").collect())
     starts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=1)

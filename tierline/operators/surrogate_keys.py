@@ -12,8 +12,8 @@ def assign_keys(rows: DataFrame, key: str, above: int = 0) -> DataFrame:
     """Give each row that has no ``key`` yet a unique number greater than ``above``.
 
     Each partition counts through its own residue class, so keys have gaps but, unlike hashes, never
-    collide. Unlike ``monotonically_increasing_id`` they leave room for a million more runs. A key is
-    final only once it is stored: write the result, and join to what was written.
+    collide. Unlike ``monotonically_increasing_id`` they leave room for a million more runs. A key
+    is final only once it is stored: write the result, and join to what was written.
     """
     partition = f"""IF(spark_partition_id() < {MAX_PARTITIONS}, spark_partition_id(),
         raise_error('too many partitions to assign keys'))"""

@@ -1,4 +1,4 @@
 """What each table is: its columns, rules and keys, and the DataFrame plan that derives it.
 
-Nothing here reads or writes. The same plans serve the incremental flows and one-off batch queries.
+Nothing here opens or writes a table. The same plans serve incremental flows and batch queries.
 """

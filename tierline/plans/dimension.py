@@ -95,7 +95,7 @@ class Dimension:
         return union_all(self.fold(rows, hot, repeats=True) for rows, hot in parts)
 
     def seeds(self, first_events: DataFrame) -> DataFrame:
-        """Copies of the earliest events of the first build, unless they predate the seed's start."""
+        """Copies of the first build's earliest events, unless they predate the seed's start."""
         sequence = self.log.sequence
         earliest = [earliness(sequence), *map(driven_by, self.preferred)]
         return latest_by(first_events, [self.natural_key], earliest).where(
@@ -129,7 +129,7 @@ class Dimension:
         return firsts.selectExpr("*", f"{start} AS first_start_at")
 
     def with_keys(self, versions: DataFrame, known: DataFrame | None, above: int) -> DataFrame:
-        """Key versions: as in ``known`` where they occur there, else with numbers over ``above``."""
+        """Key versions as in ``known`` where they occur there, else with numbers over ``above``."""
         if known is not None:
             old_keys = known.select(*self.identity, self.surrogate_key)
             versions = versions.join(old_keys, self.identity, "left")
@@ -147,6 +147,15 @@ class Dimension:
         )
         return assign_keys(differing, key, above)
 
+    def shifted_starts(self, before: DataFrame, changes: DataFrame) -> DataFrame:
+        """The entity and start of each version that merged ``changes`` added or deleted.
+
+        A fact belongs to the last version that starts by its date, so only these can move a link.
+        """
+        key = self.surrogate_key
+        marked = changes.join(before.selectExpr(key, "true AS _existed"), key, "left")
+        return marked.where(f"{DELETED} OR _existed IS NULL").select(*self.identity)
+
     def unknown_member(self, spark: SparkSession) -> DataFrame:
         """The reserved row. It has no start, so no fact can match it by id and date."""
         keys = {self.surrogate_key: f"{UNKNOWN_KEY}L", self.natural_key: literal(UNKNOWN_ID)}

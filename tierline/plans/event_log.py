@@ -69,7 +69,7 @@ class EventLog:
         return TableSpec(self.name, self.comment, columns)
 
     def rows(self, bronze: Bronze) -> DataFrame:
-        """The typed rows with a key, stacked; each has its own feed's attributes and its verdict."""
+        """The typed rows with a key, stacked; each has its own feed's attributes and verdict."""
         frames = (
             evaluate(raw.where(f"{self.key} IS NOT NULL"), feed.checks).selectExpr(
                 self.key,
@@ -88,7 +88,7 @@ class EventLog:
         return self.rows(bronze).where("NOT _rejected").drop("_rejected")
 
     def derive(self, bronze: Bronze, driving: Feed | None = None) -> DataFrame:
-        """The events, or those that one feed drives, as a run over these Bronze rows writes them."""
+        """The events, or those of one driving feed, as a run over the Bronze rows writes them."""
         wanted = driven_by(driving) if driving else "true"
         return union_all(self._once(rows.where(wanted)) for rows, _ in self.enriched_parts(bronze))
 
@@ -175,7 +175,7 @@ class EventLog:
         return latest_by(rows, [self.key, self.sequence, "_driving_table"], self.tie_breaks)
 
     def _filled(self, joined: DataFrame, *extra: str) -> DataFrame:
-        """Take each attribute from the event if its own feed drove it, else from that feed's struct."""
+        """Take an event's own attributes from itself and the others from their feed's struct."""
         values = {
             name: f"IF({driven_by(feed)}, {name}, {feed.name}.{name})"
             for feed in self.feeds

@@ -117,7 +117,8 @@ def link_orders(orders: DataFrame, versions: Mapping[Dimension, DataFrame]) -> D
     """
     fact = orders
     for dimension, rows in versions.items():
-        link = {dimension.surrogate_key: dimension.surrogate_key, dimension.start_column: "start_at"}
+        key = dimension.surrogate_key
+        link = {key: key, dimension.start_column: "start_at"}
         fact = as_of_join(fact, rows, dimension.natural_key, "order_date", link, skewed_like=orders)
     return fact
 

@@ -101,7 +101,7 @@ def landing_rescued_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The waiting files that only repeat an earlier one, and so bring old values with a new time."""
+    """The waiting files that repeat an earlier one, and so bring old values with a new time."""
     extract = Extract(spark, folder)
     return files.redelivered_files(extract.table("landing_files"), extract.table("landing_lines"))
 

@@ -1,4 +1,4 @@
-"""An extract: a folder of Parquet tables with the loaded rows and the waiting files of the feeds."""
+"""An extract: a folder of Parquet tables with the feeds' loaded rows and their waiting files."""
 
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
@@ -7,10 +7,11 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierline.functions.sql import literal, schema_text
+from tierline.functions.sql import schema_text, starts_with_any
 from tierline.functions.times import time_literal
 from tierline.jobs.domains import FEEDS
 from tierline.lakehouse import Lakehouse
+from tierline.operators.sizing import spread_early
 from tierline.operators.skew import lookup_join
 from tierline.plans.dimension import Dimension
 from tierline.plans.event_log import Bronze
@@ -48,7 +49,8 @@ class Extract:
 
     def raw(self, feed: Feed) -> DataFrame:
         """A feed's Bronze rows."""
-        return self.spark.read.schema(schema_text(feed.bronze.columns)).parquet(self._path(feed.name))
+        reader = self.spark.read.schema(schema_text(feed.bronze.columns))
+        return reader.parquet(self._path(feed.name))
 
     def bronze(self, feeds: Iterable[Feed] = FEEDS) -> Bronze:
         """The Bronze rows of several feeds."""
@@ -73,20 +75,24 @@ class Extract:
     def waiting_lines(self) -> DataFrame:
         """Each waiting ``line`` beside the columns of its file."""
         lines = self.table("landing_lines").withColumnRenamed("line_text", "line")
-        return lookup_join(lines, self.table("landing_files"), "file_id", "inner")
+        listed = lookup_join(lines, self.table("landing_files"), "file_id", "inner")
+        return spread_early(listed, ["line_id"])
 
     def lakehouse(self, loaded: Iterable[Feed] = FEEDS) -> Lakehouse:
         """A new lakehouse in which the rows of the ``loaded`` feeds already count as Bronze."""
         adopted = {feed.bronze.name: self._path(feed.name) for feed in loaded}
         return Lakehouse(self.spark, scratch_folder(self.spark), adopted=adopted)
 
-    def restore_files(self, lakehouse: Lakehouse, folders: Iterable[str], where: str = "true") -> None:
+    def restore_files(
+        self, lakehouse: Lakehouse, folders: Iterable[str], where: str = "true"
+    ) -> None:
         """Put the waiting files below the folders into the lakehouse's landing zone."""
-        below = " OR ".join(f"startswith(file_path, {literal(folder)})" for folder in folders)
-        files = self.table("landing_files").where(f"({below}) AND ({where})")
-        lakehouse.landing().restore(files, self.table("landing_lines"))
+        files = self.table("landing_files").where(starts_with_any("file_path", folders))
+        lakehouse.landing().restore(files.where(where), self.table("landing_lines"))
 
-    def restore_feeds(self, lakehouse: Lakehouse, feeds: Iterable[Feed], where: str = "true") -> None:
+    def restore_feeds(
+        self, lakehouse: Lakehouse, feeds: Iterable[Feed], where: str = "true"
+    ) -> None:
         """Put the feeds' waiting files into the lakehouse's landing zone."""
         self.restore_files(lakehouse, [lakehouse.delivery(feed).folder for feed in feeds], where)
 

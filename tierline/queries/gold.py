@@ -63,9 +63,10 @@ def fact_key_repair(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_history_late_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """What merging the second half year's loads, late ratings included, did to each score version."""
+    """What the second half year's loads, late ratings included, did to each score version."""
     before, after = _two_runs(spark, folder, SCORE_HISTORY)
-    return side_by_side(before, after, SCORE_HISTORY.identity, ["credit_score", "end_at"]).selectExpr(
+    compared = ["credit_score", "end_at"]
+    return side_by_side(before, after, SCORE_HISTORY.identity, compared).selectExpr(
         *SCORE_HISTORY.identity,
         "coalesce(new, old).credit_score AS credit_score",
         "old.end_at AS old_end_at",

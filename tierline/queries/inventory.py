@@ -25,6 +25,6 @@ def inventory_valuation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inventory_days_of_cover(spark: SparkSession, folder: str) -> DataFrame:
-    """How many days each product's stock lasts at its rate of sale in the year's last four weeks."""
+    """How many days each product's stock lasts at the rate of sale of the last four weeks."""
     extract = Extract(spark, folder)
     return inventory.days_of_cover(extract.stock(), extract.orders(), YEAR_END, days=28)

@@ -39,7 +39,7 @@ def findings_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def findings_bad_values(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw values that break each rule of each feed: how often, in how many files, since when."""
+    """The raw values that break each feed's rules: how often, in how many files, since when."""
     return quality.bad_values(_findings(spark, folder, FEEDS), FEEDS)
 
 

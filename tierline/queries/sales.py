@@ -67,7 +67,7 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_cancellation_risk(spark: SparkSession, folder: str) -> DataFrame:
-    """The risk of cancellation of each order from the last quarter on, learned from earlier ones."""
+    """The cancellation risk of each order from the last quarter on, learned from earlier ones."""
     extract = Extract(spark, folder)
     scores = CREDIT_SCORES.in_force_by_day(extract.raw(CREDIT_SCORES))
     return cancellation_risk(extract.raw_orders(), scores, LAST_QUARTER)

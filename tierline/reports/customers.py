@@ -17,7 +17,6 @@ from tierline.operators.skew import find_hot_keys, lookup_join
 from tierline.plans.customers import ABC_CLASSES, ADDRESS, CRM, SCORE_RANGE, VALUE_CLASSES
 from tierline.plans.dimension import Dimension
 from tierline.plans.sales import IS_SALE
-from tierline.session import checkpoint
 
 
 def current_members(dimension: Dimension, versions: DataFrame) -> DataFrame:

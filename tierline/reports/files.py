@@ -22,12 +22,13 @@ def redelivered_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     A file's fingerprint is the sum of its lines' SHA-256 digests. A sum ignores order, counts
     repeats and adds up on the map side, so no text is shuffled and no file is held by one task.
     """
-    pieces = (f"sum(bigint(conv(substr(digest, {1 + 7 * n}, 7), 16, 10)))" for n in range(DIGEST_PIECES))
+    pieces = (f"substr(digest, {1 + 7 * number}, 7)" for number in range(DIGEST_PIECES))
+    sums = (f"sum(bigint(conv({piece}, 16, 10)))" for piece in pieces)
     contents = summarize(
         lines.selectExpr("file_id", "sha2(line_text, 256) AS digest"),
         ["file_id"],
         line_count="count(*)",
-        fingerprint=f"concat_ws(' ', {', '.join(pieces)})",
+        fingerprint=f"concat_ws(' ', {', '.join(sums)})",
     )
     alike = ["folder", "fingerprint", "line_count"]
     described = files.join(contents, "file_id").selectExpr(

@@ -12,7 +12,6 @@ from tierline.operators.history import current_versions
 from tierline.operators.latest import key_hash, latest_by
 from tierline.operators.skew import find_hot_keys
 from tierline.plans.inventory import STOCK_REPORTS
-from tierline.plans.sales import IS_SALE
 
 SHELF = STOCK_REPORTS.keys
 
@@ -53,7 +52,7 @@ def daily_levels(raw_reports: DataFrame, first_day: date, last_day: date) -> Dat
 
 
 def stockout_periods(raw_reports: DataFrame) -> DataFrame:
-    """Every run of reports without stock, with the time and quantity of the report that ended it."""
+    """Every run of reports without stock, with the time and quantity of the next report."""
     hot = find_hot_keys(raw_reports, "sku")
     empty = {"empty": "quantity_on_hand = 0"}
     runs = STOCK_REPORTS.runs(raw_reports, empty, hot, upcoming=["quantity_on_hand"])
@@ -83,7 +82,7 @@ def valuation(stock: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def days_of_cover(stock: DataFrame, orders: DataFrame, last_day: date, days: int) -> DataFrame:
-    """How long each product's stock lasts at its rate of sale in the ``days`` up to ``last_day``."""
+    """How long each product's stock lasts at its sales of the ``days`` up to ``last_day``."""
     first_day = last_day - timedelta(days - 1)
     sold = orders.where(
         "status = 'completed' AND product_id IS NOT NULL "

@@ -90,8 +90,9 @@ def dominant_values(bronze: Bronze, columns: Sequence[str], share: float = 0.007
     )
     return (
         feeds.selectExpr("feed", "inline(tops)")
-        .selectExpr("feed", "column_name", "inline(top) AS (key_value, row_estimate)", "filled_rows")
+        .selectExpr("*", "inline(top) AS (key_value, row_estimate)")
         .where(f"row_estimate >= {share} * filled_rows")
+        .select("feed", "column_name", "key_value", "row_estimate", "filled_rows")
     )
 
 

@@ -69,7 +69,7 @@ def bad_values(findings: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def rejected_orders_followup(bronze: Bronze) -> DataFrame:
-    """For each order with a rejected row, whether Silver lacks it, is stale or has been put right."""
+    """For each order with a rejected row, whether Silver lacks it, is stale or was put right."""
 
     def verdicts(feed: Feed) -> DataFrame:
         rows = evaluate(bronze[feed].where("order_id IS NOT NULL"), feed.checks.tested_only)
@@ -93,7 +93,7 @@ def rejected_orders_followup(bronze: Bronze) -> DataFrame:
 
 
 def feed_lateness(bronze: Bronze) -> DataFrame:
-    """Per feed and load month, how late rows came, and how many came after a newer row of their key."""
+    """Per feed and load month, how late rows came and how many a newer row had overtaken."""
 
     def arrivals(feed: Feed) -> DataFrame:
         sequence_type = {n: kind for n, kind in feed.checks.types.items() if n == feed.sequence}

@@ -15,7 +15,7 @@ from tierline.functions.times import date_literal, hours_between, month_of, time
 from tierline.operators.aggregate import summarize
 from tierline.operators.as_of import as_of_join
 from tierline.operators.history import current_versions
-from tierline.operators.latest import Pick, latest_by, latest_of_each
+from tierline.operators.latest import Pick, latest_of_each
 from tierline.operators.sizing import spread_early
 from tierline.operators.skew import find_hot_keys
 from tierline.plans.customers import SCORE_RANGE
@@ -38,8 +38,8 @@ def daily_sales(orders: DataFrame) -> DataFrame:
 def sales_rollup(orders: DataFrame) -> DataFrame:
     """Sales by channel, shipping region and month, with every subtotal.
 
-    ``total_level`` tells a subtotal's null from a real one: it adds 4, 2 and 1 for the three columns
-    that are summed over. Only one row per customer and finest group is copied into the subtotals.
+    ``total_level`` tells a subtotal's null from a real one: it adds 4, 2 and 1 for the columns that
+    are summed over. Only one row per customer and finest group is copied into the subtotals.
     """
     sales = orders.where(IS_SALE).selectExpr("*", ORDER_MONTH)
     groups = ["order_source", "shipping_region", "order_month"]
@@ -183,15 +183,13 @@ def revenue_restatement(raw_orders: DataFrame, reported_on: date) -> DataFrame:
             THEN struct({month_of(f"{state}.order_date")} AS month, {state}.amount AS amount)
         END AS {state}"""
 
+    # An order that stays in its month counts as restated only once, on the reported side.
+    sides = """stack(2,
+        false, reported, NOT (reported <=> current),
+        true, current, NOT (reported.month <=> current.month)) AS (is_current, sale, restated)"""
     sales = (
         states.selectExpr("order_source", sale("reported"), sale("current"))
-        .selectExpr(
-            "order_source",
-            """inline(array(
-                struct(false AS is_current, reported AS sale, NOT (reported <=> current) AS restated),
-                struct(true AS is_current, current AS sale,
-                       NOT (reported.month <=> current.month) AS restated)))""",
-        )
+        .selectExpr("order_source", sides)
         .where("sale IS NOT NULL")
     )
     return summarize(

@@ -82,7 +82,7 @@ class Settings:
         )
 
     def database_table(self, name: str) -> DatabaseTable:
-        """A registered database table. Its ``secrets`` map JDBC options to environment variables."""
+        """A registered database table; ``secrets`` map JDBC options to environment variables."""
         if name not in self.database_tables:
             raise ValueError(f"database table {name!r} is not registered")
         entry = self.database_tables[name]

@@ -22,14 +22,14 @@ class DatabaseTable:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def new_range(self, spark: SparkSession, after: int | None) -> tuple[int, int] | None:
-        """The least and greatest cursor beyond ``after``, found by the database; None if none is."""
+        """The least and greatest cursor beyond ``after``, if any. The database finds them."""
         newer = "" if after is None else f"WHERE {self.cursor} > {after}"
         bounds = f"MIN({self.cursor}) AS low_cursor, MAX({self.cursor}) AS high_cursor"
         low, high = self._read(spark, f"SELECT {bounds} FROM {self.table} {newer}").first()
         return None if high is None else (int(low), int(high))
 
     def read_range(self, spark: SparkSession, low: int, high: int) -> DataFrame:
-        """The rows with a cursor from ``low`` to ``high``, each connection reading its own share."""
+        """The rows with a cursor from ``low`` to ``high``, each connection reading a share."""
         return self._read(
             spark,
             f"SELECT * FROM {self.table} WHERE {self.cursor} BETWEEN {low} AND {high}",
@@ -40,5 +40,5 @@ class DatabaseTable:
         )
 
     def _read(self, spark: SparkSession, query: str, **split: str | int) -> DataFrame:
-        options = {"fetchsize": 10_000, **self.options, **split}
-        return spark.read.format("jdbc").load(url=self.url, dbtable=f"({query}) selected", **options)
+        options = {"url": self.url, "fetchsize": 10_000, **self.options, **split}
+        return spark.read.format("jdbc").load(dbtable=f"({query}) selected", **options)

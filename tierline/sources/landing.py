@@ -86,7 +86,7 @@ class LandingZone:
             self._files.create(f"{self._originals}/{uuid.uuid4().hex}.json", content)
 
     def _place(self, draft: str, file: Row) -> list[dict]:
-        """Move one file's pieces into place; return notes on those that differ from the original."""
+        """Move a file's pieces into place; return notes on those with another name or time."""
         written = f"{draft}/file_id={file.file_id}"
         pieces = self._files.matching(f"{written}/*/part-*")
         if not pieces:
@@ -123,7 +123,7 @@ class LandingZone:
 
 
 def _in_pieces(files: DataFrame, lines: DataFrame, lines_per_piece: int) -> DataFrame:
-    """The lines of the files, each with the number of its ``piece``: a range of a file's line ids."""
+    """The lines of the files, each with the number of its ``piece``, a range of line ids."""
     if is_small(lines):
         return lines.join(files, "file_id", "left_semi").selectExpr("*", "0 AS piece")
     extents = summarize(

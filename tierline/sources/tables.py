@@ -284,12 +284,16 @@ class KeyedTable(Table):
         untouched = marked.where(f"{DELETED} IS NULL")
         return patch.where(f"NOT {DELETED}").unionByName(untouched).drop(DELETED)
 
+    def read_with_replaced(self) -> DataFrame:
+        """The published rows and some that were replaced or deleted. This takes no join."""
+        layout = self.layout()
+        return self._scan(self.spec.columns, [*layout.folders, *filter(None, [layout.patch])])
+
     def changes_since(self, version: str | None) -> DataFrame | None:
-        """The rows merged or deleted after a version; None if the patch does not reach that far."""
+        """The rows merged or ``_deleted`` after a version; None if that is too long ago to tell."""
         if version is None or version < self.notes()["changes_after"]:
             return None
-        later = self._patch(self.layout()).where(f"{MERGED_IN} > {literal(version)}")
-        return later.drop(DELETED, MERGED_IN)
+        return self._patch(self.layout()).where(f"{MERGED_IN} > {literal(version)}").drop(MERGED_IN)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, **notes: Any) -> None:
         """Publish ``rows`` as the whole table."""

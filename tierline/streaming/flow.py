@@ -1,6 +1,7 @@
 """Run a stream into a table, exactly once."""
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -8,6 +9,9 @@ from tierline.functions.sql import with_columns
 from tierline.functions.times import NOW
 from tierline.sources.tables import Batch, Table
 
+# The first foreachBatch of a process sets up PySpark's callbacks, which is not safe from threads.
+_CALLBACK_SETUP = Lock()
+
 
 def run_flow(
     stream: DataFrame, target: Table, flow: str, store: Callable[[DataFrame, Batch], None]
@@ -24,12 +28,9 @@ def run_flow(
         if not target.holds(batch):
             store(rows, batch)
 
-    query = (
-        stream.writeStream.foreachBatch(store_once)
-        .option("checkpointLocation", target.checkpoint_folder(flow))
-        .trigger(availableNow=True)
-        .start()
-    )
+    with _CALLBACK_SETUP:
+        writer = stream.writeStream.foreachBatch(store_once).trigger(availableNow=True)
+    query = writer.start(checkpointLocation=target.checkpoint_folder(flow))
     try:
         query.awaitTermination()
     finally:

@@ -91,7 +91,8 @@ def _publish(
     unknown_member = table.notes().get("has_unknown_member", False)
     if unknown_member:
         rows = rows.unionByName(dimension.unknown_member(table.spark))
-    table.replace(stamped(rows), batch, keys_issued=above, has_unknown_member=unknown_member, **notes)
+    notes |= {"keys_issued": above, "has_unknown_member": unknown_member}
+    table.replace(stamped(rows), batch, **notes)
 
 
 def _greatest_key_issued(table: KeyedTable, dimension: Dimension) -> int:

@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame
 
 from tierline.lakehouse import Lakehouse
-from tierline.operators.latest import latest_by, winning_updates
-from tierline.operators.sizing import spread_early
 from tierline.operators.touched import touched_by
 from tierline.plans.event_log import EventLog
 from tierline.plans.feed import CurrentState, Feed
@@ -28,18 +26,15 @@ def update_current_state(lakehouse: Lakehouse, state: CurrentState) -> None:
 
     The winning row of each key stays, however the rows are ordered or split into runs.
     """
-    feed, table = state.feed, lakehouse.keyed(state.table)
+    table = lakehouse.keyed(state.table)
 
     def store(raw: DataFrame, batch: Batch) -> None:
         if table.commits():
-            (rivals,) = touched_by(raw, feed.keys, table.read())
-            winners = winning_updates(rivals, feed.accepted(raw), feed.keys, state.precedence)
+            table.merge(stamped(state.updates(table.read_with_replaced(), raw)), batch)
         else:
-            rows = feed.accepted(spread_early(raw, feed.keys))
-            winners = latest_by(rows, feed.keys, state.precedence)
-        table.merge(stamped(winners), batch)
+            table.replace(stamped(state.winners(raw)), batch)
 
-    run_flow(lakehouse.appended(feed.bronze).stream(), table, "upsert", store)
+    run_flow(lakehouse.appended(state.feed.bronze).stream(), table, "upsert", store)
 
 
 def log_events(lakehouse: Lakehouse, log: EventLog, feed: Feed) -> None:
