@@ -1,13 +1,28 @@
 """Event logs and dimensions over several runs."""
 
+from itertools import groupby
+from operator import itemgetter
+
 import pytest
 
-from tests.support import at, deliver, frame_of, run_despite_crashes, stored_files, tuples
+from tests.awkward_extract import awkward_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    bronze_rows,
+    deliver,
+    frame_of,
+    rows_of,
+    run_despite_crashes,
+    stored_files,
+    tuples,
+)
 from tierline.jobs.domains import PRODUCTS, refresh, update
 from tierline.lakehouse import Lakehouse
-from tierline.plans.products import DIM_PRODUCT, MASTER, PRICES, PRODUCT_LOG
+from tierline.plans.products import DIM_PRODUCT, MASTER, PRICE_HISTORY, PRICES, PRODUCT_LOG
 from tierline.reports.links import dimension_integrity
-from tierline.streaming.gold import add_unknown_member, rebuild_dimension
+from tierline.streaming.gold import add_unknown_member, rebuild_dimension, update_dimension
+from tierline.streaming.silver import log_events
 
 VERSION = ("product_id", "string(date(start_at))", "string(date(end_at))", "reference_price")
 
@@ -111,6 +126,18 @@ def test_a_crash_at_every_commit_changes_no_result(lakehouse, moment):
     assert lakehouse.appended(MASTER.findings_table).read().count() == 2
 
 
+def test_merging_load_by_load_equals_one_fold_of_everything(spark, lakehouse):
+    rows = sorted(awkward_tables(seed=11)[PRICES.name], key=itemgetter("_ingested_at"))
+    for _, load in groupby(rows, key=itemgetter("_ingested_at")):
+        deliver(lakehouse, PRICES, load)
+        log_events(lakehouse, PRICE_HISTORY.log, PRICES)
+        update_dimension(lakehouse, PRICE_HISTORY)
+    stored = lakehouse.keyed(PRICE_HISTORY.table).read()
+    at_once = PRICE_HISTORY.derive({PRICES: bronze_rows(spark, PRICES, rows)})
+    assert_same_rows(rows_of(stored.select(*at_once.columns)), rows_of(at_once))
+    assert dimension_integrity({PRICE_HISTORY: stored}).first()[3:] == (0, 0, 0, 0)
+
+
 def test_a_refresh_seeds_afresh_and_keeps_keys_and_the_unknown_member(lakehouse):
     price(lakehouse, "2025-01-01", early="1")
     rebuild_dimension(lakehouse, DIM_PRODUCT)

@@ -108,6 +108,20 @@ def test_the_split_into_runs_does_not_change_silver(either_spark, tmp_path):
     assert_same_rows(rows_of(stored), rows_of(at_once))
 
 
+def test_an_order_older_than_an_unseeded_product_is_reported(lakehouse):
+    list_price(lakehouse, "2025-04-01", "1")
+    update(lakehouse, PRODUCTS)
+    deliver(lakehouse, PRICES, [{"product_id": "sofa"}], "2025-04-01")
+    send(lakehouse, "2025-03-01", a={}, b={"product_id": "sofa"}, c={"product_id": "rug"})
+    update(lakehouse, PRODUCTS, SALES)
+    found = upkeep.list_unmatched_ids(lakehouse)
+    assert tuples(found, "dimension_name", "natural_id", "cause", "order_count") == [
+        ("customer", None, "null_id", 3),
+        ("product", "rug", "unknown_id", 1),
+        ("product", "sofa", "before_first_version", 1),
+    ]
+
+
 def test_after_a_repair_every_key_finds_its_one_member(lakehouse):
     list_price(lakehouse, "2025-01-01", "1")
     send(lakehouse, "2025-03-01", known={}, unknown={"product_id": "sofa"})

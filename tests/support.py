@@ -94,7 +94,7 @@ def read_extract(folder):
 
 def run_sql(tables, sql):
     """The rows that DuckDB gives for a statement over the tables of an extract."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"threads": 1}) as database:
         for name in filter(sql.__contains__, tables):
             database.register("given", arrow_table(name, tables[name]))
             database.execute(f"CREATE TABLE {name} AS SELECT * FROM given")

@@ -2,9 +2,10 @@
 
 from tierline.lakehouse import Lakehouse
 from tierline.operators.quality import Checks, Rule, required
+from tierline.plans.current_state import CurrentState
 from tierline.plans.dimension import Dimension
 from tierline.plans.event_log import EventLog
-from tierline.plans.feed import CurrentState, Feed
+from tierline.plans.feed import Feed
 from tierline.session import build_session
 from tierline.settings import Settings
 

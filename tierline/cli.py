@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,7 @@ PLAIN_JOBS = {
     "publish-views": catalog.publish_views,
     "load-customer-drop": bronze.load_customer_drop,
     "check-dimensions": upkeep.check_dimensions,
+    "unmatched-ids": upkeep.list_unmatched_ids,
     "rebuild-dimensions": facts.rebuild_order_dimensions,
     "use-unknown-members": facts.use_unknown_members,
     "repair-order-fact": facts.repair_order_fact,
@@ -87,6 +89,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command in a session that ``spark-submit`` configures."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tierline").setLevel(logging.INFO)
     run(build_session(), options)
 
 

@@ -13,9 +13,10 @@ from functools import partial
 
 from tierline.jobs.facts import refresh_order_fact, refresh_stock_snapshot
 from tierline.lakehouse import Lakehouse
+from tierline.plans.current_state import CurrentState
 from tierline.plans.customers import DIM_CUSTOMER
 from tierline.plans.dimension import Dimension
-from tierline.plans.feed import CurrentState, Feed
+from tierline.plans.feed import Feed
 from tierline.plans.inventory import STOCK, STOCK_SNAPSHOT
 from tierline.plans.products import DIM_PRODUCT
 from tierline.plans.sales import CURRENT_ORDERS, FACT_ORDERS
@@ -45,6 +46,7 @@ class Domain:
 
     @property
     def tables(self) -> list[TableSpec]:
+        """The domain's tables in all layers."""
         return [*(feed.bronze for feed in self.feeds), *self.derived_tables]
 
 

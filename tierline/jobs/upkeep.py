@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from tierline.functions.sql import literal, union_all
 from tierline.jobs.domains import Domain
+from tierline.jobs.facts import current_orders, order_dimensions
 from tierline.lakehouse import Lakehouse
-from tierline.plans.sales import ORDER_DIMENSIONS
-from tierline.reports.links import dimension_integrity
+from tierline.reports.links import dimension_integrity, unmatched_keys
 from tierline.session import run_together
 
 
@@ -23,8 +23,17 @@ def row_counts(lakehouse: Lakehouse, *domains: Domain) -> DataFrame:
 
 def check_dimensions(lakehouse: Lakehouse) -> DataFrame:
     """Count, per stored dimension, the faults that would lose or double facts in a join."""
-    stored = {dimension: lakehouse.keyed(dimension.table).read() for dimension in ORDER_DIMENSIONS}
-    return dimension_integrity(stored)
+    return dimension_integrity(order_dimensions(lakehouse))
+
+
+def list_unmatched_ids(lakehouse: Lakehouse) -> DataFrame:
+    """List the ids whose stored orders find no stored version, and why; most orders first."""
+    coverage = {
+        dimension: dimension.coverage(lakehouse.appended(dimension.log.table).read(), versions)
+        for dimension, versions in order_dimensions(lakehouse).items()
+    }
+    unmatched = unmatched_keys(current_orders(lakehouse), coverage)
+    return unmatched.orderBy("order_count", ascending=False)
 
 
 def compact(lakehouse: Lakehouse, *domains: Domain) -> None:

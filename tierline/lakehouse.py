@@ -15,7 +15,8 @@ class Lakehouse:
     """Everything stored under ``root``, a folder that all executors can reach.
 
     ``adopted`` maps names of append tables to Parquet data that was loaded before the lakehouse was
-    set up. Such rows count as part of the table without being copied.
+    set up. Such rows count as part of the table without being copied. By default the settings name
+    them.
     """
 
     def __init__(
@@ -28,7 +29,7 @@ class Lakehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.settings = settings or Settings.load()
-        self._adopted = adopted or {}
+        self._adopted = adopted or self.settings.defaults.get("adopted", {})
         self._files = FileSystem(spark, self.root)
 
     def appended(self, spec: TableSpec) -> AppendTable:

@@ -30,16 +30,18 @@ def segment_customers(orders: DataFrame, as_of: date, segments: int = 5) -> Data
             revenue="sum(amount)",
         )
     )
+    # A sum of finite amounts can still overflow.
+    logarithms = [f"log1p(least({habit}, 1e308))" for habit in HABITS]
     count, *scales = customers.selectExpr(
-        "count(*)", *(f"array(avg(ln(1 + {h})), stddev_pop(ln(1 + {h})))" for h in HABITS)
+        "count(*)", *(f"array(avg({value}), stddev_pop({value}))" for value in logarithms)
     ).first()
     if count < 2:
         return customers.selectExpr("*", "1 AS segment")
 
     point = F.array(
         *(
-            (F.log1p(habit) - mean) / spread if spread else F.lit(0.0)
-            for habit, (mean, spread) in zip(HABITS, scales)
+            (F.expr(value) - mean) / spread if spread else F.lit(0.0)
+            for value, (mean, spread) in zip(logarithms, scales)
         )
     )
     points = customers.withColumn("features", array_to_vector(point))

@@ -45,10 +45,12 @@ class Dimension:
 
     @property
     def natural_key(self) -> str:
+        """The column with the id that the source systems use."""
         return self.log.key
 
     @property
     def surrogate_key(self) -> str:
+        """The column with the number that is unique to a version."""
         return f"{self.entity}_key"
 
     @property
@@ -63,6 +65,7 @@ class Dimension:
 
     @cached_property
     def version_columns(self) -> dict[str, str]:
+        """The columns that follow from the events alone, with their types."""
         times = ["start_at", "end_at", self.log.sequence, "_ingested_at"]
         return {
             self.natural_key: "string",
@@ -72,6 +75,7 @@ class Dimension:
 
     @cached_property
     def table(self) -> TableSpec:
+        """The stored dimension."""
         columns = {self.surrogate_key: "bigint", **self.version_columns, **WRITE_STAMP}
         keys = (self.surrogate_key,)
         return TableSpec(self.name, self.comment, columns, keys, cluster_by=(self.natural_key,))
@@ -124,7 +128,7 @@ class Dimension:
         firsts = summarize(events, entity, first_event_at=f"min({self.log.sequence})")
         if versions is not None:
             starts = summarize(versions, entity, first_start_at="min(start_at)")
-            return firsts.join(starts, "natural_id")
+            return firsts.join(starts, "natural_id", "right")
         start = f"least(first_event_at, {SEED_START})" if self.seeded else "first_event_at"
         return firsts.selectExpr("*", f"{start} AS first_start_at")
 

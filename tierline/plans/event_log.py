@@ -17,6 +17,7 @@ from tierline.operators.skew import HotKeys, find_hot_keys
 from tierline.plans.feed import WRITE_STAMP, Feed
 from tierline.sources.tables import TableSpec
 
+# The raw rows of each of several feeds.
 Bronze = Mapping[Feed, DataFrame]
 
 
@@ -41,14 +42,17 @@ class EventLog:
 
     @property
     def key(self) -> str:
+        """The column that names the entity."""
         return self.feeds[0].keys[0]
 
     @property
     def sequence(self) -> str:
+        """The column with the time of an event."""
         return self.feeds[0].sequence
 
     @cached_property
     def attributes(self) -> dict[str, str]:
+        """The attributes of all feeds, with their types."""
         return {name: kind for feed in self.feeds for name, kind in feed.attributes.items()}
 
     @cached_property
@@ -58,6 +62,7 @@ class EventLog:
 
     @cached_property
     def table(self) -> TableSpec:
+        """The stored log; ``_driving_table`` names the Bronze table that an event came from."""
         columns = {
             self.key: "string",
             **self.attributes,
@@ -115,7 +120,10 @@ class EventLog:
                 yield rows.selectExpr("*", *aliased(latest)).where("NOT _rejected"), hot
 
     def replay_daily(self, bronze: Bronze) -> DataFrame:
-        """The log as one run per day would have written it, with each event's ``run_date``."""
+        """The log as one run per day would have written it, with each event's ``run_date``.
+
+        A hot key's rows are first reduced to one per day, and only those are put in order.
+        """
         picks, day = self._latest_picks(bronze), [self.key, "run_date"]
         so_far = f"OVER ({self._by_key} ORDER BY run_date)"
 
@@ -134,7 +142,10 @@ class EventLog:
         return union_all(starmap(known_by_then, self._parts(bronze)))
 
     def point_in_time(self, bronze: Bronze, tracked: tuple[str, ...]) -> DataFrame:
-        """Versions of the ``tracked`` attributes in which nothing is taken from a later event."""
+        """Versions of the ``tracked`` attributes in which nothing is taken from a later event.
+
+        A feed's state at an instant is the running maximum of its events, compared by time first.
+        """
         key, at = [self.key], self.sequence
         owned = {feed: [name for name in tracked if name in feed.attributes] for feed in bronze}
         states = {
@@ -164,6 +175,7 @@ class EventLog:
             yield (rows if hot else rows.repartition(self.key)), hot
 
     def _latest_picks(self, bronze: Bronze) -> dict[str, Pick]:
+        """By feed name, how to find the row that lends its attributes to the other feeds."""
         counts = "NOT _rejected" if self.validated_only else "true"
         return {
             feed.name: Pick(f"{driven_by(feed)} AND {counts}", feed.precedence, ["_rejected"])

@@ -6,14 +6,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from tierline.functions.sql import listed, union_all, with_columns
-from tierline.functions.times import earliness, first_midnight, time_literal
+from tierline.functions.sql import listed, with_columns
+from tierline.functions.times import earliness, first_midnight
 from tierline.operators import quality
 from tierline.operators.history import fold_runs
-from tierline.operators.latest import key_hash, latest_by, winning_updates
-from tierline.operators.sizing import is_small, spread_early
+from tierline.operators.latest import key_hash, latest_by
+from tierline.operators.sizing import spread_early
 from tierline.operators.skew import HotKeys
-from tierline.operators.touched import KeyFilter
 from tierline.sources.tables import TableSpec
 
 LINEAGE = {
@@ -50,6 +49,7 @@ class Feed:
 
     @property
     def name(self) -> str:
+        """Source and entity, as in ``sap_orders``."""
         return f"{self.source}_{self.entity}"
 
     @cached_property
@@ -75,6 +75,7 @@ class Feed:
 
     @cached_property
     def bronze(self) -> TableSpec:
+        """The table of every line that was delivered."""
         return TableSpec(
             f"bronze.{self.name}",
             f"The {self.entity} lines from {self.source}, as delivered.",
@@ -84,6 +85,7 @@ class Feed:
 
     @cached_property
     def findings_table(self) -> TableSpec:
+        """The table of rejected and suspicious rows, apart from the schemas that reports read."""
         return TableSpec(
             f"silver_data_quality.{self.name}_findings",
             f"The rows of {self.bronze.name} that broke a rule.",
@@ -138,45 +140,3 @@ class Feed:
         """The newest typed row of each key, whether or not the rules accept it."""
         keyed = quality.typed(raw.dropna(subset=list(self.keys)), self.checks.types)
         return latest_by(keyed, self.keys, self.precedence).select(*self.checks.types)
-
-
-@dataclass(frozen=True, eq=False)
-class CurrentState:
-    """A Silver table with the winning accepted row of each key of a feed (type 1 history)."""
-
-    name: str
-    comment: str
-    feed: Feed
-
-    @cached_property
-    def table(self) -> TableSpec:
-        columns = {**self.feed.checks.types, **LINEAGE, **WRITE_STAMP}
-        return TableSpec(self.name, self.comment, columns, self.feed.keys)
-
-    @cached_property
-    def precedence(self) -> list[str]:
-        """The feed's precedence, with the file as the last resort, since the table shows it."""
-        terms = [*self.feed.precedence, "_source_file", "_source_file_modified_at"]
-        return list(dict.fromkeys(terms))
-
-    def winners(self, raw: DataFrame) -> DataFrame:
-        """The rows that these Bronze rows leave in an empty table."""
-        rows = self.feed.accepted(spread_early(raw, self.feed.keys))
-        return latest_by(rows, self.feed.keys, self.precedence)
-
-    def updates(self, stored: DataFrame, raw: DataFrame) -> DataFrame:
-        """The new Bronze rows that beat all ``stored`` rows of their key, typed."""
-        rivals = stored if is_small(stored) else self._rivals(stored, raw)
-        return winning_updates(rivals, self.feed.accepted(raw), self.feed.keys, self.precedence)
-
-    def _rivals(self, stored: DataFrame, raw: DataFrame) -> DataFrame:
-        """As little of a large table as it takes to judge the new rows.
-
-        Values decide only between rows of the same load time. Of rows that were loaded before all
-        new ones, as nearly all are, only the key and the times have to be read and shuffled.
-        """
-        (first_load,) = raw.selectExpr("min(_ingested_at)").first()
-        is_earlier = f"(_ingested_at < {time_literal(first_load)})" if first_load else "true"
-        narrow = stored.select(*self.feed.keys, self.feed.sequence, "_ingested_at")
-        rivals = union_all([stored.where(f"NOT {is_earlier}"), narrow.where(is_earlier)], pad=True)
-        return KeyFilter(raw, self.feed.keys).passing(rivals)

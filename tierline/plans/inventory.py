@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from tierline.operators.aggregate import summarize
 from tierline.operators.quality import Checks, Rule, required
-from tierline.plans.feed import WRITE_STAMP, CurrentState, Feed
+from tierline.plans.current_state import CurrentState
+from tierline.plans.feed import WRITE_STAMP, Feed
 from tierline.sources.tables import TableSpec
 
 STOCK_REPORTS = Feed(

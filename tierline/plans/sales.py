@@ -10,9 +10,10 @@ from tierline.operators.as_of import as_of_join
 from tierline.operators.latest import latest_by
 from tierline.operators.quality import Checks, Rule, accepted, required
 from tierline.operators.sizing import spread_early
+from tierline.plans.current_state import CurrentState
 from tierline.plans.customers import DIM_CUSTOMER
 from tierline.plans.dimension import UNKNOWN_KEY, Dimension
-from tierline.plans.feed import WRITE_STAMP, CurrentState, Feed
+from tierline.plans.feed import WRITE_STAMP, Feed
 from tierline.plans.products import DIM_PRODUCT
 from tierline.sources.tables import TableSpec
 

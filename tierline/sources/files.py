@@ -49,7 +49,8 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
         # If another writer took the name just now, the folder has landed inside of theirs.
-        if self.exists(f"{target}/{source.rpartition('/')[2]}"):
+        nested = f"{target}/{source.rpartition('/')[2]}"
+        if self._fs.isDirectory(self._path(target)) and self.exists(nested):
             raise FileExistsError(target)
 
     def set_modified(self, path: str, milliseconds: int) -> int:
@@ -67,6 +68,7 @@ class FileSystem:
             stream.close()
 
     def read_json(self, path: str) -> Any:
+        """Read a small document."""
         stream = self._fs.open(self._path(path))
         try:
             return json.loads(stream.readAllBytes())

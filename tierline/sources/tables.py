@@ -12,6 +12,7 @@ which also holds the stream checkpoints of the flows that fill it.
 """
 
 import json
+import logging
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
@@ -24,6 +25,8 @@ from pyspark.sql.streaming import DataStreamReader
 from tierline.functions.sql import aliased, literal, nulls, quoted, schema_text
 from tierline.sources.files import FileSystem
 
+logger = logging.getLogger(__name__)
+
 # The columns that a patch adds: whether its row removes the key, and the version that brought it.
 DELETED = "_deleted"
 MERGED_IN = "_merged_in"
@@ -134,6 +137,10 @@ class Table(ABC):
             self._files.create(f"{draft}/_notes.json", json.dumps(notes, indent=1).encode())
         return draft
 
+    def _reveal(self, draft: str, commit_folder: str) -> None:
+        self._files.move(draft, commit_folder)
+        logger.info("%s: committed %s", self.spec.name, commit_folder.rpartition("/")[2])
+
     def _notes(self, commit_folder: str) -> dict[str, Any]:
         path = f"{commit_folder}/_notes.json"
         return self._files.read_json(path) if self._files.exists(path) else {}
@@ -194,7 +201,7 @@ class AppendTable(Table):
 
     def commit(self, draft: str, batch: Batch) -> None:
         """Make prepared rows visible, all at once."""
-        self._files.move(draft, self._commit_folder(batch))
+        self._reveal(draft, self._commit_folder(batch))
 
     def note(self, flow: str, **notes: Any) -> None:
         """Record notes for a flow without adding rows."""
@@ -356,7 +363,7 @@ class KeyedTable(Table):
         recorded = (self.notes() if self.commits() else {"batches": {}}) | notes
         if batch:
             recorded["batches"][batch.flow] = batch.number
-        self._files.move(self._draft(rows, recorded), target)
+        self._reveal(self._draft(rows, recorded), target)
 
     def _patches_outweigh_base(self) -> bool:
         """Patches grow steadily, so all of them together are half of the last one per merge."""

@@ -34,7 +34,8 @@ def run_flow(
     try:
         query.awaitTermination()
     finally:
-        query.stop()
+        if query.isActive:
+            query.stop()
 
 
 def stamped(rows: DataFrame, column: str = "_updated_at") -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from tierline.lakehouse import Lakehouse
 from tierline.operators.touched import touched_by
+from tierline.plans.current_state import CurrentState
 from tierline.plans.event_log import EventLog
-from tierline.plans.feed import CurrentState, Feed
+from tierline.plans.feed import Feed
 from tierline.sources.tables import Batch
 from tierline.streaming.flow import run_flow, stamped
 
