@@ -2,6 +2,8 @@ import random
 from datetime import date, datetime, time, timedelta
 from itertools import pairwise
 
+import pytest
+
 from tests.support import at, frame_of, plan_of, tuples
 from tierline.operators.as_of import as_of_join
 
@@ -9,12 +11,22 @@ FACTS = "number int, id string, day date"
 VERSIONS = "id string, start_at timestamp_ntz, end_at timestamp_ntz, label string"
 
 
+@pytest.fixture(scope="module", params=["small facts", "large facts", "large versions"])
+def session(request, spark, large_spark):
+    """A session for each way to join."""
+    if request.param == "large facts":
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.openCostInBytes", "0")
+        return session
+    return spark if request.param == "small facts" else large_spark
+
+
 def linked(session, facts, versions):
     facts, versions = frame_of(session, FACTS, facts), frame_of(session, VERSIONS, versions)
     return as_of_join(facts, versions, "id", "day", {"found": "label"}, skewed_like=facts)
 
 
-def test_a_fact_takes_the_version_in_force_at_its_midnight(either_spark):
+def test_a_fact_takes_the_version_in_force_at_its_midnight(session):
     versions = [
         ("a", at("2025-01-02"), at("2025-01-05"), "first"),
         ("a", at("2025-01-05"), at("2025-01-07T10:00"), "second"),
@@ -33,17 +45,18 @@ def test_a_fact_takes_the_version_in_force_at_its_midnight(either_spark):
         (None, date(2025, 1, 9), None),
     ]
     expected = [(number, *case) for number, case in enumerate(cases)]
-    assert tuples(linked(either_spark, [row[:3] for row in expected], versions)) == expected
+    assert tuples(linked(session, [row[:3] for row in expected], versions)) == expected
 
 
-def test_join_equals_a_plain_search_even_with_gaps_and_hot_keys(either_spark):
+def test_join_equals_a_plain_search_even_with_gaps_and_hot_keys(session):
     dice = random.Random(3)
     ids = ["hot"] * 20 + [None] * 10 + list(map(str, range(30)))
-    facts = [(n, dice.choice(ids), date(2025, 3, dice.randint(1, 31))) for n in range(900)]
+    days = [date(1969, 11, 30) + timedelta(number) for number in range(70)]
+    facts = [(number, dice.choice(ids), dice.choice(days)) for number in range(3000)]
     versions = []
     for key in ("hot", *map(str, range(25))):
-        hours = sorted(dice.sample(range(0, 720, 6), 80 if key == "hot" else 4))
-        starts = [at("2025-03-02") + timedelta(hours=hour) for hour in hours]
+        hours = sorted(dice.sample(range(0, 1600, 6), 160 if key == "hot" else 4))
+        starts = [at("1969-12-01") + timedelta(hours=hour) for hour in hours]
         spans = (span for span in pairwise([*starts, None]) if dice.random() < 0.8)
         versions += [(key, start, end, f"{key} {start}") for start, end in spans]
 
@@ -53,7 +66,7 @@ def test_join_equals_a_plain_search_even_with_gaps_and_hot_keys(either_spark):
         return next((v[3] for v in own if v[1] <= midnight < (v[2] or datetime.max)), None)
 
     expected = [(*fact, search(*fact[1:])) for fact in facts]
-    assert tuples(linked(either_spark, facts, versions)) == expected
+    assert tuples(linked(session, facts, versions)) == expected
 
 
 def test_versions_are_broadcast_only_within_the_limit(spark, large_spark):

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from tierline.functions.sql import aliased, quoted
 from tierline.functions.times import first_midnight
 from tierline.operators.latest import key_hash
-from tierline.operators.sizing import can_broadcast
+from tierline.operators.sizing import can_broadcast, is_small
 from tierline.operators.skew import HotKeys, find_hot_keys
 
+# A version that lasts no longer than this touches at most two periods of this length.
+PERIOD_DAYS = 16
+
 
 def as_of_join(
     facts: DataFrame,
@@ -38,11 +41,13 @@ def as_of_join(
         f"{first_midnight('start_at')} AS _first_day",
         f"struct({', '.join(fields)}) AS _version",
     ).where(f"{quoted(key)} IS NOT NULL AND _first_day IS NOT NULL AND {_lasts_to('_first_day')}")
-    if can_broadcast(spans):
-        matched = _look_up(facts, spans, key, day)
-    else:
+    if not can_broadcast(spans):
         hot = HotKeys(key) if skewed_like is None else find_hot_keys(skewed_like, key)
         matched = _sort_together(facts, spans, hot, day)
+    elif skewed_like is None or is_small(facts):
+        matched = _look_up(facts, spans, key, day)
+    else:
+        matched = _look_up_by_period(facts, spans, key, day)
     return matched.select(*map(quoted, facts.columns), *(f"_version.{quoted(n)}" for n in columns))
 
 
@@ -50,10 +55,32 @@ def _lasts_to(day: str) -> str:
     return f"(_version._end_day <= {quoted(day)}) IS NOT TRUE"
 
 
-def _look_up(facts: DataFrame, spans: DataFrame, key: str, day: str) -> DataFrame:
+def _period_of(day: str) -> str:
+    return f"floor(unix_date({day}) / {PERIOD_DAYS})"
+
+
+def _look_up(
+    facts: DataFrame, spans: DataFrame, key: str, day: str, also: str = "true"
+) -> DataFrame:
     """Match in the tasks that already hold the facts, so no fact is shuffled."""
     in_force = f"{quoted(key)} = _key AND _first_day <= {quoted(day)} AND {_lasts_to(day)}"
-    return facts.join(F.broadcast(spans.withColumnRenamed(key, "_key")), F.expr(in_force), "left")
+    lookup = F.broadcast(spans.withColumnRenamed(key, "_key"))
+    return facts.join(lookup, F.expr(f"{in_force} AND {also}"), "left").drop("_key", "_first_day")
+
+
+def _look_up_by_period(facts: DataFrame, spans: DataFrame, key: str, day: str) -> DataFrame:
+    """Look up lasting versions by their key, and brief ones by their key and period.
+
+    Either way a fact is compared with few versions, even if its key changes every day for years.
+    """
+    is_brief = f"(datediff(_version._end_day, _first_day) <= {PERIOD_DAYS})"
+    periods = f"sequence({_period_of('_first_day')}, {_period_of('_version._end_day')})"
+    brief = spans.where(is_brief).selectExpr("*", f"explode({periods}) AS _period")
+    lasting = spans.where(f"{is_brief} IS NOT TRUE")
+
+    matched = _look_up(facts, lasting, key, day).withColumnRenamed("_version", "_lasting")
+    matched = _look_up(matched, brief, key, day, also=f"_period = {_period_of(quoted(day))}")
+    return matched.withColumn("_version", F.coalesce("_version", "_lasting"))
 
 
 def _sort_together(facts: DataFrame, spans: DataFrame, hot: HotKeys, day: str) -> DataFrame:
