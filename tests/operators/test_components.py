@@ -1,8 +1,10 @@
 import random
 from itertools import pairwise
+from unittest.mock import patch
 
-from tests.support import frame_of, session_settings, tuples
+from tests.support import frame_of, plan_of, tuples
 from tierline.operators.components import component_roots
+from tierline.session import Scratch
 
 
 def test_every_node_finds_the_least_of_its_component(large_spark):
@@ -12,12 +14,23 @@ def test_every_node_finds_the_least_of_its_component(large_spark):
     edges = [*pairwise(chain), *((star[0], leaf) for leaf in star), *pairwise(ring * 2)]
     dice.shuffle(edges)
 
-    # With batches this small, the distributed steps have to do nearly all of the work.
-    with session_settings(large_spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
-        found = tuples(component_roots(frame_of(large_spark, "a int, b int", edges)))
+    found = tuples(component_roots(frame_of(large_spark, "a int, b int", edges)))
     groups = (chain, star, ring)
     assert found == sorted((n, min(group)) for group in groups for n in group if n != min(group))
 
 
+def test_a_long_chain_takes_few_steps_no_python_and_leaves_one_table(spark, shared_folder):
+    edges = frame_of(spark, "a int, b int", list(pairwise(range(1000))))
+    before = set(shared_folder.iterdir())
+
+    with patch.object(Scratch, "store", autospec=True, side_effect=Scratch.store) as store:
+        assert tuples(component_roots(edges)) == [(node, 0) for node in range(1, 1000)]
+
+    plans = [plan_of(call.args[1]) for call in store.call_args_list]
+    assert len(plans) <= 25
+    assert not any(word in plan for plan in plans for word in ("Python", "Pandas", "InArrow"))
+    assert len(set(shared_folder.iterdir()) - before) == 1
+
+
 def test_no_edges_give_no_rows(spark):
     assert component_roots(frame_of(spark, "a string, b string", [])).isEmpty()

@@ -5,14 +5,11 @@ moves edges towards their least node, until each component is a star around it.
 grows with the logarithm of a chain's length.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tierline.operators.aggregate import summarize
 from tierline.operators.skew import lookup_join
-from tierline.session import materialize
+from tierline.session import Scratch, materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -21,10 +18,13 @@ def component_roots(edges: DataFrame) -> DataFrame:
     Roots themselves have no row.
     """
     oriented = edges.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    stars = materialize(_shortcut_locally(oriented.where("node != root")))
-    while not _only_stars(stars):
-        stars = materialize(_shortcut_locally(_small_star(materialize(_large_star(stars)))))
-    return stars
+    with Scratch() as scratch:
+        stars = scratch.store(oriented.where("node != root").distinct())
+        while not _only_stars(stars):
+            before, halfway = stars, scratch.store(_large_star(stars))
+            stars = scratch.store(_small_star(halfway))
+            scratch.release(before, halfway)
+        return materialize(stars)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -44,27 +44,4 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (vertex, has_root)")
     degrees = summarize(ends, ["vertex"], degree="count(*)", has_root="bool_or(has_root)")
-    return degrees.where("has_root AND degree > 1").isEmpty()
-
-
-def _shortcut_locally(edges: DataFrame) -> DataFrame:
-    """Replace each Arrow batch of edges by stars with the same components, as a combiner would."""
-
-    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def root_of(vertex, parents):
-            while vertex in parents:
-                parent = parents[vertex]
-                parents[vertex] = parents.get(parent, parent)
-                vertex = parents[vertex]
-            return vertex
-
-        for batch in batches:
-            parents = {}
-            for ends in zip(*batch.to_pydict().values()):
-                lesser, greater = sorted(root_of(end, parents) for end in ends)
-                if lesser != greater:
-                    parents[greater] = lesser
-            roots = [root_of(node, parents) for node in parents]
-            yield pa.record_batch([list(parents), roots], schema=batch.schema)
-
-    return edges.mapInArrow(to_stars, edges.schema)
+    return degrees.where("has_root AND degree > 1").count() == 0

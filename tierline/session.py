@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from functools import cache
 from typing import TypeVar
 
@@ -55,10 +56,34 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a written table is compressed, can be read by column and has a known size.
     """
-    spark = frame.sparkSession
-    folder = scratch_folder(spark)
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return _stored(frame, scratch_folder(frame.sparkSession))
+
+
+class Scratch(AbstractContextManager):
+    """Materializes the intermediate tables of one computation, and removes them when it ends.
+
+    Only folders that this object has named and written are ever removed.
+    """
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, str] = {}
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Compute a frame once and keep it until it is released."""
+        folder = scratch_folder(frame.sparkSession)
+        stored = _stored(frame, folder)
+        self._folders[stored] = folder
+        return stored
+
+    def release(self, *frames: DataFrame) -> None:
+        """Remove stored frames that nothing will read again."""
+        for frame in frames:
+            spark = frame.sparkSession
+            path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._folders.pop(frame))
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def __exit__(self, *failure: object) -> None:
+        self.release(*self._folders)
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
@@ -74,6 +99,11 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
     return [step.result() for step in started]
 
 
+def _stored(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 @cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="tierline-")
