@@ -59,7 +59,7 @@ def embedding_duplicates(
     audit_rows: int = 1000,
     min_recall: float = 0.95,
 ) -> DataFrame:
-    """Per row: ``vec_id``, ``n_links``, ``component_id``, ``kept`` and the run's ``audited_recall``.
+    """Per row: ``vec_id``, ``n_links``, ``component_id``, ``kept`` and ``audited_recall``.
 
     Rows link if the cosine of their ``embedding`` is at least ``threshold``; no link is below it.
     ``component_id`` is the least id that links reach, and that row is kept. Recall is measured on
@@ -179,7 +179,7 @@ def _with_edges(shards: DataFrame) -> DataFrame:
 
 
 def _search(shards: DataFrame, threshold: float, beam: int) -> DataFrame:
-    """Per point and tile, its ``links`` and a ``root``. A tile is one or two shards of a cluster."""
+    """Per point and tile, its ``links`` and a ``root``. A tile is one or two sibling shards."""
     meetings = shards.selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
     tile = "xxhash64(cluster, least(block, other), greatest(block, other)) AS tile"
     tiles = meetings.selectExpr("*", tile)
@@ -212,11 +212,13 @@ def _search_tile(threshold: float, beam: int, tile: pa.RecordBatch) -> pa.Record
     copies = tile["copies"].to_numpy()
     links = np.array([copies[partners].sum() for partners in linked], np.int64)
     roots = _least_reachable(linked, tile["node"].to_numpy())
-    return pa.record_batch({"node": tile["node"], "point": tile["point"], "links": links, "root": roots})
+    return pa.record_batch(
+        {"node": tile["node"], "point": tile["point"], "links": links, "root": roots}
+    )
 
 
 def _edges_into(edges: pa.Array, points: np.ndarray) -> np.ndarray:
-    """Those edges of each row that end at one of the points, as a padded matrix of their numbers."""
+    """Each row's edges that end at one of the points, as a padded matrix of their numbers."""
     order = np.flatnonzero(~pd.Index(points).duplicated())
     ends = pd.Index(points[order]).get_indexer(edges.flatten().to_numpy())
     degrees = row_sums(ends >= 0, bounds_of(edges.value_lengths().to_numpy()))

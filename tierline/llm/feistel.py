@@ -29,10 +29,11 @@ class Feistel:
 
     def permute(self, digits: Column, radices: Column, domain: str) -> Column:
         """Map an array of digits, each below its radix, to another. Each domain has its own map."""
+        keyed = F.lit(f"{self._key}|{domain}")
 
         def step(state: Column, number: Column, bases: Column) -> Column:
-            resting = F.filter(state, lambda _, place: place % 2 != number % 2).cast("array<string>")
-            message = F.concat_ws("|", F.lit(f"{self._key}|{domain}"), number, F.size(state), resting)
+            resting = F.filter(state, lambda _, place: place % 2 != number % 2)
+            message = F.concat_ws("|", keyed, number, F.size(state), resting.cast("array<string>"))
 
             def shift(digit: Column, place: Column, digest: Column) -> Column:
                 distance = F.xxhash64(digest, place) % bases[place] * self._direction

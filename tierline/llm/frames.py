@@ -33,7 +33,7 @@ def map_texts(
     schema: StructType | str,
     size: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Turn rows with a ``text`` into named columns, about ``size`` bytes of whole texts at a time."""
+    """Turn rows with a ``text`` into named columns, about ``size`` bytes of texts at a time."""
 
     def work_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -77,7 +77,8 @@ def near_duplicate_groups(
         links = [lookup_join(linkable, originals, "identity").select("doc_id", "partner")]
 
         anchors = _anchors(identified, _common_shingles(sketches), width, least)
-        cells = scratch.store(_cells(scratch.store(distinct.join(anchors, "doc_id")), least, block_rows))
+        anchored = scratch.store(distinct.join(anchors, "doc_id"))
+        cells = scratch.store(_cells(anchored, least, block_rows))
         crowded = cells.where("members > capacity")
         hopeful = scratch.store(_screened(_first_tiles(cells), least))
         wanted = hopeful.select("doc_id").union(crowded.select("doc_id"))
@@ -134,7 +135,9 @@ def _common_shingles(sketches: DataFrame) -> pd.Series:
     return pd.Series(table["anchor"].to_numpy(), table["shingle"].to_numpy())
 
 
-def _leading_shingles(common: pd.Series, width: int, least: Fraction, batch: pa.RecordBatch) -> dict:
+def _leading_shingles(
+    common: pd.Series, width: int, least: Fraction, batch: pa.RecordBatch
+) -> dict:
     """Of each set, one more shingle than a similar set can lack. Common ones give their anchor."""
     sets = shingle_sets(batch["text"], width)
     ids, shingles = batch["doc_id"].to_numpy(), sets.values.view(np.int64)
@@ -210,8 +213,8 @@ def _remaining_tiles(crowded: DataFrame, roots: DataFrame, scratch: Scratch) ->
     seats = scratch.store(rooted.selectExpr(*MEMBER, "capacity", place))
 
     counts = summarize(seats, ["place", "capacity"], n="count(*)")
-    party = "IF(2 * n >= capacity, place.component, NULL)"
-    counts = counts.selectExpr("*", f"named_struct('cell', place.cell, 'component', {party}) AS party")
+    if_large = "IF(2 * n >= capacity, place.component, NULL) AS component"
+    counts = counts.selectExpr("*", f"struct(place.cell, {if_large}) AS party")
     parties = summarize(counts, ["party"], blocks="ceil(sum(n) / min(capacity))").selectExpr(
         "*",
         "sum(blocks) OVER (PARTITION BY party.cell ORDER BY party.component) - blocks AS first",
@@ -227,7 +230,8 @@ def _remaining_tiles(crowded: DataFrame, roots: DataFrame, scratch: Scratch) ->
         f"explode(filter(sequence(0, total - 1), no -> {is_stranger})) AS other",
     )
     tile = "xxhash64(cell, least(block, other), greatest(block, other)) AS tile"
-    return meetings.selectExpr(tile, *MEMBER, "IF(block = other, doc_id, block) AS side", "component")
+    side = "IF(block = other, doc_id, block) AS side"
+    return meetings.selectExpr(tile, *MEMBER, side, "component")
 
 
 def _sorted_sets(texts: DataFrame, ids: DataFrame, width: int) -> DataFrame:
@@ -275,7 +279,10 @@ def _verified(tiles: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _possible_pairs(tile: pa.RecordBatch, least: Fraction) -> np.ndarray:
-    """For each row and later row, whether they are still apart and their bit counts allow a link."""
+    """For each row and later row, whether their sizes and bit counts allow a new link.
+
+    Rows of one ``side`` meet in another tile, and rows of one ``component`` need no further link.
+    """
     sizes, sides, components = (tile[name].to_numpy() for name in ("size", "side", "component"))
     bitmaps = folded(tile["bitmap"].to_pylist())
     totals, smaller = np.add.outer(sizes, sizes), np.minimum.outer(sizes, sizes)

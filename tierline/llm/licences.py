@@ -137,11 +137,11 @@ def scan_licences(
         classes, odds = model.classify(features)
         probabilities = model.calibration.probability(odds)
 
-        similarities = np.zeros(len(classes))
+        similarities = np.full(len(classes), np.nan)
         for at in np.flatnonzero(probabilities >= min_probability):
             columns = features.columns[features.bounds[at] : features.bounds[at + 1]]
             similarities[at] = model.similarity(classes[at], columns)
-        found = np.flatnonzero((probabilities >= min_probability) & (similarities >= min_similarity))
+        found = np.flatnonzero(similarities >= min_similarity)
 
         by_text = np.searchsorted(bounds[found], words.bounds)
         text_starts = words.text_bounds[owners_of(by_text)]

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierline.functions.parsing import is_finite
 from tierline.functions.sql import quoted, with_columns
 from tierline.llm.quantiles import MAX_KEY, weighted_cuts
 from tierline.llm.words import WORD
@@ -111,7 +112,8 @@ def _allocate(
         # A sum of decimals does not depend on the order of the rows.
         mass="double(sum(CAST(size * priority AS decimal(38, 10))))",
     )
-    wished = summarize(weights.where("weight > 0 AND NOT isnan(weight)"), [SOURCE], weight="max(weight)")
+    usable = weights.where(f"weight > 0 AND {is_finite('weight')}")
+    wished = summarize(usable, [SOURCE], weight="max(weight)")
     limits = {"weight": "coalesce(double(weight), 0)", "most": f"{max_copies} * source_size"}
     sources = scratch.store(with_columns(sizes.join(wished, "part", "left"), limits))
     level = _fill_level(sources, total)

@@ -45,7 +45,8 @@ def _rewrite(text: Column, cipher: Feistel) -> Column:
     def replace(found: Column) -> Column:
         cases = F
         for kind in KINDS:
-            outcome = F.struct(F.lit(kind.name).alias("kind"), kind.mask(found, cipher).alias("new"))
+            pseudonym = kind.mask(found, cipher)
+            outcome = F.struct(F.lit(kind.name).alias("kind"), pseudonym.alias("new"))
             cases = cases.when(found.rlike(rf"\A(?:{kind.pattern})\z"), outcome)
         return F.struct(found.alias("old"), cases.alias("masked"))
 
@@ -136,7 +137,7 @@ def _ip_address(text: Column, cipher: Feistel) -> Column:
     radices = F.transform(octets, lambda octet: F.lit([10, 90, 156])[F.length(octet) - 1])
     digits = F.zip_with(octets, lowest, lambda octet, low: octet.cast("int") - low)
     in_range = F.zip_with(digits, radices, lambda digit, radix: digit.between(0, radix - 1))
-    moved = F.zip_with(cipher.permute(digits, radices, "ip"), lowest, lambda digit, low: digit + low)
+    moved = F.zip_with(cipher.permute(digits, radices, "ip"), lowest, lambda n, low: n + low)
     return F.when(F.array_min(in_range), F.array_join(moved.cast("array<string>"), "."))
 
 
@@ -158,29 +159,33 @@ class Kind(NamedTuple):
     mask: Callable[[Column, Feistel], Column]
 
 
+# The written forms of each kind.
 END = "(?![A-Za-z0-9])"
+EMAIL = r"[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}"
+CARD = r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})"
+IBAN = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: \d{1,3})?)"
+IP_ADDRESS = r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)"
 YEAR, MONTH, DAY = r"(?:19|20)\d\d", "(?:0[1-9]|1[0-2])", r"(?:0[1-9]|[12]\d|3[01])"
+AMERICAN_PHONE = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
+INTERNATIONAL_PHONE = r"\+\d(?:[ ()-]{0,2}\d){7,14}"
+CALLING_CODE = r"(?:\+\d{1,3}(?!\d)|\+\d)?"
 ASSIGNMENT = r"""(?i:password|passwd|secret|token|api[_-]?key)(?:=["']?|["']? ?[=:] ?["'])"""
 KEY_PREFIX = "(?:AKIA|ASIA|gh[pousr]_)"
 
 # Where two kinds match at the same place, the earlier one counts.
 KINDS = (
-    Kind(
-        "email",
-        r"[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}" + END,
-        partial(_scramble_between, "", r"\.[A-Za-z]+", "email"),
-    ),
-    Kind("card", rf"[2-6]\d{{3}}(?:\d{{9,15}}|(?:[ -]\d{{4}}){{3}}|[ -]\d{{6}}[ -]\d{{5}}){END}", _card),
-    Kind("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: \d{1,3})?)" + END, _iban),
+    Kind("email", EMAIL + END, partial(_scramble_between, "", r"\.[A-Za-z]+", "email")),
+    Kind("card", CARD + END, _card),
+    Kind("iban", IBAN + END, _iban),
     Kind("ssn", r"\d{3}-\d\d-\d{4}" + END, _social_security),
-    Kind("ip_address", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)" + END, _ip_address),
+    Kind("ip_address", IP_ADDRESS + END, _ip_address),
     Kind("date", rf"{YEAR}-{MONTH}-{DAY}(?!\d)", partial(_date, "yyyy-MM-dd")),
     Kind("date", rf"{DAY}\.{MONTH}\.{YEAR}{END}", partial(_date, "dd.MM.yyyy")),
     Kind("date", rf"{MONTH}/{DAY}/{YEAR}{END}", partial(_date, "MM/dd/yyyy")),
     Kind(
         "phone",
-        r"(?:(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+\d(?:[ ()-]{0,2}\d){7,14})" + END,
-        partial(_scramble_between, r"(?:\+\d{1,3}(?!\d)|\+\d)?", "", "phone"),
+        f"(?:{AMERICAN_PHONE}|{INTERNATIONAL_PHONE}){END}",
+        partial(_scramble_between, CALLING_CODE, "", "phone"),
     ),
     Kind(
         "credential",

@@ -52,7 +52,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def with_toxicity(documents: DataFrame, folder: str) -> DataFrame:
-    """Documents with their ``toxicity``, by a model of the folder's labels that are not held out."""
+    """Documents with their ``toxicity``, learned from the labels that are not held out."""
     labels = read_table(documents.sparkSession, folder, "labels").where(f"NOT ({IS_HELD_OUT})")
     model = fit_toxicity(documents, labels.selectExpr("doc_id", "toxic AS label"))
     return score_toxicity(documents, model)
@@ -77,10 +77,10 @@ def packing_plan(documents: DataFrame) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in 16 shards of near equal bytes, clustered by metadata."""
-    manifest = assign_shards(read_table(spark, folder, "documents"), SHARD_DIMENSIONS, shards=SHARDS)
-    return manifest.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    documents = read_table(spark, folder, "documents")
+    manifest = assign_shards(documents, SHARD_DIMENSIONS, shards=SHARDS)
+    place = ["'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"]
+    return manifest.selectExpr("doc_id", "size", "text_crc32", *place)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

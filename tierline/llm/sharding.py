@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
+from tierline.functions.parsing import is_finite
 from tierline.functions.sql import aliased, quoted, with_columns
 from tierline.llm.quantiles import MAX_KEY, weighted_cuts
 from tierline.operators.aggregate import summarize
@@ -66,7 +67,8 @@ def assign_shards(
         whole = items.selectExpr("sum(size) AS bytes", "max(size) AS largest", *_extents(axes))
         totals = whole.na.fill(0).first()
         shards = shards or max(math.ceil(totals.bytes / target_bytes), 1)
-        gathered = _gather_copies(items, axes, max(totals.largest, GROUP_SHARE * totals.bytes / shards))
+        group_bytes = max(totals.largest, GROUP_SHARE * totals.bytes / shards)
+        gathered = _gather_copies(items, axes, group_bytes)
         keys = {axis: _key(axis, totals[f"{axis}_low"], totals[f"{axis}_high"]) for axis in axes}
         points = scratch.store(gathered.selectExpr("doc_id", "size", "text_crc32", *aliased(keys)))
 
@@ -95,7 +97,7 @@ def _as_number(documents: DataFrame, name: str) -> str:
     column = quoted(name)
     kind = documents.selectExpr(column).schema[0].dataType
     if isinstance(kind, NumericType):
-        return f"IF(abs(double({column})) < double('infinity'), double({column}), NULL)"
+        return f"IF({is_finite(f'double({column})')}, double({column}), NULL)"
     if isinstance(kind, DateType | TimestampType | TimestampNTZType):
         return f"double(unix_seconds(timestamp({column})))"
     return f"IF({column} IS NULL, NULL, double(xxhash64({column})))"
@@ -114,9 +116,8 @@ def _key(axis: str, low: float, high: float) -> str:
 
 def _gather_copies(items: DataFrame, axes: Sequence[str], max_bytes: float) -> DataFrame:
     """Move each light group of equal texts to one point, and give all points a hash for ties."""
-    groups = summarize(
-        items, ["text_hash"], n="count(*)", bytes="sum(size)", home=f"min(struct({', '.join(axes)}))"
-    )
+    home = f"min(struct({', '.join(axes)}))"
+    groups = summarize(items, ["text_hash"], n="count(*)", bytes="sum(size)", home=home)
     homes = groups.where(f"n > 1 AND bytes <= {max_bytes}").select("text_hash", "home")
     moved = {axis: f"IF(home IS NULL, {axis}, home.{axis})" for axis in axes}
     tie = "IF(home IS NULL, xxhash64(doc_id, text_hash), text_hash)"

@@ -80,7 +80,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, *, max_rows: int = 800
         folds = [_train(words, total - counts[:, fold], toxic_rows) for fold in range(FOLDS)]
         unseen = _held_out_evidence(sample, folds).toArrow()
 
-    evidence = pc.list_flatten(unseen["evidence"]).to_numpy().reshape(-1, len(SAVING_THRESHOLDS) + 1)
+    values = pc.list_flatten(unseen["evidence"]).to_numpy()
+    evidence = values.reshape(-1, len(SAVING_THRESHOLDS) + 1)
     calibration = calibrate(evidence, unseen["label"].to_numpy())
     return ToxicityModel(_train(words, total, toxic_rows), calibration)
 
@@ -157,7 +158,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def _without_near_copies(sample: DataFrame) -> DataFrame:
-    """One text of those that agree in the two least, or two greatest, hashes of their word pairs."""
+    """One of the texts that agree in the two least, or two greatest, hashes of word pairs."""
 
     def add_keys(batch: pa.RecordBatch) -> dict:
         sets = shingle_sets(batch["text"], 2)
@@ -174,8 +175,8 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
 def _document_counts(sample: DataFrame) -> tuple[pa.ChunkedArray, np.ndarray]:
     """The most telling words, and by word, fold and label the number of documents with them."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WINDOW), 0))
-    uses = sample.select(F.explode(words).alias("word"), F.expr("2 * fold + label AS cell"), "label")
-    cells = ", ".join(f"count_if(cell = {cell})" for cell in range(2 * FOLDS))
+    uses = sample.select(F.explode(words).alias("word"), "fold", "label")
+    cells = ", ".join(f"count_if(2 * fold + label = {cell})" for cell in range(2 * FOLDS))
     counted = summarize(uses, ["word"], n="count(*)", toxic="sum(label)", cells=f"array({cells})")
     ordered = counted.where("n > 1").orderBy(F.expr("n + 8 * toxic").desc(), "word")
     table = ordered.limit(COUNTED_WORDS).repartition(1).toArrow().sort_by("word")
