@@ -1,39 +1,49 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that its predecessor kept, and the folder of the tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever their names. Every stage works on
+whole texts of any length, and gives no rows for no rows. Only the second merges repeated rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.functions.sql import quoted
 from tierline.llm import queries
 from tierline.llm.jaccard import drop_near_duplicates, near_duplicate_groups
 from tierline.llm.mixing import repeat_copies
 from tierline.session import Scratch, materialize
 
+READ_COLUMNS = ("doc_id", "text", "source")
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that score as toxic. Null and empty texts stay."""
-    scored = queries.with_toxicity(_wrapped(docs, "doc_id", "text"), sf_dir)
-    return _unwrapped(scored.where(F.col("toxicity") < queries.TOXIC_FROM), docs, "doc_id", "text")
+    """Remove the documents that score as toxic, from a tie with the threshold on.
+
+    Null and empty texts stay.
+    """
+    scored = queries.with_toxicity(_with_safe_names(docs), sf_dir)
+    return _shaped_like(docs, scored.where(F.col("toxicity") < queries.TOXIC_FROM))
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near duplicates. Texts without words all stay."""
+    """Keep one row, with the least id, of each group of near duplicates.
+
+    Texts without words and rows without an id belong to no group, and stay.
+    """
     return drop_near_duplicates(docs, near_duplicate_groups(docs))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms. Every row stays, and every text keeps its length."""
-    return _unwrapped(queries.with_pseudonyms(_wrapped(docs, "text")), docs, "text")
+    return _shaped_like(docs, queries.with_pseudonyms(_with_safe_names(docs)))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop, keep or repeat documents until each source meets its target. Repeats keep their id."""
-    used = ("doc_id", "text", "source")
-    return _unwrapped(repeat_copies(queries.with_copies(_wrapped(docs, *used))), docs, *used)
+    """Drop, keep or repeat documents until each source meets its target. Repeats keep their id.
+
+    A null source is a source of its own, and a text without words adds nothing to its size.
+    """
+    return _shaped_like(docs, repeat_copies(queries.with_copies(_with_safe_names(docs))))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,11 +69,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(STAGES[-1][1](spark, docs, sf_dir))
 
 
-def _wrapped(docs: DataFrame, *used: str) -> DataFrame:
-    """Put the columns that an operator does not use where those that it adds cannot replace them."""
-    others = F.struct(F.lit(0).alias(" "), *map(quoted, docs.drop(*used).columns))
-    return docs.select(*used, others.alias("others"))
+def _with_safe_names(docs: DataFrame) -> DataFrame:
+    """Rename the columns that no operator reads, so that none is replaced by one that it adds."""
+    names = enumerate(docs.columns)
+    return docs.toDF(*(name if name in READ_COLUMNS else f"carried_{no}" for no, name in names))
 
 
-def _unwrapped(rows: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
-    return rows.select([name if name in used else f"others.{quoted(name)}" for name in docs.columns])
+def _shaped_like(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Leave out the columns that an operator has appended, and give the others their old names."""
+    return rows.select(rows.columns[: len(docs.columns)]).toDF(*docs.columns)
