@@ -141,7 +141,8 @@ def _leading_shingles(
     """Of each set, one more shingle than a similar set can lack. Common ones give their anchor."""
     sets = shingle_sets(batch["text"], width)
     ids, shingles = batch["doc_id"].to_numpy(), sets.values.view(np.int64)
-    needed = sets.sizes * (least.denominator - least.numerator) // least.denominator + 1
+    may_lack = sets.sizes * (least.denominator - least.numerator) // least.denominator
+    needed = np.minimum(may_lack + 1, sets.sizes)
     ranks = common.index.get_indexer(shingles)
 
     rare_counts = row_sums(ranks < 0, sets.bounds)
