@@ -7,10 +7,16 @@ from collections.abc import Iterator
 
 import numpy as np
 
-# A node chooses its edges from its nearest nodes and a few random ones, which give long edges.
-NEAR_CANDIDATES = 32
-FAR_CANDIDATES = 16
-DEGREE = 16
+# A node chooses its edges from its nearest nodes, its nearest leaders and a few random nodes.
+NEAR_CANDIDATES = 16
+LEADER_CANDIDATES = 28
+FAR_CANDIDATES = 4
+DEGREE = 20
+
+# A node is a *leader* unless an earlier one is this similar. A crowd of near copies would fill
+# every candidate list and every beam, so only leaders show the way until the query is fairly close.
+TWIN_SIMILARITY = 0.8
+FAIRLY_CLOSE = 0.6
 
 # An edge is pruned if a chosen neighbour is this many times closer to its end.
 ALPHA = 1.2
@@ -27,13 +33,16 @@ STEP_ROWS = 256
 def robust_graph(points: np.ndarray) -> np.ndarray:
     """The adjacency of a shard."""
     dice = np.random.default_rng(0)
-    nearest = min(NEAR_CANDIDATES, len(points) - 1)
-    lists = []
+    leaders, lists = np.flatnonzero(_leads(points)), []
     for nodes in _steps(len(points)):
         similarities = points[nodes] @ points.T
-        near = np.argpartition(-similarities, nearest, axis=1)[:, : nearest + 1]
-        far = dice.integers(len(points), size=(len(nodes), FAR_CANDIDATES))
-        candidates = np.hstack([near, far])
+        candidates = np.hstack(
+            [
+                _greatest(similarities, NEAR_CANDIDATES),
+                leaders[_greatest(similarities[:, leaders], LEADER_CANDIDATES)],
+                dice.integers(len(points), size=(len(nodes), FAR_CANDIDATES)),
+            ]
+        )
         order = np.argsort(-np.take_along_axis(similarities, candidates, 1), axis=1, kind="stable")
         lists.append(_robust_prune(points, nodes, np.take_along_axis(candidates, order, 1)))
     return np.vstack(lists)
@@ -67,7 +76,8 @@ class Graph:
     def __init__(self, points: np.ndarray, adjacency: np.ndarray):
         self._points = points
         self._adjacency = adjacency
-        self._medoids = _medoids(points)
+        self._leads = _leads(points)
+        self._medoids = np.flatnonzero(self._leads)[_medoids(points[self._leads])]
         edges = np.zeros((len(points), len(points) + 1), bool)
         np.put_along_axis(edges, adjacency, True, axis=1)
         self._either_way = edges[:, :-1] | edges[:, :-1].T
@@ -80,16 +90,17 @@ class Graph:
         A greedy search starts from the medoids and from the query's ``hints``, its own edges into
         this shard. From the nodes in range, the search then expands for as long as it finds more.
         """
+        reach = threshold - SLACK
         for rows in _steps(len(queries)):
             starts = np.hstack([np.tile(self._medoids, (len(rows), 1)), hints[rows]])
-            nodes, similarities = self._greedy(queries[rows], starts, beam)
-            is_near = similarities >= threshold - SLACK
+            nodes, scores = self._greedy(queries[rows], starts, beam, min(FAIRLY_CLOSE, reach))
+            is_near = scores >= reach
             for at in np.flatnonzero(is_near.any(axis=1)):
                 first = np.unique(nodes[at, is_near[at]])
-                yield rows[at], self._expand(queries[rows[at]], first, threshold - SLACK)
+                yield rows[at], self._expand(queries[rows[at]], first, reach)
 
     def _greedy(
-        self, queries: np.ndarray, offered: np.ndarray, beam: int
+        self, queries: np.ndarray, offered: np.ndarray, beam: int, close: float
     ) -> tuple[np.ndarray, np.ndarray]:
         """Keep the best ``beam`` nodes of each query, and follow the edges of each of them once."""
         seen = np.zeros((len(queries), len(self._points) + 1), bool)
@@ -99,9 +110,10 @@ class Graph:
         waiting, active = scores.copy(), np.arange(len(queries))
         while len(active):
             new = (self._points[offered] @ queries[active][:, :, None])[:, :, 0]
-            new[seen[active[:, None], offered]] = -np.inf
+            is_aside = ~self._leads[offered] & (new < close)
+            new[is_aside | seen[active[:, None], offered]] = -np.inf
             seen[active[:, None], offered] = True
-            best = np.argpartition(-np.hstack([scores[active], new]), beam - 1, axis=1)[:, :beam]
+            best = _greatest(np.hstack([scores[active], new]), beam)
             for table, added in ((nodes, offered), (scores, new), (waiting, new)):
                 table[active] = np.take_along_axis(np.hstack([table[active], added]), best, 1)
 
@@ -123,6 +135,17 @@ class Graph:
         return np.concatenate(found)
 
 
+def _greatest(values: np.ndarray, count: int) -> np.ndarray:
+    """The places of each row's greatest values, in any order."""
+    count = min(count, values.shape[1])
+    return np.argpartition(values, -count, axis=1)[:, -count:]
+
+
+def _leads(points: np.ndarray) -> np.ndarray:
+    twins = (points[nodes] @ points.T >= TWIN_SIMILARITY for nodes in _steps(len(points)))
+    return np.concatenate([each.argmax(axis=1) for each in twins]) == np.arange(len(points))
+
+
 def _medoids(points: np.ndarray) -> np.ndarray:
     """The most central node of each of a few regions, which are chosen far apart."""
     closeness = [points @ points[0]]
