@@ -32,8 +32,9 @@ STARTS_LETTER = np.array([byte >> 6 != 2 and chr(byte) not in WHITE_SPACE for by
 HASH_BITS = 17
 HASHED = 2**HASH_BITS
 
-# A last feature, after the hashed ones, is the share of word pairs that repeat an earlier pair.
-WIDTH = HASHED + 1
+# Two features follow the hashed ones, for what shares of n-grams cannot show: how short a text is,
+# and how many of its word pairs repeat an earlier pair.
+WIDTH = HASHED + 2
 
 VERDICT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -147,7 +148,7 @@ def _features(texts: pa.Array) -> SparseRows:
         owners * WIDTH + (hashes >> 64 - HASH_BITS).view(np.int64),
         owners[starts] * WIDTH + (pairs >> 64 - HASH_BITS).view(np.int64),
         (letter_owners[2:] * WIDTH + (triples >> 32 - HASH_BITS))[is_inside],
-        np.arange(len(texts)) * WIDTH + HASHED,
+        np.add.outer(np.arange(len(texts)) * WIDTH, np.arange(HASHED, WIDTH)).ravel(),
     ]
     narrowest = np.min_scalar_type(len(texts) * WIDTH)
     cells, counts = np.unique(np.concatenate(cells).astype(narrowest), return_counts=True)
@@ -155,6 +156,7 @@ def _features(texts: pa.Array) -> SparseRows:
     bounds = np.searchsorted(cells, (np.arange(len(texts) + 1) * WIDTH).astype(narrowest))
     values = np.sqrt(counts / np.repeat(row_sums(counts, bounds), np.diff(bounds)))
     again = owners[starts][_within_texts(pairs, owners[starts]).duplicated()]
+    values[bounds[1:] - 2] = 32 / (16 + words.counts)
     values[bounds[1:] - 1] = np.bincount(again, minlength=len(texts)) / np.maximum(words.counts, 1)
     return SparseRows(cells.astype(np.int64) % WIDTH, values, bounds)
 
