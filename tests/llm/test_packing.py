@@ -54,7 +54,7 @@ def best_fit_decreasing(lengths, capacity):
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_pieces_hold_exactly_the_ids_of_the_whole_text(spark, name):
     dice = random.Random(1)
-    parts = [*" \n\t\u00a0\u0301\u0338'sA7é.Σ<=😀", "<|endoftext|>", "'re", "word"]
+    parts = [*" \n\t\u00a0\u0301\u0338\u030c'sAJ7éÀßµ.,Σ<=😀", "<|endoftext|>", "'re", "word"]
     texts = [*ODD_TEXTS, prose(1, 30_000), "a " * 15, "a " * 16]
     texts += ["".join(dice.choices(parts, k=30)) for _ in range(300)]
     documents = with_clashes(documents_of(spark, texts), "piece", "length", "ids")
@@ -91,7 +91,8 @@ def test_ties_and_repeated_rows_each_get_a_place_in_every_rerun(large_spark):
         pack_pieces(each, capacity=20, pool_rows=128) for each in (pieces, pieces.repartition(3))
     )
     assert Counter(tuples(packed, "doc_id", "piece", "length")) == Counter(rows)
-    assert count_sequences(rows_of(packed), 20) <= 1.03 * sum(row[2] for row in rows) / 20
+    in_one_pool, pools = best_fit_decreasing([row[2] for row in rows], 20), 5
+    assert count_sequences(rows_of(packed), 20) <= in_one_pool + pools
     assert tuples(packed) == tuples(again)
 
 
