@@ -75,6 +75,7 @@ PHONES = [
     *("+0214 555 0105", "000214 555 0106", "+214 555", "+214 555 0107 12345 678"),
     *("\t+214 555 0108", "call 555 0109", "(+214) 555 0110", "٠555 0111", "+", "00"),
 ]
+DEEP = '[ {"é],":' * 100 + "1.0" + "}]" * 100
 ODD_LINES = [
     *("", "   ", "\t", "transfer broke off", "{", '{"order_id":"O1"', "null", "7", '"text"', "{}"),
     *('[{"order_id":"O1"}]', '{"order_id":"O1"} tail', '{"a":1}{"a":2}', '{"a":1},"b":2}', "{} {}"),
@@ -89,6 +90,10 @@ ODD_LINES = [
     '{"plant":1.0,"pallets":2,"newsletter":1,"tags":[],"device":{"kind":1.50},"coupon_code":1e3}',
     '{"plant":100,"pallets":2.5,"newsletter":false,"tags":[ "b" , "a\\n" ],"gift_note":"😀"}',
     '{"device":{"kind":"handheld","more":{"kind":"no"}},"tags":["a",null],"fax":null}',
+    f'{{"order_id":"O904","quantity":1,"deep":{DEEP},"amount":2.50}}',
+    *(f'{{"status":{DEEP} ,"device":{{"kind":{DEEP}}}}}', f'{{"a":{DEEP}}} tail'),
+    *(f'{{"a":{DEEP}}},"b":2}}', f'{{"a":{DEEP}}}{{"a":1}}', f'{{"a":[[\'x\']],"b":{DEEP}}}'),
+    json.dumps({"ship-to": "dock", **{f"junk {number}": number for number in range(600)}}),
     json.dumps({"address_line1": 'long "road", ' * 4000, "gift_note": "\\" * 9000}),
 ]
 FILE_NAMES = [
@@ -99,6 +104,24 @@ OTHER_FILES = [
     *("loose.json", "system_drop/webshop/orders_trial/a.json", "customer_drop/stray.json"),
     *("customer_drop/north/uploads/a.json", "customer_drop/North Ltd/a.json"),
 ]
+EARLY_SUBMISSION = [
+    '{"n":1,"big":9007199254740993,"price":1.50,"flag":true,"late":null,"box":{},"list":[]}',
+    '{"items":[{"q":1},null,{"q":2,"Q":3}],"grid":[[1],[]],"note":{ "a" : [1.0] },"a/~.`":{"*":0}}',
+    '{"n":"gone","n":2,"_written":5,"huge":1e999}',
+]
+LATE_SUBMISSION = [
+    '{"n":1.5,"big":"x","price":"ask","flag":0,"late":[7],"box":{"w":2},"list":[{"":"é"}],"N":1}',
+    '{"items":[{"q":0.5,"new":[true]}],"grid":[[2.5],3],"note":"plain"}',
+]
+SUBMISSIONS = [
+    ("north/orders/a.json", "15", EARLY_SUBMISSION),
+    ("north/orders/b c", "16", LATE_SUBMISSION),
+    ("North/orders/a.json", "15", ['{"box":{},"items":[{"q":1},{}]}']),
+    ("North/orders/b.json", "16", ['{"box":{"w":1},"items":[{"r":"added"}],"more":false}']),
+    ("odd.json", "16", ODD_LINES),
+    ("south/only junk", "15", ["no object"]),
+    ("west/empty", "15", []),
+]
 
 
 def awkward_tables(seed=7):
@@ -161,7 +184,31 @@ def awkward_tables(seed=7):
     lines.append({"file_id": 99_999, "line_text": '{"order_id":"of no listed file"}'})
     line_ids = dice.sample(range(-500, 50_000), len(lines))
 
+    changes = [
+        {
+            "change_no": 2**33 + number,
+            "operation": dice.choice(["insert", "update", "update", "delete", "DELETE", None]),
+            "changed_at": at(dice.choice(SENT)),
+            "captured_at": at(dice.choice(LOADED)),
+            "purchase_order_id": dice.choice([0, *[dice.randrange(60)] * 2]),
+            "quantity": dice.choice([None, -1, 2]),
+            "unit_cost": dice.choice([None, float("nan"), 1.5]),
+        }
+        for number in dice.sample(range(1000), 300)
+    ]
+
     return tables | {
+        "purchase_order_changes": changes,
+        "customer_drop_files": [
+            {"file_id": no, "file_path": f"customer_drop/{path}"}
+            | dict.fromkeys(["modified_at", "arrived_at"], at(f"2026-01-{day}"))
+            for no, (path, day, _) in enumerate(SUBMISSIONS)
+        ],
+        "customer_drop_lines": [
+            {"file_id": no, "line_id": 100 * no + place, "line_text": text}
+            for no, (_, _, texts) in enumerate(SUBMISSIONS)
+            for place, text in enumerate(texts)
+        ],
         "landing_files": files,
         "landing_lines": [line | {"line_id": number} for line, number in zip(lines, line_ids)],
         "calling_codes": [{"country": "Oltavia", "calling_code": "214"}],

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tierline.jobs.catalog import withdraw_views
 from tierline.lakehouse import Lakehouse
 from tierline.operators.skew import HOT_ROWS_SETTING
 from tierline.session import build_session
@@ -39,7 +40,7 @@ def spark(tmp_path_factory, shared_folder):
 
 @pytest.fixture(scope="session")
 def large_spark(spark):
-    """A session in which no table counts as small, and a handful of rows can make a key hot."""
+    """A session in which nothing is broadcast, and a handful of rows can make a key hot."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set(HOT_ROWS_SETTING, "5")
@@ -55,9 +56,18 @@ def either_spark(request):
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds the sample extracts."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture
 def lakehouse(spark, tmp_path):
     return Lakehouse(spark, str(tmp_path / "lakehouse"))
+
+
+@pytest.fixture
+def named_lakehouse(lakehouse):
+    """A lakehouse that may take names in the catalog, and gives them back after the test."""
+    yield lakehouse
+    withdraw_views(lakehouse)

@@ -1,14 +1,26 @@
 """Landing files into Bronze. The damaged lines are made up for the tests."""
 
 import gzip
+import re
 from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 
-from tests.support import at, frame_of, land, run_despite_crashes, stored_files, tuples
+from tests.awkward_extract import DEEP
+from tests.support import (
+    at,
+    frame_of,
+    land,
+    run_despite_crashes,
+    session_settings,
+    stored_files,
+    tuples,
+)
+from tierline.jobs.catalog import publish_views
 from tierline.jobs.domains import load_source
+from tierline.jobs.drop_folders import folder_table, load_drop_folders
 from tierline.lakehouse import Lakehouse
 from tierline.plans.customers import ABC_CLASSES, CREDIT_SCORES
 from tierline.plans.products import PRICES
@@ -47,21 +59,39 @@ def test_a_very_late_file_is_loaded_and_a_run_without_files_writes_nothing(lakeh
     assert prices(lakehouse, "product_id") == [("new",), ("old",)]
 
 
-def test_a_new_field_becomes_a_column_and_keeps_its_type(lakehouse):
-    for name, more in {"a": {}, "b": {"tier": 2}, "c": {"tier": "gold"}}.items():
-        land(lakehouse, PRICES, name, [{"product_id": name} | more])
+def test_a_new_field_becomes_a_column_that_widens_without_loss(lakehouse):
+    def tiers_after(name, value):
+        land(lakehouse, PRICES, name, [f'{{"product_id": "{name}", "tier": {value}}}'])
         load_files(lakehouse, PRICES)
-    assert prices(lakehouse, "product_id", "tier", "_rescued_data['tier']") == [
-        ("a", None, None),
-        ("b", 2, None),
-        ("c", None, '"gold"'),
-    ]
+        return [tier for _, tier in prices(lakehouse, "product_id", "tier")]
+
+    land(lakehouse, PRICES, "a", [{"product_id": "a", "tier": None}])
+    load_files(lakehouse, PRICES)
+    assert repr(tiers_after("b", "1")) == "[None, 1]"
+    assert repr(tiers_after("c", "1.50")) == "[None, 1.0, 1.5]"
+    assert tiers_after("d", '"gold"') == [None, "1", "1.50", "gold"]
+    assert set(prices(lakehouse, "_rescued_data")) == {(None,)}
+
+
+def test_no_field_is_too_deep_too_late_or_too_oddly_named(named_lakehouse):
+    lakehouse = named_lakehouse
+    publish_views(lakehouse, [PRICES.bronze])
+    land(lakehouse, PRICES, "junk", [{f"junk_{number}": number for number in range(600)}])
+    load_files(lakehouse, PRICES)
+    line = f'{{"product_id":"a","currency":"EUR","ship-to":"dock","Currency":1,"a.`b":{DEEP}}}'
+    land(lakehouse, PRICES, "real", [line])
+    load_files(lakehouse, PRICES)
+
+    columns = ("product_id", "junk_599", "currency", "Currency_2", "`ship-to`", "`a.``b`")
+    expected = [(None, 599, None, None, None, None), ("a", None, 1, "EUR", "dock", DEEP)]
+    assert prices(lakehouse, *columns) == expected
+    assert tuples(lakehouse.spark.table(PRICES.bronze.name), *columns) == expected
 
 
 def test_a_source_can_have_new_fields_rescued_instead(lakehouse):
     land(lakehouse, PRICES, "a", [{"product_id": "a", "tier": 2}])
     load_files(with_source_settings(lakehouse, new_fields="rescue"), PRICES)
-    assert "tier" not in lakehouse.appended(PRICES.bronze).columns()
+    assert "tier" not in lakehouse.appended(PRICES.bronze).read().columns
     assert prices(lakehouse, "_rescued_data['tier']") == [("2",)]
 
 
@@ -97,13 +127,42 @@ def test_submissions_are_stored_apart_whatever_they_claim(lakehouse):
 
 def test_a_huge_file_is_restored_in_pieces_but_loaded_as_one(large_spark, tmp_path):
     lakehouse = Lakehouse(large_spark, str(tmp_path))
-    path, written_at = lakehouse.delivery(PRICES).folder + "huge.json", at("2025-01-01T00:00:00.5")
+    folder = lakehouse.delivery(PRICES).folder
+    path, written_at = folder + "huge.json", at("2025-01-01T00:00:00.5")
     listing = "file_id long, file_path string, modified_at timestamp_ntz"
     lines = large_spark.range(100).selectExpr(
         "1L AS file_id", "id AS line_id", "to_json(struct(id AS product_id)) AS line_text"
     )
-    lakehouse.landing().restore(frame_of(large_spark, listing, [(1, path, written_at)]), lines, 25)
+    archived = [(1, path, written_at), (2, folder + "empty", written_at)]
+    files = frame_of(large_spark, listing, archived)
+    with session_settings(large_spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        lakehouse.landing().restore([folder], files, lines)
+    land(lakehouse, PRICES, "also empty", [])
     load_files(lakehouse, PRICES)
-    assert len(list((tmp_path / "landing").glob(f"{path}*"))) == 4
+
+    parts = sorted((tmp_path / "landing" / folder).rglob("part-*"))
+    assert len(parts) == 8
+    assert re.findall(r"\d+", "".join(map(Path.read_text, parts))) == list(map(str, range(100)))
+    found = tuples(lakehouse.landing().files_below(folder))
+    assert found == [(folder + name,) for name in ("also empty", "empty", "huge.json")]
     found = prices(lakehouse, "int(product_id)", "_source_file", "_source_file_modified_at")
     assert found == [(number, path, written_at) for number in range(100)]
+
+
+@pytest.mark.parametrize("moment", ["before", "after"])
+def test_a_table_without_an_agreed_schema_widens_despite_crashes(lakehouse, moment):
+    folder = Path(lakehouse.root, "landing/customer_drop/north")
+    folder.mkdir(parents=True)
+    lines = {"a": '{"items":[{"n":1}],"id":1.50}', "b": '{"items":[{"n":0.5}],"id":"x"}'}
+    for name, line in lines.items():
+        (folder / name).write_text(f"{line}\ncut off {name}")
+        run_despite_crashes(moment, load_drop_folders, lakehouse)
+
+    stored = lakehouse.appended(folder_table("customer_drop/north/")).read()
+    assert dict(stored.dtypes)["items"] == "array<struct<n:double>>"
+    assert tuples(stored, "right(_source_file, 1)", "_corrupt_record", "id", "items.n") == [
+        ("a", None, "1.50", [1.0]),
+        ("a", "cut off a", None, None),
+        ("b", None, "x", [0.5]),
+        ("b", "cut off b", None, None),
+    ]

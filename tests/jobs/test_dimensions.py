@@ -1,5 +1,6 @@
 """Event logs and dimensions over several runs."""
 
+from datetime import date
 from itertools import groupby
 from operator import itemgetter
 
@@ -17,7 +18,7 @@ from tests.support import (
     stored_files,
     tuples,
 )
-from tierline.jobs.domains import PRODUCTS, refresh, update
+from tierline.jobs.domains import PRODUCTS, refresh, start_over, update
 from tierline.lakehouse import Lakehouse
 from tierline.plans.products import DIM_PRODUCT, MASTER, PRICE_HISTORY, PRICES, PRODUCT_LOG
 from tierline.reports.links import dimension_integrity
@@ -153,6 +154,46 @@ def test_a_refresh_seeds_afresh_and_keeps_keys_and_the_unknown_member(lakehouse)
     assert (unknown, kept, late[1]) == (("UNKNOWN", None, -1), early, at("1900-01-01"))
 
 
+def test_a_refresh_that_breaks_off_loses_no_row_and_reuses_no_key(lakehouse):
+    def counts():
+        specs = (PRODUCT_LOG.table, MASTER.findings_table)
+        return [lakehouse.appended(spec).read().count() for spec in specs]
+
+    first_deliveries(lakehouse)
+    update(lakehouse, PRODUCTS)
+    before, logged = versions(lakehouse, "product_key", *VERSION), counts()
+    start_over(lakehouse, PRODUCTS)
+    log_events(lakehouse, PRODUCT_LOG, MASTER)
+    with pytest.raises(RuntimeError, match="being rebuilt"):
+        update_dimension(lakehouse, DIM_PRODUCT)
+    add_unknown_member(lakehouse, DIM_PRODUCT)
+    assert (versions(lakehouse, "product_key", *VERSION)[1:], counts()) == (before, logged)
+
+    price(lakehouse, "2025-02-01", another="1")
+    update(lakehouse, PRODUCTS)
+    unknown, *kept, new = versions(lakehouse, "product_key", *VERSION)
+    assert (unknown[:2], kept, new[1]) == ((-1, "UNKNOWN"), before, "another")
+    assert counts() == [logged[0] + 1, logged[1]]
+
+
+def test_a_rebuild_lasts_until_an_entity_gets_a_new_event(lakehouse):
+    price(lakehouse, "2025-01-01", lamp="1", sofa="1")
+    price(lakehouse, "2025-02-01", lamp="666")
+    update(lakehouse, PRODUCTS)
+    rebuild_dimension(lakehouse, DIM_PRODUCT, loaded_before=date(2025, 2, 1))
+    files = stored_files(lakehouse)
+    update(lakehouse, PRODUCTS)
+    assert stored_files(lakehouse) == files
+
+    price(lakehouse, "2025-03-01", sofa="2")
+    update(lakehouse, PRODUCTS)
+    assert versions(lakehouse) == [
+        ("lamp", "1900-01-01", None, 1.0),
+        ("sofa", "1900-01-01", "2025-03-01", 1.0),
+        ("sofa", "2025-03-01", None, 2.0),
+    ]
+
+
 def test_the_integrity_check_finds_each_kind_of_fault(spark):
     spans = {
         "sound": [(1, 2), (2, None)],

@@ -4,9 +4,9 @@ from dataclasses import replace
 
 import pytest
 
-from tests.support import land, tuples, write_extract
+from tests.support import land, run_despite_crashes, stored_files, tuples, write_extract
 from tierline import cli
-from tierline.jobs.domains import OPERATIONS, PRODUCTS, SALES, refresh, update
+from tierline.jobs.domains import OPERATIONS, PRODUCTS, SALES, catch_up, refresh, update
 from tierline.jobs.upkeep import row_counts
 from tierline.plans.inventory import STOCK_REPORTS, STOCK_SNAPSHOT
 
@@ -53,7 +53,8 @@ def test_a_failed_dimension_stops_the_order_fact_but_no_other_domain(lakehouse):
     assert lakehouse.keyed(OPERATIONS.gold_table).version() is not None
 
 
-def test_the_command_line_carries_files_through_to_sql(spark, lakehouse, capsys):
+def test_the_command_line_carries_files_through_to_sql(spark, named_lakehouse, capsys):
+    lakehouse = named_lakehouse
     count_stock(lakehouse, "2025-01-01", 5)
     commands = ("load wms", "update operations", "compact all", "publish-views", "row-counts all")
     for command in commands:
@@ -64,6 +65,17 @@ def test_the_command_line_carries_files_through_to_sql(spark, lakehouse, capsys)
     assert tuples(findings, "_row_data:quantity_on_hand::string") == [("-1",)]
 
 
+def test_names_follow_every_run_even_one_that_stops_after_a_commit(spark, named_lakehouse):
+    for day, quantity in (("2025-01-01", 5), ("2025-01-02", 3)):
+        count_stock(named_lakehouse, day, quantity)
+        run_despite_crashes("after", catch_up, named_lakehouse, OPERATIONS)
+        assert tuples(spark.table(STOCK_SNAPSHOT.name), "total_quantity_on_hand") == [(quantity,)]
+    assert [spark.table(spec.name).count() for spec in OPERATIONS.tables] == [4, 2, 1, 1]
+    files = stored_files(named_lakehouse)
+    catch_up(named_lakehouse, OPERATIONS)
+    assert stored_files(named_lakehouse) == files
+
+
 def test_the_command_line_stores_a_query_result(spark, tmp_path):
     extract, output = write_extract(tmp_path, {}), str(tmp_path / "result")
     arguments = ["query", "dq_reconciliation", extract, "--output", output]

@@ -13,17 +13,25 @@ from tests.support import (
     stored_files,
     tuples,
 )
+from tierline import Checks, CurrentState, Feed, required
 from tierline.jobs import facts, upkeep
 from tierline.jobs.domains import PRODUCTS, SALES, start_over, update, update_accepted
 from tierline.jobs.sales import (
     DAILY_REVENUE,
     ORDER_CHANGES,
     merge_and_publish_changes,
+    replay_rejected_orders,
     track_daily_revenue,
 )
 from tierline.lakehouse import Lakehouse
 from tierline.plans.products import MASTER, PRICES
-from tierline.plans.sales import CURRENT_ORDERS, FACT_ORDERS, SAP_ORDERS, WEBSHOP_ORDERS
+from tierline.plans.sales import (
+    CURRENT_ORDERS,
+    DECIMAL_COMMA,
+    FACT_ORDERS,
+    SAP_ORDERS,
+    WEBSHOP_ORDERS,
+)
 from tierline.streaming import orders
 from tierline.streaming.silver import update_current_state
 
@@ -59,6 +67,7 @@ def test_the_fact_follows_corrections_and_late_versions_by_merging(either_spark,
     send(lakehouse, "2025-03-01", feed=SAP_ORDERS, corrected={})
     update(lakehouse, PRODUCTS, SALES)
     upkeep.compact(lakehouse, PRODUCTS, SALES)
+    first = fact.version()
     list_price(lakehouse, "2025-02-01", "2")
     send(lakehouse, "2025-03-02", corrected={"product_id": "sofa"}, early={"amount": "-1"})
     send(lakehouse, "2025-02-01", "2025-03-02", early={"amount": "99"})
@@ -71,7 +80,7 @@ def test_the_fact_follows_corrections_and_late_versions_by_merging(either_spark,
         ("webshop", "early", 10.0, at("1900-01-01")),
         ("webshop", "relinked", 10.0, at("2025-02-01")),
     ]
-    assert either_spark.read.parquet(fact.layout().patch).count() == 3
+    assert fact.changes_since(first).after.count() == 3
     assert_idle(lakehouse, lambda lakehouse: update(lakehouse, SALES))
 
     merged = tuples(fact.read().drop("_updated_at"))
@@ -108,6 +117,35 @@ def test_the_split_into_runs_does_not_change_silver(either_spark, tmp_path):
     assert_same_rows(rows_of(stored), rows_of(at_once))
 
 
+def test_a_late_row_loses_under_a_typed_key_however_it_is_spelled(either_spark, tmp_path):
+    types = dict(SAP_ORDERS.checks.types, order_id="int")
+    checks = Checks(types, reject=(required("missing_id", "order_id"),))
+    feed = Feed("sap", "orders", checks, ("order_id",), "_source_file_modified_at")
+    state = CurrentState("silver_trial.orders", "Orders by number.", feed)
+    lakehouse = Lakehouse(either_spark, str(tmp_path))
+    for day, order_id in (("02", "7"), ("03", "+7"), ("01", " 007")):
+        deliver(lakehouse, feed, [{"order_id": order_id, "status": day}], f"2025-03-{day}")
+        update_current_state(lakehouse, state)
+    assert tuples(lakehouse.keyed(state.table).read(), "order_id", "status") == [(7, "03")]
+
+
+def test_a_replay_recovers_what_now_passes_and_only_once(lakehouse):
+    comma = {"amount": "12,5"}
+    send(lakehouse, "2025-03-01", outdated=comma, corrected={}, twice_bad=comma | {"quantity": "0"})
+    send(lakehouse, "2025-03-02", outdated={}, corrected=comma, missing=comma)
+    update(lakehouse, SALES)
+    replay_rejected_orders(lakehouse, DECIMAL_COMMA)
+    update(lakehouse, SALES)
+
+    assert tuples(lakehouse.keyed(FACT_ORDERS).read(), "order_id", "amount", "_ingested_at") == [
+        ("corrected", 12.5, at("2025-03-02")),
+        ("missing", 12.5, at("2025-03-02")),
+        ("outdated", 10.0, at("2025-03-02")),
+    ]
+    assert lakehouse.appended(WEBSHOP_ORDERS.findings_table).read().count() == 4
+    assert_idle(lakehouse, lambda lakehouse: replay_rejected_orders(lakehouse, DECIMAL_COMMA))
+
+
 def test_an_order_older_than_an_unseeded_product_is_reported(lakehouse):
     list_price(lakehouse, "2025-04-01", "1")
     update(lakehouse, PRODUCTS)

@@ -1,14 +1,14 @@
-"""Hot keys, key filters, surrogate keys and ranks."""
+"""Hot keys, touched keys, surrogate keys and ranks."""
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import session_settings, tuples
+from tests.support import plan_of, session_settings, tuples
 from tierline.operators.running import rank_all
 from tierline.operators.skew import HOT_ROWS_SETTING, find_hot_keys, lookup_join
 from tierline.operators.surrogate_keys import assign_keys
-from tierline.operators.touched import KeyFilter
+from tierline.operators.touched import NAMED_KEYS, TouchedKeys
 
 ROWS = 30_000
 
@@ -39,14 +39,24 @@ def test_salting_does_not_change_a_join(large_spark, how):
     assert tuples(lookup_join(rows, lookup, "key", how)) == tuples(rows.join(lookup, "key", how))
 
 
-def test_key_filter_passes_the_whole_batch_and_little_else(spark):
-    table = spark.range(200_000).selectExpr("nullif(id, 0) AS id")
-    batch = table.where("id % 100 = 0 OR id IS NULL")
-    touched = KeyFilter(batch, ["id"])
-    passing = set(tuples(touched.passing(table)))
-    assert passing >= set(tuples(batch))
-    assert len(passing) < 2020
-    assert touched.failing(table).count() == 200_000 - len(passing)
+@pytest.mark.parametrize("size", [0, 1, NAMED_KEYS + 1, 500])
+@pytest.mark.parametrize(
+    "key",
+    ["id", r"concat(id, '\'é\\')", "timestampadd(MICROSECOND, id, TIMESTAMP_NTZ '2025-03-09')"],
+)
+def test_exactly_the_touched_keys_are_chosen(large_spark, key, size):
+    table = large_spark.range(3000).selectExpr("id", f"IF(id = 0, NULL, {key}) AS key")
+    batch = table.where(f"id % 3 = 0 AND id < {3 * size}")
+    touched = TouchedKeys(batch.union(batch), ["key"])
+    assert tuples(touched.rows_of(table)) == tuples(batch)
+    assert touched.other_rows_of(table).count() == 3000 - size
+
+
+def test_touched_keys_reach_the_scan(spark, tmp_path):
+    spark.range(100).write.parquet(str(tmp_path / "table"))
+    table = spark.read.parquet(str(tmp_path / "table"))
+    rows = TouchedKeys(spark.range(7, 9), ["id"]).rows_of(table)
+    assert "Or(EqualNullSafe(id,7),EqualNullSafe(id,8))" in plan_of(rows, "formatted")
 
 
 def test_only_missing_keys_are_issued_and_all_above_the_given_one(spark):

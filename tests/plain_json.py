@@ -5,6 +5,8 @@ from datetime import datetime
 
 from tierline.settings import Settings
 
+LOADED_LAST = datetime(2100, 1, 1)
+
 KINDS = {
     str: "string",
     bool: "boolean",
@@ -37,6 +39,25 @@ def members(line):
     return fields
 
 
+def elements(text):
+    """A valid list's elements as (value, text as written)."""
+    rest = text[1:].lstrip()
+    while rest not in ("", "]"):
+        value, end = json.JSONDecoder().raw_decode(rest)
+        yield value, rest[:end]
+        rest = rest[end:].lstrip()[1:].lstrip()
+
+
+def narrowest_type(values):
+    """The type of a field with these non-null values."""
+    kinds = {KINDS[type(value)] for value in values}
+    if len(kinds) != 1:
+        return "string"
+    number = "bigint" if all(map(is_bigint, values)) else "double"
+    (kind,) = kinds
+    return {"number": number, "object": "struct"}.get(kind, kind)
+
+
 def text_of(fields, name):
     """A field as text: a string's content, or any other value as written."""
     value, written = (fields or {}).get(name, (None, None))
@@ -74,7 +95,7 @@ def bronze_row(feed, line):
 
 def after_loading(tables, feeds):
     """The tables with the feeds' waiting lines added, as loaded after all other rows."""
-    late = {"_ingested_at": datetime(2100, 1, 1)}
+    late = {"_ingested_at": LOADED_LAST}
     return tables | {
         feed.name: tables[feed.name]
         + [bronze_row(feed, line) | late for line in waiting_lines(tables, folder_of(feed))]

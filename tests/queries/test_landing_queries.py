@@ -7,9 +7,11 @@ import pytest
 from tests.plain_json import (
     KINDS,
     bronze_row,
+    elements,
     folder_of,
     is_bigint,
     members,
+    narrowest_type,
     text_of,
     waiting_lines,
 )
@@ -109,19 +111,11 @@ def test_inferred_types_are_the_narrowest_that_fit(result, tables):
         for name, (value, _) in (line["fields"] or {}).items():
             seen[folder, name].append((value, line["arrived_at"]))
 
-    def data_type(values):
-        kinds = {KINDS[type(value)] for value in values}
-        if len(kinds) != 1:
-            return "string"
-        number = "bigint" if all(map(is_bigint, values)) else "double"
-        (kind,) = kinds
-        return {"number": number, "object": "struct"}.get(kind, kind)
-
     expected = [
         {
             "folder": folder,
             "field_name": name,
-            "data_type": data_type([value for value, _ in uses if value is not None]),
+            "data_type": narrowest_type([value for value, _ in uses if value is not None]),
             "filled_lines": sum(value is not None for value, _ in uses),
             "first_arrived_at": min(arrival for _, arrival in uses),
         }
@@ -152,3 +146,41 @@ def test_every_misfit_is_rescued(result, tables):
         if value is not None and not fits(name, value)
     ]
     assert_same_rows(result, expected)
+
+
+def described_fields(path, uses):
+    """The rows for a pointer and all below it, from its values with their texts."""
+    filled = [(value, text) for value, text in uses if value is not None]
+    kind, below = narrowest_type([value for value, _ in filled]), defaultdict(list)
+    texts = (value if type(value) is str else text for value, text in filled)
+    is_number = kind in ("bigint", "double")
+    yield {
+        "field_path": path,
+        "data_type": kind,
+        "value_count": len(filled),
+        "number_sum": sum(float(value) for value, _ in filled) if is_number else None,
+        "text_length": sum(map(len, texts)) if kind == "string" else None,
+    }
+    for _, text in filled if kind in ("array", "struct") else []:
+        parts = members(text).items() if kind == "struct" else (("*", e) for e in elements(text))
+        for name, use in parts:
+            below[name.replace("~", "~0").replace("/", "~1")].append(use)
+    for step, inner in below.items():
+        yield from described_fields(f"{path}/{step}", inner)
+
+
+@pytest.mark.parametrize("query", [bronze.bronze_schema_evolution])
+def test_types_widen_between_runs_and_no_value_is_lost(result, tables):
+    archive = {f"landing_{part}": tables[f"customer_drop_{part}"] for part in ("files", "lines")}
+    objects = defaultdict(list)
+    for line in waiting_lines(archive):
+        folder = line["file_path"][: line["file_path"].rfind("/") + 1]
+        for run_no in (1, 2) if line["arrived_at"] < at("2026-01-16") else (2,):
+            objects[run_no, folder].append((line["fields"], line["line_text"]))
+    expected = [
+        {"run_no": run_no, "folder": folder} | row
+        for (run_no, folder), uses in objects.items()
+        for row in described_fields("", uses)
+        if row["field_path"]
+    ]
+    assert_same_rows(result, expected)

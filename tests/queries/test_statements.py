@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from tests.plain_json import after_loading
+from tests.plain_json import LOADED_LAST, after_loading
 from tests.support import assert_same_rows, at, run_sql
 from tierline.jobs.domains import CUSTOMERS, FEEDS, OPERATIONS, PRODUCTS, SALES
 from tierline.queries import bronze, customers, gold, inventory, quality, runs, sales, silver
@@ -24,6 +24,8 @@ FULLY_STATED = [
     silver.customer_events_daily_replay,
     silver.stream_dedup_score_events,
     silver.stream_orders_priced,
+    silver.rejected_orders_replay,
+    silver.silver_purchase_orders,
     gold.fact_inventory_snapshot,
     gold.score_history_late_repair,
     gold.fact_key_repair,
@@ -112,6 +114,23 @@ def test_fact_has_the_stated_links_with_one_key_per_version(result, expected):
         assert len(matched) == len({link[1:] for link in matched})
 
 
+@pytest.mark.parametrize("query", [runs.trigger_fact_on_dimension_change])
+def test_a_key_of_the_fact_changes_exactly_when_its_version_does(result, expected):
+    old_keys = [f"old_{name}" for name in SURROGATE_KEYS]
+    assert_same_rows(without(result, *SURROGATE_KEYS, *old_keys), expected)
+    for row in result:
+        for entity in ("customer", "product"):
+            key, start = f"{entity}_key", f"{entity}_start_at"
+            assert (row[key] == row[f"old_{key}"]) == (row[start] == row[f"old_{start}"])
+            assert (row[key] is None) == (row[start] is None)
+
+
+@pytest.mark.parametrize("query", [runs.trigger_landing_to_gold])
+def test_one_report_over_names_shows_each_runs_data(result, tables):
+    report = statement("trigger_landing_to_gold", f"'{LOADED_LAST}'")
+    assert_same_rows(result, run_sql(after_loading(tables, FEEDS), report))
+
+
 @pytest.mark.parametrize("query", [gold.fact_unknown_members])
 def test_exactly_the_unmatched_orders_point_at_unknown_members(result, expected, tables):
     assert_same_rows(without(result, *SURROGATE_KEYS), expected)

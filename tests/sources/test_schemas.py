@@ -11,11 +11,11 @@ from tierline.functions.json_text import cut_fields
 from tierline.sources.schemas import (
     CORRUPT,
     FIELD_TYPES,
-    MAX_COLUMNS,
     RESCUED,
     SchemaStore,
     apply_schema,
-    unknown_fields,
+    column_names,
+    rescued_fields,
 )
 
 SCHEMA = dict(zip("abcdefgh", FIELD_TYPES))
@@ -90,17 +90,23 @@ def test_wide_schemas_stay_small_enough_for_the_jit_compiler(spark):
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen")))) < 8000
 
 
-def test_only_fields_that_can_be_columns_are_proposed(spark):
-    lines = ['{"id":1,"n":1,"x":1}', '{"n":2.5,"x":"1","ID":1,"_source_file":1,"a b":1}', '{"y":']
-    found = unknown_fields(frame_of(spark, "line string", zip(lines)), {"id": "string"})
-    assert sorted(found) == [("n", "double"), ("x", "string")]
+def test_every_undeclared_field_is_proposed_with_its_narrowest_type(spark):
+    lines = ['{"id":1,"n":1,"x":1}', '{"n":2.5,"x":"1","ID":1,"a b":[],"z":null}', '{"y":']
+    rows = apply_schema(frame_of(spark, "line string", zip(lines)), {"id": "string"})
+    expected = {"ID": "bigint", "a b": "array", "n": "double", "x": "string"}
+    assert dict(rescued_fields(rows)) == expected
 
 
-def test_a_stored_schema_only_gains_fields_and_only_so_many(spark, tmp_path):
-    def store():
-        return SchemaStore(spark, str(tmp_path), {"id": "string"})
+def test_names_that_spark_cannot_tell_apart_get_a_suffix():
+    names = column_names(["ship-to", "ID", "id_2", "Id", ""], taken=["id"])
+    assert list(names.values()) == ["ship-to", "ID_2", "id_2_2", "Id_3", "_2"]
 
-    store().extend([("n", "bigint"), ("N", "bigint")])
-    assert store().extend([("n", "string"), ("id", "bigint")]) == {"id": "string", "n": "bigint"}
-    store().extend((f"field_{number}", "string") for number in range(2 * MAX_COLUMNS))
-    assert len(store().read()) == MAX_COLUMNS
+
+def test_a_stored_schema_gains_any_number_of_fields_and_only_widens(spark, tmp_path):
+    def extend(fields):
+        return SchemaStore(spark, str(tmp_path), {"id": "string"}).extend(fields)
+
+    assert extend([("n", "bigint"), ("id", "bigint")]) == {"n": "bigint"}
+    seen = ["double", "bigint", "boolean", "bigint"]
+    assert [extend([("n", kind)])["n"] for kind in seen] == ["double"] * 2 + ["string"] * 2
+    assert len(extend((f"field_{number}", "string") for number in range(2000))) == 2001

@@ -1,10 +1,12 @@
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from tests.support import frame_of, session_settings, tuples
-from tierline.jobs.catalog import publish_views
+from tests.support import frame_of, plan_of, session_settings, tuples
+from tierline.jobs.catalog import publish_views, withdraw_views
 from tierline.lakehouse import Lakehouse
 from tierline.sources.tables import Batch, TableSpec
 
@@ -12,6 +14,7 @@ COLUMNS = {"id": "int", "value": "string"}
 LOG = TableSpec("silver_trial.log", "It's a log.", COLUMNS)
 GROWING = TableSpec("bronze_trial.growing", "It gains columns.", COLUMNS, evolving=True)
 STATE = TableSpec("gold_trial.state", "One row per id.", COLUMNS, keys=("id",))
+UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture
@@ -25,6 +28,15 @@ def changes(rows):
     return lambda *pairs: rows(*pairs).selectExpr("*", "value IS NULL AS _deleted")
 
 
+@pytest.fixture
+def in_files(large_spark, tmp_path):
+    """A keyed table of eight files, in a session without broadcasts."""
+    table = Lakehouse(large_spark, str(tmp_path)).keyed(STATE)
+    with session_settings(large_spark, UNCOALESCED):
+        table.replace(large_spark.range(1000).selectExpr("id", "'first' AS value"))
+    return table
+
+
 def test_each_flow_appends_each_batch_once(lakehouse, rows):
     table = lakehouse.appended(LOG)
     assert table.read().dtypes == list(COLUMNS.items())
@@ -74,51 +86,79 @@ def test_a_table_stays_readable_while_it_starts_over(lakehouse, rows):
     table.merge(rows((1, "old")), Batch("one", 0))
     earlier = table.read()
     table.start_over()
-    assert tuples(lakehouse.keyed(STATE).read()) == [(1, "old")]
-    table.merge(rows((2, "new")), Batch("one", 0))
+    table.merge(rows((3, "meanwhile")))
+    assert tuples(lakehouse.keyed(STATE).read()) == [(1, "old"), (3, "meanwhile")]
+    table.replace(rows((2, "new")), Batch("one", 0))
     assert tuples(table.read()) == [(2, "new")]
     assert tuples(earlier) == [(1, "old")]
 
 
-def test_merges_equal_updates_of_a_dictionary_and_report_their_changes(lakehouse, rows, changes):
-    dice, table = random.Random(5), lakehouse.keyed(STATE)
-    expected = dict.fromkeys(range(20), "first")
-    table.replace(rows(*expected.items()).coalesce(1))
-    for number in range(6):
-        step = {key: dice.choice([None, str(number)]) for key in dice.sample(range(30), 8)}
-        expected, before = expected | step, table.version()
-        table.merge(changes(*step.items()).coalesce(1), Batch("one", number))
-        table.merge(changes((0, "replayed")), Batch("one", number))
-        assert tuples(table.read()) == sorted(item for item in expected.items() if item[1])
-        assert tuples(table.changes_since(before)) == tuples(changes(*step.items()))
-    assert len(table.commits()) > 7, "the patches should have been compacted on the way"
-
+def test_a_log_that_starts_over_shows_its_old_rows_until_it_is_whole(lakehouse, rows):
+    table = lakehouse.appended(LOG)
+    table.append(rows((1, "old")), Batch("one", 0))
+    table.start_over()
+    table.append(rows((2, "new")), Batch("one", 0))
+    assert (tuples(lakehouse.appended(LOG).read()), table.obsolete_folders()) == ([(1, "old")], [])
+    table.declare_whole()
+    assert tuples(lakehouse.appended(LOG).read()) == [(2, "new")]
+
+
+def test_merges_equal_updates_of_a_dictionary_and_report_their_changes(in_files, changes):
+    dice, expected = random.Random(5), dict.fromkeys(range(1000), "first")
+    for number in range(5):
+        step = {key: dice.choice([None, str(number)]) for key in dice.sample(range(1200), 4)}
+        old, before = set(expected.items()), in_files.version()
+        expected = {key: value for key, value in (expected | step).items() if value}
+        in_files.merge(changes(*step.items()), Batch("one", number))
+        in_files.merge(changes((0, "replayed")), Batch("one", number))
+        new = set(expected.items())
+        assert tuples(in_files.read()) == sorted(new)
+        gone, come = map(tuples, in_files.changes_since(before))
+        assert (gone, come) == (sorted(old - new), sorted(new - old))
+
+
+def test_a_merge_writes_only_the_touched_file_and_a_read_is_a_plain_scan(in_files, changes):
+    before = set(in_files.paths())
+    in_files.merge(changes((1, "a"), (2, None)))
+    assert len(before) == 8 and len(before - set(in_files.paths())) == 1
+    assert "Exchange" not in plan_of(in_files.read()) and "Join" not in plan_of(in_files.read())
+    version = in_files.version()
+    in_files.merge(changes())
+    assert in_files.version() == version
+
+
+def test_a_row_can_move_to_another_range(large_spark, tmp_path, rows):
+    table = Lakehouse(large_spark, str(tmp_path)).keyed(replace(STATE, cluster_by=("value",)))
+    table.replace(rows((1, "a"), (2, None)))
+    table.merge(rows((3, "z")))
+    table.merge(rows((2, "z")), moved_from=rows((2, None)))
+    assert tuples(table.read()) == [(1, "a"), (2, "z"), (3, "z")]
+
+
+def test_no_number_is_issued_twice_though_its_row_is_gone(lakehouse, rows, changes):
+    table = lakehouse.keyed(replace(STATE, columns=COLUMNS | {"id": "bigint"}, numbered=True))
+    table.replace(rows((None, "a")))
+    table.merge(changes((1, None)))
+    table.merge(rows((None, "b")))
+    table.start_over()
+    table.replace(rows((None, "c")))
+    assert tuples(table.read()) == [(3, "c")]
 
-def test_a_merge_writes_only_the_change(spark, lakehouse, changes):
-    table = lakehouse.keyed(STATE)
-    table.replace(spark.range(10_000).selectExpr("id", "md5(string(id)) AS value"))
-    first = table.version()
-    table.merge(changes((1, "a")))
-    table.merge(changes((2, None)))
-    assert spark.read.parquet(table.layout().patch).count() == 2
-    assert tuples(table.changes_since(first)) == [(1, "a", False), (2, None, True)]
 
+def test_compaction_sorts_rows_into_files_and_is_no_change(in_files, changes):
+    behind = in_files.version()
+    in_files.merge(changes((1, None), (2000, "new")), colour="blue")
+    rows, up_to_date = tuples(in_files.read()), in_files.version()
+    with session_settings(in_files.spark, UNCOALESCED):
+        in_files.compact()
 
-def test_compaction_sorts_rows_into_files_and_is_no_change(spark, lakehouse, changes):
-    table = lakehouse.keyed(STATE)
-    table.replace(spark.range(1000).selectExpr("id", "'x' AS value").repartition(4))
-    behind = table.version()
-    table.merge(changes((1, None)), colour="blue")
-    rows, up_to_date = tuples(table.read()), table.version()
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        table.compact()
-
-    assert (tuples(table.read()), table.notes()["colour"]) == (rows, "blue")
-    files = table.read().groupBy("_metadata.file_name").agg({"id": "collect_list"})
+    assert (tuples(in_files.read()), in_files.notes()["colour"]) == (rows, "blue")
+    files = in_files.read().groupBy("_metadata.file_name").agg({"id": "collect_list"})
     ids = [ids for _, ids in tuples(files)]
     assert len(ids) > 1 and sum(ids, []) == [key for key, _ in rows]
-    assert table.changes_since(up_to_date).isEmpty()
-    assert table.changes_since(behind) is None
+    assert [*map(tuples, in_files.changes_since(up_to_date))] == [[], []]
+    assert [*map(tuples, in_files.changes_since(behind))] == [[(1, "first")], [(2000, "new")]]
+    assert not in_files.was_replaced_after(behind) and in_files.was_replaced_after(None)
 
 
 def test_obsolete_folders_spare_what_recent_versions_need(lakehouse, rows):
@@ -127,9 +167,9 @@ def test_obsolete_folders_spare_what_recent_versions_need(lakehouse, rows):
     table.start_over()
     assert table.obsolete_folders() == []
     table.replace(rows((0, "replaced")))
-    table.replace(rows(*((key, str(key) * 9) for key in range(2000))))
-    for key in range(4):
-        table.merge(rows((key, "merged")))
+    table.replace(rows((1, "stays")))
+    for number in range(4):
+        table.merge(rows((2, str(number))))
     names = [Path(folder).name for folder in table.obsolete_folders()]
     assert names == ["generation-0001", "version-0000000001", "version-0000000003"]
 
@@ -140,14 +180,24 @@ def test_views_show_the_tables_under_their_names(spark, tmp_path, rows, changes)
     lakehouse = Lakehouse(spark, str(tmp_path / "lakehouse"), adopted=adopted)
     growing, state = lakehouse.appended(GROWING), lakehouse.keyed(STATE)
     growing.append(rows((1, "a")), Batch("one", 0))
-    growing.append(rows((2, "b")).selectExpr("*", "true AS extra"), Batch("one", 1))
     state.replace(rows((1, "a"), (2, "b"), (3, "c")))
-    state.merge(changes((1, None), (2, "changed"), (4, "new")))
-    lakehouse.appended(LOG).note("one", rows="none yet")
+    publish_views(lakehouse, [GROWING, STATE])
 
-    publish_views(lakehouse, [LOG, GROWING, STATE])
+    growing.append(rows((2, "b")).selectExpr("*", "true AS extra"), Batch("one", 1))
+    state.merge(changes((1, None), (2, "changed")))
+    Lakehouse(spark, lakehouse.root).keyed(STATE).merge(changes((4, "by another job")))
+    lakehouse.appended(LOG).note("one", rows="none yet")
     for spec in (LOG, GROWING, STATE):
         view, table = spark.table(spec.name), lakehouse.table(spec).read()
         assert (view.dtypes, tuples(view)) == (table.dtypes, tuples(table))
         assert spark.catalog.getTable(spec.name).description == spec.comment
+    assert spark.table(STATE.name).count() == 3
     assert ("quality", "gold") in tuples(spark.sql(f"SHOW TBLPROPERTIES {STATE.name}"))
+
+    stranger = Lakehouse(spark, str(tmp_path / "stranger"))
+    with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
+        publish_views(stranger, [STATE])
+    withdraw_views(stranger, [STATE])
+    assert spark.catalog.tableExists(STATE.name)
+    withdraw_views(lakehouse, [STATE])
+    assert not spark.catalog.tableExists(STATE.name)

@@ -18,20 +18,33 @@ from pyspark.sql.types import StructType
 
 from tierline.functions.sql import schema_text
 from tierline.jobs.domains import FEEDS
+from tierline.plans.purchasing import PURCHASE_ORDERS
 from tierline.sources.files import FileSystem
 from tierline.sources.tables import Batch
 
 CRASH = "crashed on purpose"
-ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp_ntz": pa.timestamp("us")}
+ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+FILES = {
+    "file_id": "bigint",
+    "file_path": "string",
+    "modified_at": "timestamp_ntz",
+    "arrived_at": "timestamp_ntz",
+}
+LINES = {"line_id": "bigint", "file_id": "bigint", "line_text": "string"}
 TABLES = {feed.name: feed.bronze.columns for feed in FEEDS} | {
-    "landing_files": {
-        "file_id": "bigint",
-        "file_path": "string",
-        "modified_at": "timestamp_ntz",
-        "arrived_at": "timestamp_ntz",
-    },
-    "landing_lines": {"line_id": "bigint", "file_id": "bigint", "line_text": "string"},
+    "landing_files": FILES,
+    "landing_lines": LINES,
+    "customer_drop_files": FILES,
+    "customer_drop_lines": LINES,
     "calling_codes": {"country": "string", "calling_code": "string"},
+    "purchase_order_changes": {**PURCHASE_ORDERS.bronze.columns, "captured_at": "timestamp_ntz"},
 }
 
 
@@ -168,6 +181,20 @@ def plan_of(frame, mode="simple"):
     return printed.getvalue()
 
 
+def rows_read(spark, job):
+    """Run a job and count the rows that its tasks read from files."""
+    context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
+    first = context.dagScheduler().nextStageId()
+    job()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = gateway.new_array(gateway.jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+    total = 0
+    while stages.hasNext() and (stage := stages.next()).stageId() >= first:
+        total += stage.inputRecords()
+    return total
+
+
 def stored_files(lakehouse):
     """Every data file below a lakehouse's root."""
     return sorted(Path(lakehouse.root).rglob("*.parquet"))

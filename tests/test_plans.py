@@ -6,8 +6,9 @@ import pytest
 
 from tests.support import plan_of, session_settings
 from tierline.operators.skew import HOT_ROWS_SETTING
-from tierline.plans.customers import CREDIT_SCORES, SCORE_HISTORY, SCORE_LOG
+from tierline.plans.customers import CREDIT_SCORES, CUSTOMER_LOG, SCORE_HISTORY, SCORE_LOG
 from tierline.queries import bronze, customers, inventory, quality, sales, silver
+from tierline.queries.extract import Extract
 from tierline.reports.quality import feed_lateness
 
 ROWS = 90_000
@@ -37,7 +38,7 @@ SHUFFLES = {
 
 @pytest.fixture(scope="module")
 def session(spark):
-    """No table is small, but it takes thousands of rows to make a key hot."""
+    """Nothing is broadcast, but it takes thousands of rows to make a key hot."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "16")
@@ -75,6 +76,14 @@ def test_the_latest_row_is_picked_before_the_shuffle_too(session, data_dir):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", plan)
 
 
+def test_lenders_are_reduced_to_a_row_per_key_before_their_one_shuffle(session, data_dir):
+    lenders = Extract(session, str(data_dir / "sf0.001")).bronze(CUSTOMER_LOG.feeds)
+    plan = plan_of(CUSTOMER_LOG.events_of(CREDIT_SCORES, lenders.pop(CREDIT_SCORES), lenders))
+    assert len(re.findall(r"\bExchange ", plan)) <= 3
+    own_side, lent_side = re.split(r"Exchange .*\n.*partial_max", plan)
+    assert (own_side.count("FileScan"), lent_side.count("FileScan")) == (1, 2)
+
+
 def fullest_partition(frame):
     """Run a frame, and estimate the most rows that any of its shuffles sent to one partition."""
 

@@ -6,6 +6,7 @@ from tierline.plans.current_state import CurrentState
 from tierline.plans.dimension import Dimension
 from tierline.plans.event_log import EventLog
 from tierline.plans.feed import Feed
+from tierline.plans.replica import Replica
 from tierline.session import build_session
 from tierline.settings import Settings
 
@@ -16,6 +17,7 @@ __all__ = [
     "EventLog",
     "Feed",
     "Lakehouse",
+    "Replica",
     "Rule",
     "Settings",
     "build_session",

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierline.jobs import catalog, database, domains, facts, sales, upkeep
+from tierline.jobs import catalog, database, domains, drop_folders, facts, sales, upkeep
 from tierline.lakehouse import Lakehouse
 from tierline.queries.listing import all_queries
 from tierline.session import build_session
@@ -26,6 +26,7 @@ LOAD_JOBS = {
 # Jobs that take the lakehouse and any number of domains.
 DOMAIN_JOBS = {
     "update": domains.update,
+    "catch-up": domains.catch_up,
     "refresh": domains.refresh,
     "row-counts": upkeep.row_counts,
     "compact": upkeep.compact,
@@ -36,12 +37,16 @@ DOMAIN_JOBS = {
 PLAIN_JOBS = {
     "publish-views": catalog.publish_views,
     "load-customer-drop": bronze.load_customer_drop,
+    "load-drop-folders": drop_folders.load_drop_folders,
+    "describe-drop-folders": drop_folders.describe_drop_folders,
     "check-dimensions": upkeep.check_dimensions,
     "unmatched-ids": upkeep.list_unmatched_ids,
     "rebuild-dimensions": facts.rebuild_order_dimensions,
     "use-unknown-members": facts.use_unknown_members,
     "repair-order-fact": facts.repair_order_fact,
     "publish-order-changes": sales.merge_and_publish_changes,
+    "replay-rejected-orders": sales.replay_rejected_orders,
+    "update-purchase-orders": database.update_purchase_orders,
     "track-daily-revenue": sales.track_daily_revenue,
     "track-arrivals": orders.track_arrivals,
     "monitor-findings": orders.monitor_findings,

@@ -16,9 +16,6 @@ from pyspark.sql import DataFrame
 
 from tierline.functions.sql import compute_once, literal, with_columns
 
-# An object that nests deeper than this counts as corrupt, which keeps its text whole.
-MAX_NESTING = 64
-
 
 def _separated(item: str) -> str:
     return rf" *+(?:{item} *+(?:, *+{item} *+)*+)?"
@@ -34,15 +31,17 @@ STRING_ARRAY = rf"\[{_separated(STRING)}\]"
 FLAT_ARRAY = rf"\[{_separated(SCALAR)}\]"
 FLAT_OBJECT = rf"\{{{_separated(f'{STRING} *+: *+{SCALAR}')}\}}"
 
-# Where a value ends, in an object that Spark's parser has accepted.
 SPACE = r"[ \t\r\n]*+"
-NESTED = (
-    rf'[\[{{](?:[^"\x27\[\]{{}}]++|{STRING}|' * MAX_NESTING + "(?!)" + r")*+[\]}]" * MAX_NESTING
-)
-MEMBER = (
-    rf"\G(?:,|^{SPACE}\{{){SPACE}{STRING}{SPACE}:{SPACE}"
-    rf"({STRING}|[-+.\w]++|{NESTED}){SPACE}(?=,|\}}{SPACE}\z)"
+NAME = f"{SPACE}{STRING}{SPACE}:{SPACE}"
+
+# In an object that Spark's parser has accepted: a field with no value nested in a nested value, and
+# the text up to and including the next comma or bracket outside of strings.
+FLAT_MEMBER = (
+    rf"\G(?:,|^{SPACE}\{{){NAME}"
+    rf"({STRING}|[-+.\w]++|{FLAT_ARRAY}|{FLAT_OBJECT}){SPACE}(?=,|\}}{SPACE}\z)"
 )
+STRETCH = rf'\G(?:[^"\x27\[\]{{}},]++|{STRING})*+[\[\]{{}},]'
+
 EMPTY_OBJECT = rf"^{SPACE}\{{{SPACE}\}}{SPACE}\z"
 ONLY_STRINGS = rf"^\[(?:{SPACE}{STRING}{SPACE},?)*+{SPACE}\]\z"
 
@@ -65,18 +64,42 @@ def with_members(frame: DataFrame, text: str) -> DataFrame:
     ``_names`` is null unless the text is exactly one object. Both arrays run backwards, so that a
     search finds the last of two fields with the same name.
     """
-    split = compute_once(
+    flat = compute_once(
         frame,
         {
             "_names": f"reverse(json_object_keys({text}))",
-            "_values": f"reverse(regexp_extract_all({text}, r'{MEMBER}', 1))",
+            "_values": f"regexp_extract_all({text}, r'{FLAT_MEMBER}', 1)",
         },
     )
+    values = f"reverse(IF(size(_values) < size(_names), {_nested_values(text)}, _values))"
+    split = compute_once(flat, {"_values": values})
     is_empty = f"{text} RLIKE r'{EMPTY_OBJECT}'"
     is_whole = f"size(_names) = size(_values) AND (size(_names) > 0 OR {is_empty})"
     return with_columns(split, {"_names": f"CASE WHEN {is_whole} THEN _names END"})
 
 
+def _nested_values(text: str) -> str:
+    """The values of an object, however deep they nest; null if anything follows the object.
+
+    One walk over the commas and brackets notes where those of the outermost level lie.
+    """
+    step = "IF(endswith(_part, ','), 0, IF(endswith(_part, '[') OR endswith(_part, '{'), 1, -1))"
+    end = "_walk.end + octet_length(_part)"
+    is_cut = f"_walk.depth = 0 OR _walk.depth = 1 AND {step} < 1"
+    field = f"string(substr(binary({text}), _walk.cuts[_no] + 1, _cut - _walk.cuts[_no] - 1))"
+    length = rf"octet_length(trim(TRAILING ' \t\r\n' FROM {text}))"
+    return rf"""aggregate(
+        regexp_extract_all({text}, r'{STRETCH}', 0),
+        struct(0 AS depth, 0 AS end, CAST(array() AS array<int>) AS cuts),
+        (_walk, _part) -> struct(
+            IF(_walk.depth + {step} > 0, _walk.depth + {step}, NULL) AS depth,
+            {end} AS end,
+            IF({is_cut}, concat(_walk.cuts, array({end})), _walk.cuts) AS cuts),
+        _walk -> CASE WHEN _walk.depth IS NULL AND array_max(_walk.cuts) = {length} THEN transform(
+            slice(_walk.cuts, 2, size(_walk.cuts)),
+            (_cut, _no) -> btrim(regexp_replace({field}, r'^{NAME}', ''), ' \t\r\n')) END)"""
+
+
 def member(name: str) -> str:
     """After :func:`with_members`, the value of the field that the SQL ``name`` names, if any."""
     return f"get(_values, CAST(array_position(_names, {name}) AS INT) - 1)"

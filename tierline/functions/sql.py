@@ -4,6 +4,7 @@ from collections.abc import Container, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 
 def quoted(name: str) -> str:
@@ -46,6 +47,11 @@ def schema_text(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
 
 
+def column_types(frame: DataFrame) -> dict[str, str]:
+    """The SQL type of each column. Unlike ``dtypes``, this quotes the names of nested fields."""
+    return {field.name: _sql_type(field.dataType) for field in frame.schema}
+
+
 def union_all(frames: Iterable[DataFrame], *, pad: bool = False) -> DataFrame:
     """Stack frames by column name; with ``pad``, a column that a frame lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=pad), frames)
@@ -68,6 +74,14 @@ def compute_once(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     return frame.selectExpr(_all_but(frame, expressions), computed)
 
 
+def _sql_type(kind: DataType) -> str:
+    if isinstance(kind, ArrayType):
+        return f"array<{_sql_type(kind.elementType)}>"
+    if isinstance(kind, StructType):
+        return f"struct<{schema_text({field.name: _sql_type(field.dataType) for field in kind})}>"
+    return kind.simpleString()
+
+
 def _all_but(frame: DataFrame, names: Container[str]) -> str:
     replaced = [name for name in frame.columns if name in names]
     return f"* EXCEPT ({listed(replaced)})" if replaced else "*"

@@ -1,7 +1,8 @@
-"""The business domains and the three jobs that keep them current.
+"""The business domains and the jobs that keep them current.
 
 * :func:`load_source` runs when files arrive, for one source system only.
 * :func:`update` runs when Bronze has grown and carries the new rows through Silver and Gold.
+* :func:`catch_up` does both in one, and keeps every table current under its name in SQL.
 * :func:`refresh` loads the files and rebuilds Silver and Gold, for backfills and recovery.
 
 A stage starts only when the stages before it have succeeded.
@@ -119,6 +120,8 @@ def update_findings(lakehouse: Lakehouse, feeds: Sequence[Feed]) -> None:
 def update_accepted(lakehouse: Lakehouse, domain: Domain) -> None:
     """Carry a domain's new accepted Bronze rows into Silver; findings keep their own progress."""
     run_together(lakehouse.spark, [partial(domain.silver_flow, lakehouse, f) for f in domain.feeds])
+    for log in (spec for spec in domain.silver_tables if not spec.keys):
+        lakehouse.appended(log).declare_whole()
 
 
 def update_silver(lakehouse: Lakehouse, domain: Domain) -> None:
@@ -137,8 +140,19 @@ def update(lakehouse: Lakehouse, *domains: Domain) -> None:
     _through_gold(lakehouse, domains, update_silver)
 
 
+def catch_up(lakehouse: Lakehouse, *domains: Domain) -> None:
+    """Load each domain's new files and carry them to Gold, where SQL finds them by table name."""
+
+    def load_into_silver(lakehouse: Lakehouse, domain: Domain) -> None:
+        load_feeds(lakehouse, domain.feeds)
+        update_silver(lakehouse, domain)
+
+    lakehouse.keep_names()
+    _through_gold(lakehouse, domains, load_into_silver)
+
+
 def start_over(lakehouse: Lakehouse, domain: Domain) -> None:
-    """Make the next update rebuild the domain from Bronze. Gold stays readable meanwhile."""
+    """Make the next update rebuild the domain from Bronze. Its tables stay readable meanwhile."""
     for spec in reversed(domain.derived_tables):
         lakehouse.table(spec).start_over()
 
@@ -168,3 +182,5 @@ def _through_gold(
     for domain in domains:
         if domain.needs:
             domain.gold_step(lakehouse)
+    # An earlier run may have stopped between a commit and the change of its view.
+    lakehouse.point_names(spec for domain in domains for spec in domain.tables)

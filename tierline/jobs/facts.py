@@ -1,7 +1,6 @@
 """The Gold facts. Each notes the versions of its inputs, so a run without news writes nothing."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame
 from tierline.functions.sql import listed, literal, union_all
 from tierline.functions.times import date_literal
 from tierline.lakehouse import Lakehouse
-from tierline.operators.touched import KeyFilter
+from tierline.operators.touched import TouchedKeys
 from tierline.plans.dimension import Dimension
 from tierline.plans.inventory import STOCK, STOCK_SNAPSHOT, stock_snapshot
 from tierline.plans.sales import (
@@ -23,18 +22,14 @@ from tierline.plans.sales import (
     link_orders,
     point_at_unknown_members,
 )
-from tierline.session import run_together
+from tierline.session import Scratch, materialize, run_together
+from tierline.sources.tables import Changes
 from tierline.streaming.flow import stamped
 from tierline.streaming.gold import add_unknown_member, rebuild_dimension
 
 FACT_INPUTS = tuple(source.table for source in (*CURRENT_ORDERS.values(), *ORDER_DIMENSIONS))
-
-# A repair leaves the former links in the fact's files, where ordinary readers do not look.
+OWN_COLUMNS = (*ORDER_KEY, *ORDER_VALUES, "_ingested_at")
 FORMER_STARTS = {dimension: f"_former_{dimension.start_column}" for dimension in ORDER_DIMENSIONS}
-REPAIRED_FACT = replace(
-    FACT_ORDERS,
-    columns={**FACT_ORDERS.columns, **dict.fromkeys(FORMER_STARTS.values(), "timestamp_ntz")},
-)
 
 
 def current_orders(lakehouse: Lakehouse) -> DataFrame:
@@ -42,6 +37,18 @@ def current_orders(lakehouse: Lakehouse) -> DataFrame:
     return both_channels(lambda feed: lakehouse.keyed(CURRENT_ORDERS[feed].table).read())
 
 
+def order_changes(lakehouse: Lakehouse, seen: Mapping[str, str | None]) -> Changes:
+    """How the Silver orders of both channels differ from the ``seen`` versions, by table name."""
+    changes = {
+        feed: lakehouse.keyed(state.table).changes_since(seen[state.name])
+        for feed, state in CURRENT_ORDERS.items()
+    }
+    return Changes(
+        both_channels(lambda feed: changes[feed].before),
+        both_channels(lambda feed: changes[feed].after),
+    )
+
+
 def order_dimensions(lakehouse: Lakehouse) -> dict[Dimension, DataFrame]:
     """The stored versions of both dimensions of the order fact."""
     return {dimension: lakehouse.keyed(dimension.table).read() for dimension in ORDER_DIMENSIONS}
@@ -73,20 +80,17 @@ def refresh_order_fact(lakehouse: Lakehouse) -> None:
     versions = {name: table.version() for name, table in inputs.items()}
     notes = {"built_from": versions, "unknown_members": _has_unknown_members(lakehouse)}
 
-    last = fact.notes()
-    if fact.commits() and last.get("unknown_members") == notes["unknown_members"]:
-        seen = last["built_from"]
-        changes = {
-            name: table.changes_since(seen[name])
-            for name, table in inputs.items()
-            if seen[name] != versions[name]
-        }
-        if not changes:
-            return
-        if None not in changes.values():
-            fact.merge(stamped(_fact_changes(lakehouse, seen, changes)), **notes)
-            return
-    fact.replace(stamped(_linked(lakehouse, current_orders(lakehouse))), **notes)
+    last = fact.notes() if fact.commits() else {}
+    seen = last.get("built_from", {})
+    if last.get("unknown_members") != notes["unknown_members"] or any(
+        table.was_replaced_after(seen[name]) for name, table in inputs.items()
+    ):
+        fact.replace(stamped(_linked(lakehouse, current_orders(lakehouse))), **notes)
+    elif seen != versions:
+        with Scratch() as scratch:
+            former, corrected = map(scratch.store, order_changes(lakehouse, seen))
+            changes = _fact_changes(lakehouse, seen, corrected, scratch)
+            fact.merge(stamped(changes), moved_from=former, **notes)
 
 
 def repair_order_fact(lakehouse: Lakehouse) -> DataFrame:
@@ -95,11 +99,12 @@ def repair_order_fact(lakehouse: Lakehouse) -> DataFrame:
     Returns one row per order and dimension that is now linked to another version. A mere new key
     for the same version is not reported.
     """
-    stored, repaired = lakehouse.keyed(FACT_ORDERS), lakehouse.keyed(REPAIRED_FACT)
+    stored = lakehouse.keyed(FACT_ORDERS)
     former = (f"{dimension.start_column} AS {name}" for dimension, name in FORMER_STARTS.items())
     used = {d.name: lakehouse.keyed(d.table).version() for d in ORDER_DIMENSIONS}
-    repaired.replace(
-        stamped(_linked(lakehouse, stored.read(), *former)),
+    repaired = materialize(_linked(lakehouse, stored.read(), *former))
+    stored.replace(
+        stamped(repaired.drop(*FORMER_STARTS.values())),
         built_from=stored.notes().get("built_from", {}) | used,
     )
     links = ", ".join(
@@ -110,8 +115,7 @@ def repair_order_fact(lakehouse: Lakehouse) -> DataFrame:
         for dimension, former_start in FORMER_STARTS.items()
     )
     return (
-        repaired.read()
-        .selectExpr(*ORDER_KEY, f"inline(array({links}))")
+        repaired.selectExpr(*ORDER_KEY, f"inline(array({links}))")
         .where("NOT (stored_start_at <=> correct_start_at)")
         .selectExpr("*", "IF(stored_start_at IS NULL, 'was_unmatched', 'wrong_version') AS problem")
     )
@@ -126,61 +130,61 @@ def refresh_stock_snapshot(lakehouse: Lakehouse) -> None:
 
 
 def _fact_changes(
-    lakehouse: Lakehouse, seen: Mapping[str, str], changes: Mapping[str, DataFrame]
+    lakehouse: Lakehouse, seen: Mapping[str, str], corrected: DataFrame, scratch: Scratch
 ) -> DataFrame:
-    """The fact rows of changed orders, and of others that a changed dimension links differently.
-
-    By table name, ``seen`` has the version in the fact and ``changes`` any rows merged since.
-    """
-    corrected = [
-        changes[state.name].selectExpr(f"{literal(feed.source)} AS order_source", "*")
-        for feed, state in CURRENT_ORDERS.items()
-        if state.name in changes
-    ]
-    shifts = {
-        dimension: dimension.shifted_starts(
-            lakehouse.keyed(dimension.table).read_version(seen[dimension.name]),
-            changes[dimension.name],
+    """The fact rows of ``corrected`` orders, and of others that now belong to another version."""
+    keys = f"array({listed(dimension.surrogate_key for dimension in ORDER_DIMENSIONS)})"
+    suspects = _orders_of_shifted_entities(lakehouse, seen, scratch)
+    uncorrected = suspects.join(corrected, list(ORDER_KEY), "left_anti")
+    orders = scratch.store(
+        uncorrected.selectExpr(*OWN_COLUMNS, f"{keys} AS _former_keys").unionByName(
+            corrected.select(*OWN_COLUMNS), allowMissingColumns=True
         )
-        for dimension in ORDER_DIMENSIONS
-        if dimension.name in changes
+    )
+    versions = {
+        dimension: TouchedKeys(orders, [dimension.natural_key]).rows_of(rows)
+        for dimension, rows in order_dimensions(lakehouse).items()
     }
-    parts = [_linked(lakehouse, union_all(corrected))] if corrected else []
-    if shifts:
-        parts.append(_moved_links(lakehouse, shifts, corrected))
-    return union_all(parts)
+    relinked = _linked(lakehouse, orders, "_former_keys", versions=versions)
+    return relinked.where(f"NOT (_former_keys <=> {keys})").drop("_former_keys")
 
 
-def _moved_links(
-    lakehouse: Lakehouse, shifts: Mapping[Dimension, DataFrame], corrected: Sequence[DataFrame]
+def _orders_of_shifted_entities(
+    lakehouse: Lakehouse, seen: Mapping[str, str], scratch: Scratch
 ) -> DataFrame:
-    """The stored orders, but for the ``corrected`` ones, that now belong to another version.
+    """The fact rows of the entities that gained or lost a version since the ``seen`` ones.
 
-    Only orders from the earliest shifted start on are read, so older files can be skipped.
+    Only orders from the earliest shifted start on are read, so older files are skipped.
     """
-    starts = union_all(shifted.select("start_at") for shifted in shifts.values())
-    (since,) = starts.selectExpr("CAST(min(start_at) AS DATE)").first()
     fact = lakehouse.keyed(FACT_ORDERS).read()
-    others = fact.where(f"order_date >= {date_literal(since)}" if since else "false")
+    tables = {dimension: lakehouse.keyed(dimension.table) for dimension in ORDER_DIMENSIONS}
+    shifts = {
+        each: scratch.store(each.shifted_starts(table.changes_since(seen[each.name])))
+        for each, table in tables.items()
+        if table.version() != seen[each.name]
+    }
+    starts = [rows.selectExpr("date(min(start_at))").first()[0] for rows in shifts.values()]
+    if not any(starts):
+        return fact.limit(0)
 
-    suspects = []
+    suspects, others = [], fact.where(f"order_date >= {date_literal(min(filter(None, starts)))}")
     for dimension, shifted in shifts.items():
-        ids = KeyFilter(shifted, [dimension.natural_key])
-        suspects.append(ids.passing(others))
-        others = ids.failing(others)
-
-    keys = f"array({listed(dimension.surrogate_key for dimension in ORDER_DIMENSIONS)})"
-    relinked = _linked(lakehouse, union_all(suspects), f"{keys} AS _former_keys")
-    moved = relinked.where(f"_former_keys != {keys}").drop("_former_keys")
-    for orders in corrected:
-        moved = moved.join(orders, list(ORDER_KEY), "left_anti")
-    return moved
-
-
-def _linked(lakehouse: Lakehouse, orders: DataFrame, *carried: str) -> DataFrame:
-    """Fact rows for orders, from the dimensions as they stand now, with any ``carried`` items."""
-    own = orders.selectExpr(*ORDER_KEY, *ORDER_VALUES, "_ingested_at", *carried)
-    fact = link_orders(own, order_dimensions(lakehouse))
+        entities = TouchedKeys(shifted, [dimension.natural_key])
+        suspects.append(entities.rows_of(others))
+        if len(suspects) < len(shifts):
+            others = entities.other_rows_of(others)
+    return union_all(suspects)
+
+
+def _linked(
+    lakehouse: Lakehouse,
+    orders: DataFrame,
+    *carried: str,
+    versions: Mapping[Dimension, DataFrame] | None = None,
+) -> DataFrame:
+    """Fact rows for orders, with any ``carried`` items. By default all stored versions count."""
+    own = orders.selectExpr(*OWN_COLUMNS, *carried)
+    fact = link_orders(own, versions or order_dimensions(lakehouse))
     return point_at_unknown_members(fact) if _has_unknown_members(lakehouse) else fact
 
 

@@ -10,16 +10,9 @@ from tierline.operators.aggregate import summarize
 from tierline.plans.feed import WRITE_STAMP, Feed
 from tierline.plans.sales import CHANNELS, ORDER_CHECKS
 from tierline.reports.files import folder_of
-from tierline.sources.schemas import (
-    CORRUPT,
-    FIELD_TYPES,
-    MAX_COLUMNS,
-    RESCUED,
-    apply_schema,
-    infer_fields,
-)
+from tierline.sources.schemas import CORRUPT, FIELD_TYPES, RESCUED, apply_schema, infer_fields
 from tierline.sources.tables import Batch, TableSpec
-from tierline.streaming.bronze import files_loaded, schema_store
+from tierline.streaming.bronze import schema_store
 from tierline.streaming.flow import stamped
 
 LANDING_SCHEMAS = TableSpec(
@@ -69,14 +62,8 @@ def infer_landing_schemas(lakehouse: Lakehouse, lines: DataFrame, feeds: Sequenc
     table.replace(stamped(infer_fields(located, ["folder"], first_arrived_at="min(arrived_at)")))
 
     feed_in = {lakehouse.delivery(feed).folder: feed for feed in feeds}
-    place = "row_number() OVER (PARTITION BY folder ORDER BY filled_lines DESC, field_name)"
-    fields = (
-        table.read()
-        .where(f"folder IN {one_of(feed_in)}")
-        .selectExpr("folder", "field_name", "data_type", f"{place} AS place")
-        .where(f"place <= {MAX_COLUMNS}")
-        .collect()
-    )
+    filled = table.read().where(f"folder IN {one_of(feed_in)} AND filled_lines > 0")
+    fields = sorted(filled.select("folder", "field_name", "data_type").collect())
     for folder, feed in feed_in.items():
         found = [(row.field_name, row.data_type) for row in fields if row.folder == folder]
         schema_store(lakehouse, feed).extend(found)
@@ -93,13 +80,14 @@ def read_orders_strictly(lakehouse: Lakehouse, lines: DataFrame) -> None:
     lakehouse.keyed(STRICT_ORDERS).replace(typed.where(f"{CORRUPT} IS NULL").drop(CORRUPT))
 
 
-def record_loads(lakehouse: Lakehouse, feeds: Sequence[Feed], run_no: int) -> None:
-    """After a run of loads, enter the files that no earlier run had found into the ledger."""
+def record_found_files(lakehouse: Lakehouse, feeds: Sequence[Feed], run_no: int) -> None:
+    """As a run of loads starts, enter the files that no earlier run had found into the ledger."""
     ledger = lakehouse.appended(LOAD_LEDGER)
-    found = union_all(files_loaded(lakehouse, feed) for feed in feeds)
-    paths = found.selectExpr("_source_file AS file_path").distinct()
+    found = (lakehouse.landing(feed).files_below(lakehouse.delivery(feed).folder) for feed in feeds)
+    paths = union_all(found).distinct()
     new = paths.join(ledger.read(), "file_path", "left_anti")
-    ledger.append(new.selectExpr("*", f"{run_no} AS run_no"), Batch("runs", run_no))
+    if not new.isEmpty():
+        ledger.append(new.selectExpr("*", f"{run_no} AS run_no"), Batch("runs", run_no))
 
 
 def audit_loads(lakehouse: Lakehouse, feeds: Sequence[Feed]) -> DataFrame:

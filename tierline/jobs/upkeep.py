@@ -37,7 +37,7 @@ def list_unmatched_ids(lakehouse: Lakehouse) -> DataFrame:
 
 
 def compact(lakehouse: Lakehouse, *domains: Domain) -> None:
-    """Rewrite the merged tables whole and sorted, so that reads need no join and skip files."""
+    """Rewrite the merged tables whole, in place of the many small files that merges leave."""
     specs = [spec for domain in domains for spec in domain.tables if spec.keys]
     run_together(lakehouse.spark, [lakehouse.keyed(spec).compact for spec in specs])
 

@@ -1,6 +1,6 @@
 """The tables and landing folders of one installation."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import SparkSession
 
@@ -8,7 +8,8 @@ from tierline.plans.feed import Feed
 from tierline.settings import Delivery, Settings
 from tierline.sources.files import FileSystem
 from tierline.sources.landing import LandingZone
-from tierline.sources.tables import AppendTable, KeyedTable, TableSpec
+from tierline.sources.tables import AppendTable, KeyedTable, Table, TableSpec
+from tierline.sources.views import point_view
 
 
 class Lakehouse:
@@ -31,19 +32,32 @@ class Lakehouse:
         self.settings = settings or Settings.load()
         self._adopted = adopted or self.settings.defaults.get("adopted", {})
         self._files = FileSystem(spark, self.root)
+        self._named = f"{self.root}/_named"
 
     def appended(self, spec: TableSpec) -> AppendTable:
         """Open a table that only grows."""
-        return AppendTable(self.spark, self._files, self.root, spec, self._adopted.get(spec.name))
+        adopted = self._adopted.get(spec.name)
+        return AppendTable(self.spark, self._files, self.root, spec, self._point, adopted=adopted)
 
     def keyed(self, spec: TableSpec) -> KeyedTable:
         """Open a table of one row per key."""
-        return KeyedTable(self.spark, self._files, self.root, spec)
+        return KeyedTable(self.spark, self._files, self.root, spec, self._point)
 
     def table(self, spec: TableSpec) -> AppendTable | KeyedTable:
         """Open a table of either kind."""
         return self.keyed(spec) if spec.keys else self.appended(spec)
 
+    def keep_names(self) -> None:
+        """From now on, let every job show the tables that it writes in the catalog."""
+        if not self._files.exists(self._named):
+            self._files.create(self._named)
+
+    def point_names(self, specs: Iterable[TableSpec]) -> None:
+        """If names are kept, make those of some tables current, as every commit does."""
+        if self._files.exists(self._named):
+            for spec in specs:
+                point_view(self.table(spec), self.root)
+
     def delivery(self, feed: Feed) -> Delivery:
         """Where a feed's files and schema lie, and how they are loaded."""
         return self.settings.delivery(self.root, feed.source, feed.entity)
@@ -52,3 +66,6 @@ class Lakehouse:
         """The landing zone of a feed, or the environment's default one."""
         root = self.delivery(feed).landing if feed else self.settings.landing(self.root)
         return LandingZone(self.spark, root)
+
+    def _point(self, table: Table) -> None:
+        self.point_names([table.spec])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tierline.functions.sql import aliased, quoted
 from tierline.functions.times import first_midnight
 from tierline.operators.latest import key_hash
-from tierline.operators.sizing import can_broadcast, is_small
+from tierline.operators.sizing import can_broadcast
 from tierline.operators.skew import HotKeys, find_hot_keys
 
 # A version that lasts no longer than this touches at most two periods of this length.
@@ -44,7 +44,7 @@ def as_of_join(
     if not can_broadcast(spans):
         hot = HotKeys(key) if skewed_like is None else find_hot_keys(skewed_like, key)
         matched = _sort_together(facts, spans, hot, day)
-    elif skewed_like is None or is_small(facts):
+    elif skewed_like is None:
         matched = _look_up(facts, spans, key, day)
     else:
         matched = _look_up_by_period(facts, spans, key, day)

@@ -1,7 +1,7 @@
 """Type raw rows, judge them by ordered rules and keep the failures as findings."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
@@ -38,12 +38,14 @@ def first_broken(rules: Sequence[Rule]) -> str:
 class Checks:
     """How the text columns of a feed are typed, which rows it rejects and which it warns about.
 
-    A rejected row goes no further. A warned row does, and is reported as well.
+    A rejected row goes no further. A warned row does, and is reported as well. ``repairs`` gives, by
+    typed column, SQL that mends its raw text before it is read.
     """
 
     types: Mapping[str, str]
     reject: tuple[Rule, ...] = ()
     warn: tuple[Rule, ...] = ()
+    repairs: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def rules(self) -> tuple[Rule, ...]:
@@ -56,12 +58,15 @@ class Checks:
         return replace(self, types={rule.column: self.types[rule.column] for rule in self.rules})
 
 
-def typed(raw: DataFrame, types: Mapping[str, str]) -> DataFrame:
+def typed(
+    raw: DataFrame, types: Mapping[str, str], repairs: Mapping[str, str] | None = None
+) -> DataFrame:
     """Replace text columns by their typed values, null where the text is unreadable."""
+    texts = {name: quoted(name) for name in types} | dict(repairs or {})
     return compute_once(
         raw,
         {
-            name: READERS[data_type](f"CAST({quoted(name)} AS STRING)")
+            name: READERS[data_type](f"CAST({texts[name]} AS STRING)")
             for name, data_type in types.items()
             if data_type != "string"
         },
@@ -70,12 +75,12 @@ def typed(raw: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def evaluate(raw: DataFrame, checks: Checks) -> DataFrame:
     """Every row with typed columns, its rejection reason and, independently, its warning reason."""
-    return typed(raw, checks.types).selectExpr("*", *_reasons(checks))
+    return typed(raw, checks.types, checks.repairs).selectExpr("*", *_reasons(checks))
 
 
 def accepted(raw: DataFrame, checks: Checks) -> DataFrame:
     """The typed rows that no rule rejects."""
-    return typed(raw, checks.types).where(f"{first_broken(checks.reject)} IS NULL")
+    return typed(raw, checks.types, checks.repairs).where(f"{first_broken(checks.reject)} IS NULL")
 
 
 def classify(raw: DataFrame, checks: Checks) -> DataFrame:
@@ -119,4 +124,4 @@ def _reasons(checks: Checks) -> tuple[str, str]:
 def _judged(raw: DataFrame, checks: Checks) -> DataFrame:
     tested = checks.tested_only.types
     beside_raw = raw.selectExpr("struct(*) AS _raw", *map(quoted, tested))
-    return typed(beside_raw, tested).selectExpr("_raw", *_reasons(checks))
+    return typed(beside_raw, tested, checks.repairs).selectExpr("_raw", *_reasons(checks))

@@ -1,38 +1,9 @@
-"""Judge the size of a frame from Spark's own statistics, without running a job.
-
-Sampling for hot keys and shuffling both sides of a join pay off on large inputs, but on small ones
-they cost more than the work itself. With ``spark.sql.autoBroadcastJoinThreshold`` at -1, everything
-counts as large. Sizes choose between plans and never change a result.
-"""
-
-from collections.abc import Sequence
+"""Judge the size of a frame from Spark's own statistics, without running a job."""
 
 from pyspark.sql import DataFrame
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the whole tables behind a frame together are no larger than the least input split.
-
-    One task reads that much anyway, so no key in it can be too large for a task.
-    """
-    settings = rows.sparkSession._jconf
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(tables.apply(index).computeStats().sizeInBytes() for index in range(tables.size()))
-    return size <= min(settings.filesOpenCostInBytes(), settings.autoBroadcastJoinThreshold())
-
-
 def can_broadcast(rows: DataFrame) -> bool:
-    """Whether the columns of a frame stay within the session's limit for broadcasts."""
-    if is_small(rows):
-        return True
+    """Whether the columns of a frame stay within ``spark.sql.autoBroadcastJoinThreshold``."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def spread_early(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Move a small input's shuffle by ``keys`` forward, ahead of the work on its rows.
-
-    One task reads such an input, and would otherwise also type and sort all of it. A large input
-    is left alone, so that its hot keys are reduced before they are shuffled.
-    """
-    return rows.repartition(*keys) if is_small(rows) else rows

@@ -1,46 +1,50 @@
-"""Restrict large tables to the keys that a batch touches, without shuffling them."""
+"""Restrict large tables to the keys that a batch touches."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tierline.operators.aggregate import summarize
-from tierline.operators.latest import key_hash
-from tierline.operators.sizing import is_small
+from tierline.functions.sql import listed, literal, quoted
+from tierline.operators.skew import lookup_join
 
-# A filter has at most 2^20 words of 64 bits, whatever the size of the batch. With five million
-# keys in it, about one other key in a hundred passes.
-WORD_BITS = 20
-BITS_PER_KEY = 3
+# So many of a batch's lowest keys are named to the scan one by one.
+NAMED_KEYS = 32
 
 
-class KeyFilter:
-    """A Bloom filter of the keys of a batch, which is safe to broadcast since its size is fixed.
+class TouchedKeys:
+    """The distinct values that ``keys`` have in a batch. Null counts as a value.
 
-    Every key of the batch passes, and so do some others: the larger the batch, the more. The rows
-    of one key always pass or fail together, so a filter can only save work, never change a result.
+    Rows are chosen by an exact semi join. Before it, a filter on the first key reaches the Parquet
+    scan, which skips the files and pages that are out of its range. The filter names the lowest
+    keys and lets all above them pass. That suits a batch of a few keys, and also one of many new
+    keys with some late ones.
     """
 
     def __init__(self, batch: DataFrame, keys: Sequence[str]):
-        hashed = key_hash(keys)
-        word = f"shiftrightunsigned({hashed}, {64 - WORD_BITS})"
-        bits = (f"shiftleft(1L, int(({hashed} >> {6 * n}) & 63))" for n in range(BITS_PER_KEY))
-        mask = f"({' | '.join(bits)})"
-        self._words = F.broadcast(summarize(batch, [f"{word} AS _word"], _bits=f"bit_or({mask})"))
-        self._passes = F.expr(f"{word} = _word AND ({mask} & ~_bits) = 0")
-
-    def passing(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key may be in the batch."""
-        return rows.join(self._words, self._passes, "left_semi")
-
-    def failing(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is certainly not in the batch."""
-        return rows.join(self._words, self._passes, "left_anti")
-
-
-def touched_by(batch: DataFrame, keys: Sequence[str], *tables: DataFrame) -> list[DataFrame]:
-    """Of each table, the rows of the same keys, among them all that occur in the batch."""
-    if all(map(is_small, tables)):
-        return list(tables)
-    return list(map(KeyFilter(batch, keys).passing, tables))
+        self._key = f"struct({listed(keys)}) AS _touched"
+        self._values = batch.selectExpr(self._key).distinct()
+
+        first = quoted(keys[0])
+        ((_, kind),) = batch.selectExpr(first).dtypes
+        lowest = batch.selectExpr(first).distinct().orderBy(first).limit(NAMED_KEYS + 1)
+        tests = [
+            f"{first} {'<=>' if place < NAMED_KEYS else '>='} "
+            f"CAST({'NULL' if text is None else literal(text)} AS {kind})"
+            for place, (text,) in enumerate(lowest.selectExpr(f"string({first})").collect())
+        ]
+        self._may_match = " OR ".join(tests)
+
+    def __bool__(self) -> bool:
+        return bool(self._may_match)
+
+    def rows_of(self, table: DataFrame) -> DataFrame:
+        """The rows with one of the keys, which must have the batch's types."""
+        return self._join(table.where(self._may_match), "semi") if self else table.limit(0)
+
+    def other_rows_of(self, table: DataFrame) -> DataFrame:
+        """The rows with none of the keys."""
+        return self._join(table, "anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        keyed = rows.selectExpr("*", self._key)
+        return lookup_join(keyed, self._values, "_touched", how).drop("_touched")

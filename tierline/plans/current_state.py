@@ -1,15 +1,13 @@
 """A Silver table in which a newer row of a key overwrites the older one (type 1 history)."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from tierline.functions.sql import union_all
-from tierline.functions.times import time_literal
 from tierline.operators.latest import latest_by, winning_updates
-from tierline.operators.sizing import is_small, spread_early
-from tierline.operators.touched import KeyFilter
+from tierline.operators.touched import TouchedKeys
 from tierline.plans.feed import LINEAGE, WRITE_STAMP, Feed
 from tierline.sources.tables import TableSpec
 
@@ -36,22 +34,15 @@ class CurrentState:
 
     def winners(self, raw: DataFrame) -> DataFrame:
         """The rows that these Bronze rows leave in an empty table."""
-        rows = self.feed.accepted(spread_early(raw, self.feed.keys))
-        return latest_by(rows, self.feed.keys, self.precedence)
+        return latest_by(self.feed.accepted(raw), self.feed.keys, self.precedence)
 
     def updates(self, stored: DataFrame, raw: DataFrame) -> DataFrame:
-        """The new Bronze rows that beat all ``stored`` rows of their key, typed."""
-        rivals = stored if is_small(stored) else self._rivals(stored, raw)
-        return winning_updates(rivals, self.feed.accepted(raw), self.feed.keys, self.precedence)
-
-    def _rivals(self, stored: DataFrame, raw: DataFrame) -> DataFrame:
-        """As little of a large table as it takes to judge the new rows.
-
-        Values decide only between rows of the same load time. Of rows that were loaded before all
-        new ones, as nearly all are, only the key and the times have to be read and shuffled.
-        """
-        (first_load,) = raw.selectExpr("min(_ingested_at)").first()
-        is_earlier = f"(_ingested_at < {time_literal(first_load)})" if first_load else "true"
-        narrow = stored.select(*self.feed.keys, self.feed.sequence, "_ingested_at")
-        rivals = union_all([stored.where(f"NOT {is_earlier}"), narrow.where(is_earlier)], pad=True)
-        return KeyFilter(raw, self.feed.keys).passing(rivals)
+        """The new Bronze rows that beat the ``stored`` row of their key, typed."""
+        incoming = self.feed.accepted(raw)
+        rivals = TouchedKeys(incoming, self.feed.keys).rows_of(stored)
+        return winning_updates(rivals, incoming, self.feed.keys, self.precedence)
+
+    def with_repairs(self, repairs: Mapping[str, str]) -> "CurrentState":
+        """The same table, with further repairs of raw text in its feed's checks."""
+        checks = replace(self.feed.checks, repairs={**self.feed.checks.repairs, **repairs})
+        return replace(self, feed=replace(self.feed, checks=checks))

@@ -14,10 +14,9 @@ from tierline.operators.changes import side_by_side
 from tierline.operators.history import fold_runs
 from tierline.operators.latest import latest_by
 from tierline.operators.skew import HotKeys
-from tierline.operators.surrogate_keys import assign_keys
 from tierline.plans.event_log import Bronze, EventLog, driven_by
 from tierline.plans.feed import WRITE_STAMP, Feed
-from tierline.sources.tables import DELETED, TableSpec
+from tierline.sources.tables import DELETED, Changes, TableSpec
 
 # Seeded first versions reach back to this day, so that facts older than all events find a version.
 SEED_START = time_literal(date(1900, 1, 1))
@@ -77,8 +76,8 @@ class Dimension:
     def table(self) -> TableSpec:
         """The stored dimension."""
         columns = {self.surrogate_key: "bigint", **self.version_columns, **WRITE_STAMP}
-        keys = (self.surrogate_key,)
-        return TableSpec(self.name, self.comment, columns, keys, cluster_by=(self.natural_key,))
+        keys, cluster_by = (self.surrogate_key,), tuple(self.identity)
+        return TableSpec(self.name, self.comment, columns, keys, cluster_by, numbered=True)
 
     def fold(self, events: DataFrame, hot: HotKeys, *, repeats: bool = False) -> DataFrame:
         """The versions of a first build, in which every entity is seeded.
@@ -132,33 +131,29 @@ class Dimension:
         start = f"least(first_event_at, {SEED_START})" if self.seeded else "first_event_at"
         return firsts.selectExpr("*", f"{start} AS first_start_at")
 
-    def with_keys(self, versions: DataFrame, known: DataFrame | None, above: int) -> DataFrame:
-        """Key versions as in ``known`` where they occur there, else with numbers over ``above``."""
-        if known is not None:
-            old_keys = known.select(*self.identity, self.surrogate_key)
-            versions = versions.join(old_keys, self.identity, "left")
-        return assign_keys(versions, self.surrogate_key, above)
+    def with_keys(self, versions: DataFrame, known: DataFrame) -> DataFrame:
+        """Key versions as in ``known``. The others have a null key until they are stored."""
+        old_keys = known.select(*self.identity, self.surrogate_key)
+        return versions.join(old_keys, self.identity, "left")
 
-    def changes(self, stored: DataFrame, versions: DataFrame, above: int) -> DataFrame:
+    def changes(self, stored: DataFrame, versions: DataFrame) -> DataFrame:
         """What to merge so that ``stored`` rows become ``versions``. Equal rows are left out."""
         key = self.surrogate_key
         values = [name for name in self.version_columns if name not in self.identity]
         real = stored.where(f"{key} != {UNKNOWN_KEY}")
-        differing = (
+        return (
             side_by_side(real, versions, self.identity, values, also_before=[key])
             .where("NOT (old <=> new)")
             .selectExpr(key, *self.identity, "new.*", f"new IS NULL AS {DELETED}")
         )
-        return assign_keys(differing, key, above)
 
-    def shifted_starts(self, before: DataFrame, changes: DataFrame) -> DataFrame:
-        """The entity and start of each version that merged ``changes`` added or deleted.
+    def shifted_starts(self, changes: Changes) -> DataFrame:
+        """The entity and start of each version that was added or deleted.
 
         A fact belongs to the last version that starts by its date, so only these can move a link.
         """
-        key = self.surrogate_key
-        marked = changes.join(before.selectExpr(key, "true AS _existed"), key, "left")
-        return marked.where(f"{DELETED} OR _existed IS NULL").select(*self.identity)
+        before, after = (rows.select(self.surrogate_key, *self.identity) for rows in changes)
+        return before.union(after).groupBy(*before.columns).count().where("count = 1")
 
     def unknown_member(self, spark: SparkSession) -> DataFrame:
         """The reserved row. It has no start, so no fact can match it by id and date."""

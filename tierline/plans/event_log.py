@@ -13,7 +13,7 @@ from tierline.operators.history import fold_runs
 from tierline.operators.latest import Pick, key_hash, latest_by, latest_of_each
 from tierline.operators.quality import REJECTION, evaluate
 from tierline.operators.running import running
-from tierline.operators.skew import HotKeys, find_hot_keys
+from tierline.operators.skew import HotKeys, find_hot_keys, lookup_join
 from tierline.plans.feed import WRITE_STAMP, Feed
 from tierline.sources.tables import TableSpec
 
@@ -30,9 +30,9 @@ def driven_by(feed: Feed) -> str:
 class EventLog:
     """One event per feed, key and time, each filled up with what the other feeds last said.
 
-    The feeds share one key and one sequence column and have no attribute in common. By default the
-    other feeds' latest rows count even if their own rules reject them; ``validated_only`` prevents
-    that.
+    The feeds share one text key and one sequence column and have no attribute in common. By default
+    the other feeds' latest rows count even if their own rules reject them; ``validated_only``
+    prevents that.
     """
 
     name: str
@@ -40,6 +40,10 @@ class EventLog:
     feeds: tuple[Feed, ...]
     validated_only: bool = False
 
+    def __post_init__(self) -> None:
+        if any(feed.checks.types[self.key] != "string" for feed in self.feeds):
+            raise ValueError(f"{self.name}: the key {self.key} must be a string in every feed")
+
     @property
     def key(self) -> str:
         """The column that names the entity."""
@@ -71,7 +75,7 @@ class EventLog:
             "_driving_table": "string",
             **WRITE_STAMP,
         }
-        return TableSpec(self.name, self.comment, columns)
+        return TableSpec(self.name, self.comment, columns, cluster_by=(self.key,))
 
     def rows(self, bronze: Bronze) -> DataFrame:
         """The typed rows with a key, stacked; each has its own feed's attributes and verdict."""
@@ -92,10 +96,18 @@ class EventLog:
         """The stacked rows that pass their feed's rules, repeats included."""
         return self.rows(bronze).where("NOT _rejected").drop("_rejected")
 
-    def derive(self, bronze: Bronze, driving: Feed | None = None) -> DataFrame:
-        """The events, or those of one driving feed, as a run over the Bronze rows writes them."""
-        wanted = driven_by(driving) if driving else "true"
-        return union_all(self._once(rows.where(wanted)) for rows, _ in self.enriched_parts(bronze))
+    def derive(self, bronze: Bronze) -> DataFrame:
+        """The events of all feeds, as one run over the Bronze rows writes them."""
+        return union_all(self._once(rows) for rows, _ in self.enriched_parts(bronze))
+
+    def events_of(self, feed: Feed, raw: DataFrame, lenders: Bronze) -> DataFrame:
+        """One feed's events. The other feeds are reduced to a row per key before the shuffle."""
+        rows = self.accepted({feed: raw})
+        if lenders:
+            latest = latest_of_each(self.rows(lenders), [self.key], self._latest_picks(lenders))
+            lent = [f"{lender.name}.{name}" for lender in lenders for name in lender.attributes]
+            rows = lookup_join(rows, latest.select(self.key, *lent), self.key)
+        return latest_by(rows, [self.key, self.sequence], feed.tie_breaks)
 
     def enriched_parts(self, bronze: Bronze) -> list[tuple[DataFrame, HotKeys]]:
         """The accepted rows, repeats included, with the other feeds' latest attributes.

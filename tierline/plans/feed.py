@@ -11,7 +11,6 @@ from tierline.functions.times import earliness, first_midnight
 from tierline.operators import quality
 from tierline.operators.history import fold_runs
 from tierline.operators.latest import key_hash, latest_by
-from tierline.operators.sizing import spread_early
 from tierline.operators.skew import HotKeys
 from tierline.sources.tables import TableSpec
 
@@ -36,7 +35,7 @@ class Feed:
     """Rows describe the thing named by ``keys`` as it was at the time in ``sequence``.
 
     ``hints`` fixes the Bronze types of optional fields, which would otherwise be inferred from the
-    first files that have them. ``bronze_only`` columns go no further than Bronze.
+    files. ``bronze_only`` columns go no further than Bronze.
     """
 
     source: str
@@ -57,6 +56,11 @@ class Feed:
         """The feed's own columns as Bronze keeps them: as text, since any value may be bad."""
         return dict.fromkeys(self.checks.types, "string")
 
+    @cached_property
+    def declared_fields(self) -> dict[str, str]:
+        """The schema under which the feed's lines are stored."""
+        return self.raw_columns | self.hints
+
     @cached_property
     def attributes(self) -> dict[str, str]:
         """The typed columns other than keys and sequence."""
@@ -80,6 +84,7 @@ class Feed:
             f"bronze.{self.name}",
             f"The {self.entity} lines from {self.source}, as delivered.",
             self.raw_columns | LINEAGE,
+            cluster_by=self.keys,
             evolving=True,
         )
 
@@ -121,8 +126,7 @@ class Feed:
 
     def in_force_by_day(self, raw: DataFrame) -> DataFrame:
         """The accepted rows that are a key's newest at some midnight, ready for an as-of join."""
-        rows = self.timed(spread_early(raw, self.keys))
-        dated = rows.selectExpr("*", f"{first_midnight(self.sequence)} AS _day")
+        dated = self.timed(raw).selectExpr("*", f"{first_midnight(self.sequence)} AS _day")
         days = f"PARTITION BY {key_hash(self.keys)}, {listed(self.keys)} ORDER BY _day"
         return latest_by(dated, [*self.keys, "_day"], self.precedence).selectExpr(
             *self.keys,
@@ -133,10 +137,9 @@ class Feed:
 
     def latest_accepted(self, raw: DataFrame) -> DataFrame:
         """The newest accepted row of each key."""
-        rows = self.accepted(spread_early(raw, self.keys))
-        return latest_by(rows, self.keys, self.precedence).select(*self.checks.types)
+        return latest_by(self.accepted(raw), self.keys, self.precedence).select(*self.checks.types)
 
     def latest_known(self, raw: DataFrame) -> DataFrame:
         """The newest typed row of each key, whether or not the rules accept it."""
-        keyed = quality.typed(raw.dropna(subset=list(self.keys)), self.checks.types)
+        keyed = quality.evaluate(raw.dropna(subset=list(self.keys)), self.checks)
         return latest_by(keyed, self.keys, self.precedence).select(*self.checks.types)

@@ -9,7 +9,6 @@ from tierline.functions.sql import literal, one_of, union_all, with_columns
 from tierline.operators.as_of import as_of_join
 from tierline.operators.latest import latest_by
 from tierline.operators.quality import Checks, Rule, accepted, required
-from tierline.operators.sizing import spread_early
 from tierline.plans.current_state import CurrentState
 from tierline.plans.customers import DIM_CUSTOMER
 from tierline.plans.dimension import UNKNOWN_KEY, Dimension
@@ -64,6 +63,9 @@ ORDER_VALUES = SAP_ORDERS.attributes
 ORDER_PRECEDENCE = CURRENT_ORDERS[SAP_ORDERS].precedence
 ORDER_DIMENSIONS = (DIM_CUSTOMER, DIM_PRODUCT)
 
+# A repair for senders that write amounts with a decimal comma.
+DECIMAL_COMMA = {"amount": "replace(amount, ',', '.')"}
+
 # An order counts as revenue under this condition.
 IS_SALE = f"status = 'completed' AND {is_finite('amount')}"
 
@@ -107,8 +109,8 @@ def accepted_orders(raw: DataFrame) -> DataFrame:
 
 def latest_orders(raw: DataFrame) -> DataFrame:
     """From the stacked Bronze rows of both channels, each order as last corrected."""
-    rows = accepted_orders(spread_early(raw, ORDER_KEY))
-    return latest_by(rows, ORDER_KEY, SAP_ORDERS.precedence).select(*ORDER_KEY, *ORDER_VALUES)
+    latest = latest_by(accepted_orders(raw), ORDER_KEY, SAP_ORDERS.precedence)
+    return latest.select(*ORDER_KEY, *ORDER_VALUES)
 
 
 def link_orders(orders: DataFrame, versions: Mapping[Dimension, DataFrame]) -> DataFrame:

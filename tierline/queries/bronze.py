@@ -11,6 +11,7 @@ from tierline.functions.sql import literal, nulls, union_all, with_columns
 from tierline.functions.times import time_literal
 from tierline.jobs import landing
 from tierline.jobs.domains import FEEDS, feeds_of, load_feeds, load_source
+from tierline.jobs.drop_folders import describe_drop_folders, load_drop_folders
 from tierline.lakehouse import Lakehouse
 from tierline.plans.feed import Feed
 from tierline.queries.extract import YEAR, Extract
@@ -26,8 +27,8 @@ from tierline.streaming.bronze import (
 
 PROVENANCE = (CORRUPT, "_source_file", "_source_file_modified_at")
 
-# In the restart drill, the first run finds the files that arrived before this day.
-SECOND_RUN_FROM = date(YEAR + 1, 1, 16)
+# Where files are loaded in two runs, the first finds these.
+ARRIVED_EARLY = f"arrived_at < {time_literal(date(YEAR + 1, 1, 16))}"
 
 
 class DrillStop(Exception):
@@ -83,6 +84,17 @@ def bronze_customer_drop(spark: SparkSession, folder: str) -> DataFrame:
     return lakehouse.appended(CUSTOMER_DROP).read().drop("_ingested_at")
 
 
+def bronze_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed fields of each folder of outside customers, after each of two loads."""
+    extract = Extract(spark, folder)
+    lakehouse, reports = extract.lakehouse(loaded=()), []
+    for run_no, arrived in enumerate([ARRIVED_EARLY, f"NOT {ARRIVED_EARLY}"], 1):
+        extract.restore_files(lakehouse, [CUSTOMER_DROP_FOLDER], arrived, "customer_drop")
+        load_drop_folders(lakehouse)
+        reports.append(describe_drop_folders(lakehouse).selectExpr(f"{run_no} AS run_no", "*"))
+    return union_all(reports)
+
+
 def landing_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
     """The fields of each landing folder: their type, how often they are filled and since when."""
     extract = Extract(spark, folder)
@@ -114,17 +126,17 @@ def ingest_restart_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """
     extract = Extract(spark, folder)
     lakehouse = extract.lakehouse(loaded=())
-    is_early = f"arrived_at < {time_literal(SECOND_RUN_FROM)}"
 
-    extract.restore_feeds(lakehouse, FEEDS, is_early)
+    extract.restore_feeds(lakehouse, FEEDS, ARRIVED_EARLY)
+    landing.record_found_files(lakehouse, FEEDS, run_no=1)
     load_feeds(lakehouse, FEEDS)
-    landing.record_loads(lakehouse, FEEDS, run_no=1)
 
-    extract.restore_feeds(lakehouse, FEEDS, f"NOT {is_early}")
+    extract.restore_feeds(lakehouse, FEEDS, f"NOT {ARRIVED_EARLY}")
+    landing.record_found_files(lakehouse, FEEDS, run_no=2)
     _load_until_crash(lakehouse)
     load_feeds(lakehouse, FEEDS)
-    landing.record_loads(lakehouse, FEEDS, run_no=2)
 
+    landing.record_found_files(lakehouse, FEEDS, run_no=3)
     load_feeds(lakehouse, FEEDS)
     return landing.audit_loads(lakehouse, FEEDS)
 

@@ -1,25 +1,25 @@
 """An extract: a folder of Parquet tables with the feeds' loaded rows and their waiting files."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date
 from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierline.functions.sql import schema_text, starts_with_any
+from tierline.functions.sql import schema_text
 from tierline.functions.times import time_literal
 from tierline.jobs.domains import FEEDS
 from tierline.lakehouse import Lakehouse
-from tierline.operators.sizing import spread_early
 from tierline.operators.skew import lookup_join
 from tierline.plans.dimension import Dimension
 from tierline.plans.event_log import Bronze
 from tierline.plans.feed import Feed
 from tierline.plans.inventory import STOCK_REPORTS
+from tierline.plans.purchasing import PURCHASE_ORDERS
 from tierline.plans.sales import both_channels, latest_orders
 from tierline.session import run_together, scratch_folder
-from tierline.sources.tables import Batch
+from tierline.sources.tables import Batch, Draft
 
 # The year that the reports cover, and the days at which replays divide it into runs.
 YEAR = 2025
@@ -27,12 +27,17 @@ YEAR_START, YEAR_END = date(YEAR, 1, 1), date(YEAR, 12, 31)
 MIDYEAR = date(YEAR, 7, 1)
 LAST_QUARTER = date(YEAR, 10, 1)
 
+FILES = "file_id bigint, file_path string, modified_at timestamp_ntz, arrived_at timestamp_ntz"
+LINES = "line_id bigint, file_id bigint, line_text string"
 OTHER_TABLES = {
-    "landing_files": (
-        "file_id bigint, file_path string, modified_at timestamp_ntz, arrived_at timestamp_ntz"
-    ),
-    "landing_lines": "line_id bigint, file_id bigint, line_text string",
+    "landing_files": FILES,
+    "landing_lines": LINES,
+    "customer_drop_files": FILES,
+    "customer_drop_lines": LINES,
     "calling_codes": "country string, calling_code string",
+    "purchase_order_changes": schema_text(
+        {**PURCHASE_ORDERS.bronze.columns, "captured_at": "timestamp_ntz"}
+    ),
 }
 
 
@@ -75,8 +80,7 @@ class Extract:
     def waiting_lines(self) -> DataFrame:
         """Each waiting ``line`` beside the columns of its file."""
         lines = self.table("landing_lines").withColumnRenamed("line_text", "line")
-        listed = lookup_join(lines, self.table("landing_files"), "file_id", "inner")
-        return spread_early(listed, ["line_id"])
+        return lookup_join(lines, self.table("landing_files"), "file_id", "inner")
 
     def lakehouse(self, loaded: Iterable[Feed] = FEEDS) -> Lakehouse:
         """A new lakehouse in which the rows of the ``loaded`` feeds already count as Bronze."""
@@ -84,11 +88,15 @@ class Extract:
         return Lakehouse(self.spark, scratch_folder(self.spark), adopted=adopted)
 
     def restore_files(
-        self, lakehouse: Lakehouse, folders: Iterable[str], where: str = "true"
+        self,
+        lakehouse: Lakehouse,
+        folders: Sequence[str],
+        where: str = "true",
+        archive: str = "landing",
     ) -> None:
         """Put the waiting files below the folders into the lakehouse's landing zone."""
-        files = self.table("landing_files").where(starts_with_any("file_path", folders))
-        lakehouse.landing().restore(files.where(where), self.table("landing_lines"))
+        files = self.table(f"{archive}_files").where(where)
+        lakehouse.landing().restore(folders, files, self.table(f"{archive}_lines"))
 
     def restore_feeds(
         self, lakehouse: Lakehouse, feeds: Iterable[Feed], where: str = "true"
@@ -107,7 +115,7 @@ class Extract:
         tables = {feed: lakehouse.appended(feed.bronze) for feed in feeds}
         periods = list(pairwise([None, *cuts, None]))
 
-        def prepare(feed: Feed, start: date | None, end: date | None) -> str:
+        def prepare(feed: Feed, start: date | None, end: date | None) -> Draft:
             rows = self.raw(feed)
             if start:
                 rows = rows.where(f"_ingested_at >= {time_literal(start)}")
@@ -125,5 +133,14 @@ class Extract:
 
         return map(deliver, range(1, len(periods) + 1))
 
+    def after_two_runs(
+        self, job: Callable[[Lakehouse], None], feeds: Sequence[Feed], ready: Iterable[Feed] = ()
+    ) -> Lakehouse:
+        """A new lakehouse in which a job ran at midyear and at the end, while ``feeds`` grew."""
+        lakehouse = self.lakehouse(ready)
+        for _ in self.replay(lakehouse, feeds, [MIDYEAR]):
+            job(lakehouse)
+        return lakehouse
+
     def _path(self, table: str) -> str:
         return f"{self._folder}/{table}.parquet"

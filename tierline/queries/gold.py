@@ -4,16 +4,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierline.functions.sql import literal
 from tierline.jobs import facts
 from tierline.jobs.domains import CUSTOMERS, OPERATIONS, PRODUCTS, SALES, Domain, update_accepted
 from tierline.jobs.sales import DAILY_REVENUE, track_daily_revenue
 from tierline.lakehouse import Lakehouse
 from tierline.operators.changes import side_by_side
+from tierline.operators.skew import lookup_join
 from tierline.plans.customers import SCORE_HISTORY
-from tierline.plans.dimension import UNKNOWN_ID, UNKNOWN_KEY, Dimension
+from tierline.plans.dimension import Dimension
 from tierline.plans.products import PRICE_HISTORY
-from tierline.plans.sales import FACT_ORDERS, ORDER_DIMENSIONS, ORDER_KEY
+from tierline.plans.sales import CHANNELS, FACT_ORDERS, ORDER_KEY
 from tierline.queries.extract import MIDYEAR, Extract
 from tierline.session import run_together
 from tierline.streaming.gold import update_dimension
@@ -44,14 +44,13 @@ def fact_unknown_members(spark: SparkSession, folder: str) -> DataFrame:
     """The order fact with unmatched orders pointing at a reserved member of each dimension."""
     lakehouse = Extract(spark, folder).lakehouse()
     facts.use_unknown_members(lakehouse)
-    members = (
-        f"IF({d.surrogate_key} = {UNKNOWN_KEY}, {literal(UNKNOWN_ID)}, {d.natural_key}) "
-        f"AS member_{d.natural_key}"
-        for d in ORDER_DIMENSIONS
-    )
-    return _build_order_fact(lakehouse).selectExpr(
-        *ORDER_KEY, "customer_id", "product_id", "customer_key", "product_key", *members, "amount"
-    )
+    fact = _build_order_fact(lakehouse)
+    for dimension, versions in facts.order_dimensions(lakehouse).items():
+        key, natural_key = dimension.surrogate_key, dimension.natural_key
+        members = versions.selectExpr(key, f"{natural_key} AS member_{natural_key}")
+        fact = lookup_join(fact, members, key, "inner")
+    links = ("customer_key", "product_key", "member_customer_id", "member_product_id")
+    return fact.select(*ORDER_KEY, "customer_id", "product_id", *links, "amount")
 
 
 def fact_key_repair(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,8 +95,7 @@ def stable_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per channel and day, kept current from the order streams."""
-    lakehouse = Extract(spark, folder).lakehouse()
-    track_daily_revenue(lakehouse)
+    lakehouse = Extract(spark, folder).after_two_runs(track_daily_revenue, CHANNELS)
     return lakehouse.keyed(DAILY_REVENUE).read().drop("_updated_at")
 
 

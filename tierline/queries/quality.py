@@ -104,8 +104,7 @@ def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_findings_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """The daily share of rejected and warned order rows, kept current from the order streams."""
-    lakehouse = Extract(spark, folder).lakehouse()
-    monitor_findings(lakehouse)
+    lakehouse = Extract(spark, folder).after_two_runs(monitor_findings, CHANNELS)
     return lakehouse.keyed(DAILY_FINDINGS).read().drop("_updated_at")
 
 

@@ -1,9 +1,13 @@
 """Queries that build Silver tables from the Bronze rows of an extract."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierline.functions.sql import union_all
+from tierline.functions.times import time_literal
+from tierline.jobs.database import update_purchase_orders
 from tierline.jobs.domains import (
     CUSTOMERS,
     OPERATIONS,
@@ -14,13 +18,17 @@ from tierline.jobs.domains import (
     update_silver,
 )
 from tierline.jobs.facts import current_orders
-from tierline.jobs.sales import ORDER_CHANGES, merge_and_publish_changes
+from tierline.jobs.sales import ORDER_CHANGES, merge_and_publish_changes, replay_rejected_orders
 from tierline.lakehouse import Lakehouse
+from tierline.operators.changes import side_by_side
 from tierline.plans.customers import CREDIT_SCORES, CRM, CUSTOMER_LOG, SCORE_LOG
+from tierline.plans.feed import LINEAGE
 from tierline.plans.inventory import STOCK
-from tierline.plans.products import PRODUCT_LOG
-from tierline.plans.sales import CHANNELS, ORDER_KEY
+from tierline.plans.products import PRICES, PRODUCT_LOG
+from tierline.plans.purchasing import PURCHASE_ORDERS
+from tierline.plans.sales import CHANNELS, DECIMAL_COMMA, ORDER_KEY, ORDER_VALUES, WEBSHOP_ORDERS
 from tierline.queries.extract import MIDYEAR, Extract
+from tierline.sources.tables import Batch
 from tierline.streaming import orders
 from tierline.streaming.silver import log_events
 
@@ -78,8 +86,7 @@ def order_change_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def orders_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     """When each order was first and last loaded, beside when its current values were."""
-    lakehouse = Extract(spark, folder).lakehouse()
-    orders.track_arrivals(lakehouse)
+    lakehouse = Extract(spark, folder).after_two_runs(orders.track_arrivals, CHANNELS)
     arrivals = lakehouse.keyed(orders.ORDER_ARRIVALS).read()
     return arrivals.select(
         *ORDER_KEY, "status", "amount", "_ingested_at", "first_seen_at", "last_seen_at"
@@ -88,19 +95,43 @@ def orders_first_seen(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dedup_score_events(spark: SparkSession, folder: str) -> DataFrame:
     """Each credit rating once, however often, late or differently spelled it was sent."""
-    lakehouse = Extract(spark, folder).lakehouse()
-    log_events(lakehouse, SCORE_LOG, CREDIT_SCORES)
+    log_ratings = partial(log_events, log=SCORE_LOG, feed=CREDIT_SCORES)
+    lakehouse = Extract(spark, folder).after_two_runs(log_ratings, [CREDIT_SCORES])
     ratings = lakehouse.appended(SCORE_LOG.table).read()
     return ratings.select("customer_id", "updated_at", "credit_score")
 
 
 def stream_orders_priced(spark: SparkSession, folder: str) -> DataFrame:
     """Every accepted webshop row with the list price that was in force on its date."""
-    lakehouse = Extract(spark, folder).lakehouse()
-    orders.price_webshop_orders(lakehouse)
+    extract = Extract(spark, folder)
+    lakehouse = extract.after_two_runs(orders.price_webshop_orders, [WEBSHOP_ORDERS], [PRICES])
     return lakehouse.appended(orders.PRICED_ORDERS).read().drop("_updated_at")
 
 
+def rejected_orders_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The Silver orders once the amounts with a decimal comma are recovered from the findings."""
+    lakehouse = _with_silver(spark, folder, SALES)
+    before = current_orders(lakehouse)
+    replay_rejected_orders(lakehouse, DECIMAL_COMMA)
+    compared = side_by_side(before, current_orders(lakehouse), ORDER_KEY, [*ORDER_VALUES, *LINEAGE])
+    effect = "IF(old IS NULL, 'inserted', IF(old <=> new, 'unchanged', 'updated')) AS effect"
+    return compared.selectExpr(*ORDER_KEY, "new.*", effect)
+
+
+def silver_purchase_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The purchase orders that exist after the changes captured by midyear, and after all."""
+    extract = Extract(spark, folder)
+    lakehouse, changes = extract.lakehouse(loaded=()), extract.table("purchase_order_changes")
+    states = []
+    for run_no, comparison in enumerate(["<", ">="], 1):
+        captured = changes.where(f"captured_at {comparison} {time_literal(MIDYEAR)}")
+        lakehouse.appended(PURCHASE_ORDERS.bronze).append(captured, Batch("replay", run_no))
+        update_purchase_orders(lakehouse)
+        stored = lakehouse.keyed(PURCHASE_ORDERS.table).read()
+        states.append(stored.selectExpr(f"{run_no} AS run_no", "* EXCEPT (_updated_at)"))
+    return union_all(states)
+
+
 def _with_silver(spark: SparkSession, folder: str, domain: Domain) -> Lakehouse:
     lakehouse = Extract(spark, folder).lakehouse()
     update_silver(lakehouse, domain)

@@ -1,7 +1 @@
-WITH first_events AS @silver_customers('2025-07-01'), all_events AS (
-    SELECT * FROM first_events
-    UNION ALL
-    SELECT * FROM @silver_customers
-    ANTI JOIN first_events USING (_driving_table, customer_id, updated_at)
-)
-SELECT * FROM @customer_versions
+SELECT * FROM @customers_after_two_runs('2025-07-01')

@@ -1,7 +1 @@
-WITH first_events AS @silver_products('2025-07-01'), all_events AS (
-    SELECT * FROM first_events
-    UNION ALL
-    SELECT * FROM @silver_products
-    ANTI JOIN first_events USING (_driving_table, product_id, _source_file_modified_at)
-)
-SELECT * FROM @product_versions
+SELECT * FROM @products_after_two_runs('2025-07-01')

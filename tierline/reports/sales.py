@@ -16,7 +16,6 @@ from tierline.operators.aggregate import summarize
 from tierline.operators.as_of import as_of_join
 from tierline.operators.history import current_versions
 from tierline.operators.latest import Pick, latest_of_each
-from tierline.operators.sizing import spread_early
 from tierline.operators.skew import find_hot_keys
 from tierline.plans.customers import SCORE_RANGE
 from tierline.plans.event_log import Bronze
@@ -168,7 +167,7 @@ def status_transitions(bronze: Bronze) -> DataFrame:
 def revenue_restatement(raw_orders: DataFrame, reported_on: date) -> DataFrame:
     """Monthly sales before a day, as they were known on that day and as they are known now."""
     states = latest_of_each(
-        accepted_orders(spread_early(raw_orders, ORDER_KEY)),
+        accepted_orders(raw_orders),
         ORDER_KEY,
         {
             "reported": Pick(f"_ingested_at < {time_literal(reported_on)}", SAP_ORDERS.precedence),

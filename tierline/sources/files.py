@@ -26,14 +26,6 @@ class FileSystem:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def matching(self, pattern: str) -> list[str]:
-        """The paths that match a pattern with wildcards."""
-        return [entry.getPath().toString() for entry in self._fs.globStatus(self._path(pattern))]
-
-    def size(self, folder: str) -> int:
-        """The bytes of all files below a folder."""
-        return self._fs.getContentSummary(self._path(folder)).getLength()
-
     def depth(self, folder: str) -> int:
         """The number of names in the absolute path of a folder."""
         return self._fs.makeQualified(self._path(folder)).depth()
@@ -53,12 +45,6 @@ class FileSystem:
         if self._fs.isDirectory(self._path(target)) and self.exists(nested):
             raise FileExistsError(target)
 
-    def set_modified(self, path: str, milliseconds: int) -> int:
-        """Ask for a modification time and return the one that the file has afterwards."""
-        file = self._path(path)
-        self._fs.setTimes(file, milliseconds, -1)
-        return self._fs.getFileStatus(file).getModificationTime()
-
     def create(self, path: str, content: bytes = b"") -> None:
         """Write a small new file."""
         stream = self._fs.create(self._path(path), False)

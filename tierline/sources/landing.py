@@ -1,28 +1,19 @@
 """The landing zone: folders of line files that source systems write and that are read once each."""
 
-import hashlib
-import json
-import re
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tierline.functions.sql import with_columns
-from tierline.functions.times import in_utc, microseconds
-from tierline.operators.aggregate import summarize
-from tierline.operators.sizing import can_broadcast, is_small
+from tierline.functions.sql import literal, with_columns
+from tierline.functions.times import in_utc
 from tierline.operators.skew import lookup_join
 from tierline.sources.files import FileSystem
 from tierline.sources.tables import file_stream
 
-# A restored file is cut into pieces of about this many lines, so that no task writes a huge one.
-LINES_PER_PIECE = 250_000
-
-# Names that every file system takes and that Spark neither hides nor tries to decompress.
-PLAIN_NAME = re.compile(
-    r"(?!.*\.(gz|gzip|bz2|deflate|lz4|snappy|zstd?|_COPYING_)$)[A-Za-z0-9][A-Za-z0-9_.-]{,200}"
-)
+# A restored file is a folder of parts. The originals say which file such a folder stands for.
+RESTORED_FOLDER = r"restored-[0-9a-f]{32}/file_id=-?\d+"
+ORIGINALS = "restored_as string, file_path string, modified_at timestamp_ntz"
 
 
 class LandingZone:
@@ -47,101 +38,61 @@ class LandingZone:
         )
         return self._as_delivered(lines.where("trim(line) != ''"))
 
-    def files_taken(self, checkpoint_folder: str) -> DataFrame:
-        """The files that a stream has taken so far, from its own log; empty files are included."""
-        log = f"{checkpoint_folder}/sources/0"
-        entries = self._spark.read.schema("path string, timestamp bigint").json(
-            [f"{log}/{name}" for name in self._files.names(log)]
-        )
-        files = entries.where("path IS NOT NULL").selectExpr(
-            f"{self._relative('path')} AS _source_file",
-            f"{in_utc('timestamp_millis(timestamp)')} AS _source_file_modified_at",
-        )
-        return self._as_delivered(files)
+    def files_below(self, folder: str) -> DataFrame:
+        """The ``file_path`` of every file that a load would find now, empty ones included."""
+        self._files.make_folder(f"{self._root}/{folder}")
+        scan = self._spark.read.text(f"{self._root}/{folder}", recursiveFileLookup=True)
+        uris = self._spark.createDataFrame(zip(scan.inputFiles()), "uri string")
+        paths = uris.selectExpr(f"{self._relative('uri')} AS file_path")
+        if not self._files.exists(self._originals):
+            return paths
+        restored = self._read_originals().where(f"startswith(file_path, {literal(folder)})")
+        delivered = paths.where(f"file_path NOT RLIKE r'{RESTORED_FOLDER}'")
+        return delivered.union(restored.select("file_path"))
 
-    def restore(
-        self, files: DataFrame, lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE
-    ) -> None:
-        """Put archived deliveries back as files, to load them or to load them again elsewhere.
+    def restore(self, folders: Sequence[str], files: DataFrame, lines: DataFrame) -> None:
+        """Put the archived deliveries of some folders back, to load them again here or elsewhere.
 
         ``files`` has ``file_id``, ``file_path`` and ``modified_at``; ``lines`` has ``file_id``,
-        ``line_id`` and ``line_text``. Executors write the content, and each finished file is then
-        renamed into place. Where a file cannot keep its name or exact time (it is in pieces, Spark
-        would skip the name, the store has no settable times), the originals are recorded beside the
-        zone and put back into the lineage of its rows.
+        ``line_id`` and ``line_text``. Executors write each file's lines in order, in as many parts
+        as its size calls for, and all files of a folder then appear by one rename. Their original
+        names and times are stored before that, and go into the lineage of their rows.
         """
-        draft = f"{self._root}/_draft-{uuid.uuid4().hex}"
-        (
-            _in_pieces(files, lines, lines_per_piece)
-            .repartition(self._spark.sparkContext.defaultParallelism, "file_id", "piece")
-            .sortWithinPartitions("file_id", "piece", "line_id")
-            .select("file_id", "piece", "line_text")
-            .write.partitionBy("file_id", "piece")
-            .text(draft, compression="none")
+        name = f"restored-{uuid.uuid4().hex}"
+        draft, record = f"{self._root}/_{name}", f"{self._originals}/{name}"
+        homes = " ".join(
+            f"WHEN startswith(file_path, {literal(folder)}) THEN {number}"
+            for number, folder in enumerate(folders)
+        )
+        listing = files.selectExpr(
+            "*", f"CASE {homes} END AS home", f"concat('{name}/file_id=', file_id) AS restored_as"
         )
-        listing = files.selectExpr("file_id", "file_path", f"{microseconds('modified_at')} micros")
-        notes = [note for file in listing.toLocalIterator() for note in self._place(draft, file)]
-        if notes:
-            content = "\n".join(map(json.dumps, notes)).encode()
-            self._files.create(f"{self._originals}/{uuid.uuid4().hex}.json", content)
+        listing.where("home IS NOT NULL").write.parquet(record)
 
-    def _place(self, draft: str, file: Row) -> list[dict]:
-        """Move a file's pieces into place; return notes on those with another name or time."""
-        written = f"{draft}/file_id={file.file_id}"
-        pieces = self._files.matching(f"{written}/*/part-*")
-        if not pieces:
-            pieces = [f"{written}/empty"]
-            self._files.create(pieces[0])
-        path = "/".join(map(_storable, file.file_path.split("/")))
-        self._files.make_folder(f"{self._root}/{path}".rpartition("/")[0])
-        notes = []
-        for number, piece in enumerate(sorted(pieces, key=lambda name: (len(name), name))):
-            stored = f"{path}.piece-{number}" if number else path
-            milliseconds = self._files.set_modified(piece, max(file.micros // 1000, 1))
-            self._files.move(piece, f"{self._root}/{stored}")
-            if (stored, milliseconds * 1000) != (file.file_path, file.micros):
-                notes.append({"stored": stored, "path": file.file_path, "micros": file.micros})
-        return notes
+        wanted = self._spark.read.schema(listing.schema).parquet(record).select("file_id", "home")
+        housed = lookup_join(lines, wanted, "file_id", "inner")
+        ordered = housed.orderBy("home", "file_id", "line_id")
+        writer = ordered.select("home", "file_id", "line_text").write.partitionBy("home", "file_id")
+        writer.text(draft, compression="none")
+        for number, folder in enumerate(folders):
+            if self._files.exists(f"{draft}/home={number}"):
+                self._files.make_folder(f"{self._root}/{folder}")
+                self._files.move(f"{draft}/home={number}", f"{self._root}/{folder}{name}")
+
+    def _read_originals(self) -> DataFrame:
+        return self._spark.read.schema(ORIGINALS).parquet(self._originals, recursiveFileLookup=True)
 
     def _as_delivered(self, rows: DataFrame) -> DataFrame:
         if not self._files.exists(self._originals):
             return rows
-        schema = "stored string, path string, micros bigint"
-        originals = self._spark.read.schema(schema).json(self._originals)
-        original_time = in_utc("timestamp_micros(micros)")
-        return with_columns(
-            rows.join(originals, rows["_source_file"] == originals["stored"], "left"),
-            {
-                "_source_file": "coalesce(path, _source_file)",
-                "_source_file_modified_at": f"coalesce({original_time}, _source_file_modified_at)",
-            },
-        ).select(*rows.columns)
+        key = f"regexp_extract(_source_file, r'{RESTORED_FOLDER}', 0) AS restored_as"
+        lineage = {
+            "_source_file": "coalesce(file_path, _source_file)",
+            "_source_file_modified_at": "coalesce(modified_at, _source_file_modified_at)",
+        }
+        located = rows.selectExpr("*", key).join(self._read_originals(), "restored_as", "left")
+        return with_columns(located, lineage).select(*rows.columns)
 
     def _relative(self, uri: str) -> str:
         root = rf"^[^/]*(//[^/]*)?(/[^/]+){{{self._files.depth(self._root)}}}/"
         return f"url_decode(replace(regexp_replace({uri}, r'{root}', ''), '+', '%2B'))"
-
-
-def _in_pieces(files: DataFrame, lines: DataFrame, lines_per_piece: int) -> DataFrame:
-    """The lines of the files, each with the number of its ``piece``, a range of line ids."""
-    if is_small(lines):
-        return lines.join(files, "file_id", "left_semi").selectExpr("*", "0 AS piece")
-    extents = summarize(
-        lines,
-        ["file_id"],
-        first="min(line_id)",
-        last="max(line_id)",
-        pieces=f"ceil(count(*) / {lines_per_piece})",
-    ).join(files.select("file_id"), "file_id")
-    # Spark cannot tell that there are no more extents than files.
-    located = (
-        lines.join(F.broadcast(extents), "file_id")
-        if can_broadcast(files)
-        else lookup_join(lines, extents, "file_id", "inner")
-    )
-    piece = "least(coalesce(width_bucket(line_id, first, last, pieces), 1), pieces) - 1"
-    return located.selectExpr("*", f"{piece} AS piece")
-
-
-def _storable(name: str) -> str:
-    return name if PLAIN_NAME.fullmatch(name) else hashlib.sha256(name.encode()).hexdigest()

@@ -1,27 +1,25 @@
-"""Infer the fields of JSON lines, remember them, and read lines under a schema without loss.
+"""Read JSON lines under a schema without loss, and infer and remember the fields beyond it.
 
-A *schema* maps field names to the keys of :data:`FIELD_TYPES`.
+A *schema* maps field names to the keys of :data:`FIELD_TYPES`. Declared fields are stored as typed
+columns. All others are stored as written, and typed when they are read. So a field's type can widen
+without rewriting or rounding any earlier row, and a rare field costs nothing where it is absent.
 """
 
-import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Container, Iterable, Mapping, Sequence
+from itertools import chain, count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline.functions import json_text
 from tierline.functions.json_text import cut_fields, json_type, member, with_members
-from tierline.functions.sql import aliased, compute_once, one_of, quoted
+from tierline.functions.sql import aliased, compute_once, literal, one_of, quoted
 from tierline.operators.aggregate import summarize
 from tierline.sources.files import FileSystem
 
 CORRUPT = "_corrupt_record"
 RESCUED = "_rescued_data"
 
-# Fields with other names, and fields beyond this many, get no column and are rescued instead.
-COLUMN_NAME = "[A-Za-z][A-Za-z0-9_]*"
-MAX_COLUMNS = 500
-
 
 class FieldType(NamedTuple):
     """A column's SQL type, how it reads a JSON value, and a pattern for the usual values that fit.
@@ -59,9 +57,47 @@ def infer_fields(lines: DataFrame, by: Sequence[str] = (), **measures: str) -> D
         .where("field_name IS NOT NULL")
         .selectExpr(*others, "field_name", f"{member('field_name')} AS value")
     )
+    return _narrowest_types(fields, by, **measures)
+
+
+def rescued_fields(rows: DataFrame) -> list[tuple[str, str]]:
+    """The names and types of all fields that :func:`apply_schema` rescued in some rows."""
+    fields = _narrowest_types(rows.selectExpr(f"explode({RESCUED}) AS (field_name, value)"))
+    return sorted(map(tuple, fields.select("field_name", "data_type").collect()))
+
+
+def widened(known: str | None, seen: str) -> str:
+    """The narrowest type that holds the values of two."""
+    if known in (None, seen):
+        return seen
+    return "double" if {known, seen} == {"bigint", "double"} else "string"
+
+
+def column_names(fields: Iterable[str], taken: Iterable[str] = ()) -> dict[str, str]:
+    """A column name for each field. Spark ignores case, so a name that is taken gets a suffix."""
+    names, used = {}, {"", *map(str.casefold, taken)}
+    for field in fields:
+        options = chain([field], (f"{field}_{number}" for number in count(2)))
+        names[field] = next(name for name in options if name.casefold() not in used)
+        used.add(names[field].casefold())
+    return names
+
+
+def with_inferred_columns(stored: Iterable[str], inferred: Mapping[str, str]) -> list[str]:
+    """Select items that show the ``inferred`` fields as typed columns, and no longer as rescued."""
+    columns = {
+        name: FIELD_TYPES[inferred[field]].read(f"{RESCUED}[{literal(field)}]")
+        for field, name in column_names(inferred, stored).items()
+    }
+    rest = f"map_filter({RESCUED}, (_name, _value) -> _name NOT IN {one_of(inferred)})"
+    still_rescued = {RESCUED: f"CASE WHEN size({rest}) > 0 THEN {rest} END"}
+    return [f"* EXCEPT ({RESCUED})", *aliased(columns | still_rescued)]
+
+
+def _narrowest_types(values: DataFrame, by: Sequence[str] = (), **measures: str) -> DataFrame:
     kind = f"IF({json_text.as_integer('value')} IS NULL, {json_type('value')}, 'integer')"
     counts = summarize(
-        fields.selectExpr("*", f"{kind} AS kind"),
+        values.selectExpr("*", f"{kind} AS kind"),
         [*by, "field_name"],
         filled_lines="count(kind)",
         data_type="""CASE count(kind)
@@ -78,20 +114,6 @@ def infer_fields(lines: DataFrame, by: Sequence[str] = (), **measures: str) -> D
     return counts.select(*by, "field_name", "data_type", "filled_lines", *measures)
 
 
-def unknown_fields(lines: DataFrame, schema: Mapping[str, str]) -> list[tuple[str, str]]:
-    """The names and types of the fields in ``lines`` that could become new columns of a schema."""
-    if len(schema) >= MAX_COLUMNS:
-        return []
-    has_news = f"size(array_except(json_object_keys(line), array{one_of(schema)})) > 0"
-    commonest = (
-        infer_fields(lines.where(has_news))
-        .where(rf"field_name RLIKE r'^{COLUMN_NAME}\z'")
-        .where(f"lower(field_name) NOT IN {one_of(map(str.lower, schema))}")
-        .orderBy(["filled_lines", "field_name"], ascending=False)
-    )
-    return [(row.field_name, row.data_type) for row in commonest.take(MAX_COLUMNS)]
-
-
 def apply_schema(lines: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     """Replace the column ``line`` by one column per field of the schema, losing nothing.
 
@@ -135,36 +157,26 @@ def _is_misfit(name: str, schema: Mapping[str, str]) -> str:
 
 
 class SchemaStore:
-    """The schema of one feed, kept in a folder as numbered documents. It only gains fields.
+    """The inferred fields of one feed, kept in a folder as numbered documents.
 
-    It starts as ``declared``. A new field takes its type from its values when it is first seen,
-    and keeps it.
+    Fields are only ever added, and their types only widen. ``declared`` fields are left out.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, declared: Mapping[str, str]):
+    def __init__(self, spark: SparkSession, folder: str, declared: Container[str]):
         self._files = FileSystem(spark, folder)
         self._folder = folder
         self._declared = declared
 
     def read(self) -> dict[str, str]:
-        """The declared fields and all that have been added since."""
+        """The fields seen so far, in the order in which they appeared."""
         versions = self._files.names(self._folder)
-        stored = self._files.read_json(f"{self._folder}/{versions[-1]}") if versions else {}
-        return dict(self._declared) | stored
+        return self._files.read_json(f"{self._folder}/{versions[-1]}") if versions else {}
 
     def extend(self, fields: Iterable[tuple[str, str]]) -> dict[str, str]:
-        """Add those of the inferred fields that can become columns and return the new schema."""
-        schema, versions = self.read(), self._files.names(self._folder)
-        known = len(schema)
-        for name, data_type in fields:
-            if _has_room_for(name, schema):
-                schema[name] = data_type
-        if len(schema) > known or not versions:
+        """Take in the names and types seen in new lines, and return the new schema."""
+        known, versions = self.read(), self._files.names(self._folder)
+        new = {name: widened(known.get(name), kind) for name, kind in fields}
+        schema = known | {name: kind for name, kind in new.items() if name not in self._declared}
+        if schema != known or not versions:
             self._files.write_json(f"{self._folder}/{len(versions) + 1:06d}.json", schema)
         return schema
-
-
-def _has_room_for(name: str, schema: Mapping[str, str]) -> bool:
-    # Spark's column names ignore case, while field names do not.
-    is_free = name.lower() not in map(str.lower, schema)
-    return is_free and len(schema) < MAX_COLUMNS and bool(re.fullmatch(COLUMN_NAME, name))

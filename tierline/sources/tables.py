@@ -8,39 +8,47 @@ renamed when it is complete::
 A reader never sees half a write, a failed write leaves nothing visible, and a frame keeps showing
 the state that it was read from. A commit can carry *notes*, such as how far its job has come, which
 appear together with its rows. Nothing is ever deleted. Starting over opens a new *generation*,
-which also holds the stream checkpoints of the flows that fill it.
+which also holds the stream checkpoints of the flows that fill it. Readers stay with the old one
+until the new one is whole.
 """
 
 import json
 import logging
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from tierline.functions.sql import aliased, literal, nulls, quoted, schema_text
+from tierline.functions.sql import aliased, column_types, nulls, quoted, schema_text
+from tierline.operators.surrogate_keys import assign_keys
+from tierline.operators.touched import TouchedKeys
+from tierline.session import Scratch
 from tierline.sources.files import FileSystem
+from tierline.sources.schemas import with_inferred_columns
 
 logger = logging.getLogger(__name__)
 
-# The columns that a patch adds: whether its row removes the key, and the version that brought it.
+# In rows to merge, this column marks those that remove their key.
 DELETED = "_deleted"
-MERGED_IN = "_merged_in"
 
 # Spark's file source forgets files that are a week older than the newest one; late ones must count.
 ANY_FILE_AGE = "3650000d"
 
+# Small pages and Parquet's own Bloom filters let a search for a few keys skip nearly all rows.
+SKIPPABLE = {"parquet.page.row.count.limit": 2000, "parquet.bloom.filter.adaptive.enabled": True}
+
 
 @dataclass(frozen=True)
 class TableSpec:
     """A table's qualified name, purpose and columns (name to SQL type).
 
-    ``keys`` identify a row of a keyed table and are never null; ``cluster_by`` names the columns by
-    which its readers mostly filter. An ``evolving`` table also takes undeclared columns.
+    ``keys`` identify a row of a keyed table and are never null. With ``numbered``, a row that comes
+    without its one key gets a number that the table never had before. Rows are stored in the order
+    of ``cluster_by`` and the keys. An ``evolving`` table also takes undeclared columns.
     """
 
     name: str
@@ -48,8 +56,14 @@ class TableSpec:
     columns: Mapping[str, str]
     keys: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    numbered: bool = False
     evolving: bool = False
 
+    @property
+    def order(self) -> list[str]:
+        """The columns by which rows are stored."""
+        return list(dict.fromkeys([*self.cluster_by, *self.keys]))
+
 
 class Batch(NamedTuple):
     """One step of a flow. A table takes each batch once, so a replay after a crash is harmless."""
@@ -58,11 +72,18 @@ class Batch(NamedTuple):
     number: int
 
 
-class Layout(NamedTuple):
-    """The Parquet folders of one state of a table. Rows of the ``patch`` override the others."""
+class Draft(NamedTuple):
+    """Rows that have been written to a hidden folder, but not committed yet."""
+
+    folder: str
+    rows: DataFrame
 
-    folders: Sequence[str]
-    patch: str | None = None
+
+class Changes(NamedTuple):
+    """The rows that differ between two versions. An update has a row on either side."""
+
+    before: DataFrame
+    after: DataFrame
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
@@ -71,12 +92,23 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
 
 
 class Table(ABC):
-    """The folders of one table. Each flow must have a single writer at a time."""
+    """The folders of one table. Each flow must have a single writer at a time.
+
+    ``on_change`` is called whenever readers get to see something else.
+    """
 
-    def __init__(self, spark: SparkSession, files: FileSystem, root: str, spec: TableSpec):
+    def __init__(
+        self,
+        spark: SparkSession,
+        files: FileSystem,
+        root: str,
+        spec: TableSpec,
+        on_change: Callable[["Table"], None],
+    ):
         self.spark = spark
         self.spec = spec
         self._files = files
+        self._on_change = on_change
         self._home = f"{root}/{spec.name.replace('.', '/')}"
         self._generations = files.names(self._home) or ["generation-0001"]
 
@@ -100,17 +132,25 @@ class Table(ABC):
             self._generations.append(f"generation-{_number(self._generations[-1]) + 1:04d}")
             self._files.make_folder(self.folder)
 
-    @abstractmethod
-    def holds(self, batch: Batch) -> bool:
-        """Whether the batch has been stored already."""
+    def stored_columns(self) -> dict[str, str]:
+        """The columns of the table's files, with their types."""
+        return dict(self.spec.columns)
+
+    def shown_columns(self) -> list[str]:
+        """What readers see, as SQL select items over the stored columns."""
+        return ["*"]
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """All rows as of now; none if the table was never written."""
+        return self._scan(self.stored_columns(), self.paths()).selectExpr(*self.shown_columns())
 
     @abstractmethod
-    def layout(self) -> Layout:
-        """Where the rows lie now."""
+    def paths(self) -> list[str]:
+        """The Parquet files or folders that hold the rows now."""
+
+    @abstractmethod
+    def holds(self, batch: Batch) -> bool:
+        """Whether the batch has been stored already."""
 
     @abstractmethod
     def obsolete_folders(self) -> list[str]:
@@ -127,29 +167,27 @@ class Table(ABC):
         casts = {name: f"CAST({quoted(name)} AS {kind})" for name, kind in declared.items()}
         return rows.selectExpr(*aliased(casts), *map(quoted, extra))
 
-    def _draft(
-        self, rows: DataFrame | None, notes: Mapping[str, Any], partition_by: str | None = None
-    ) -> str:
+    def _draft(self, rows: DataFrame | None, partition_by: str | None = None) -> str:
         draft = f"{self.folder}/_draft-{uuid.uuid4().hex}"
         if rows is not None:
-            rows.write.parquet(draft, partitionBy=partition_by)
-        if notes:
-            self._files.create(f"{draft}/_notes.json", json.dumps(notes, indent=1).encode())
+            blooms = {f"parquet.bloom.filter.enabled#{name}": True for name in self.spec.order[:1]}
+            rows.write.options(**SKIPPABLE, **blooms).parquet(draft, partitionBy=partition_by)
         return draft
 
-    def _reveal(self, draft: str, commit_folder: str) -> None:
+    def _reveal(self, draft: str, commit_folder: str, notes: Mapping[str, Any]) -> None:
+        self._files.create(f"{draft}/_notes.json", json.dumps(notes, indent=1).encode())
         self._files.move(draft, commit_folder)
         logger.info("%s: committed %s", self.spec.name, commit_folder.rpartition("/")[2])
+        self._on_change(self)
 
     def _notes(self, commit_folder: str) -> dict[str, Any]:
-        path = f"{commit_folder}/_notes.json"
-        return self._files.read_json(path) if self._files.exists(path) else {}
+        return self._files.read_json(f"{commit_folder}/_notes.json")
 
-    def _scan(self, columns: Mapping[str, str], folders: Sequence[str]) -> DataFrame:
-        if not folders:
+    def _scan(self, columns: Mapping[str, str], paths: Sequence[str]) -> DataFrame:
+        if not paths:
             return self.spark.range(0).selectExpr(*aliased(nulls(columns))).limit(0)
         reader = self.spark.read.schema(schema_text(columns))
-        return reader.parquet(*folders, recursiveFileLookup=True)
+        return reader.parquet(*paths, recursiveFileLookup=True)
 
 
 class AppendTable(Table):
@@ -159,15 +197,8 @@ class AppendTable(Table):
     table, and never written to.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        files: FileSystem,
-        root: str,
-        spec: TableSpec,
-        adopted: str | None = None,
-    ):
-        super().__init__(spark, files, root, spec)
+    def __init__(self, *table: Any, adopted: str | None = None):
+        super().__init__(*table)
         self._adopted = adopted
 
     def holds(self, batch: Batch) -> bool:
@@ -188,63 +219,93 @@ class AppendTable(Table):
     ) -> None:
         """Add the rows of a batch. Each value of the column ``apart_by`` gets its own folder."""
         if not self.holds(batch):
-            self.commit(self.prepare(rows, apart_by=apart_by, **notes), batch)
+            self.commit(self.prepare(rows, apart_by), batch, **notes)
 
-    def prepare(self, rows: DataFrame, *, apart_by: str | None = None, **notes: Any) -> str:
+    def prepare(self, rows: DataFrame, apart_by: str | None = None) -> Draft:
         """Write rows that stay invisible until the returned draft is committed."""
         rows = self._conform(rows)
-        if self.spec.evolving:
-            notes["columns"] = dict(rows.dtypes)
-        if not apart_by:
-            return self._draft(rows, notes)
-        return self._draft(rows.selectExpr("*", f"{quoted(apart_by)} AS rows_of"), notes, "rows_of")
-
-    def commit(self, draft: str, batch: Batch) -> None:
-        """Make prepared rows visible, all at once."""
-        self._reveal(draft, self._commit_folder(batch))
+        if self.spec.order:
+            rows = rows.sortWithinPartitions(*self.spec.order)
+        if apart_by:
+            folder = self._draft(rows.selectExpr("*", f"{quoted(apart_by)} AS rows_of"), "rows_of")
+        else:
+            folder = self._draft(rows)
+        return Draft(folder, self._scan(column_types(rows), [folder]))
+
+    def commit(self, draft: Draft, batch: Batch, **notes: Any) -> None:
+        """Make prepared rows visible, all at once.
+
+        The note ``inferred`` names the types of rescued fields that readers get as columns.
+        """
+        columns = {"columns": column_types(draft.rows)} if self.spec.evolving else {}
+        self._reveal(draft.folder, self._commit_folder(batch), notes | columns)
 
     def note(self, flow: str, **notes: Any) -> None:
         """Record notes for a flow without adding rows."""
-        self.commit(self._draft(None, notes), self.next_batch(flow))
+        self._reveal(self._draft(None), self._commit_folder(self.next_batch(flow)), notes)
+
+    def is_whole(self) -> bool:
+        """False from when the table is started over until :meth:`declare_whole`."""
+        return self._published() == self._generations[-1]
 
-    def read(self, commits: Sequence[str] | None = None) -> DataFrame:
-        """All rows as of now, or only those of the named commits."""
-        if commits is None:
-            return self._scan(self.columns(), self.layout().folders)
-        return self._scan(self.columns(), [f"{self.folder}/{name}" for name in commits])
+    def declare_whole(self) -> None:
+        """Let readers see the newest generation. Call this when all its flows have caught up."""
+        if not self.is_whole():
+            self._files.create(f"{self.folder}/_whole")
+            self._on_change(self)
+
+    def read_commits(self, commits: Sequence[str]) -> DataFrame:
+        """The declared columns of some of the :meth:`commits`."""
+        return self._scan(self.spec.columns, [f"{self.folder}/{name}" for name in commits])
 
     def read_declared(self) -> DataFrame:
         """All rows as of now, without looking for further columns."""
-        return self._scan(self.spec.columns, self.layout().folders)
+        return self._scan(self.spec.columns, self.paths())
 
-    def stream(self, columns: Mapping[str, str] | None = None) -> DataFrame:
-        """A stream that delivers each row once, with the declared or the given columns."""
+    def stream(self, *, declared_only: bool = True) -> DataFrame:
+        """A stream that delivers each row once, with the declared columns or with all."""
         self._files.make_folder(self.folder)
-        reader = file_stream(self.spark).schema(schema_text(columns or self.spec.columns))
-        own = reader.parquet(self.folder)
-        if not self._adopted:
-            return own
-        # The file source takes a single file only when it is named by a pattern.
-        parent, slash, name = self._adopted.rstrip("/").rpartition("/")
-        return own.union(reader.parquet(f"{parent}{slash}{{{name}}}"))
-
-    def columns(self) -> dict[str, str]:
+        columns = self.spec.columns if declared_only else self.stored_columns()
+        reader = file_stream(self.spark).schema(schema_text(columns))
+        rows = reader.parquet(self.folder)
+        if self._adopted:
+            # The file source takes a single file only when it is named by a pattern.
+            parent, slash, name = self._adopted.rstrip("/").rpartition("/")
+            rows = rows.union(reader.parquet(f"{parent}{slash}{{{name}}}"))
+        return rows if declared_only else rows.selectExpr(*self.shown_columns())
+
+    def stored_columns(self) -> dict[str, str]:
         """The declared columns, and any others that adopted or appended rows have."""
         columns = dict(self.spec.columns)
         if self._adopted:
             adopted = self.spark.read.parquet(self._adopted, recursiveFileLookup=True).dtypes
             columns |= {name: kind for name, kind in adopted if name not in columns}
-        if self.spec.evolving:
-            for flow in dict.fromkeys(name.rpartition("-")[0] for name in self.commits()):
-                columns |= self.notes(flow)["columns"]
-        return columns
+        return columns | self._latest_of_all_flows("columns")
 
-    def layout(self) -> Layout:
-        own = [self.folder] if self.commits() else []
-        return Layout([*own, self._adopted] if self._adopted else own)
+    def shown_columns(self) -> list[str]:
+        inferred = self._latest_of_all_flows("inferred")
+        return with_inferred_columns(self.stored_columns(), inferred) if inferred else ["*"]
+
+    def paths(self) -> list[str]:
+        folder = f"{self._home}/{self._published()}"
+        own = [folder] if self._files.names(folder) else []
+        return [*own, self._adopted] if self._adopted else own
 
     def obsolete_folders(self) -> list[str]:
-        return [f"{self._home}/{generation}" for generation in self._generations[:-1]]
+        published = self._published()
+        return [f"{self._home}/{name}" for name in self._generations if name < published]
+
+    def _published(self) -> str:
+        first, *later = self._generations
+        whole = (name for name in later if self._files.exists(f"{self._home}/{name}/_whole"))
+        return max(whole, default=first)
+
+    def _latest_of_all_flows(self, note: str) -> dict[str, str]:
+        folder = f"{self._home}/{self._published()}"
+        commits = self._files.names(folder) if self.spec.evolving else []
+        latest = {name.rpartition("-")[0]: name for name in commits}.values()
+        noted = (self._notes(f"{folder}/{name}").get(note, {}) for name in latest)
+        return {name: kind for types in noted for name, kind in types.items()}
 
     def _commit_folder(self, batch: Batch) -> str:
         return f"{self.folder}/{batch.flow}-{batch.number:010d}"
@@ -253,9 +314,9 @@ class AppendTable(Table):
 class KeyedTable(Table):
     """A table of one row per key, published in whole versions, whose names sort by age.
 
-    A merge writes only a *patch*: the rows that changed since the last full version, its *base*. So
-    its cost follows the size of the change. Reading lays the patch over the base. Once the patches
-    together have cost about as much as the base, the table is compacted.
+    Each file holds one range of the table's order. A merge writes again only the files in which a
+    row changes; the notes of its version list them together with all others. So a read is a plain
+    scan, and a merge costs as much as the ranges that it touches.
     """
 
     def version(self) -> str | None:
@@ -266,73 +327,76 @@ class KeyedTable(Table):
         return None
 
     def notes(self) -> dict[str, Any]:
-        """What the published version and its predecessors in the same generation recorded."""
+        """What the published version and its predecessors recorded."""
         version = self.version()
-        return self._notes(self._folder_of(version)) if version else {}
+        return self._notes(f"{self._home}/{version}") if version else {}
 
     def holds(self, batch: Batch) -> bool:
         return bool(self.commits()) and self.notes()["batches"].get(batch.flow, -1) >= batch.number
 
-    def layout(self) -> Layout:
-        return self._layout(self.version())
+    def paths(self) -> list[str]:
+        return self._below_home(self._files_of(self.version()))
 
-    def read(self) -> DataFrame:
-        return self.read_version(self.version())
-
-    def read_version(self, version: str | None) -> DataFrame:
-        """The rows of a version; None stands for the empty table before the first one."""
-        layout = self._layout(version)
-        base = self._scan(self.spec.columns, layout.folders)
-        if not layout.patch:
-            return base
-        # Catalyst pushes a reader's semi joins below an outer join, but not below an anti join.
-        patch = self._patch(layout).drop(MERGED_IN)
-        marked = base.join(patch.select(*self.spec.keys, DELETED), list(self.spec.keys), "left")
-        untouched = marked.where(f"{DELETED} IS NULL")
-        return patch.where(f"NOT {DELETED}").unionByName(untouched).drop(DELETED)
-
-    def read_with_replaced(self) -> DataFrame:
-        """The published rows and some that were replaced or deleted. This takes no join."""
-        layout = self.layout()
-        return self._scan(self.spec.columns, [*layout.folders, *filter(None, [layout.patch])])
-
-    def changes_since(self, version: str | None) -> DataFrame | None:
-        """The rows merged or ``_deleted`` after a version; None if that is too long ago to tell."""
-        if version is None or version < self.notes()["changes_after"]:
-            return None
-        return self._patch(self.layout()).where(f"{MERGED_IN} > {literal(version)}").drop(MERGED_IN)
+    def was_replaced_after(self, version: str | None) -> bool:
+        """Whether the table has been written anew since a version, and not only merged into."""
+        return self.notes().get("replaced_in", "") > (version or "")
+
+    def changes_since(self, version: str | None) -> Changes:
+        """How the rows differ from those of a version; None stands for the empty table.
+
+        Only the files that the two versions do not share are read.
+        """
+        then, now = self._files_of(version), self._files_of(self.version())
+        old, new = self._read_files(then - now), self._read_files(now - then)
+        return Changes(old.subtract(new), new.subtract(old))
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, **notes: Any) -> None:
         """Publish ``rows`` as the whole table."""
         if not (batch and self.holds(batch)):
-            self._publish_base(self._conform(rows), batch, notes, self._next_version())
+            version = self._next_version(self._generations[-1])
+            self._publish(version, self._conform(rows), (), batch, notes | {"replaced_in": version})
+
+    def merge(
+        self,
+        changes: DataFrame,
+        batch: Batch | None = None,
+        *,
+        moved_from: DataFrame | None = None,
+        **notes: Any,
+    ) -> None:
+        """Insert or replace one row per key in the published version; ``_deleted`` removes a key.
 
-    def merge(self, changes: DataFrame, batch: Batch | None = None, **notes: Any) -> None:
-        """Insert or replace one row per key; a true ``_deleted`` column removes the key instead."""
+        A stored row is looked for under the ``cluster_by`` values of the row that replaces it. If
+        these may have changed, ``moved_from`` must give the keys with their former values. Without
+        changes, batch or notes, nothing is written.
+        """
         if batch and self.holds(batch):
             return
         if DELETED not in changes.columns:
             changes = changes.selectExpr("*", f"false AS {DELETED}")
-        if not self.commits():
+        published = self.version()
+        if published is None:
             self.replace(changes.where(f"NOT {DELETED}").drop(DELETED), batch, **notes)
             return
-        if self._patches_outweigh_base():
-            self.compact()
-        current, layout = self.notes(), self.layout()
-        patch = self._conform(changes, DELETED).selectExpr(
-            "*", f"{literal(self._next_version())} AS {MERGED_IN}"
-        )
-        if layout.patch:
-            earlier = self._patch(layout).join(changes, list(self.spec.keys), "left_anti")
-            patch = patch.unionByName(earlier)
-        position = {"base": current["base"] or self.version(), "merges": current["merges"] + 1}
-        self._publish(patch, batch, notes | position)
+
+        with Scratch() as scratch:
+            changes = scratch.store(self._conform(changes, DELETED))
+            places = changes.select(*self.spec.order)
+            if moved_from is not None:
+                places = places.union(moved_from.select(*self.spec.order))
+            touched, files = TouchedKeys(places, self.spec.order), self._files_of(published)
+            if not (touched or batch or notes):
+                return
+            stale = self._files_with(touched, files)
+            others = self._read_files(stale).join(changes, list(self.spec.keys), "left_anti")
+            rows = changes.where(f"NOT {DELETED}").drop(DELETED).unionByName(others)
+            version = self._next_version(published.partition("/")[0])
+            self._publish(version, rows if touched else None, files - stale, batch, notes)
 
     def compact(self) -> None:
-        """Write the same rows again without a patch, sorted so that filters can skip files."""
+        """Write the same rows again, in place of the many small files that merges leave."""
         if self.commits():
-            order = list(dict.fromkeys([*self.spec.cluster_by, *self.spec.keys]))
-            self._publish_base(self.read().orderBy(*order), None, {}, self.version())
+            self._publish(self._next_version(self._generations[-1]), self.read(), (), None, {})
 
     def obsolete_folders(self) -> list[str]:
         """Folders that no new read uses any more and that a retention job may remove.
@@ -344,50 +408,60 @@ class KeyedTable(Table):
             for generation in self._generations
             for name in self._files.names(f"{self._home}/{generation}")
         ]
-        recent = versions[-3:]
-        needed = {*recent, *(self._notes(self._folder_of(name))["base"] or name for name in recent)}
+        files = (file for version in versions[-3:] for file in self._files_of(version))
+        needed = {*versions[-3:], *(file.rpartition("/")[0] for file in files)}
         live = {name.partition("/")[0] for name in needed} | {self._generations[-1]}
         unused = [generation for generation in self._generations if generation not in live]
         unused += [n for n in versions if n not in needed and n.partition("/")[0] in live]
-        return list(map(self._folder_of, unused))
+        return self._below_home(unused)
 
-    def _publish_base(
-        self, rows: DataFrame, batch: Batch | None, notes: dict[str, Any], changes_after: str
+    def _publish(
+        self,
+        version: str,
+        rows: DataFrame | None,
+        kept: Iterable[str],
+        batch: Batch | None,
+        notes: Mapping[str, Any],
     ) -> None:
-        """Later patches will list everything that changed after the version ``changes_after``."""
-        position = {"base": None, "merges": 0, "changes_after": changes_after}
-        self._publish(rows, batch, notes | position)
-
-    def _publish(self, rows: DataFrame, batch: Batch | None, notes: dict[str, Any]) -> None:
-        target = self._folder_of(self._next_version())
-        recorded = (self.notes() if self.commits() else {"batches": {}}) | notes
+        recorded = {"greatest_key": 0, **self.notes(), **notes}
+        if _number(version) == 1:
+            recorded["batches"] = {}
         if batch:
             recorded["batches"][batch.flow] = batch.number
-        self._reveal(self._draft(rows, recorded), target)
-
-    def _patches_outweigh_base(self) -> bool:
-        """Patches grow steadily, so all of them together are half of the last one per merge."""
-        (base,), patch = self.layout()
-        written = self._files.size(patch) * self.notes()["merges"] / 2 if patch else 0
-        return written >= self._files.size(base)
-
-    def _next_version(self) -> str:
-        commits = self.commits()
-        return f"{self._generations[-1]}/version-{_number(commits[-1]) + 1 if commits else 1:010d}"
-
-    def _folder_of(self, version: str) -> str:
-        return f"{self._home}/{version}"
-
-    def _layout(self, version: str | None) -> Layout:
-        if version is None:
-            return Layout([])
-        folder = self._folder_of(version)
-        base = self._notes(folder).get("base")
-        return Layout([self._folder_of(base)], folder) if base else Layout([folder])
-
-    def _patch(self, layout: Layout) -> DataFrame:
-        columns = {**self.spec.columns, DELETED: "boolean", MERGED_IN: "string"}
-        return self._scan(columns, [layout.patch] if layout.patch else [])
+
+        if rows is not None:
+            rows = rows.orderBy(*self.spec.order)
+            if self.spec.numbered:
+                rows = assign_keys(rows, *self.spec.keys, above=recorded["greatest_key"])
+        draft = self._draft(rows)
+        written = self._files.names(draft)
+        if written and self.spec.numbered:
+            stored = self._scan(self.spec.columns, [draft])
+            (greatest,) = stored.groupBy().max(*self.spec.keys).first()
+            recorded["greatest_key"] = max(recorded["greatest_key"], greatest or 0)
+        recorded["files"] = sorted([*kept, *(f"{version}/{name}" for name in written)])
+        self._reveal(draft, f"{self._home}/{version}", recorded)
+
+    def _files_with(self, touched: TouchedKeys, files: set[str]) -> set[str]:
+        if not (touched and files):
+            return set()
+        located = self._read_files(files).select(*self.spec.order, "_metadata.file_name")
+        holders = touched.rows_of(located).select("file_name").distinct()
+        names = {name for (name,) in holders.collect()}
+        return {file for file in files if file.rpartition("/")[2] in names}
+
+    def _next_version(self, generation: str) -> str:
+        commits = self._files.names(f"{self._home}/{generation}")
+        return f"{generation}/version-{_number(commits[-1]) + 1 if commits else 1:010d}"
+
+    def _files_of(self, version: str | None) -> set[str]:
+        return set(self._notes(f"{self._home}/{version}")["files"]) if version else set()
+
+    def _read_files(self, files: Iterable[str]) -> DataFrame:
+        return self._scan(self.spec.columns, self._below_home(files))
+
+    def _below_home(self, names: Iterable[str]) -> list[str]:
+        return [f"{self._home}/{name}" for name in sorted(names)]
 
 
 def _number(name: str) -> int:

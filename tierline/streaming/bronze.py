@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tierline.functions.json_text import with_members
 from tierline.lakehouse import Lakehouse
 from tierline.plans.feed import LINEAGE, Feed
-from tierline.sources.schemas import CORRUPT, SchemaStore, apply_schema, unknown_fields
+from tierline.sources.schemas import CORRUPT, SchemaStore, apply_schema, rescued_fields
 from tierline.sources.tables import Batch, TableSpec
 from tierline.streaming.flow import run_flow, stamped
 
@@ -23,8 +23,7 @@ CUSTOMER_DROP = TableSpec(
 
 def schema_store(lakehouse: Lakehouse, feed: Feed) -> SchemaStore:
     """Where the fields seen in a feed's files are remembered."""
-    folder = lakehouse.delivery(feed).schema
-    return SchemaStore(lakehouse.spark, folder, feed.raw_columns | feed.hints)
+    return SchemaStore(lakehouse.spark, lakehouse.delivery(feed).schema, feed.declared_fields)
 
 
 def load_files(
@@ -35,15 +34,17 @@ def load_files(
 ) -> None:
     """Append the lines of a feed's new files to its Bronze table.
 
-    Fields that were not seen before become new columns, unless the source's settings say otherwise.
-    ``files_per_batch`` overrides that setting, and ``after_batch`` is called as each is stored.
+    New fields become columns and known ones widen, unless the source's settings say otherwise. Each
+    file is read once. ``files_per_batch`` overrides the setting of that name, and ``after_batch``
+    is called as each batch is stored.
     """
     table, schemas = lakehouse.appended(feed.bronze), schema_store(lakehouse, feed)
     delivery = lakehouse.delivery(feed)
 
     def store(lines: DataFrame, batch: Batch) -> None:
-        new = unknown_fields(lines.select("line"), schemas.read()) if delivery.adds_columns else []
-        table.append(stamped(apply_schema(lines, schemas.extend(new)), "_ingested_at"), batch)
+        draft = table.prepare(stamped(apply_schema(lines, feed.declared_fields), "_ingested_at"))
+        inferred = schemas.extend(rescued_fields(draft.rows) if delivery.adds_columns else [])
+        table.commit(draft, batch, inferred=inferred)
         if after_batch:
             after_batch(batch)
 
@@ -52,12 +53,6 @@ def load_files(
     run_flow(lines, table, LANDING_FLOW, store)
 
 
-def files_loaded(lakehouse: Lakehouse, feed: Feed) -> DataFrame:
-    """The files that a feed's loads have found so far, with or without lines; some come twice."""
-    progress = lakehouse.appended(feed.bronze).checkpoint_folder(LANDING_FLOW)
-    return lakehouse.landing(feed).files_taken(progress)
-
-
 def load_customer_drop(lakehouse: Lakehouse) -> None:
     """Append the new files below ``customer_drop/<customer>/``, keeping customers apart.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tierline.functions.times import time_literal
 from tierline.lakehouse import Lakehouse
 from tierline.operators.skew import find_hot_keys
-from tierline.operators.touched import touched_by
+from tierline.operators.touched import TouchedKeys
 from tierline.plans.dimension import Dimension
 from tierline.sources.tables import Batch, KeyedTable
 from tierline.streaming.flow import run_flow, stamped
@@ -23,21 +23,21 @@ def update_dimension(lakehouse: Lakehouse, dimension: Dimension) -> None:
     """
     log, table = lakehouse.appended(dimension.log.table), lakehouse.keyed(dimension.table)
     key = dimension.natural_key
+    if not log.is_whole():
+        raise RuntimeError(f"{log.spec.name} is being rebuilt; update it first")
 
     def build(batch: Batch) -> None:
         commits = log.commits()
-        events = log.read(commits)
+        events = log.read_commits(commits)
         versions = dimension.fold(events, find_hot_keys(events, key))
         _publish(table, dimension, versions, batch, seeded_from=commits if dimension.seeded else [])
 
     def merge(new_events: DataFrame, batch: Batch) -> None:
-        whole_log, first_log = log.read(), log.read(table.notes()["seeded_from"])
-        events, first_events, stored = touched_by(
-            new_events, [key], whole_log, first_log, table.read()
-        )
-        hot, above = find_hot_keys(whole_log, key), _greatest_key_issued(table, dimension)
-        versions = dimension.refold(events, dimension.seeds(first_events), hot)
-        table.merge(stamped(dimension.changes(stored, versions, above)), batch, keys_issued=above)
+        touched = TouchedKeys(new_events, [key])
+        events = touched.rows_of(log.read())
+        seeds = dimension.seeds(touched.rows_of(log.read_commits(table.notes()["seeded_from"])))
+        versions = dimension.refold(events, seeds, find_hot_keys(events, key))
+        table.merge(stamped(dimension.changes(touched.rows_of(table.read()), versions)), batch)
 
     def store(new_events: DataFrame, batch: Batch) -> None:
         if batch.number == 0:
@@ -57,17 +57,18 @@ def rebuild_dimension(
 ) -> None:
     """Publish a dimension straight from Bronze in one batch job, without waiting for its log.
 
-    This is the quickest way to a first or a repaired dimension; later updates take over from it.
-    ``loaded_before`` leaves out later loads, to get back to the state before a bad one.
+    This is the quickest way to a first or a repaired dimension. Updates go on from where they were,
+    and change only the entities that get new events. ``loaded_before`` leaves out later loads. It
+    does not take them out of the log, so they count again once their entity gets a new event.
     """
     wanted = f"_ingested_at < {time_literal(loaded_before)}" if loaded_before else "true"
     bronze = {
         feed: lakehouse.appended(feed.bronze).read_declared().where(wanted)
         for feed in dimension.log.feeds
     }
+    logged = lakehouse.appended(dimension.log.table).commits() if dimension.seeded else []
     table = lakehouse.keyed(dimension.table)
-    table.start_over()
-    _publish(table, dimension, dimension.derive(bronze), keep_keys=keep_keys)
+    _publish(table, dimension, dimension.derive(bronze), keep_keys=keep_keys, seeded_from=logged)
 
 
 def add_unknown_member(lakehouse: Lakehouse, dimension: Dimension) -> None:
@@ -86,18 +87,7 @@ def _publish(
     **notes: Any,
 ) -> None:
     """Replace a whole dimension. Surviving versions can keep their keys; none is issued twice."""
-    above = _greatest_key_issued(table, dimension)
-    rows = dimension.with_keys(versions, table.read() if keep_keys and above else None, above)
-    unknown_member = table.notes().get("has_unknown_member", False)
-    if unknown_member:
+    rows = dimension.with_keys(versions, table.read() if keep_keys else table.read().limit(0))
+    if table.notes().get("has_unknown_member"):
         rows = rows.unionByName(dimension.unknown_member(table.spark))
-    notes |= {"keys_issued": above, "has_unknown_member": unknown_member}
     table.replace(stamped(rows), batch, **notes)
-
-
-def _greatest_key_issued(table: KeyedTable, dimension: Dimension) -> int:
-    """The note covers the keys of versions that have been deleted since."""
-    if table.version() is None:
-        return 0
-    (in_use,) = table.read().selectExpr(f"max({dimension.surrogate_key})").first()
-    return max(in_use or 0, table.notes().get("keys_issued", 0))

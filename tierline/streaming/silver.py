@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame
 
+from tierline.functions.sql import aliased
 from tierline.lakehouse import Lakehouse
-from tierline.operators.touched import touched_by
+from tierline.operators.quality import raw_field
+from tierline.operators.touched import TouchedKeys
 from tierline.plans.current_state import CurrentState
 from tierline.plans.event_log import EventLog
 from tierline.plans.feed import Feed
-from tierline.sources.tables import Batch
+from tierline.plans.replica import Replica
+from tierline.sources.tables import DELETED, Batch
 from tierline.streaming.flow import run_flow, stamped
 
 
@@ -19,7 +22,8 @@ def record_findings(lakehouse: Lakehouse, feed: Feed) -> None:
         # Findings are sparse; without a rebalance every input split would leave a tiny file.
         table.append(stamped(found, "_checked_at").hint("rebalance"), batch)
 
-    run_flow(feed.findings(bronze.stream(bronze.columns())), table, feed.name, store)
+    run_flow(feed.findings(bronze.stream(declared_only=False)), table, feed.name, store)
+    table.declare_whole()
 
 
 def update_current_state(lakehouse: Lakehouse, state: CurrentState) -> None:
@@ -31,13 +35,39 @@ def update_current_state(lakehouse: Lakehouse, state: CurrentState) -> None:
 
     def store(raw: DataFrame, batch: Batch) -> None:
         if table.commits():
-            table.merge(stamped(state.updates(table.read_with_replaced(), raw)), batch)
+            table.merge(stamped(state.updates(table.read(), raw)), batch)
         else:
             table.replace(stamped(state.winners(raw)), batch)
 
     run_flow(lakehouse.appended(state.feed.bronze).stream(), table, "upsert", store)
 
 
+def replay_rejected(lakehouse: Lakehouse, state: CurrentState) -> None:
+    """After a feed's checks were mended, merge those rows of its findings that now pass them.
+
+    They compete under their original times, as if they had never been rejected. The findings stay
+    for audit, Bronze is not read, and a second replay writes nothing.
+    """
+    table, findings = lakehouse.keyed(state.table), lakehouse.appended(state.feed.findings_table)
+    fields = {name: raw_field(name, kind) for name, kind in state.feed.bronze.columns.items()}
+    raw = findings.read().where("_severity = 'rejected'").selectExpr(*aliased(fields))
+    table.merge(stamped(state.updates(table.read(), raw)))
+
+
+def update_replica(lakehouse: Lakehouse, replica: Replica) -> None:
+    """Apply the newly captured inserts, updates and deletes. A late change undoes no newer one."""
+    log, table = lakehouse.appended(replica.bronze), lakehouse.keyed(replica.table)
+
+    def store(new: DataFrame, batch: Batch) -> None:
+        changes = stamped(replica.changes(new, log.read_declared()))
+        if table.commits():
+            table.merge(changes, batch)
+        else:
+            table.replace(changes.where(f"NOT {DELETED}").drop(DELETED), batch)
+
+    run_flow(log.stream(), table, "changes", store)
+
+
 def log_events(lakehouse: Lakehouse, log: EventLog, feed: Feed) -> None:
     """Append one feed's new events to the log, enriched from the other feeds as they stand now.
 
@@ -48,10 +78,10 @@ def log_events(lakehouse: Lakehouse, log: EventLog, feed: Feed) -> None:
 
     def store(raw: DataFrame, batch: Batch) -> None:
         known = [lakehouse.appended(other.bronze).read_declared() for other in others]
-        logged = table.read(table.commits(batch.flow))
+        logged = table.read_commits(table.commits(batch.flow))
         if batch.number > 0:
-            logged, *known = touched_by(raw, [log.key], logged, *known)
-        events = log.derive({feed: raw, **dict(zip(others, known))}, driving=feed)
+            logged, *known = map(TouchedKeys(raw, [log.key]).rows_of, [logged, *known])
+        events = log.events_of(feed, raw, dict(zip(others, known)))
         table.append(stamped(events.join(logged, [log.key, log.sequence], "left_anti")), batch)
 
     run_flow(lakehouse.appended(feed.bronze).stream(), table, feed.name, store)
