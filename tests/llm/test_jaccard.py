@@ -8,16 +8,17 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, documents_of, least_reachable, prose, with_clashes, words_of
 from tests.support import tuples
 from tierline.llm import jaccard
-from tierline.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from tierline.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 
 
-def brute_force(texts, width=5, threshold=Fraction(3, 4)):
-    def shingles(text):
-        words = [word.encode().lower() for word in words_of(text)]
-        starts = range(max(len(words) - width + 1, bool(words)))
-        return {tuple(words[start : start + width]) for start in starts}
+def shingles(text, width=5):
+    words = [word.encode().lower() for word in words_of(text)]
+    starts = range(max(len(words) - width + 1, bool(words)))
+    return {tuple(words[start : start + width]) for start in starts}
 
-    sets = list(map(shingles, texts))
+
+def brute_force(texts, width=5, threshold=Fraction(3, 4)):
+    sets = [shingles(text, width) for text in texts]
     pairs = combinations(enumerate(sets), 2)
     links = [(i, j) for (i, a), (j, b) in pairs if a and len(a & b) >= threshold * len(a | b)]
     roots = least_reachable(range(len(texts)), links)
@@ -57,6 +58,19 @@ def test_crowded_cells_lose_no_link(large_spark, width, threshold):
     assert tuples(found) == brute_force(texts, width, threshold)
 
 
+def test_every_pair_of_different_sets_comes_with_its_exact_similarity(spark):
+    dice = random.Random(3)
+    texts = [edited(prose(no % 3, 40), dice.randrange(3), dice) for no in range(90)] + ODD_TEXTS
+    sets = list(map(shingles, texts))
+    members = [(no, sets.index(each)) for no, each in enumerate(sets) if each]
+    firsts = combinations(sorted({first for _, first in members}), 2)
+    scored = [(j, i, len(sets[i] & sets[j]) / len(sets[i] | sets[j])) for i, j in firsts]
+
+    links, membership = map(tuples, similar_pairs(documents_of(spark, texts), block_rows=6))
+    assert membership == members
+    assert links == sorted(pair for pair in scored if pair[2] >= 0.75)
+
+
 def test_a_huge_group_of_near_copies_takes_linear_work(spark):
     texts = [f"{prose(1, 100)} {no % 3000}" for no in range(4000)]
     screen, seats = jaccard._screened, []

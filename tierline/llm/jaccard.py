@@ -61,38 +61,42 @@ def near_duplicate_groups(
     null component. Rows with the same id are one document with all of their links. Other columns
     are ignored, and no documents give no rows.
     """
-    if not 0 < threshold <= 1 or width < 1:
-        raise ValueError("the threshold must be in (0, 1], and the width positive")
-    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
-    identified = texts.where("doc_id IS NOT NULL")
-    least = Fraction(threshold).limit_denominator(10**6)
-
+    texts, least = _checked(documents, width, threshold)
     with Scratch() as scratch:
-        sketches = scratch.store(map_texts(texts, partial(_sketch, width), SKETCH))
-        linkable = sketches.where("size > 0 AND doc_id IS NOT NULL")
-        identity = "named_struct('set', fingerprint, 'bits', xxhash64(bitmap)) AS identity"
-        linkable = linkable.selectExpr(*MEMBER, identity)
-        distinct = scratch.store(latest_by(linkable, ["identity"], ["~doc_id"]))
-        originals = distinct.selectExpr("identity", "doc_id AS partner")
-        links = [lookup_join(linkable, originals, "identity").select("doc_id", "partner")]
-
-        anchors = _anchors(identified, _common_shingles(sketches), width, least)
-        anchored = scratch.store(distinct.join(anchors, "doc_id"))
-        cells = scratch.store(_cells(anchored, least, block_rows))
+        sizes, copies, cells = _prepare(texts, width, least, block_rows, scratch)
         crowded = cells.where("members > capacity")
         hopeful = scratch.store(_screened(_first_tiles(cells), least))
         wanted = hopeful.select("doc_id").union(crowded.select("doc_id"))
-        sets = scratch.store(_sorted_sets(identified, scratch.store(wanted.distinct()), width))
+        sets = scratch.store(_sorted_sets(texts, scratch.store(wanted.distinct()), width))
 
-        links.append(scratch.store(_verified(hopeful, sets, least)))
+        links = [copies, scratch.store(_verified(hopeful, sets, least).drop("similarity"))]
         if not crowded.isEmpty():
             tiles = _remaining_tiles(crowded, component_roots(links[-1]), scratch)
-            links.append(_verified(_screened(tiles, least), sets, least))
+            links.append(_verified(_screened(tiles, least), sets, least).drop("similarity"))
 
         roots = component_roots(union_all(links)).selectExpr("node AS doc_id", "root")
-        grouped = lookup_join(sketches.select("doc_id", "size"), roots, "doc_id")
         columns = ["doc_id", "size AS n_shingles", "coalesce(root, doc_id) AS component_id"]
-        return materialize(grouped.selectExpr(*columns))
+        return materialize(lookup_join(sizes, roots, "doc_id").selectExpr(*columns))
+
+
+def similar_pairs(
+    documents: DataFrame, *, width: int = 5, threshold: float = 0.75, block_rows: int = BLOCK_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets, and which document stands for each set.
+
+    A link is a ``doc_id``, a lesser ``partner`` and their exact ``similarity``. The second frame
+    gives each ``doc_id`` its ``representative``, the least id with the same set; only those occur
+    in links. Rows without words or id are in neither. The links of a group grow with the square of
+    its size, so prefer :func:`near_duplicate_groups` for removing duplicates.
+    """
+    texts, least = _checked(documents, width, threshold)
+    with Scratch() as scratch:
+        _, copies, cells = _prepare(texts, width, least, block_rows, scratch)
+        tiles = _remaining_tiles(cells, copies.toDF("node", "root").limit(0), scratch)
+        hopeful = scratch.store(_screened(tiles, least))
+        sets = _sorted_sets(texts, scratch.store(hopeful.select("doc_id").distinct()), width)
+        links = _verified(hopeful, sets, least, every_link=True).distinct()
+        return materialize(links), materialize(copies.toDF("doc_id", "representative"))
 
 
 def drop_near_duplicates(documents: DataFrame, groups: DataFrame) -> DataFrame:
@@ -107,6 +111,30 @@ def drop_near_duplicates(documents: DataFrame, groups: DataFrame) -> DataFrame:
     return kept.select("document.*")
 
 
+def _checked(documents: DataFrame, width: int, threshold: float) -> tuple[DataFrame, Fraction]:
+    if not 0 < threshold <= 1 or width < 1:
+        raise ValueError("the threshold must be in (0, 1], and the width positive")
+    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
+    return texts, Fraction(threshold).limit_denominator(10**6)
+
+
+def _prepare(
+    texts: DataFrame, width: int, least: Fraction, block_rows: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The size of every row, its link to the first document with the same set, and the cells."""
+    sketches = scratch.store(map_texts(texts, partial(_sketch, width), SKETCH))
+    identity = "struct(fingerprint, xxhash64(bitmap) AS bits) AS identity"
+    linkable = sketches.where("size > 0 AND doc_id IS NOT NULL").selectExpr(*MEMBER, identity)
+    distinct = scratch.store(latest_by(linkable, ["identity"], ["~doc_id"]))
+    originals = distinct.selectExpr("identity", "doc_id AS partner")
+    copies = lookup_join(linkable, originals, "identity").select("doc_id", "partner")
+
+    anchors = _anchors(texts.where("doc_id IS NOT NULL"), _common_shingles(sketches), width, least)
+    anchored = scratch.store(distinct.join(anchors, "doc_id"))
+    cells = scratch.store(_cells(anchored, least, block_rows))
+    return sketches.select("doc_id", "size"), copies, cells
+
+
 def _sketch(width: int, batch: pa.RecordBatch) -> dict:
     """Describe each set. Shingles that the batch repeats are counted at their first document."""
     sets = shingle_sets(batch["text"], width)
@@ -257,26 +285,31 @@ def _screened(tiles: DataFrame, least: Fraction) -> DataFrame:
     return map_tiles(tiles, "doc_id", screen, nullable)
 
 
-def _verified(tiles: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """Exact links that connect, in each tile, whatever all of its links would connect."""
+def _verified(
+    tiles: DataFrame, sets: DataFrame, least: Fraction, every_link: bool = False
+) -> DataFrame:
+    """The exact links of each tile; by default just enough of them to connect what all would."""
 
     def verify(tile: pa.RecordBatch) -> pa.RecordBatch:
         ids, components = tile["doc_id"].to_numpy(), tile["component"].to_numpy().copy()
         arrays = [np.frombuffer(each.as_buffer(), np.uint64) for each in tile["shingles"]]
-        links = []
+        links, similarities = [], []
         for one, possible in enumerate(_possible_pairs(tile, least)):
             for other in np.flatnonzero(possible & (components != components[one])):
                 if components[other] == components[one]:
                     continue
                 shared = overlap(arrays[one], arrays[other])
-                if _is_similar(shared, len(arrays[one]) + len(arrays[other]), least):
-                    components[components == components[other]] = components[one]
+                total = len(arrays[one]) + len(arrays[other])
+                if _is_similar(shared, total, least):
                     links.append((other, one))
-        ends = ids[np.array(links, np.int64).reshape(-1, 2).T]
-        return pa.record_batch({"doc_id": ends[0], "partner": ends[1]})
+                    similarities.append(shared / (total - shared))
+                    if not every_link:
+                        components[components == components[other]] = components[one]
+        greater, lesser = ids[np.array(links, np.int64).reshape(-1, 2).T]
+        return pa.record_batch({"doc_id": greater, "partner": lesser, "similarity": similarities})
 
     loaded = tiles.join(sets, ["doc_id", "fingerprint"])
-    return map_tiles(loaded, "doc_id", verify, "doc_id long, partner long")
+    return map_tiles(loaded, "doc_id", verify, "doc_id long, partner long, similarity double")
 
 
 def _possible_pairs(tile: pa.RecordBatch, least: Fraction) -> np.ndarray:
