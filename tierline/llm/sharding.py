@@ -29,7 +29,7 @@ TIE_BITS = 40
 # Equal texts stay together if they fill at most this share of a shard, or as much as one document.
 GROUP_SHARE = 0.02
 
-TEXT_CRC32 = "crc32(binary(text))"
+TEXT_CRC32 = "crc32(binary(coalesce(text, '')))"
 
 
 def assign_shards(
@@ -46,10 +46,10 @@ def assign_shards(
     among the ``dimensions`` keep their order; values of other types are only kept together.
 
     Equal texts share a shard, unless there are so many that this would upset the balance. A null
-    text has size 1 and a null checksum. A null or non-finite dimension lies at the low end, and a
-    null ``doc_id`` takes the first slots. Ties are cut by a hash of id and text, so repeated rows
-    share a shard, each with a slot of its own. Shards stay empty if there are too few documents.
-    Other columns are ignored.
+    text counts as empty, and a text is never cut, however long. A null or non-finite dimension lies
+    at the low end, and a null ``doc_id`` takes the first slots. Ties are cut by a hash of id and
+    text, so repeated rows share a shard, each with a slot of its own. Shards stay empty if there
+    are too few documents. Other columns are ignored.
     """
     if not dimensions or target_bytes < 1 or (shards is not None and shards < 1):
         raise ValueError("sharding needs a dimension, and a positive target or number of shards")
