@@ -51,7 +51,7 @@ def robust_graph(points: np.ndarray) -> np.ndarray:
 def _robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     """Choose, from near to far, the candidates to which no chosen one is much closer.
 
-    A strict round goes first, so that a tight group keeps edges that lead out of it.
+    A strict pass goes first, so that a tight group keeps edges that lead out of it.
     """
     ends = points[candidates]
     from_node = 1 - (ends @ points[nodes][:, :, None])[:, :, 0]

@@ -127,7 +127,7 @@ def scan_licences(
 
     Every paragraph is classified, however long the text. A text without a notice, also an empty or
     null one, has no notices and a null licence. Each row is scanned on its own, without a shuffle.
-    Columns with the added names are replaced.
+    Columns with the added names are replaced, and no documents give no rows.
     """
 
     def scan(texts: pa.Array) -> pa.Array:

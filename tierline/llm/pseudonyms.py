@@ -29,7 +29,7 @@ def pseudonymize(documents: DataFrame, secret: str) -> DataFrame:
     :data:`KINDS` says what is replaced. Numbers and dates that fail their check stay as they are,
     as does every other character, and a text keeps its length. A null text stays null; like an
     empty one, it has no kinds. Every row is rewritten on its own, whatever its length or repeats.
-    Other columns are passed on, except one that is also named ``pii_kinds``.
+    Other columns are passed on, except one that is also named ``pii_kinds``. No rows give no rows.
     """
     return with_fields(documents, _rewrite(F.col("text"), Feistel(secret)))
 

@@ -90,7 +90,8 @@ def judge_quality(
     repeated ones. It is kept if it passes them and scores at least ``min_score``.
 
     A null text counts as empty: its measures are 0 and it fails. A value exactly at a limit passes.
-    Each row is judged on its own, also a repeated one. Columns with the added names are replaced.
+    Each row is judged on its own, also a repeated one. Columns with the added names are replaced,
+    and no documents give no rows.
     """
 
     def judge(texts: pa.Array) -> pa.Array:

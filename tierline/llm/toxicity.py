@@ -41,6 +41,9 @@ SAVING_THRESHOLDS = (0.3, 0.4, 0.5, 0.6)
 STRETCH_WINDOWS = 256
 
 FOLDS = 4
+
+# These bound the model: the words that training weighs, and those that a dictionary holds.
+LONGEST_WORD = 64
 COUNTED_WORDS = 2**17
 DICTIONARY_WORDS = 20_000
 
@@ -90,7 +93,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, from 0 to 1, in place of any column of that name. There is no shuffle.
 
     The whole text is scored, however long, and equal texts score the same. A null text, or one
-    without words, scores 0.
+    without words, scores 0. Other columns are passed on, and no documents give no rows.
     """
 
     @F.arrow_udf("double")
@@ -178,7 +181,8 @@ def _document_counts(sample: DataFrame) -> tuple[pa.ChunkedArray, np.ndarray]:
     uses = sample.select(F.explode(words).alias("word"), "fold", "label")
     cells = ", ".join(f"count_if(2 * fold + label = {cell})" for cell in range(2 * FOLDS))
     counted = summarize(uses, ["word"], n="count(*)", toxic="sum(label)", cells=f"array({cells})")
-    ordered = counted.where("n > 1").orderBy(F.expr("n + 8 * toxic").desc(), "word")
+    usable = counted.where(f"n > 1 AND length(word) <= {LONGEST_WORD}")
+    ordered = usable.orderBy(F.expr("n + 8 * toxic").desc(), "word")
     table = ordered.limit(COUNTED_WORDS).repartition(1).toArrow().sort_by("word")
     return table["word"], pc.list_flatten(table["cells"]).to_numpy().reshape(-1, FOLDS, 2)
 

@@ -96,7 +96,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], *, default: str = ALL
     The host is all between the first ``://`` and the next ``/``, ``?`` or ``#``, with A to Z in
     lower case. A null URL, or one without ``://``, has an empty host and path. Where no rule fits,
     ``rule`` is null and the verdict is ``default``. Every row is judged on its own, whatever its
-    length or repeats. Columns with the added names are replaced.
+    length or repeats. Columns with the added names are replaced, and no pages give no rows.
     """
     trie = broadcast_object(pages.sparkSession, UrlTrie(rules))
 
