@@ -76,5 +76,5 @@ def _with_safe_names(docs: DataFrame) -> DataFrame:
 
 
 def _shaped_like(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Leave out the columns that an operator has appended, and give the others their old names."""
-    return rows.select(rows.columns[: len(docs.columns)]).toDF(*docs.columns)
+    """Leave out the columns that an operator has added, and give the others their old names."""
+    return rows.select(_with_safe_names(docs).columns).toDF(*docs.columns)
