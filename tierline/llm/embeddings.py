@@ -19,12 +19,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.llm.arrays import bounds_of, list_column, owners_of, ranges, row_sums
 from tierline.llm.frames import hash_sample, map_tiles
-from tierline.llm.graph import Graph, robust_graph
+from tierline.llm.graph import Graph, is_leader, robust_graph
 from tierline.operators.aggregate import summarize
 from tierline.operators.components import component_roots
 from tierline.operators.skew import lookup_join
@@ -38,7 +39,7 @@ MAX_CLUSTERS = 2**14
 SAMPLED_PER_CLUSTER = 16
 KMEANS_STEPS = 6
 
-ATTEMPTS = 3
+ATTEMPTS = 4
 
 # So many similarities are held at once when vectors meet centres or audited points.
 PRODUCT_CELLS = 2**22
@@ -81,10 +82,13 @@ def embedding_duplicates(
         points = summarize(usable, ["identity", "embedding"], node="min(vec_id)", copies="count(*)")
         points = scratch.store(points.selectExpr("*", "identity.a AS point"))
         truth = scratch.store(_brute_force_counts(points, threshold, audit_rows))
+        fitted = _centres_by_length(points, shard_rows / overlap / 2)
+        centres = vectors.sparkSession.sparkContext.broadcast(fitted)
 
         for attempt in range(ATTEMPTS):
-            shards = scratch.store(_shards(points, overlap << attempt, shard_rows, scratch))
-            found = scratch.store(_search(_with_edges(shards), threshold, beam << attempt))
+            shards = _shards(points, centres, overlap << attempt, shard_rows, scratch)
+            graph = _with_edges(scratch.store(shards))
+            found = scratch.store(_search(graph, threshold, beam << attempt))
             counts = scratch.store(summarize(found, ["node", "point"], links="sum(links)"))
             recall = _recall(truth, counts)
             logger.info("recall %.4f with an overlap of %d", recall, overlap << attempt)
@@ -126,7 +130,10 @@ def _by_length(embeddings: pa.Array, step: int) -> Iterator[tuple[np.ndarray, np
 
 
 def _centres(sample: np.ndarray) -> np.ndarray:
-    """Spherical k-means, from the first rows of a sample in random order."""
+    """Spherical k-means, from the first rows of a sample in random order.
+
+    A crowd of near copies keeps one centre. Several would use up the overlap of all points near it.
+    """
     sample = sample.astype(np.float32)
     centres = sample[: math.ceil(len(sample) / SAMPLED_PER_CLUSTER)]
     parts = np.array_split(sample, math.ceil(len(sample) * len(centres) / PRODUCT_CELLS))
@@ -135,16 +142,20 @@ def _centres(sample: np.ndarray) -> np.ndarray:
         for part in parts:
             np.add.at(sums, (part @ centres.T).argmax(axis=1), part)
         centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    return centres
+    return centres[is_leader(centres)]
 
 
-def _shards(points: DataFrame, overlap: int, shard_rows: int, scratch: Scratch) -> DataFrame:
-    """Each point once per cluster, with all its ``clusters`` and its ``block`` among ``blocks``."""
-    wanted = min(math.ceil(2 * overlap * points.count() / shard_rows), MAX_CLUSTERS)
+def _centres_by_length(points: DataFrame, cluster_rows: float) -> dict[int, np.ndarray]:
+    wanted = min(math.ceil(points.count() / cluster_rows), MAX_CLUSTERS)
     sample = hash_sample(points, "point", wanted * SAMPLED_PER_CLUSTER).repartition(1)
     sample = sample.select("point", "embedding").toArrow().sort_by("point")["embedding"]
-    fitted = {rows.shape[1]: _centres(rows) for _, rows in _by_length(sample, len(sample))}
-    centres = points.sparkSession.sparkContext.broadcast(fitted)
+    return {rows.shape[1]: _centres(rows) for _, rows in _by_length(sample, len(sample))}
+
+
+def _shards(
+    points: DataFrame, centres: Broadcast, overlap: int, shard_rows: int, scratch: Scratch
+) -> DataFrame:
+    """Each point once per cluster, with all its ``clusters`` and its ``block`` among ``blocks``."""
 
     @F.arrow_udf("array<long>")
     def nearest_clusters(embeddings: pa.Array) -> pa.Array:

@@ -30,10 +30,16 @@ SLACK = 0.05
 STEP_ROWS = 256
 
 
+def is_leader(points: np.ndarray) -> np.ndarray:
+    """Whether each point is the first among its near copies."""
+    twins = (points[nodes] @ points.T >= TWIN_SIMILARITY for nodes in _steps(len(points)))
+    return np.concatenate([each.argmax(axis=1) for each in twins]) == np.arange(len(points))
+
+
 def robust_graph(points: np.ndarray) -> np.ndarray:
     """The adjacency of a shard."""
     dice = np.random.default_rng(0)
-    leaders, lists = np.flatnonzero(_leads(points)), []
+    leaders, lists = np.flatnonzero(is_leader(points)), []
     for nodes in _steps(len(points)):
         similarities = points[nodes] @ points.T
         candidates = np.hstack(
@@ -76,7 +82,7 @@ class Graph:
     def __init__(self, points: np.ndarray, adjacency: np.ndarray):
         self._points = points
         self._adjacency = adjacency
-        self._leads = _leads(points)
+        self._leads = is_leader(points)
         self._medoids = np.flatnonzero(self._leads)[_medoids(points[self._leads])]
         edges = np.zeros((len(points), len(points) + 1), bool)
         np.put_along_axis(edges, adjacency, True, axis=1)
@@ -141,11 +147,6 @@ def _greatest(values: np.ndarray, count: int) -> np.ndarray:
     return np.argpartition(values, -count, axis=1)[:, -count:]
 
 
-def _leads(points: np.ndarray) -> np.ndarray:
-    twins = (points[nodes] @ points.T >= TWIN_SIMILARITY for nodes in _steps(len(points)))
-    return np.concatenate([each.argmax(axis=1) for each in twins]) == np.arange(len(points))
-
-
 def _medoids(points: np.ndarray) -> np.ndarray:
     """The most central node of each of a few regions, which are chosen far apart."""
     closeness = [points @ points[0]]
