@@ -30,11 +30,7 @@ IS_SYMBOL = np.array([byte in SYMBOLS for byte in range(256)])
 STARTS_LETTER = np.array([byte >> 6 != 2 and chr(byte) not in WHITE_SPACE for byte in range(256)])
 
 HASH_BITS = 17
-HASHED = 2**HASH_BITS
-
-# Two features follow the hashed ones, for what shares of n-grams cannot show: how short a text is,
-# and how many of its word pairs repeat an earlier pair.
-WIDTH = HASHED + 2
+WIDTH = 2**HASH_BITS
 
 VERDICT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -62,16 +58,19 @@ def fit_quality(documents: DataFrame, labels: DataFrame, *, max_rows: int = 6000
         examples = sample.where(~is_held_back)
         weights = np.zeros(WIDTH, np.float32)
         if examples.select("label").distinct().count() == 2:
-            weights = fit_sparse_logistic(examples, _features, WIDTH, ridge=1e-4, steps=40)[0][:, 0]
+            fitted, _ = fit_sparse_logistic(
+                examples, lambda texts: _features(Words(texts)), WIDTH, ridge=1e-4, steps=40
+            )
+            weights = fitted[:, 0]
 
         def judge(batch: pa.RecordBatch) -> dict:
-            return {"margin": _margins(batch["text"], weights), "label": batch["label"]}
+            words = Words(batch["text"])
+            return {"label": batch["label"]} | _evidence(words, _measures(words), weights)
 
-        unseen = map_texts(
-            sample.where(is_held_back), judge, "margin double, label int", FEATURE_SLICE_BYTES
-        ).toArrow()
-    margins = unseen["margin"].to_numpy()[:, None]
-    return QualityModel(weights, calibrate(margins, unseen["label"].to_numpy()))
+        schema = "label int, margin double, shortness double, repetition double"
+        unseen = map_texts(sample.where(is_held_back), judge, schema, FEATURE_SLICE_BYTES)
+        truth, *evidence = (column.to_numpy() for column in unseen.toArrow().columns)
+    return QualityModel(weights, calibrate(np.column_stack(evidence), truth))
 
 
 def judge_quality(
@@ -95,10 +94,12 @@ def judge_quality(
     """
 
     def judge(texts: pa.Array) -> pa.Array:
-        found = _measures(Words(texts))
+        words = Words(texts)
+        found = _measures(words)
         too_repetitive = 100 * found["n_repeat_words"] > max_repeat_percent * found["n_words"]
         failed = (found["n_words"] < min_words) | too_repetitive
-        scores = model.calibration.probability(_margins(texts, model.weights)[:, None])
+        evidence = _evidence(words, found, model.weights).values()
+        scores = model.calibration.probability(np.column_stack([*evidence]))
         kept = ~failed & (scores >= min_score)
         verdicts = found | {"base_failed": failed, "kept": kept, "quality_score": scores}
         return pa.record_batch(verdicts).to_struct_array()
@@ -135,9 +136,8 @@ def _within_texts(hashes: np.ndarray, owners: np.ndarray) -> pd.Index:
     return pd.Index(hashes + owners.view(np.uint64))
 
 
-def _features(texts: pa.Array) -> SparseRows:
+def _features(words: Words) -> SparseRows:
     """The square root of each n-gram's share of its text, so that every vector has length one."""
-    words = Words(texts)
     hashes, owners = words.hashes(), words.owners()
     pairs, starts = window_hashes(hashes, words.bounds, 2)
 
@@ -149,19 +149,20 @@ def _features(texts: pa.Array) -> SparseRows:
         owners * WIDTH + (hashes >> 64 - HASH_BITS).view(np.int64),
         owners[starts] * WIDTH + (pairs >> 64 - HASH_BITS).view(np.int64),
         (letter_owners[2:] * WIDTH + (triples >> 32 - HASH_BITS))[is_inside],
-        np.add.outer(np.arange(len(texts)) * WIDTH, np.arange(HASHED, WIDTH)).ravel(),
     ]
-    narrowest = np.min_scalar_type(len(texts) * WIDTH)
+    narrowest = np.min_scalar_type(len(words.counts) * WIDTH)
     cells, counts = np.unique(np.concatenate(cells).astype(narrowest), return_counts=True)
 
-    bounds = np.searchsorted(cells, (np.arange(len(texts) + 1) * WIDTH).astype(narrowest))
+    bounds = np.searchsorted(cells, (np.arange(len(words.bounds)) * WIDTH).astype(narrowest))
     values = np.sqrt(counts / np.repeat(row_sums(counts, bounds), np.diff(bounds)))
-    again = owners[starts][_within_texts(pairs, owners[starts]).duplicated()]
-    values[bounds[1:] - 2] = 32 / (16 + words.counts)
-    values[bounds[1:] - 1] = np.bincount(again, minlength=len(texts)) / np.maximum(words.counts, 1)
     return SparseRows(cells.astype(np.int64) % WIDTH, values, bounds)
 
 
-def _margins(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
-    features = _features(texts)
-    return row_sums(weights[features.columns] * features.values, features.bounds, np.float64)
+def _evidence(words: Words, measures: dict, weights: np.ndarray) -> dict[str, np.ndarray]:
+    """What the calibration sees. By n-grams alone, a few words look like one word said often."""
+    features = _features(words)
+    return {
+        "margin": row_sums(weights[features.columns] * features.values, features.bounds, float),
+        "shortness": 1 / np.sqrt(1 + words.counts),
+        "repetition": measures["n_repeat_words"] / (1 + words.counts),
+    }
