@@ -35,7 +35,7 @@ def word_count(text: Column | str) -> Column:
 
 
 def cycled_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """A ``weight`` for each ``source``, going round ``cycle`` in code point order, null last."""
+    """A ``weight`` for each ``source``, repeating ``cycle`` in code point order, null last."""
     sources, _ = rank_all(documents.select("source").distinct(), [F.asc_nulls_last("source")], "no")
     turn = ((F.col("no") - 1) % len(cycle)).cast("int")
     return sources.select("source", F.lit([float(each) for each in cycle])[turn].alias("weight"))
