@@ -1,5 +1,7 @@
 """Loads from the in-memory database that ships with Spark. It runs inside the test's own JVM."""
 
+from dataclasses import replace
+
 import pytest
 
 from tests.support import crashes, stored_files, tuples
@@ -40,6 +42,21 @@ def test_every_change_lands_once_across_runs_and_a_crash(spark, lakehouse, sourc
     assert tuples(stored, "CHANGE_NO", "SUPPLIER", "_source_table") == expected
 
 
+def test_a_change_that_commits_late_lands_once_too(spark, lakehouse, source):
+    for first, last in ((20, 30), (15, 16), (31, 31), (1, 0)):
+        record_changes(spark, source, first, last)
+        load_database_table(lakehouse, "erp_suppliers", replace(source, lookback=20))
+    stored = lakehouse.appended(bronze_copy("erp_suppliers"))
+    assert tuples(stored.read(), "CHANGE_NO") == list(zip([15, 16, *range(20, 32)]))
+    assert len(stored.commits()) == 3
+
+
+def test_a_row_without_a_cursor_is_not_skipped_in_silence(spark, source):
+    spark.sql("SELECT bigint(NULL) AS CHANGE_NO").write.jdbc(source.url, source.table)
+    with pytest.raises(ValueError, match="no CHANGE_NO"):
+        source.new_range(spark, after=5)
+
+
 def test_connections_share_the_range(spark, source):
     record_changes(spark, source, 1, 100)
     rows = source.read_range(spark, *source.new_range(spark, after=20))

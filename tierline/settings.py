@@ -93,4 +93,5 @@ class Settings:
             entry["cursor"],
             entry.get("connections", DatabaseTable.connections),
             entry.get("options", {}) | secrets,
+            entry.get("lookback", DatabaseTable.lookback),
         )

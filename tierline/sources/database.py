@@ -13,6 +13,9 @@ class DatabaseTable:
     A change-tracking or outbox table fits, and so does a table with a row version. Deletions are
     seen only where the source records them as rows. ``table`` and ``cursor`` are written in the
     database's own SQL. ``options`` go to Spark's JDBC source and hold the credentials.
+
+    Where transactions can commit out of order, ``lookback`` says how far below the greatest cursor
+    a row may still turn up. That range is read again in every run.
     """
 
     url: str
@@ -20,12 +23,17 @@ class DatabaseTable:
     cursor: str
     connections: int = 8
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    lookback: int = 0
 
     def new_range(self, spark: SparkSession, after: int | None) -> tuple[int, int] | None:
         """The least and greatest cursor beyond ``after``, if any. The database finds them."""
-        newer = "" if after is None else f"WHERE {self.cursor} > {after}"
-        bounds = f"MIN({self.cursor}) AS low_cursor, MAX({self.cursor}) AS high_cursor"
-        low, high = self._read(spark, f"SELECT {bounds} FROM {self.table} {newer}").first()
+        cursor = self.cursor
+        newer = "" if after is None else f"WHERE {cursor} > {after} OR {cursor} IS NULL"
+        query = f"""SELECT MIN({cursor}) AS low_cursor, MAX({cursor}) AS high_cursor,
+            COUNT(*) - COUNT({cursor}) AS unnumbered FROM {self.table} {newer}"""
+        low, high, unnumbered = self._read(spark, query).first()
+        if unnumbered:
+            raise ValueError(f"{unnumbered} rows of {self.table} have no {cursor} to be loaded by")
         return None if high is None else (int(low), int(high))
 
     def read_range(self, spark: SparkSession, low: int, high: int) -> DataFrame:
