@@ -9,6 +9,7 @@ import pytest
 
 from tests.awkward_extract import awkward_tables
 from tests.support import read_extract, rows_of, write_extract
+from tests.tiny_extract import tiny_tables
 
 EXTRACTS = ("sample", "awkward", "large", "empty")
 
@@ -20,6 +21,7 @@ def folders(data_dir, tmp_path_factory):
         "sample": str(data_dir / "sf0.01"),
         "awkward": awkward,
         "large": awkward,
+        "tiny": write_extract(tmp_path_factory.mktemp("tiny"), tiny_tables()),
         "empty": write_extract(tmp_path_factory.mktemp("empty"), {}),
     }
 

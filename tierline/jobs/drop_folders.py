@@ -6,15 +6,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tierline.functions.sql import literal, union_all
+from tierline.functions.sql import literal, union_all, with_columns
 from tierline.lakehouse import Lakehouse
 from tierline.plans.feed import LINEAGE
 from tierline.reports.files import folder_of
 from tierline.session import Scratch, run_together
 from tierline.sources.shapes import WRITTEN, Shape, kinds_by_folder
 from tierline.sources.tables import Batch, TableSpec
-from tierline.streaming.bronze import CUSTOMER_DROP_FOLDER, LANDING_FLOW
-from tierline.streaming.flow import run_flow, stamped
+from tierline.streaming.bronze import CUSTOMER_DROP_FOLDER, LANDING_FLOW, run_landing_flow
+from tierline.streaming.flow import stamped
 
 DROP_LOADS = TableSpec(
     "bronze_untrusted.drop_loads",
@@ -48,8 +48,9 @@ def load_drop_folders(lakehouse: Lakehouse) -> None:
 
     def store(lines: DataFrame, batch: Batch) -> None:
         shapes = folder_shapes(lakehouse)
+        located = with_columns(lines, {WRITTEN: "line", "folder": folder_of("_source_file")})
         with Scratch() as scratch:
-            rows = scratch.store(stamped(lines, "_ingested_at"))
+            rows = scratch.store(stamped(located.drop("line"), "_ingested_at"))
             steps = []
             for folder, seen in kinds_by_folder(rows).items():
                 known = shapes.get(folder, Shape({}))
@@ -60,9 +61,7 @@ def load_drop_folders(lakehouse: Lakehouse) -> None:
             noted = {folder: shape.kinds for folder, shape in shapes.items()}
             loads.append(counts.withColumnRenamed("count", "line_count"), batch, shapes=noted)
 
-    lines = lakehouse.landing().stream_lines(CUSTOMER_DROP_FOLDER)
-    located = lines.selectExpr("*", f"{folder_of('_source_file')} AS folder")
-    run_flow(located.withColumnRenamed("line", WRITTEN), loads, LANDING_FLOW, store)
+    run_landing_flow(lakehouse.landing(), CUSTOMER_DROP_FOLDER, loads, store)
 
 
 def describe_drop_folders(lakehouse: Lakehouse) -> DataFrame:
@@ -84,6 +83,7 @@ def _append(
         rows = lines.where(f"folder = {literal(folder)}").drop("folder")
         if not shape.can_read(known):
             rows = rows.unionByName(table.read_declared())
-            table.start_over()
+            if table.is_whole():
+                table.start_over()
         table.append(shape.typed(rows), batch)
     table.declare_whole()

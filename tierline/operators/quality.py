@@ -38,8 +38,8 @@ def first_broken(rules: Sequence[Rule]) -> str:
 class Checks:
     """How the text columns of a feed are typed, which rows it rejects and which it warns about.
 
-    A rejected row goes no further. A warned row does, and is reported as well. ``repairs`` gives, by
-    typed column, SQL that mends its raw text before it is read.
+    A rejected row goes no further. A warned row does, and is reported as well. ``repairs`` gives,
+    by typed column, SQL that mends its raw text before it is read.
     """
 
     types: Mapping[str, str]

@@ -36,7 +36,19 @@ class LandingZone:
             f"{self._relative('_metadata.file_path')} AS _source_file",
             f"{in_utc('_metadata.file_modification_time')} AS _source_file_modified_at",
         )
-        return self._as_delivered(lines.where("trim(line) != ''"))
+        return lines.where("trim(line) != ''")
+
+    def as_delivered(self, lines: DataFrame) -> DataFrame:
+        """A batch of such lines, in which restored files have their original names and times."""
+        if not self._files.exists(self._originals):
+            return lines
+        key = f"regexp_extract(_source_file, r'{RESTORED_FOLDER}', 0) AS restored_as"
+        lineage = {
+            "_source_file": "coalesce(file_path, _source_file)",
+            "_source_file_modified_at": "coalesce(modified_at, _source_file_modified_at)",
+        }
+        located = lookup_join(lines.selectExpr("*", key), self._read_originals(), "restored_as")
+        return with_columns(located, lineage).select(*lines.columns)
 
     def files_below(self, folder: str) -> DataFrame:
         """The ``file_path`` of every file that a load would find now, empty ones included."""
@@ -82,17 +94,6 @@ class LandingZone:
     def _read_originals(self) -> DataFrame:
         return self._spark.read.schema(ORIGINALS).parquet(self._originals, recursiveFileLookup=True)
 
-    def _as_delivered(self, rows: DataFrame) -> DataFrame:
-        if not self._files.exists(self._originals):
-            return rows
-        key = f"regexp_extract(_source_file, r'{RESTORED_FOLDER}', 0) AS restored_as"
-        lineage = {
-            "_source_file": "coalesce(file_path, _source_file)",
-            "_source_file_modified_at": "coalesce(modified_at, _source_file_modified_at)",
-        }
-        located = rows.selectExpr("*", key).join(self._read_originals(), "restored_as", "left")
-        return with_columns(located, lineage).select(*rows.columns)
-
     def _relative(self, uri: str) -> str:
         root = rf"^[^/]*(//[^/]*)?(/[^/]+){{{self._files.depth(self._root)}}}/"
         return f"url_decode(replace(regexp_replace({uri}, r'{root}', ''), '+', '%2B'))"

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from tierline.functions.json_text import with_members
 from tierline.lakehouse import Lakehouse
 from tierline.plans.feed import LINEAGE, Feed
+from tierline.sources.landing import LandingZone
 from tierline.sources.schemas import CORRUPT, SchemaStore, apply_schema, rescued_fields
-from tierline.sources.tables import Batch, TableSpec
+from tierline.sources.tables import Batch, Table, TableSpec
 from tierline.streaming.flow import run_flow, stamped
 
 LANDING_FLOW = "landing"
@@ -26,6 +27,18 @@ def schema_store(lakehouse: Lakehouse, feed: Feed) -> SchemaStore:
     return SchemaStore(lakehouse.spark, lakehouse.delivery(feed).schema, feed.declared_fields)
 
 
+def run_landing_flow(
+    zone: LandingZone,
+    folder: str,
+    target: Table,
+    store: Callable[[DataFrame, Batch], None],
+    files_per_batch: int | None = None,
+) -> None:
+    """Hand the lines of a folder's new files to ``store``, once each and with their lineage."""
+    lines = zone.stream_lines(folder, files_per_batch)
+    run_flow(lines, target, LANDING_FLOW, lambda rows, batch: store(zone.as_delivered(rows), batch))
+
+
 def load_files(
     lakehouse: Lakehouse,
     feed: Feed,
@@ -49,8 +62,7 @@ def load_files(
             after_batch(batch)
 
     step = files_per_batch or delivery.files_per_batch
-    lines = lakehouse.landing(feed).stream_lines(delivery.folder, step)
-    run_flow(lines, table, LANDING_FLOW, store)
+    run_landing_flow(lakehouse.landing(feed), delivery.folder, table, store, step)
 
 
 def load_customer_drop(lakehouse: Lakehouse) -> None:
@@ -61,17 +73,16 @@ def load_customer_drop(lakehouse: Lakehouse) -> None:
     their own, which can be granted or removed separately.
     """
     table = lakehouse.appended(CUSTOMER_DROP)
-    lines = lakehouse.landing().stream_lines(CUSTOMER_DROP_FOLDER)
     customer = f"nullif(regexp_extract(_source_file, '^{CUSTOMER_DROP_FOLDER}([^/]+)/'), '')"
-    rows = with_members(lines, "line").selectExpr(
-        f"{customer} AS customer",
-        "CASE WHEN _names IS NOT NULL THEN line END AS payload",
-        f"CASE WHEN _names IS NULL THEN line END AS {CORRUPT}",
-        "_source_file",
-        "_source_file_modified_at",
-    )
-
-    def store(submitted: DataFrame, batch: Batch) -> None:
-        table.append(stamped(submitted, "_ingested_at"), batch, apart_by="customer")
-
-    run_flow(rows, table, LANDING_FLOW, store)
+
+    def store(lines: DataFrame, batch: Batch) -> None:
+        rows = with_members(lines, "line").selectExpr(
+            f"{customer} AS customer",
+            "CASE WHEN _names IS NOT NULL THEN line END AS payload",
+            f"CASE WHEN _names IS NULL THEN line END AS {CORRUPT}",
+            "_source_file",
+            "_source_file_modified_at",
+        )
+        table.append(stamped(rows, "_ingested_at"), batch, apart_by="customer")
+
+    run_landing_flow(lakehouse.landing(), CUSTOMER_DROP_FOLDER, table, store)
