@@ -4,6 +4,7 @@ import numpy as np
 
 from tests.llm.corpus import least_reachable, with_clashes
 from tests.support import frame_of, tuples
+from tierline.llm import clusters
 from tierline.llm.embeddings import embedding_duplicates
 from tierline.llm.graph import DEGREE, Graph, robust_graph
 
@@ -62,6 +63,21 @@ def test_a_failed_audit_widens_the_search_and_no_link_is_false(spark, caplog):
     assert found.sum() > 0.9 * true.sum() and np.mean(found[true > 0] / true[true > 0]) > 0.9
 
 
+def test_clusters_that_outgrow_their_centres_are_divided_again(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "MAX_CENTRES", 2)
+    vectors, divide, sizes = planted(noise=0.1), clusters.Clustering.shards, []
+
+    def measured(*arguments):
+        shards = divide(*arguments)
+        sizes.extend(tuples(shards.groupBy("cluster").count(), "count"))
+        return shards
+
+    monkeypatch.setattr(clusters.Clustering, "shards", measured)
+    found = embedding_duplicates(frame(spark, vectors), shard_rows=200)
+    assert tuples(found, *RESULT) == brute_force(vectors)
+    assert len(sizes) > 20 and np.median(sizes) < 200
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     rows = [*enumerate(odd), (None, [1.0, 0.0]), (20, [1.0, 0.0, 0.0]), (21, [1.0] * 5000)]

@@ -33,6 +33,20 @@ def row_sums(values: np.ndarray, bounds: np.ndarray, dtype: type = np.int64) ->
     return sums
 
 
+def padded(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Rows as a matrix of at least one column, filled up with -1."""
+    lengths = np.diff(bounds)
+    matrix = np.full((len(lengths), lengths.max(initial=1)), -1)
+    matrix[owners_of(bounds), ranges(0, lengths)] = values
+    return matrix
+
+
+def greatest(matrix: np.ndarray, count: int) -> np.ndarray:
+    """The places of each row's greatest values, in any order."""
+    count = min(count, matrix.shape[1])
+    return np.argpartition(matrix, -count, axis=1)[:, -count:]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, by the SplitMix64 finalizer."""
     values = values ^ (values >> 30)
@@ -48,6 +62,11 @@ def list_column(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def flattened(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds of an Arrow column of lists without nulls."""
+    return lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy())
+
+
 def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The raw bytes of each row as an Arrow column."""
     offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]

@@ -11,21 +11,18 @@
 """
 
 import logging
-import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tierline.llm.arrays import bounds_of, list_column, owners_of, ranges, row_sums
+from tierline.llm.arrays import bounds_of, flattened, list_column, padded, row_sums
+from tierline.llm.clusters import PRODUCT_CELLS, Clustering, by_length, unit_rows
 from tierline.llm.frames import hash_sample, map_tiles
-from tierline.llm.graph import Graph, is_leader, robust_graph
+from tierline.llm.graph import Graph, robust_graph
 from tierline.operators.aggregate import summarize
 from tierline.operators.components import component_roots
 from tierline.operators.skew import lookup_join
@@ -33,17 +30,8 @@ from tierline.session import Scratch, materialize
 
 logger = logging.getLogger(__name__)
 
-# Centres are fitted on a sample of so many points per cluster. Both are broadcast or collected, so
-# their number has a limit; beyond it, clusters have more shards.
-MAX_CLUSTERS = 2**14
-SAMPLED_PER_CLUSTER = 16
-KMEANS_STEPS = 6
-
 ATTEMPTS = 4
 
-# So many similarities are held at once when vectors meet centres or audited points.
-PRODUCT_CELLS = 2**22
-
 IS_USABLE = (
     "coalesce(forall(embedding, x -> abs(x) < double('infinity')) "
     "AND exists(embedding, x -> x != 0), false)"
@@ -71,6 +59,8 @@ def embedding_duplicates(
     null component and is kept. Repeated rows link with each other. Other columns are ignored, and
     no vectors give no rows.
     """
+    if not 0 < threshold < 1:
+        raise ValueError("the threshold must lie between 0 and 1")
     identity = "named_struct('a', xxhash64(embedding), 'b', xxhash64(1, reverse(embedding)))"
     rows = vectors.selectExpr(
         "bigint(vec_id) AS vec_id",
@@ -82,12 +72,10 @@ def embedding_duplicates(
         points = summarize(usable, ["identity", "embedding"], node="min(vec_id)", copies="count(*)")
         points = scratch.store(points.selectExpr("*", "identity.a AS point"))
         truth = scratch.store(_brute_force_counts(points, threshold, audit_rows))
-        fitted = _centres_by_length(points, shard_rows / overlap / 2)
-        centres = vectors.sparkSession.sparkContext.broadcast(fitted)
+        clustering = Clustering(points, threshold, overlap, shard_rows)
 
         for attempt in range(ATTEMPTS):
-            shards = _shards(points, centres, overlap << attempt, shard_rows, scratch)
-            graph = _with_edges(scratch.store(shards))
+            graph = _with_edges(clustering.shards(overlap << attempt, scratch))
             found = scratch.store(_search(graph, threshold, beam << attempt))
             counts = scratch.store(summarize(found, ["node", "point"], links="sum(links)"))
             recall = _recall(truth, counts)
@@ -113,80 +101,24 @@ def embedding_duplicates(
         )
 
 
-def _unit_rows(embeddings: pa.Array) -> np.ndarray:
-    """Vectors of one length as unit rows, scaled first so that no square overflows or vanishes."""
-    rows = pc.list_flatten(embeddings).to_numpy().astype(np.float64).reshape(len(embeddings), -1)
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
-
-
-def _by_length(embeddings: pa.Array, step: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The numbers and unit rows of at most ``step`` vectors at a time, all of one length."""
-    lengths = pc.list_value_length(embeddings).to_numpy()
-    for length in np.unique(lengths):
-        same = np.flatnonzero(lengths == length)
-        for numbers in np.split(same, range(step, len(same), step)):
-            yield numbers, _unit_rows(embeddings.take(numbers))
-
-
-def _centres(sample: np.ndarray) -> np.ndarray:
-    """Spherical k-means, from the first rows of a sample in random order.
-
-    A crowd of near copies keeps one centre. Several would use up the overlap of all points near it.
-    """
-    sample = sample.astype(np.float32)
-    centres = sample[: math.ceil(len(sample) / SAMPLED_PER_CLUSTER)]
-    parts = np.array_split(sample, math.ceil(len(sample) * len(centres) / PRODUCT_CELLS))
-    for _ in range(KMEANS_STEPS):
-        sums = centres / 1000
-        for part in parts:
-            np.add.at(sums, (part @ centres.T).argmax(axis=1), part)
-        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    return centres[is_leader(centres)]
-
-
-def _centres_by_length(points: DataFrame, cluster_rows: float) -> dict[int, np.ndarray]:
-    wanted = min(math.ceil(points.count() / cluster_rows), MAX_CLUSTERS)
-    sample = hash_sample(points, "point", wanted * SAMPLED_PER_CLUSTER).repartition(1)
-    sample = sample.select("point", "embedding").toArrow().sort_by("point")["embedding"]
-    return {rows.shape[1]: _centres(rows) for _, rows in _by_length(sample, len(sample))}
-
-
-def _shards(
-    points: DataFrame, centres: Broadcast, overlap: int, shard_rows: int, scratch: Scratch
-) -> DataFrame:
-    """Each point once per cluster, with all its ``clusters`` and its ``block`` among ``blocks``."""
-
-    @F.arrow_udf("array<long>")
-    def nearest_clusters(embeddings: pa.Array) -> pa.Array:
-        nearest = np.zeros((len(embeddings), overlap), np.int64)
-        for numbers, rows in _by_length(embeddings, PRODUCT_CELLS // MAX_CLUSTERS):
-            if (own := centres.value.get(rows.shape[1])) is not None:
-                count = min(overlap, len(own))
-                best = np.argpartition(-rows.astype(np.float32) @ own.T, count - 1, axis=1)
-                nearest[numbers] = best[:, np.arange(overlap) % count]
-            nearest[numbers] += rows.shape[1] * MAX_CLUSTERS
-        return list_column(nearest.ravel(), np.arange(len(nearest) + 1) * overlap)
-
-    routed = points.drop("identity").withColumn("clusters", nearest_clusters("embedding"))
-    seats = scratch.store(routed).selectExpr("*", "explode(array_distinct(clusters)) AS cluster")
-    sizes = summarize(seats, ["cluster"], blocks=f"ceil(count(*) / {shard_rows})")
-    return lookup_join(seats, sizes, "cluster").selectExpr("*", "pmod(point, blocks) AS block")
-
-
 def _with_edges(shards: DataFrame) -> DataFrame:
-    """Add each point's ``edges`` in the flat graph: the union of those from all its shards."""
+    """Add all ``clusters`` of each point, and its ``edges``: the union of those from its shards."""
 
     def build(shard: pa.RecordBatch) -> pa.RecordBatch:
-        adjacency = robust_graph(_unit_rows(shard["embedding"]).astype(np.float32))
+        adjacency = robust_graph(unit_rows(shard["embedding"]).astype(np.float32))
         ends = shard["point"].to_numpy()[adjacency[adjacency >= 0]]
         edges = list_column(ends, bounds_of(np.sum(adjacency >= 0, axis=1)))
-        return pa.record_batch({"node": shard["node"], "point": shard["point"], "edges": edges})
-
-    tiles = shards.selectExpr("xxhash64(cluster, block) AS tile", "node", "point", "embedding")
-    lists = map_tiles(tiles, "point", build, "node long, point long, edges array<long>")
-    united = "array_sort(array_distinct(flatten(collect_list(edges))))"
-    return shards.join(summarize(lists, ["node", "point"], edges=united), ["node", "point"])
+        return shard.select(seat).append_column("edges", edges)
+
+    seat = ["node", "point", "cluster"]
+    tiles = shards.selectExpr("xxhash64(cluster, block) AS tile", *seat, "embedding")
+    united = summarize(
+        map_tiles(tiles, "point", build, "node long, point long, cluster long, edges array<long>"),
+        ["node", "point"],
+        edges="array_sort(array_distinct(flatten(collect_list(edges))))",
+        clusters="collect_set(cluster)",
+    )
+    return shards.join(united, ["node", "point"])
 
 
 def _search(shards: DataFrame, threshold: float, beam: int) -> DataFrame:
@@ -200,11 +132,11 @@ def _search(shards: DataFrame, threshold: float, beam: int) -> DataFrame:
 
 def _search_tile(threshold: float, beam: int, tile: pa.RecordBatch) -> pa.RecordBatch:
     """A pair that shares several clusters counts only in the first of them."""
-    exact = _unit_rows(tile["embedding"])
+    exact = unit_rows(tile["embedding"])
     rough = exact.astype(np.float32)
     blocks, others = tile["block"].to_numpy(), tile["other"].to_numpy()
-    clusters = tile["clusters"].flatten().to_numpy().reshape(len(tile), -1)
-    earlier = np.where(clusters < tile["cluster"][0].as_py(), clusters, -1)
+    clusters = padded(*flattened(tile["clusters"]))
+    is_earlier = (clusters >= 0) & (clusters < tile["cluster"][0].as_py())
 
     linked = np.zeros((len(tile), len(tile)), bool)
     for block in np.unique(blocks):
@@ -214,7 +146,8 @@ def _search_tile(threshold: float, beam: int, tile: pa.RecordBatch) -> pa.Record
         for at, found in graph.range_search(rough[queries], adjacency[queries], threshold, beam):
             query, near = queries[at], nodes[found][nodes[found] != queries[at]]
             if len(near):
-                near = near[~(clusters[near][:, :, None] == earlier[query]).any(axis=(1, 2))]
+                earlier = clusters[query, is_earlier[query]]
+                near = near[~np.equal.outer(clusters[near], earlier).any(axis=(1, 2))]
                 linked[query, near[exact[near] @ exact[query] >= threshold]] = True
 
     rows = np.flatnonzero(linked.any(axis=0) | linked.any(axis=1))
@@ -230,12 +163,10 @@ def _search_tile(threshold: float, beam: int, tile: pa.RecordBatch) -> pa.Record
 
 def _edges_into(edges: pa.Array, points: np.ndarray) -> np.ndarray:
     """Each row's edges that end at one of the points, as a padded matrix of their numbers."""
-    order = np.flatnonzero(~pd.Index(points).duplicated())
-    ends = pd.Index(points[order]).get_indexer(edges.flatten().to_numpy())
-    degrees = row_sums(ends >= 0, bounds_of(edges.value_lengths().to_numpy()))
-    matrix = np.full((len(edges), max(degrees.max(), 1)), -1)
-    matrix[owners_of(bounds_of(degrees)), ranges(0, degrees)] = order[ends[ends >= 0]]
-    return matrix
+    numbers = np.flatnonzero(~pd.Index(points).duplicated())
+    targets, bounds = flattened(edges)
+    ends = pd.Index(points[numbers]).get_indexer(targets)
+    return padded(numbers[ends[ends >= 0]], bounds_of(row_sums(ends >= 0, bounds)))
 
 
 def _least_reachable(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -252,15 +183,15 @@ def _brute_force_counts(points: DataFrame, threshold: float, audit_rows: int) ->
     """The ``true_links`` of a sample of points that have any, from a scan of all points."""
     sample = hash_sample(points, "point", audit_rows, seed=1).repartition(1)
     sample = sample.select("node", "point", "embedding").toArrow()
-    by_length = _by_length(sample["embedding"], audit_rows)
+    parts = by_length(sample["embedding"], audit_rows)
     keys = np.column_stack([sample["node"].to_numpy(), sample["point"].to_numpy()])
     audited = points.sparkSession.sparkContext.broadcast(
-        {rows.shape[1]: (*keys[numbers].T, rows) for numbers, rows in by_length}
+        {rows.shape[1]: (*keys[numbers].T, rows) for numbers, rows in parts}
     )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for numbers, rows in _by_length(batch["embedding"], PRODUCT_CELLS // audit_rows + 1):
+            for numbers, rows in by_length(batch["embedding"], PRODUCT_CELLS // audit_rows + 1):
                 if rows.shape[1] in audited.value:
                     nodes, hashes, queries = audited.value[rows.shape[1]]
                     is_other = hashes[:, None] != batch["point"].to_numpy()[numbers]

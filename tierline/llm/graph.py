@@ -7,6 +7,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
+from tierline.llm.arrays import greatest
+
 # A node chooses its edges from its nearest nodes, its nearest leaders and a few random nodes.
 NEAR_CANDIDATES = 16
 LEADER_CANDIDATES = 28
@@ -30,10 +32,11 @@ SLACK = 0.05
 STEP_ROWS = 256
 
 
-def is_leader(points: np.ndarray) -> np.ndarray:
-    """Whether each point is the first among its near copies."""
-    twins = (points[nodes] @ points.T >= TWIN_SIMILARITY for nodes in _steps(len(points)))
-    return np.concatenate([each.argmax(axis=1) for each in twins]) == np.arange(len(points))
+def is_leader(points: np.ndarray, similarity: float = TWIN_SIMILARITY) -> np.ndarray:
+    """Whether no earlier point is at least this similar to each point."""
+    steps = _steps(len(points))
+    twins = (np.tril(points[nodes] @ points.T >= similarity, nodes[0] - 1) for nodes in steps)
+    return ~np.concatenate([earlier.any(axis=1) for earlier in twins])
 
 
 def robust_graph(points: np.ndarray) -> np.ndarray:
@@ -44,8 +47,8 @@ def robust_graph(points: np.ndarray) -> np.ndarray:
         similarities = points[nodes] @ points.T
         candidates = np.hstack(
             [
-                _greatest(similarities, NEAR_CANDIDATES),
-                leaders[_greatest(similarities[:, leaders], LEADER_CANDIDATES)],
+                greatest(similarities, NEAR_CANDIDATES),
+                leaders[greatest(similarities[:, leaders], LEADER_CANDIDATES)],
                 dice.integers(len(points), size=(len(nodes), FAR_CANDIDATES)),
             ]
         )
@@ -119,7 +122,7 @@ class Graph:
             is_aside = ~self._leads[offered] & (new < close)
             new[is_aside | seen[active[:, None], offered]] = -np.inf
             seen[active[:, None], offered] = True
-            best = _greatest(np.hstack([scores[active], new]), beam)
+            best = greatest(np.hstack([scores[active], new]), beam)
             for table, added in ((nodes, offered), (scores, new), (waiting, new)):
                 table[active] = np.take_along_axis(np.hstack([table[active], added]), best, 1)
 
@@ -141,12 +144,6 @@ class Graph:
         return np.concatenate(found)
 
 
-def _greatest(values: np.ndarray, count: int) -> np.ndarray:
-    """The places of each row's greatest values, in any order."""
-    count = min(count, values.shape[1])
-    return np.argpartition(values, -count, axis=1)[:, -count:]
-
-
 def _medoids(points: np.ndarray) -> np.ndarray:
     """The most central node of each of a few regions, which are chosen far apart."""
     closeness = [points @ points[0]]
