@@ -82,8 +82,9 @@ def test_no_field_is_too_deep_too_late_or_too_oddly_named(named_lakehouse):
     land(lakehouse, PRICES, "real", [line])
     load_files(lakehouse, PRICES)
 
-    columns = ("product_id", "junk_599", "currency", "Currency_2", "`ship-to`", "`a.``b`")
-    expected = [(None, 599, None, None, None, None), ("a", None, 1, "EUR", "dock", DEEP)]
+    innermost = "variant_get(`a.``b`, '$" + '[0]["é],"]' * 100 + "', 'double')"
+    columns = ("product_id", "junk_599", "currency", "Currency_2", "`ship-to`", innermost)
+    expected = [(None, 599, None, None, None, None), ("a", None, 1, "EUR", "dock", 1.0)]
     assert prices(lakehouse, *columns) == expected
     assert tuples(lakehouse.spark.table(PRICES.bronze.name), *columns) == expected
 

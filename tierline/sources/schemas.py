@@ -84,12 +84,19 @@ def column_names(fields: Iterable[str], taken: Iterable[str] = ()) -> dict[str,
 
 
 def with_inferred_columns(stored: Iterable[str], inferred: Mapping[str, str]) -> list[str]:
-    """Select items that show the ``inferred`` fields as typed columns, and no longer as rescued."""
-    columns = {
-        name: FIELD_TYPES[inferred[field]].read(f"{RESCUED}[{literal(field)}]")
-        for field, name in column_names(inferred, stored).items()
-    }
-    rest = f"map_filter({RESCUED}, (_name, _value) -> _name NOT IN {one_of(inferred)})"
+    """Select items that show the ``inferred`` fields as typed columns, and no longer as rescued.
+
+    Objects and lists become variants, which can be queried by path whatever they hold.
+    """
+
+    def typed(field: str) -> str:
+        value = FIELD_TYPES[inferred[field]].read(f"{RESCUED}[{literal(field)}]")
+        return f"try_parse_json({value})" if inferred[field] in ("array", "struct") else value
+
+    columns = {name: typed(field) for field, name in column_names(inferred, stored).items()}
+    # A variant cannot hold an object that has one name twice.
+    is_unshown = f"_name NOT IN {one_of(inferred)} OR try_parse_json(_value) IS NULL"
+    rest = f"map_filter({RESCUED}, (_name, _value) -> {is_unshown})"
     still_rescued = {RESCUED: f"CASE WHEN size({rest}) > 0 THEN {rest} END"}
     return [f"* EXCEPT ({RESCUED})", *aliased(columns | still_rescued)]
 
