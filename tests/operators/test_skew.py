@@ -52,6 +52,18 @@ def test_exactly_the_touched_keys_are_chosen(large_spark, key, size):
     assert touched.other_rows_of(table).count() == 3000 - size
 
 
+def test_a_hot_touched_key_is_split(large_spark):
+    rows = TouchedKeys(skewed(large_spark, "'hot'"), ["key"]).rows_of(skewed(large_spark, "'hot'"))
+    tiny_partitions = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with session_settings(large_spark, tiny_partitions):
+        assert len(rows.collect()) == ROWS
+    assert "skew=true" in plan_of(rows)
+
+
 def test_touched_keys_reach_the_scan(spark, tmp_path):
     spark.range(100).write.parquet(str(tmp_path / "table"))
     table = spark.read.parquet(str(tmp_path / "table"))

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tierline.functions.sql import listed, literal, quoted
-from tierline.operators.skew import lookup_join
 
 # So many of a batch's lowest keys are named to the scan one by one.
 NAMED_KEYS = 32
@@ -22,7 +21,7 @@ class TouchedKeys:
 
     def __init__(self, batch: DataFrame, keys: Sequence[str]):
         self._key = f"struct({listed(keys)}) AS _touched"
-        self._values = batch.selectExpr(self._key).distinct()
+        self._values = batch.select(*map(quoted, keys)).distinct().selectExpr(self._key)
 
         first = quoted(keys[0])
         ((_, kind),) = batch.selectExpr(first).dtypes
@@ -46,5 +45,5 @@ class TouchedKeys:
         return self._join(table, "anti")
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        keyed = rows.selectExpr("*", self._key)
-        return lookup_join(keyed, self._values, "_touched", how).drop("_touched")
+        """Unless the keys are broadcast, both sides are shuffled anew, and AQE splits hot ones."""
+        return rows.selectExpr("*", self._key).join(self._values, "_touched", how).drop("_touched")
