@@ -58,6 +58,18 @@ def test_crowded_cells_lose_no_link(large_spark, width, threshold):
     assert tuples(found) == brute_force(texts, width, threshold)
 
 
+def test_no_link_is_lost_where_all_texts_share_phrases_by_chance(spark):
+    dice, texts = random.Random(5), []
+    for _ in range(150):
+        words = dice.sample(range(20_000), dice.randrange(20, 400))
+        kept = -(-3 * len(words) // 4) - dice.randrange(2)
+        texts += [" ".join(map(str, words)), " ".join(map(str, words[:kept]))]
+    dice.shuffle(texts)
+    with patch.object(jaccard, "COMMON_SHINGLES", 500):
+        found = near_duplicate_groups(documents_of(spark, texts), width=1)
+    assert tuples(found) == brute_force(texts, width=1)
+
+
 def test_every_pair_of_different_sets_comes_with_its_exact_similarity(spark):
     dice = random.Random(3)
     texts = [edited(prose(no % 3, 40), dice.randrange(3), dice) for no in range(90)] + ODD_TEXTS

@@ -3,8 +3,8 @@
 1. Every set gets a size and a bitmap. Equal sets are linked at once, and only one of them goes on.
 2. Sets are dealt into *cells*, so that any two similar ones share a cell. A cell is one band of
    sizes among the documents around one *anchor*. If all shingles are put in one order, rare ones
-   first, similar sets share one of their leading shingles (Chaudhuri et al. 2006), and each such
-   shingle names one anchor.
+   first, similar sets share a known number of their leading shingles (Wang et al. 2012). Each such
+   shingle names one anchor, and anchors that a set has only by a few of them can be ignored.
 3. Cells are cut into *tiles* of bounded size. In a tile, bit counts bound the overlap of each pair
    from above (Sandes et al. 2020). Only sets that may have a partner are fetched, as sorted arrays,
    and intersected exactly.
@@ -15,7 +15,6 @@
 Shingles are compared by 64-bit hashes.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -39,6 +38,10 @@ from tierline.session import Scratch, materialize
 # result; a common shingle that is not among them only makes a fuller cell.
 COMMON_SHINGLES = 2**18
 
+# A set has one further leading shingle for so many of its shingles. Phrases that documents share by
+# chance are fewer than that, and so put them into no cell.
+SHINGLES_PER_SPARE = 16
+
 # A tile has one or two blocks. A block holds about so many sets, or shingles, at most.
 BLOCK_ROWS = 256
 BLOCK_SHINGLES = 2**21
@@ -130,8 +133,8 @@ def _prepare(
     copies = lookup_join(linkable, originals, "identity").select("doc_id", "partner")
 
     anchors = _anchors(texts.where("doc_id IS NOT NULL"), _common_shingles(sketches), width, least)
-    anchored = scratch.store(distinct.join(anchors, "doc_id"))
-    cells = scratch.store(_cells(anchored, least, block_rows))
+    anchored = scratch.store(_with_needed_anchors(distinct.join(anchors, "doc_id"), least))
+    cells = scratch.store(_cells(anchored, least, block_rows, scratch))
     return sketches.select("doc_id", "size"), copies, cells
 
 
@@ -166,11 +169,14 @@ def _common_shingles(sketches: DataFrame) -> pd.Series:
 def _leading_shingles(
     common: pd.Series, width: int, least: Fraction, batch: pa.RecordBatch
 ) -> dict:
-    """Of each set, one more shingle than a similar set can lack. Common ones give their anchor."""
+    """Of each set, more shingles than a similar set can lack.
+
+    The ``key`` of a row is a rare shingle, or the anchor of so many ``common`` ones.
+    """
     sets = shingle_sets(batch["text"], width)
     ids, shingles = batch["doc_id"].to_numpy(), sets.values.view(np.int64)
     may_lack = sets.sizes * (least.denominator - least.numerator) // least.denominator
-    needed = np.minimum(may_lack + 1, sets.sizes)
+    needed = np.minimum(may_lack + 1 + sets.sizes // SHINGLES_PER_SPARE, sets.sizes)
     ranks = common.index.get_indexer(shingles)
 
     rare_counts = row_sums(ranks < 0, sets.bounds)
@@ -180,16 +186,16 @@ def _leading_shingles(
     ranked = np.sort((owners_of(sets.bounds) << 32 | ranks)[ranks >= 0])
     taken = ranked[ranges(bounds_of(sets.sizes - rare_counts)[:-1], needed - rare_taken)]
     anchored = {"doc_id": ids[taken >> 32], "key": common.to_numpy()[taken & 0xFFFFFFFF]}
-    known = pd.DataFrame(anchored).drop_duplicates()
+    known = pd.DataFrame(anchored).value_counts(sort=False).reset_index(name="times")
     return {
         "doc_id": np.concatenate([np.repeat(ids, rare_taken), known.doc_id]),
         "key": np.concatenate([rare, known.key]),
-        "is_anchor": np.repeat([False, True], [len(rare), len(known)]),
+        "common": np.concatenate([np.zeros(len(rare), np.int64), known.times]),
     }
 
 
 def _anchors(texts: DataFrame, common: pd.Series, width: int, least: Fraction) -> DataFrame:
-    """The distinct ``anchors`` of each ``doc_id``, from those leading shingles that it shares.
+    """The ``anchors`` of each ``doc_id``, each with the number of shared shingles that name it.
 
     The anchor of a rare shingle is the least document that it leads. Common shingles bring theirs
     along, so their rows need not meet and are spread by document.
@@ -198,28 +204,47 @@ def _anchors(texts: DataFrame, common: pd.Series, width: int, least: Fraction) -
     leading = map_texts(
         texts,
         lambda batch: _leading_shingles(shared.value, width, least, batch),
-        "doc_id long, key long, is_anchor boolean",
+        "doc_id long, key long, common long",
     )
-    meeting = "OVER (PARTITION BY IF(is_anchor, xxhash64(key, doc_id), key))"
+    meeting = "OVER (PARTITION BY IF(common > 0, xxhash64(key, doc_id), key))"
     met = leading.selectExpr("*", f"min(doc_id) {meeting} AS least", f"count(*) {meeting} AS n")
-    shared_ones = met.where("is_anchor OR n > 1")
-    return summarize(shared_ones, ["doc_id"], anchors="collect_set(IF(is_anchor, key, least))")
+    named = ["doc_id", "IF(common > 0, key, least) AS anchor"]
+    votes = summarize(met.where("common > 0 OR n > 1"), named, times="sum(greatest(common, 1))")
+    return summarize(votes, ["doc_id"], anchors="array_sort(collect_list(struct(times, anchor)))")
+
+
+def _with_needed_anchors(anchored: DataFrame, least: Fraction) -> DataFrame:
+    """Leave out the sets that share too few leading shingles, and the weakest anchors of the rest.
+
+    If both sets of a similar pair ignore less than half of what they must share, they still meet.
+    """
+    spare = f"(({_smallest_partner(least)}) DIV {SHINGLES_PER_SPARE})"
+    ignored = f"""aggregate(anchors.times, struct(0L AS total, 0 AS n),
+        (so_far, times) -> struct(so_far.total + times AS total,
+            so_far.n + int(2 * (so_far.total + times) <= {spare}) AS n)).n"""
+    hopeful = anchored.where(f"aggregate(anchors.times, 0L, (a, b) -> a + b) > {spare}")
+    needed = f"slice(anchors.anchor, {ignored} + 1, size(anchors)) AS anchors"
+    return hopeful.selectExpr(*MEMBER, needed)
+
+
+def _smallest_partner(least: Fraction) -> str:
+    return f"(size * {least.numerator} - 1) DIV {least.denominator} + 1"
 
 
-def _cells(anchored: DataFrame, least: Fraction, block_rows: int) -> DataFrame:
+def _cells(anchored: DataFrame, least: Fraction, block_rows: int, scratch: Scratch) -> DataFrame:
     """Put each set into its own band and, as a guest, into those of its smaller partners."""
     band = "length(bin({})) - 1"
-    smallest = f"(size * {least.numerator} - 1) DIV {least.denominator} + 1"
-    bands = f"explode(sequence({band.format(smallest)}, {band.format('size')})) AS band"
+    lowest, own = band.format(_smallest_partner(least)), band.format("size")
+    bands = f"explode(sequence({lowest}, {own})) AS band"
     seats = anchored.selectExpr("*", bands).selectExpr("*", "explode(anchors) AS anchor")
     seats = seats.selectExpr(
         *MEMBER,
         "xxhash64(anchor, band) AS cell",
-        f"band = {band.format('size')} AS is_home",
+        f"band = {own} AS is_home",
         f"greatest(2, least({block_rows}, shiftright({BLOCK_SHINGLES}L, band + 1))) AS capacity",
     )
     counts = summarize(seats, ["cell"], members="count(*)", is_used="bool_or(is_home)")
-    occupied = counts.where("is_used AND members > 1").drop("is_used")
+    occupied = scratch.store(counts.where("is_used AND members > 1").drop("is_used"))
     return lookup_join(seats.drop("is_home"), occupied, "cell", "inner")
 
 
