@@ -17,6 +17,8 @@ from tierline.llm.words import SLICE_BYTES, slices
 # The small results of many tiles are sent back together, up to about this many rows.
 RESULT_ROWS = 4096
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def with_fields(rows: DataFrame, computed: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any of the same names.
@@ -27,6 +29,15 @@ def with_fields(rows: DataFrame, computed: Column) -> DataFrame:
     return rows.select(*map(quoted, rows.drop(*rows.select(fields).columns).columns), fields)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has a limit of its own, keep the Arrow batches of texts small.
+
+    Each batch is held several times outside the heap, by the executor and by its Python worker.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(SLICE_BYTES))
+
+
 def map_texts(
     rows: DataFrame,
     work: Callable[[pa.RecordBatch], dict],
@@ -39,6 +50,7 @@ def map_texts(
         for batch in batches:
             yield from (pa.record_batch(work(batch[part])) for part in slices(batch["text"], size))
 
+    use_small_batches(rows.sparkSession)
     return rows.mapInArrow(work_through, schema)
 
 

@@ -105,7 +105,7 @@ class WordMemo:
     # New words are computed in parts of this size, which stay in the processor's cache.
     PART_BYTES = 2**15
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], capacity: int = 2**26):
+    def __init__(self, compute: Callable[[list[str]], pa.Array], capacity: int = 2**25):
         self._compute = compute
         self._capacity = capacity
         self._values = compute([])
