@@ -58,7 +58,7 @@ def test_a_failed_audit_widens_the_search_and_no_link_is_false(spark, caplog):
         result = embedding_duplicates(frame(spark, vectors), shard_rows=200, overlap=1)
     found = np.array([links for _, links in tuples(result, "vec_id", "n_links")])
     true = np.array([row[1] for row in brute_force(vectors)])
-    assert len(caplog.records) > 1
+    assert caplog.text.count("with an overlap of") > 1
     assert (found <= true).all() and found.sum() % 2 == 0
     assert found.sum() > 0.9 * true.sum() and np.mean(found[true > 0] / true[true > 0]) > 0.9
 
