@@ -93,9 +93,10 @@ ODD_LINES = [
     f'{{"order_id":"O904","quantity":1,"deep":{DEEP},"amount":2.50}}',
     *(f'{{"status":{DEEP} ,"device":{{"kind":{DEEP}}}}}', f'{{"a":{DEEP}}} tail'),
     *(f'{{"a":{DEEP}}},"b":2}}', f'{{"a":{DEEP}}}{{"a":1}}', f'{{"a":[[\'x\']],"b":{DEEP}}}'),
-    json.dumps({"ship-to": "dock", **{f"junk {number}": number for number in range(600)}}),
+    '{"order_id":"O905","ship-to":"dock","discount":1.5}',
     json.dumps({"address_line1": 'long "road", ' * 4000, "gift_note": "\\" * 9000}),
 ]
+WIDE_LINE = json.dumps({"discount": 1, **{f"junk {number}": number for number in range(600)}})
 FILE_NAMES = [
     *("a.json", "b.json", "c", "deep/er/d.json", "day=1/e.json"),
     *("_f.json", "g h+%20:*[é].json", "i.json.gz"),
@@ -118,7 +119,7 @@ SUBMISSIONS = [
     ("north/orders/b c", "16", LATE_SUBMISSION),
     ("North/orders/a.json", "15", ['{"box":{},"items":[{"q":1},{}]}']),
     ("North/orders/b.json", "16", ['{"box":{"w":1},"items":[{"r":"added"}],"more":false}']),
-    ("odd.json", "16", ODD_LINES),
+    ("odd.json", "16", [*ODD_LINES, WIDE_LINE]),
     ("south/only junk", "15", ["no object"]),
     ("west/empty", "15", []),
 ]
@@ -179,6 +180,7 @@ def awkward_tables(seed=7):
             add_file(folder + name, texts)
         add_file(folder + "empty.json", [])
         add_file(folder + "blank.json", ["", " "])
+    add_file("staging/sap/orders/wide.json", [WIDE_LINE])
     for path in OTHER_FILES:
         add_file(path, ODD_LINES)
     lines.append({"file_id": 99_999, "line_text": '{"order_id":"of no listed file"}'})

@@ -9,6 +9,22 @@ from tierline.operators.skew import HOT_ROWS_SETTING
 from tierline.session import build_session
 
 
+@pytest.hookimpl(trylast=True)
+def pytest_collection_modifyitems(items):
+    """The first test of a query starts all queries in the background. Other tests run meanwhile.
+
+    Those that watch the whole session, or need names in its catalog, come last.
+    """
+    of_queries = [item for item in items if "result" in item.fixturenames]
+    turns = dict.fromkeys(of_queries, 2) | dict.fromkeys(of_queries[:1], 0)
+
+    def turn(item):
+        is_alone = item.get_closest_marker("alone") or "named_lakehouse" in item.fixturenames
+        return 3 if is_alone else turns.get(item, 1)
+
+    items.sort(key=turn)
+
+
 @pytest.fixture(scope="session")
 def shared_folder(tmp_path_factory):
     return tmp_path_factory.mktemp("shared")

@@ -2,6 +2,8 @@ import random
 from itertools import pairwise
 from unittest.mock import patch
 
+import pytest
+
 from tests.support import frame_of, plan_of, tuples
 from tierline.operators.components import component_roots
 from tierline.session import Scratch
@@ -19,6 +21,7 @@ def test_every_node_finds_the_least_of_its_component(large_spark):
     assert found == sorted((n, min(group)) for group in groups for n in group if n != min(group))
 
 
+@pytest.mark.alone
 def test_a_long_chain_takes_few_steps_no_python_and_leaves_one_table(spark, shared_folder):
     edges = frame_of(spark, "a int, b int", list(pairwise(range(1000))))
     before = set(shared_folder.iterdir())

@@ -73,6 +73,7 @@ def test_secrets_come_from_the_environment_and_are_never_shown(load, monkeypatch
     assert "sesame" not in repr(table)
 
 
+@pytest.mark.alone
 def test_scratch_data_goes_to_the_shared_folder(spark, shared_folder):
     before = set(shared_folder.rglob("part-*"))
     materialize(spark.range(3))
