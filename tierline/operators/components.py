@@ -20,28 +20,30 @@ def component_roots(edges: DataFrame) -> DataFrame:
     oriented = edges.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     with Scratch() as scratch:
         stars = scratch.store(oriented.where("node != root").distinct())
-        while not _only_stars(stars):
-            before, halfway = stars, scratch.store(_large_star(stars))
-            stars = scratch.store(_small_star(halfway))
+        # No step adds an edge, so none needs more tasks, or leaves more files, than reading them.
+        tasks = max(stars.rdd.getNumPartitions(), 1)
+        while not _only_stars(stars, tasks):
+            before, halfway = stars, scratch.store(_large_star(stars, tasks).coalesce(tasks))
+            stars = scratch.store(_small_star(halfway, tasks).coalesce(tasks))
             scratch.release(before, halfway)
         return materialize(stars)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Point each edge at the least neighbour of its root."""
-    least = summarize(edges, ["node AS root"], least="min(root)")
+    least = summarize(edges, ["node AS root"], least="min(root)").coalesce(tasks)
     moved = lookup_join(edges, least, "root")
     return moved.selectExpr("node", "coalesce(least, root) AS root")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Where a node has several roots, hang all but the least of them below that one."""
-    least = summarize(edges, ["node"], least="min(root)")
+    least = summarize(edges, ["node"], least="min(root)").coalesce(tasks)
     moved = lookup_join(edges, least, "node", "inner")
     return moved.selectExpr("IF(root = least, node, root) AS node", "least AS root").distinct()
 
 
-def _only_stars(edges: DataFrame) -> bool:
+def _only_stars(edges: DataFrame, tasks: int) -> bool:
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (vertex, has_root)")
     degrees = summarize(ends, ["vertex"], degree="count(*)", has_root="bool_or(has_root)")
-    return degrees.where("has_root AND degree > 1").count() == 0
+    return degrees.where("has_root AND degree > 1").coalesce(tasks).count() == 0
