@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.functions.sql import quoted, union_all
+from tierline.functions.sql import quoted
 from tierline.llm.arrays import binary_column, bounds_of, list_column, owners_of, ranges, row_sums
 from tierline.llm.frames import map_texts, map_tiles
 from tierline.llm.shingles import folded, overlap, shingle_sets
@@ -70,14 +70,15 @@ def near_duplicate_groups(
         crowded = cells.where("members > capacity")
         hopeful = scratch.store(_screened(_first_tiles(cells), least))
         wanted = hopeful.select("doc_id").union(crowded.select("doc_id"))
-        sets = scratch.store(_sorted_sets(texts, scratch.store(wanted.distinct()), width))
+        sets = scratch.store(_sorted_sets(texts, scratch.store(wanted), width))
 
-        links = [copies, scratch.store(_verified(hopeful, sets, least).drop("similarity"))]
+        links = _verified(hopeful, sets, least).drop("similarity")
         if not crowded.isEmpty():
-            tiles = _remaining_tiles(crowded, component_roots(links[-1]), scratch)
-            links.append(_verified(_screened(tiles, least), sets, least).drop("similarity"))
+            stars = component_roots(links)
+            tiles = _screened(_remaining_tiles(crowded, stars, scratch), least)
+            links = stars.union(_verified(tiles, sets, least).drop("similarity"))
 
-        roots = component_roots(union_all(links)).selectExpr("node AS doc_id", "root")
+        roots = component_roots(links.union(copies)).selectExpr("node AS doc_id", "root")
         columns = ["doc_id", "size AS n_shingles", "coalesce(root, doc_id) AS component_id"]
         return materialize(lookup_join(sizes, roots, "doc_id").selectExpr(*columns))
 
@@ -97,7 +98,7 @@ def similar_pairs(
         _, copies, cells = _prepare(texts, width, least, block_rows, scratch)
         tiles = _remaining_tiles(cells, copies.toDF("node", "root").limit(0), scratch)
         hopeful = scratch.store(_screened(tiles, least))
-        sets = _sorted_sets(texts, scratch.store(hopeful.select("doc_id").distinct()), width)
+        sets = _sorted_sets(texts, hopeful.select("doc_id"), width)
         links = _verified(hopeful, sets, least, every_link=True).distinct()
         return materialize(links), materialize(copies.toDF("doc_id", "representative"))
 
@@ -295,8 +296,7 @@ def _sorted_sets(texts: DataFrame, ids: DataFrame, width: int) -> DataFrame:
         return {"doc_id": batch["doc_id"], "fingerprint": sets.fingerprints(), "shingles": arrays}
 
     chosen = lookup_join(texts, ids, "doc_id", "semi")
-    sets = map_texts(chosen, spell_out, "doc_id long, fingerprint long, shingles binary")
-    return sets.dropDuplicates(["doc_id", "fingerprint"])
+    return map_texts(chosen, spell_out, "doc_id long, fingerprint long, shingles binary")
 
 
 def _screened(tiles: DataFrame, least: Fraction) -> DataFrame:
@@ -333,7 +333,8 @@ def _verified(
         greater, lesser = ids[np.array(links, np.int64).reshape(-1, 2).T]
         return pa.record_batch({"doc_id": greater, "partner": lesser, "similarity": similarities})
 
-    loaded = tiles.join(sets, ["doc_id", "fingerprint"])
+    identity = ["doc_id", "fingerprint"]
+    loaded = tiles.join(sets.dropDuplicates(identity), identity)
     return map_tiles(loaded, "doc_id", verify, "doc_id long, partner long, similarity double")
 
 
