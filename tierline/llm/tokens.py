@@ -1,6 +1,8 @@
 """Turn texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import re
+from collections.abc import Callable
 from functools import cached_property
 from itertools import chain
 
@@ -8,11 +10,19 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tierline.llm.arrays import bounds_of, list_column
+from tierline.llm.arrays import bounds_of
 from tierline.llm.words import WordMemo, Words
 
-# Made-up text with the things that a tokenizer might treat differently next to white space.
-PROBE = " It's 12 o'clock,\tisn 't it?\r\n\n  Déjà ́vu: ΟΔΟΣ 東京\x0b...\x0c!! 3 4 "
+# A plain word is Latin-1 letters and at most one mark. No letter of it affects how another is read.
+LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
+MARKS = ".,;:!?"
+PLAIN_WORD = re.compile(f"([{LETTERS}]+)([{MARKS}]?)")
+
+# Made-up text with all that a tokenizer must treat alike, whole or word by word, for the shortcuts.
+PROBE = (
+    " It's 12 o'clock,\tisn 't it?\r\n\n  Déjà \u0301vu: ΟΔΟΣ 東京\x0b...\x0c!! 3 4 "
+    + " ".join(LETTERS + mark for mark in MARKS)
+)
 
 
 class TokenEncoder:
@@ -48,11 +58,30 @@ class TokenEncoder:
 
     @cached_property
     def _memo(self) -> WordMemo | None:
-        whole = self._tokenizer.encode(PROBE, add_special_tokens=False).ids
-        drops_white_space = self._encode_words(PROBE.split()).values.to_pylist() == whole
-        return WordMemo(self._encode_words) if drops_white_space else None
-
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return list_column(np.array(encoding.ids, np.uint32), bounds_of(counts))
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe, encode_words = " ".join([PROBE, *added]), _word_encoder(self._tokenizer)
+        whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
+        is_safe = encode_words(probe.split()).values.to_pylist() == whole
+        return WordMemo(encode_words) if is_safe else None
+
+
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], pa.Array]:
+    """Plain words go straight to the tokenizer's model, which is a third of the work."""
+    spellings = [_as_the_model_sees(tokenizer, chr(code)) for code in range(256)]
+    split = tokenizer.model.tokenize
+    endings = {mark: split(mark.translate(spellings)) for mark in MARKS} | {"": []}
+
+    def encode(word: str) -> list[int]:
+        if plain := PLAIN_WORD.fullmatch(word):
+            return [token.id for token in split(plain[1].translate(spellings)) + endings[plain[2]]]
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    return lambda words: pa.array(list(map(encode, words)), pa.list_(pa.uint32()))
+
+
+def _as_the_model_sees(tokenizer: Tokenizer, letter: str) -> str:
+    if tokenizer.normalizer is not None:
+        letter = tokenizer.normalizer.normalize_str(letter)
+    if tokenizer.pre_tokenizer is None:
+        return letter
+    return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(letter))
