@@ -1,8 +1,8 @@
 """DataFrame steps that several corpus operators share."""
 
 import pickle
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple, TypeVar
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
@@ -14,6 +14,8 @@ from tierline.functions.sql import quoted
 from tierline.llm.arrays import groups
 from tierline.llm.words import SLICE_BYTES, slices
 
+T = TypeVar("T")
+
 # The small results of many tiles are sent back together, up to about this many rows.
 RESULT_ROWS = 4096
 
@@ -38,6 +40,17 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(SLICE_BYTES))
 
 
+def thriftily(batches: Iterable[T]) -> Iterator[T]:
+    """A task's batches, before and after which freed memory goes back to the system.
+
+    Workers outlive their tasks, and would otherwise hold on to the most that any of them needed.
+    """
+    for batch in batches:
+        _release_memory()
+        yield batch
+    _release_memory()
+
+
 def map_texts(
     rows: DataFrame,
     work: Callable[[pa.RecordBatch], dict],
@@ -47,7 +60,7 @@ def map_texts(
     """Turn rows with a ``text`` into named columns, about ``size`` bytes of texts at a time."""
 
     def work_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in thriftily(batches):
             yield from (pa.record_batch(work(batch[part])) for part in slices(batch["text"], size))
 
     use_small_batches(rows.sparkSession)
@@ -68,7 +81,7 @@ def map_tiles(
 
     def work_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results, waiting = [], 0
-        for result in filter(len, map(work, groups(batches, "tile"))):
+        for result in filter(len, map(work, groups(thriftily(batches), "tile"))):
             results.append(result)
             waiting += len(result)
             if waiting >= RESULT_ROWS:
@@ -95,6 +108,11 @@ def hash_sample(rows: DataFrame, key: str, max_rows: int, seed: int = 0) -> Data
     return rows.orderBy(F.xxhash64(F.lit(seed), key)).limit(max_rows)
 
 
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 class _Packed(NamedTuple):
     content: bytes
 

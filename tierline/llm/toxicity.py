@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.llm.arrays import list_column
-from tierline.llm.frames import map_texts, with_fields
+from tierline.llm.frames import map_texts, thriftily, with_fields
 from tierline.llm.shingles import shingle_sets
 from tierline.llm.training import SAMPLE_PARTITIONS, Calibration, calibrate, labelled_sample
 from tierline.llm.words import WHITE_SPACE, WordMemo, Words, slices
@@ -99,7 +99,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     @F.arrow_udf("double")
     def toxicity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         judge = _Judge(model.dictionaries)
-        for texts in columns:
+        for texts in thriftily(columns):
             evidence = np.vstack([judge.evidence(texts[part]) for part in slices(texts)])
             has_words = evidence[:, -1] > 0
             yield pa.array(np.where(has_words, model.calibration.probability(evidence), 0))

@@ -16,7 +16,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = string.whitespace
 
 # Texts are worked on in slices of about this size, which bounds the memory of a task.
-SLICE_BYTES = 3 * 2**20
+SLICE_BYTES = 3 * 2**19
 
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 GOLDEN_RATIO = 0x9E3779B97F4A7C15
@@ -105,7 +105,7 @@ class WordMemo:
     # New words are computed in parts of this size, which stay in the processor's cache.
     PART_BYTES = 2**15
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], capacity: int = 2**25):
+    def __init__(self, compute: Callable[[list[str]], pa.Array], capacity: int = 24 * 2**20):
         self._compute = compute
         self._capacity = capacity
         self._values = compute([])
@@ -118,18 +118,19 @@ class WordMemo:
         slots = np.searchsorted(self._hashes, hashes)
         is_known = slots < len(self._hashes)
         is_known[is_known] = self._hashes[slots[is_known]] == hashes[is_known]
-        new = np.flatnonzero(~is_known)
-        places = np.empty(len(hashes), np.int32)
-        places[is_known] = self._places[slots[is_known]]
-        places[new] = len(self._values) + np.arange(len(new))
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
 
         examples = np.empty(len(hashes), np.int64)
         examples[codes] = np.arange(len(codes))
         spelled = words.spelled(examples[new])
         computed = by_slices(lambda part: self._compute(part.to_pylist()), spelled, self.PART_BYTES)
-        values = pa.concat_arrays([self._values, computed])
-        if values.nbytes + self._hashes.nbytes + self._places.nbytes <= self._capacity:
-            self._values = values
+        values = pa.concat_arrays([self._values.take(self._places[slots[known]]), computed])
+        places = np.empty(len(hashes), np.int32)
+        places[np.concatenate([known, new])] = np.arange(len(hashes))
+
+        if self._values.nbytes + self._hashes.nbytes + self._places.nbytes < self._capacity:
+            added = len(self._values) + np.arange(len(new))
             self._hashes = np.insert(self._hashes, slots[new], hashes[new])
-            self._places = np.insert(self._places, slots[new], places[new])
-        return values.take(places).take(codes)
+            self._places = np.insert(self._places, slots[new], added)
+            self._values = pa.concat_arrays([self._values, computed])
+        return values.take(places[codes])
