@@ -16,8 +16,8 @@ from tierline.llm.arrays import list_column
 from tierline.llm.frames import hash_sample, map_texts
 from tierline.operators.aggregate import summarize
 
-# A sample is small, and every step of the optimizer pays for each of its partitions.
-SAMPLE_PARTITIONS = 6
+# A sample is small. From six partitions on, Spark ML would shuffle its gradients in every step.
+SAMPLE_PARTITIONS = 5
 
 # Features take many times the room of their text, so they are made in smaller slices.
 FEATURE_SLICE_BYTES = 2**18
