@@ -16,7 +16,7 @@ from tierline.llm.arrays import list_column
 from tierline.llm.frames import hash_sample, map_texts
 from tierline.operators.aggregate import summarize
 
-# A sample is small. From six partitions on, Spark ML would shuffle its gradients in every step.
+# A sample is small, and from six partitions on, every step of Spark ML takes one more shuffle.
 SAMPLE_PARTITIONS = 5
 
 # Features take many times the room of their text, so they are made in smaller slices.
