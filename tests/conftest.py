@@ -13,12 +13,15 @@ from tierline.session import build_session
 def pytest_collection_modifyitems(items):
     """The first test of a query starts all queries in the background. Other tests run meanwhile.
 
-    Those that watch the whole session, or need names in its catalog, come last.
+    Those that watch the whole session, or need names in its catalog, come after them. Tests from
+    other folders come last, since they may set the session up anew.
     """
     of_queries = [item for item in items if "result" in item.fixturenames]
     turns = dict.fromkeys(of_queries, 2) | dict.fromkeys(of_queries[:1], 0)
 
     def turn(item):
+        if not item.path.is_relative_to(Path(__file__).parent):
+            return 4
         is_alone = item.get_closest_marker("alone") or "named_lakehouse" in item.fixturenames
         return 3 if is_alone else turns.get(item, 1)
 
