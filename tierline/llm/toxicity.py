@@ -6,7 +6,7 @@ words among hundreds, and in longer windows their few saved bytes drown in noise
 word. A compressor also finds parts of words, and thus variants that training never saw.
 
 A document is judged by its worst stretch: for each of several thresholds on the saving, the most
-distinct windows above it that lie close together. A logistic curve weighs these counts. It is
+windows above it that lie close together. A logistic curve weighs these counts. It is
 calibrated on documents that were left out of the dictionaries that scored them.
 """
 
@@ -17,7 +17,6 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -120,12 +119,10 @@ class _Judge:
 
         hits = np.flatnonzero(savings >= SAVING_THRESHOLDS[0])
         owners = np.searchsorted(windows.bounds, hits, "right") - 1
-        spellings = windows.hash_spans(windows.starts[hits], windows.ends[hits])
-        is_first = ~pd.Index(spellings + owners.view(np.uint64)).duplicated()
 
         counts = np.zeros((len(texts), len(SAVING_THRESHOLDS)))
         for column, threshold in enumerate(SAVING_THRESHOLDS):
-            chosen = is_first & (savings[hits] >= threshold)
+            chosen = savings[hits] >= threshold
             ends = np.minimum(hits[chosen] + STRETCH_WINDOWS, windows.bounds[owners[chosen] + 1])
             within = np.searchsorted(hits[chosen], ends) - np.arange(len(ends))
             np.maximum.at(counts[:, column], owners[chosen], within)
