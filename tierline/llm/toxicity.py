@@ -5,11 +5,14 @@ window is toxic to the degree that the first compresses it better than the secon
 words among hundreds, and in longer windows their few saved bytes drown in noise, so a window is one
 word. A compressor also finds parts of words, and thus variants that training never saw.
 
-A document is judged by its worst stretch: for each of several thresholds on the saving, the most
-windows above it that lie close together. A logistic curve weighs these counts. It is
-calibrated on documents that were left out of the dictionaries that scored them.
+For each of several thresholds on the saving, every window above it counts. A document is judged
+twice: by its worst stretch, less what chance would put there in an ordinary text of its length, and
+by the share of such windows in the whole text. Each has its own logistic curve and the higher score
+stands, so that harmless text around abuse does not outweigh it. The curves are calibrated on
+documents that were left out of the dictionaries that scored them.
 """
 
+import math
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -62,7 +65,16 @@ class ToxicityModel:
     """All that scoring needs; a few hundred kilobytes, whatever the size of the corpus."""
 
     dictionaries: Dictionaries
-    calibration: Calibration
+    ordinary_shares: np.ndarray
+    by_stretch: Calibration
+    by_share: Calibration
+
+    def probability(self, evidence: np.ndarray) -> np.ndarray:
+        """The higher of the two scores for each row of evidence."""
+        return np.maximum(
+            self.by_stretch.probability(_stretch_excess(evidence, self.ordinary_shares)),
+            self.by_share.probability(_overall_share(evidence)),
+        )
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, *, max_rows: int = 8000) -> ToxicityModel:
@@ -83,9 +95,16 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, *, max_rows: int = 800
         unseen = _held_out_evidence(sample, folds).toArrow()
 
     values = pc.list_flatten(unseen["evidence"]).to_numpy()
-    evidence = values.reshape(-1, len(SAVING_THRESHOLDS) + 1)
-    calibration = calibrate(evidence, unseen["label"].to_numpy())
-    return ToxicityModel(_train(words, total, toxic_rows), calibration)
+    evidence = values.reshape(-1, 2 * len(SAVING_THRESHOLDS) + 1)
+    is_toxic = unseen["label"].to_numpy() == 1
+    _, totals, windows = _parts(evidence[~is_toxic])
+    ordinary_shares = totals.sum(axis=0) / max(windows.sum(), 1)
+    return ToxicityModel(
+        _train(words, total, toxic_rows),
+        ordinary_shares,
+        calibrate(_stretch_excess(evidence, ordinary_shares), is_toxic),
+        calibrate(_overall_share(evidence), is_toxic),
+    )
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -101,7 +120,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         for texts in thriftily(columns):
             evidence = np.vstack([judge.evidence(texts[part]) for part in slices(texts)])
             has_words = evidence[:, -1] > 0
-            yield pa.array(np.where(has_words, model.calibration.probability(evidence), 0))
+            yield pa.array(np.where(has_words, model.probability(evidence), 0))
 
     return with_fields(documents, F.struct(toxicity("text").alias("toxicity")))
 
@@ -113,20 +132,50 @@ class _Judge:
         self._memo = WordMemo(partial(_savings, *map(_compressor, dictionaries)))
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """Per text, on a log scale: the count for each threshold, then the number of stretches."""
+        """Per text: the hits by threshold in its worst stretch, those in all of it, its windows."""
         windows = Words(pc.ascii_lower(texts), SEPARATORS)
         savings = self._memo.look_up(windows).to_numpy()
 
         hits = np.flatnonzero(savings >= SAVING_THRESHOLDS[0])
         owners = np.searchsorted(windows.bounds, hits, "right") - 1
 
-        counts = np.zeros((len(texts), len(SAVING_THRESHOLDS)))
+        worst, totals = np.zeros((2, len(texts), len(SAVING_THRESHOLDS)))
         for column, threshold in enumerate(SAVING_THRESHOLDS):
             chosen = savings[hits] >= threshold
             ends = np.minimum(hits[chosen] + STRETCH_WINDOWS, windows.bounds[owners[chosen] + 1])
             within = np.searchsorted(hits[chosen], ends) - np.arange(len(ends))
-            np.maximum.at(counts[:, column], owners[chosen], within)
-        return np.log1p(np.column_stack([counts, windows.counts / STRETCH_WINDOWS]))
+            np.maximum.at(worst[:, column], owners[chosen], within)
+            totals[:, column] = np.bincount(owners[chosen], minlength=len(texts))
+        return np.column_stack([worst, totals, windows.counts])
+
+
+def _parts(evidence: np.ndarray) -> list[np.ndarray]:
+    return np.split(evidence, [len(SAVING_THRESHOLDS), -1], axis=1)
+
+
+def _overall_share(evidence: np.ndarray) -> np.ndarray:
+    """On a log scale, the hits of an average stretch. A short text is one stretch."""
+    _, totals, windows = _parts(evidence)
+    return np.log1p(totals / np.maximum(windows / STRETCH_WINDOWS, 1))
+
+
+def _stretch_excess(evidence: np.ndarray, ordinary_shares: np.ndarray) -> np.ndarray:
+    """On a log scale, the hits of the worst stretch beyond those that chance explains.
+
+    Some harmless words resemble insults, and the longer a text, the likelier a few of them meet.
+    What is taken off is the expected greatest of as many Poisson counts as the text has stretches.
+    """
+    worst, _, windows = _parts(evidence)
+    stretches = np.maximum(windows / STRETCH_WINDOWS, 1)
+    means = ordinary_shares * windows / stretches
+    out_of_reach = math.ceil(2 * STRETCH_WINDOWS * ordinary_shares.max()) + 16
+
+    by_chance, fewer, exactly = 0, 0, np.exp(-means)
+    for count in range(1, out_of_reach):
+        fewer = np.minimum(fewer + exactly, 1)
+        by_chance += 1 - fewer**stretches
+        exactly = exactly * means / count
+    return np.log1p(np.maximum(worst - by_chance, 0))
 
 
 def _savings(
