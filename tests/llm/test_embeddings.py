@@ -4,7 +4,7 @@ import numpy as np
 
 from tests.llm.corpus import least_reachable, with_clashes
 from tests.support import frame_of, tuples
-from tierline.llm import clusters
+from tierline.llm import clusters, embeddings
 from tierline.llm.embeddings import embedding_duplicates
 from tierline.llm.graph import DEGREE, Graph, robust_graph
 
@@ -63,6 +63,31 @@ def test_a_failed_audit_widens_the_search_and_no_link_is_false(spark, caplog):
     assert found.sum() > 0.9 * true.sum() and np.mean(found[true > 0] / true[true > 0]) > 0.9
 
 
+def test_the_audit_grows_with_the_table_and_meets_every_block(large_spark):
+    lone = unit(np.random.default_rng(3).normal(size=(2500, 32)))
+    points = frame(large_spark, np.vstack([lone, lone + 0.01])).selectExpr(
+        "vec_id AS node", "xxhash64(embedding) AS point", "3L AS copies", "embedding"
+    )
+    truth = tuples(embeddings._brute_force_counts(points, 0.9, audit_rows=10), "true_links")
+    assert 200 < len(truth) < 300 and set(truth) == {(3,)}
+    whole = embeddings._brute_force_counts(points, 0.9, audit_rows=5000)
+    assert tuples(whole, "node", "true_links", "partners") == [(no, 3, 1) for no in range(5000)]
+
+
+def test_a_crowd_does_not_hide_missed_pairs(spark):
+    crowd, pairs = [(no, no, 499) for no in range(500)], [(no, no, 1) for no in range(500, 504)]
+    truth = frame_of(spark, "node long, point long, true_links long", crowd + pairs)
+    counts = frame_of(spark, "node long, point long, links long", crowd + pairs[:2])
+    assert embeddings._recall(truth.selectExpr("*", "true_links AS partners"), counts) == 0.5
+
+
+def test_an_audit_without_links_reports_no_recall_and_tries_a_wider_search(spark, caplog):
+    with caplog.at_level(logging.INFO, "tierline.llm"):
+        found = embedding_duplicates(frame(spark, np.eye(5)))
+    assert tuples(found, "n_links", "audited_recall") == [(0, None)] * 5
+    assert caplog.text.count("with an overlap of") == 2
+
+
 def test_clusters_that_outgrow_their_centres_are_divided_again(spark, monkeypatch):
     monkeypatch.setattr(clusters, "MAX_CENTRES", 2)
     vectors, divide, sizes = planted(noise=0.1), clusters.Clustering.shards, []

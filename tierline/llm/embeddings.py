@@ -6,11 +6,12 @@
 3. Each shard builds a graph, and the adjacency lists of a point are united.
 4. Every point is searched for in all shards of its clusters. What is found is verified in double
    precision and counted on the spot, so pairs are never shuffled.
-5. The links of a sample are counted again by brute force. If too few were found, the search is
-   repeated with more overlap and a wider beam.
+5. The links of every twentieth point are counted again by brute force, against all points. If too
+   few were found, the search is repeated with more overlap and a wider beam.
 """
 
 import logging
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -18,10 +19,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierline.llm.arrays import bounds_of, flattened, list_column, padded, row_sums
 from tierline.llm.clusters import PRODUCT_CELLS, Clustering, by_length, unit_rows
-from tierline.llm.frames import hash_sample, map_tiles
+from tierline.llm.frames import map_tiles, thriftily
 from tierline.llm.graph import Graph, robust_graph
 from tierline.operators.aggregate import summarize
 from tierline.operators.components import component_roots
@@ -32,6 +34,13 @@ logger = logging.getLogger(__name__)
 
 ATTEMPTS = 4
 
+# One point in so many is audited, and brute force compares blocks of about so many points.
+AUDIT_ONE_IN = 20
+AUDIT_BLOCK_ROWS = 2048
+
+# A point that links with more other points than this is part of a crowd.
+FEW_PARTNERS = 4
+
 IS_USABLE = (
     "coalesce(forall(embedding, x -> abs(x) < double('infinity')) "
     "AND exists(embedding, x -> x != 0), false)"
@@ -51,8 +60,10 @@ def embedding_duplicates(
     """Per row: ``vec_id``, ``n_links``, ``component_id``, ``kept`` and ``audited_recall``.
 
     Rows link if the cosine of their ``embedding`` is at least ``threshold``; no link is below it.
-    ``component_id`` is the least id that links reach, and that row is kept. Recall is measured on
-    ``audit_rows`` vectors; it is an error if it stays below ``min_recall``.
+    ``component_id`` is the least id that links reach, and that row is kept. Recall is measured on a
+    twentieth of the distinct vectors, and on no fewer than ``audit_rows``; it is an error if it
+    stays below ``min_recall``. If no audited vector links with another, recall is null, and the
+    search is widened for as long as that links more vectors.
 
     Vectors that are null, empty or zero, or that hold a null or non-finite number, link with
     nothing, and so do vectors of different lengths. A row with a null id links with nothing, has a
@@ -74,15 +85,20 @@ def embedding_duplicates(
         truth = scratch.store(_brute_force_counts(points, threshold, audit_rows))
         clustering = Clustering(points, threshold, overlap, shard_rows)
 
+        reached = -1
         for attempt in range(ATTEMPTS):
             graph = _with_edges(clustering.shards(overlap << attempt, scratch))
             found = scratch.store(_search(graph, threshold, beam << attempt))
             counts = scratch.store(summarize(found, ["node", "point"], links="sum(links)"))
             recall = _recall(truth, counts)
-            logger.info("recall %.4f with an overlap of %d", recall, overlap << attempt)
-            if recall >= min_recall:
+            logger.info("recall %s with an overlap of %d", recall, overlap << attempt)
+            if recall is None:
+                before, reached = reached, counts.count()
+                if reached <= before:
+                    break
+            elif recall >= min_recall:
                 break
-        else:
+        if recall is not None and recall < min_recall:
             raise RuntimeError(f"recall stays at {recall:.3f}; raise the overlap or the beam")
 
         roots = component_roots(found.select("node", "root"))
@@ -90,15 +106,13 @@ def embedding_duplicates(
         outcomes = linked.selectExpr(
             "identity", "copies - 1 + coalesce(links, 0) AS links", "coalesce(root, node) AS root"
         )
-        return materialize(
-            lookup_join(rows.drop("embedding"), outcomes, "identity").selectExpr(
-                "vec_id",
-                "coalesce(links, 0) AS n_links",
-                "coalesce(root, vec_id) AS component_id",
-                "vec_id <=> component_id AS kept",
-                f"{recall!r}D AS audited_recall",
-            )
+        result = lookup_join(rows.drop("embedding"), outcomes, "identity").selectExpr(
+            "vec_id",
+            "coalesce(links, 0) AS n_links",
+            "coalesce(root, vec_id) AS component_id",
+            "vec_id <=> component_id AS kept",
         )
+        return materialize(result.withColumn("audited_recall", F.lit(recall).cast("double")))
 
 
 def _with_edges(shards: DataFrame) -> DataFrame:
@@ -180,33 +194,60 @@ def _least_reachable(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def _brute_force_counts(points: DataFrame, threshold: float, audit_rows: int) -> DataFrame:
-    """The ``true_links`` of a sample of points that have any, from a scan of all points."""
-    sample = hash_sample(points, "point", audit_rows, seed=1).repartition(1)
-    sample = sample.select("node", "point", "embedding").toArrow()
-    parts = by_length(sample["embedding"], audit_rows)
-    keys = np.column_stack([sample["node"].to_numpy(), sample["point"].to_numpy()])
-    audited = points.sparkSession.sparkContext.broadcast(
-        {rows.shape[1]: (*keys[numbers].T, rows) for numbers, rows in parts}
-    )
+    """The ``true_links`` and the ``partners`` of the audited points that have any.
+
+    Points are drawn by hash, so that no pattern in the ids can keep them out of the audit.
+    """
+    draws = points.selectExpr("*", "xxhash64(1, point) AS draw")
+    (last,) = draws.select("draw").orderBy("draw").limit(audit_rows).groupBy().max().first()
+    share = -(2**63) + 2**64 // AUDIT_ONE_IN
+    audited = draws.where(F.col("draw") <= F.greatest(F.lit(share), F.lit(last)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for numbers, rows in by_length(batch["embedding"], PRODUCT_CELLS // audit_rows + 1):
-                if rows.shape[1] in audited.value:
-                    nodes, hashes, queries = audited.value[rows.shape[1]]
-                    is_other = hashes[:, None] != batch["point"].to_numpy()[numbers]
-                    is_link = is_other & (queries @ rows.T >= threshold)
-                    links = is_link @ batch["copies"].to_numpy()[numbers]
-                    counts = pa.record_batch({"node": nodes, "point": hashes, "links": links})
-                    yield counts.filter(links > 0)
-
-    scanned = points.select("point", "copies", "embedding")
-    partial_counts = scanned.mapInArrow(count, "node long, point long, links long")
-    return summarize(partial_counts, ["node", "point"], true_links="sum(links)")
-
-
-def _recall(truth: DataFrame, counts: DataFrame) -> float:
-    """The share of links found, over all links or on average per vector, whichever is lower."""
+        for batch in thriftily(batches):
+            for pair in zip(batch["queries"], batch["others"]):
+                blocks = (pa.RecordBatch.from_struct_array(block.values) for block in pair)
+                yield from _links_between(*blocks, threshold)
+
+    pairs = _block_rows(points, "others").crossJoin(_block_rows(audited, "queries"))
+    parts = pairs.mapInArrow(count, "node long, point long, links long, partners long")
+    return summarize(parts, ["node", "point"], true_links="sum(links)", partners="sum(partners)")
+
+
+def _block_rows(points: DataFrame, name: str) -> DataFrame:
+    """One row per block of points, so that a vector is shuffled once, whatever blocks it meets."""
+    blocks = max(math.ceil(points.count() / AUDIT_BLOCK_ROWS), 1)
+    members = "collect_list(struct(node, point, copies, embedding))"
+    packed = summarize(points, [f"pmod(point, {blocks}) AS block"], **{name: members})
+    return packed.select(name).coalesce(blocks)
+
+
+def _links_between(
+    queries: pa.RecordBatch, others: pa.RecordBatch, threshold: float
+) -> Iterator[pa.RecordBatch]:
+    hashes, copies = others["point"].to_numpy(), others["copies"].to_numpy()
+    asked = {
+        rows.shape[1]: (queries.select(["node", "point"]).take(numbers), rows)
+        for numbers, rows in by_length(queries["embedding"], len(queries))
+    }
+    for numbers, rows in by_length(others["embedding"], PRODUCT_CELLS // len(queries) + 1):
+        if rows.shape[1] in asked:
+            keys, vectors = asked[rows.shape[1]]
+            is_other = keys["point"].to_numpy()[:, None] != hashes[numbers]
+            is_link = is_other & (vectors @ rows.T >= threshold)
+            linked = np.flatnonzero(is_link.any(axis=1))
+            links, partners = is_link[linked] @ copies[numbers], is_link[linked].sum(axis=1)
+            columns = [*keys.take(linked).columns, links, partners]
+            yield pa.record_batch(columns, ["node", "point", "links", "partners"])
+
+
+def _recall(truth: DataFrame, counts: DataFrame) -> float | None:
+    """The share of links found, over all links or on average per vector, whichever is lower.
+
+    Points with few partners are judged apart from crowds, and the worse of the two counts. Without
+    any audited link there is no recall.
+    """
     audited = truth.join(counts, ["node", "point"], "left").na.fill(0)
     lower = "least(sum(links) / sum(true_links), avg(links / true_links), 1D)"
-    return audited.selectExpr(lower).first()[0]
+    kinds = summarize(audited, [f"partners > {FEW_PARTNERS} AS in_crowd"], recall=lower)
+    return kinds.selectExpr("min(recall)").first()[0]
