@@ -183,6 +183,15 @@ def plan_of(frame, mode="simple"):
 
 def rows_read(spark, job):
     """Run a job and count the rows that its tasks read from files."""
+    return _total_of_stages(spark, job, lambda stage: stage.inputRecords())
+
+
+def rows_shuffled(spark, job):
+    """Run a job and count the rows that its tasks send through shuffles."""
+    return _total_of_stages(spark, job, lambda stage: stage.shuffleWriteRecords())
+
+
+def _total_of_stages(spark, job, figure):
     context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
     first = context.dagScheduler().nextStageId()
     job()
@@ -191,7 +200,7 @@ def rows_read(spark, job):
     stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
     total = 0
     while stages.hasNext() and (stage := stages.next()).stageId() >= first:
-        total += stage.inputRecords()
+        total += figure(stage)
     return total
 
 
