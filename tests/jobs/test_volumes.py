@@ -9,6 +9,7 @@ from tierline.lakehouse import Lakehouse
 from tierline.plans.customers import CREDIT_SCORES
 from tierline.plans.products import PRICES
 from tierline.plans.sales import FACT_ORDERS, SAP_ORDERS
+from tierline.sources.tables import TableSpec
 
 pytestmark = pytest.mark.alone
 
@@ -22,6 +23,7 @@ ORDER = {
     "amount": "5",
     "status": "'completed'",
 }
+STATE = TableSpec("gold_trial.state", "One row per id.", {"id": "int", "value": "int"}, ("id",))
 
 
 @pytest.fixture
@@ -58,3 +60,12 @@ def test_orders_are_not_shuffled_to_find_those_of_shifted_entities(lakehouse):
     moved = (f"count_if(month({name}_start_at) = 2)" for name in ("product", "customer"))
     assert tuples(lakehouse.keyed(FACT_ORDERS).read(), *moved) == [(ROWS, ROWS // 2)]
     assert shuffles < 10
+
+
+def test_a_merge_shuffles_the_stored_keys_once_and_the_stored_rows_once(lakehouse):
+    table = lakehouse.keyed(STATE)
+    table.replace(lakehouse.spark.range(ROWS).selectExpr("id", "0 AS value"))
+    changes = lakehouse.spark.range(0, ROWS, 100).selectExpr("id", "1 AS value")
+    shuffled = rows_shuffled(lakehouse.spark, lambda: table.merge(changes))
+    assert tuples(table.read(), "count(*)", "sum(value)") == [(ROWS, ROWS // 100)]
+    assert shuffled < 2 * ROWS
