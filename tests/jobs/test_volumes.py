@@ -69,3 +69,18 @@ def test_a_merge_shuffles_the_stored_keys_once_and_the_stored_rows_once(lakehous
     shuffled = rows_shuffled(lakehouse.spark, lambda: table.merge(changes))
     assert tuples(table.read(), "count(*)", "sum(value)") == [(ROWS, ROWS // 100)]
     assert shuffled < 2 * ROWS
+
+
+def test_one_shuffle_picks_the_silver_orders_and_sorts_them(lakehouse):
+    send(lakehouse, SAP_ORDERS, ROWS, "2025-03-09")
+    assert passes(domains.update_accepted, lakehouse, domains.SALES) < 1.1
+    send(lakehouse, SAP_ORDERS, ROWS, "2025-03-10", amount="6")
+    assert passes(domains.update_accepted, lakehouse, domains.SALES) < 6.1
+    assert tuples(facts.current_orders(lakehouse), "count(*)", "min(amount)") == [(ROWS, 6.0)]
+
+
+def test_an_order_that_is_sent_over_and_over_is_reduced_before_the_shuffle(lakehouse):
+    same = dict.fromkeys(["order_id", "customer_id", "product_id", "order_date"], "'same'")
+    send(lakehouse, SAP_ORDERS, 10 * ROWS, "2025-03-09", amount="id + 1", **same)
+    assert passes(domains.update_accepted, lakehouse, domains.SALES) < 0.1
+    assert tuples(facts.current_orders(lakehouse), "amount") == [(10.0 * ROWS,)]

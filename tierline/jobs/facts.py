@@ -1,6 +1,6 @@
 """The Gold facts. Each notes the versions of its inputs, so a run without news writes nothing."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -29,7 +29,8 @@ from tierline.streaming.flow import stamped
 from tierline.streaming.gold import add_unknown_member, rebuild_dimension
 
 FACT_INPUTS = tuple(source.table for source in (*CURRENT_ORDERS.values(), *ORDER_DIMENSIONS))
-OWN_COLUMNS = (*ORDER_KEY, *ORDER_VALUES, "_ingested_at")
+OWN_VALUES = (*ORDER_VALUES, "_ingested_at")
+OWN_COLUMNS = (*ORDER_KEY, *OWN_VALUES)
 LINK_KEYS = tuple(dimension.surrogate_key for dimension in ORDER_DIMENSIONS)
 FORMER_STARTS = {dimension: f"_former_{dimension.start_column}" for dimension in ORDER_DIMENSIONS}
 
@@ -39,10 +40,15 @@ def current_orders(lakehouse: Lakehouse) -> DataFrame:
     return both_channels(lambda feed: lakehouse.keyed(CURRENT_ORDERS[feed].table).read())
 
 
-def order_changes(lakehouse: Lakehouse, seen: Mapping[str, str | None]) -> Changes:
+def order_changes(
+    lakehouse: Lakehouse,
+    seen: Mapping[str, str | None],
+    columns: Sequence[str] = (),
+    scratch: Scratch | None = None,
+) -> Changes:
     """How the Silver orders of both channels differ from the ``seen`` versions, by table name."""
     changes = {
-        feed: lakehouse.keyed(state.table).changes_since(seen[state.name])
+        feed: lakehouse.keyed(state.table).changes_since(seen[state.name], columns, scratch)
         for feed, state in CURRENT_ORDERS.items()
     }
     return Changes(
@@ -90,7 +96,7 @@ def refresh_order_fact(lakehouse: Lakehouse) -> None:
         fact.replace(stamped(_linked(lakehouse, current_orders(lakehouse))), **notes)
     elif seen != versions:
         with Scratch() as scratch:
-            former, corrected = map(scratch.store, order_changes(lakehouse, seen))
+            former, corrected = order_changes(lakehouse, seen, OWN_VALUES, scratch)
             changes = _fact_changes(lakehouse, seen, corrected, scratch)
             fact.merge(stamped(changes), moved_from=former, **notes)
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tierline.functions.sql import listed, quoted
+from tierline.operators.aggregate import summarize
 
 
 def side_by_side(
@@ -44,6 +45,17 @@ def change_feed(
     )
 
 
+def unshared_rows(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that only one of two states has; ``_after`` says which.
+
+    Rows are unique within a state, so they are shuffled as they are and only then counted.
+    """
+    both = before.selectExpr("*", "false AS _after").union(after.selectExpr("*", "true AS _after"))
+    spread, columns = both.repartition(*map(quoted, keys)), [*map(quoted, before.columns)]
+    counted = summarize(spread, columns, _states="count(*)", _after="max(_after)")
+    return counted.where("_states = 1").drop("_states")
+
+
 def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str], deleted: str) -> DataFrame:
     """Put ``changes`` in place of the stored row of their key; those marked ``deleted`` leave none.
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from tierline.functions.sql import listed, quoted
 from tierline.operators.aggregate import summarize
+from tierline.operators.skew import HotKeys
 
 
 def key_hash(keys: Sequence[str]) -> str:
@@ -34,6 +35,26 @@ def latest_by(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -
     return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
 
 
+def latest_of_few(
+    rows: DataFrame,
+    keys: Sequence[str],
+    precedence: Sequence[str],
+    hot: HotKeys,
+    *,
+    in_ranges: bool = False,
+) -> DataFrame:
+    """:func:`latest_by` where most keys have few rows. ``hot`` refers to one of the ``keys``.
+
+    A group limit before the shuffle would sort whole input splits and drop little, so only the rows
+    of hot keys get one. With ``in_ranges``, sorting the winners by key takes no further shuffle.
+    """
+    if hot:
+        crowded = latest_by(rows.where(hot.matches), keys, precedence)
+        rows = rows.where(f"NOT {hot.matches}").union(crowded)
+    spread = rows.repartitionByRange if in_ranges else rows.repartition
+    return latest_by(spread(*map(quoted, keys)), keys, precedence)
+
+
 class Pick(NamedTuple):
     """The row that wins by ``precedence`` among those meeting ``where``.
 
@@ -65,7 +86,24 @@ def winning_updates(
 
     A late older row loses against the stored one, and so does an exact repeat of it.
     """
-    contest = stored.selectExpr(*map(quoted, incoming.columns), "true AS _stored").unionByName(
+    winners = latest_by(_contest(stored, incoming), keys, [*precedence, "_stored"])
+    return winners.where("NOT _stored").drop("_stored")
+
+
+def with_winning_updates(
+    stored: DataFrame,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    precedence: Sequence[str],
+    hot: HotKeys,
+) -> DataFrame:
+    """The stored rows after their :func:`winning_updates`, in ranges of the keys."""
+    contest = _contest(stored, incoming)
+    winners = latest_of_few(contest, keys, [*precedence, "_stored"], hot, in_ranges=True)
+    return winners.drop("_stored")
+
+
+def _contest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    return stored.selectExpr(*map(quoted, incoming.columns), "true AS _stored").unionByName(
         incoming.selectExpr("*", "false AS _stored")
     )
-    return latest_by(contest, keys, [*precedence, "_stored"]).where("NOT _stored").drop("_stored")

@@ -6,7 +6,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from tierline.operators.latest import latest_by, winning_updates
+from tierline.operators.latest import latest_of_few, winning_updates, with_winning_updates
+from tierline.operators.skew import HotKeys
 from tierline.operators.touched import TouchedKeys
 from tierline.plans.feed import LINEAGE, WRITE_STAMP, Feed
 from tierline.sources.tables import TableSpec
@@ -33,8 +34,13 @@ class CurrentState:
         return list(dict.fromkeys(terms))
 
     def winners(self, raw: DataFrame) -> DataFrame:
-        """The rows that these Bronze rows leave in an empty table."""
-        return latest_by(self.feed.accepted(raw), self.feed.keys, self.precedence)
+        """The rows that these Bronze rows leave in an empty table, in ranges of the keys."""
+        rows, hot = self.feed.accepted(raw), self.feed.hot_keys(raw)
+        return latest_of_few(rows, self.feed.keys, self.precedence, hot, in_ranges=True)
+
+    def updated(self, stored: DataFrame, incoming: DataFrame, hot: HotKeys) -> DataFrame:
+        """The rows that accepted ``incoming`` rows and ``stored`` ones leave together."""
+        return with_winning_updates(stored, incoming, self.feed.keys, self.precedence, hot)
 
     def updates(self, stored: DataFrame, raw: DataFrame) -> DataFrame:
         """The new Bronze rows that beat the ``stored`` row of their key, typed."""

@@ -11,7 +11,7 @@ from tierline.functions.times import earliness, first_midnight
 from tierline.operators import quality
 from tierline.operators.history import fold_runs
 from tierline.operators.latest import key_hash, latest_by
-from tierline.operators.skew import HotKeys
+from tierline.operators.skew import HotKeys, find_hot_keys
 from tierline.sources.tables import TableSpec
 
 LINEAGE = {
@@ -101,6 +101,13 @@ class Feed:
         """The typed rows that pass the feed's rules, with their lineage."""
         return quality.accepted(raw, self.checks).select(*self.checks.types, *LINEAGE)
 
+    def hot_keys(self, raw: DataFrame) -> HotKeys:
+        """The typed values of the first key that have too many rows for one task."""
+        key = self.keys[0]
+        rules = tuple(rule for rule in self.checks.reject if rule.broken_if == f"{key} IS NULL")
+        checks = quality.Checks({key: self.checks.types[key]}, rules, repairs=self.checks.repairs)
+        return find_hot_keys(quality.accepted(raw, checks), key)
+
     def findings(self, raw: DataFrame) -> DataFrame:
         """The rejected and the suspicious rows."""
         return quality.findings(raw, self.checks, self.bronze.name)

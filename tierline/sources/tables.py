@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tierline.functions.sql import aliased, column_types, nulls, quoted, schema_text
-from tierline.operators.changes import overlay
+from tierline.operators.changes import overlay, unshared_rows
 from tierline.operators.surrogate_keys import assign_keys
 from tierline.operators.touched import TouchedKeys
 from tierline.session import Scratch
@@ -350,10 +350,19 @@ class KeyedTable(Table):
         then, now = self._files_of(version), self._files_of(self.version())
         return Changes(self._read_files(then - now), self._read_files(now - then))
 
-    def changes_since(self, version: str | None) -> Changes:
-        """How the rows differ from those of a version; None stands for the empty table."""
-        old, new = self.rewritten_since(version)
-        return Changes(old.subtract(new), new.subtract(old))
+    def changes_since(
+        self, version: str | None, columns: Iterable[str] = (), scratch: Scratch | None = None
+    ) -> Changes:
+        """How the rows differ from those of a version; None stands for the empty table.
+
+        With ``columns``, only these and the keys are compared and returned. With a ``scratch``, the
+        comparison is stored there, so that it runs once however often either side is read.
+        """
+        compared = [*self.spec.keys, *columns] if columns else self.spec.columns
+        old, new = (rows.select(*map(quoted, compared)) for rows in self.rewritten_since(version))
+        rows = unshared_rows(old, new, self.spec.keys)
+        rows = scratch.store(rows) if scratch else rows
+        return Changes(*(rows.where(side).drop("_after") for side in ("NOT _after", "_after")))
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, **notes: Any) -> None:
         """Publish ``rows`` as the whole table."""

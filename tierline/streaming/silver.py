@@ -35,7 +35,8 @@ def update_current_state(lakehouse: Lakehouse, state: CurrentState) -> None:
 
     def store(raw: DataFrame, batch: Batch) -> None:
         if table.commits():
-            table.merge(stamped(state.updates(table.read(), raw)), batch)
+            incoming, hot = stamped(state.feed.accepted(raw)), state.feed.hot_keys(raw)
+            table.rewrite(incoming, lambda stored: state.updated(stored, incoming, hot), batch)
         else:
             table.replace(stamped(state.winners(raw)), batch)
 
