@@ -84,3 +84,10 @@ def test_an_order_that_is_sent_over_and_over_is_reduced_before_the_shuffle(lakeh
     send(lakehouse, SAP_ORDERS, 10 * ROWS, "2025-03-09", amount="id + 1", **same)
     assert passes(domains.update_accepted, lakehouse, domains.SALES) < 0.1
     assert tuples(facts.current_orders(lakehouse), "amount") == [(10.0 * ROWS,)]
+
+
+def test_one_shuffle_rebuilds_a_dimension_and_sorts_it(lakehouse):
+    send(lakehouse, PRICES, ROWS, "2025-01-01", product_id="id")
+    assert passes(facts.rebuild_order_dimensions, lakehouse) < 1.1
+    products = lakehouse.keyed(domains.PRODUCTS.gold_table).read()
+    assert tuples(products, "count(*)", "count(DISTINCT product_key)") == [(ROWS, ROWS)]

@@ -1,7 +1,7 @@
 """A dimension: the versions of each entity of an event log, with surrogate keys."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
@@ -92,9 +92,9 @@ class Dimension:
             )
         return runs.select(*self.version_columns)
 
-    def derive(self, bronze: Bronze) -> DataFrame:
+    def derive(self, bronze: Bronze, *, in_ranges: bool = False) -> DataFrame:
         """The versions of a first build, straight from Bronze. The fold also drops the repeats."""
-        parts = self.log.enriched_parts(bronze)
+        parts = replace(self.log, in_ranges=in_ranges).enriched_parts(bronze)
         return union_all(self.fold(rows, hot, repeats=True) for rows, hot in parts)
 
     def seeds(self, first_events: DataFrame) -> DataFrame:

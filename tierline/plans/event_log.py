@@ -32,13 +32,15 @@ class EventLog:
 
     The feeds share one text key and one sequence column and have no attribute in common. By default
     the other feeds' latest rows count even if their own rules reject them; ``validated_only``
-    prevents that.
+    prevents that. With ``in_ranges``, keys are dealt out by range and not by hash, which costs a
+    sampling pass but lets the result be stored in key order without a further shuffle.
     """
 
     name: str
     comment: str
     feeds: tuple[Feed, ...]
     validated_only: bool = False
+    in_ranges: bool = False
 
     def __post_init__(self) -> None:
         if any(feed.checks.types[self.key] != "string" for feed in self.feeds):
@@ -184,7 +186,8 @@ class EventLog:
         keys = union_all(raw.select(self.key) for raw in bronze.values())
         for condition, hot in find_hot_keys(keys, self.key).parts():
             rows = self.rows({feed: raw.where(condition) for feed, raw in bronze.items()})
-            yield (rows if hot else rows.repartition(self.key)), hot
+            spread = rows.repartitionByRange if self.in_ranges else rows.repartition
+            yield (rows if hot else spread(self.key)), hot
 
     def _latest_picks(self, bronze: Bronze) -> dict[str, Pick]:
         """By feed name, how to find the row that lends its attributes to the other feeds."""

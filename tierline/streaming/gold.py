@@ -67,8 +67,8 @@ def rebuild_dimension(
         for feed in dimension.log.feeds
     }
     logged = lakehouse.appended(dimension.log.table).commits() if dimension.seeded else []
-    table = lakehouse.keyed(dimension.table)
-    _publish(table, dimension, dimension.derive(bronze), keep_keys=keep_keys, seeded_from=logged)
+    table, versions = lakehouse.keyed(dimension.table), dimension.derive(bronze, in_ranges=True)
+    _publish(table, dimension, versions, keep_keys=keep_keys, seeded_from=logged)
 
 
 def add_unknown_member(lakehouse: Lakehouse, dimension: Dimension) -> None:
