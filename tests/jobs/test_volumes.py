@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import rows_shuffled, tuples
 from tierline.functions.sql import aliased, nulls
-from tierline.jobs import domains, facts
+from tierline.jobs import domains, facts, sales
 from tierline.lakehouse import Lakehouse
 from tierline.plans.customers import CREDIT_SCORES
 from tierline.plans.products import PRICES
@@ -91,3 +91,13 @@ def test_one_shuffle_rebuilds_a_dimension_and_sorts_it(lakehouse):
     assert passes(facts.rebuild_order_dimensions, lakehouse) < 1.1
     products = lakehouse.keyed(domains.PRODUCTS.gold_table).read()
     assert tuples(products, "count(*)", "count(DISTINCT product_key)") == [(ROWS, ROWS)]
+
+
+def test_daily_revenue_compares_orders_once_and_only_by_what_it_sums(lakehouse):
+    send(lakehouse, SAP_ORDERS, ROWS, "2025-03-09")
+    sales.track_daily_revenue(lakehouse)
+    send(lakehouse, SAP_ORDERS, ROWS, "2025-03-10", product_id="'other'", amount="IF(id = 0, 6, 5)")
+    domains.update_accepted(lakehouse, domains.SALES)
+    # Both Silver states for the comparison, then the stored keys and rows for the merge.
+    assert passes(sales.track_daily_revenue, lakehouse) < 4.5
+    assert tuples(lakehouse.keyed(sales.DAILY_REVENUE).read(), "sum(revenue)") == [(5 * ROWS + 1,)]
