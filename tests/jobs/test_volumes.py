@@ -101,3 +101,10 @@ def test_daily_revenue_compares_orders_once_and_only_by_what_it_sums(lakehouse):
     # Both Silver states for the comparison, then the stored keys and rows for the merge.
     assert passes(sales.track_daily_revenue, lakehouse) < 4.5
     assert tuples(lakehouse.keyed(sales.DAILY_REVENUE).read(), "sum(revenue)") == [(5 * ROWS + 1,)]
+
+
+def test_one_shuffle_folds_a_log_and_sorts_its_versions(lakehouse):
+    send(lakehouse, PRICES, ROWS, "2025-01-01", product_id="id")
+    domains.update_accepted(lakehouse, domains.PRODUCTS)
+    assert passes(domains.PRODUCTS.gold_step, lakehouse) < 1.1
+    assert lakehouse.keyed(domains.PRODUCTS.gold_table).read().count() == ROWS

@@ -29,7 +29,9 @@ def update_dimension(lakehouse: Lakehouse, dimension: Dimension) -> None:
     def build(batch: Batch) -> None:
         commits = log.commits()
         events = log.read_commits(commits)
-        versions = dimension.fold(events, find_hot_keys(events, key))
+        hot = find_hot_keys(events, key)
+        # Ranges serve the fold and the write alike, but would leave a hot key in one task.
+        versions = dimension.fold(events if hot else events.repartitionByRange(key), hot)
         _publish(table, dimension, versions, batch, seeded_from=commits if dimension.seeded else [])
 
     def merge(new_events: DataFrame, batch: Batch) -> None:
