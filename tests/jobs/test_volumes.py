@@ -1,5 +1,6 @@
 """Runs that touch most rows of tables too large to broadcast move each row only a few times."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import rows_shuffled, tuples
@@ -108,3 +109,10 @@ def test_one_shuffle_folds_a_log_and_sorts_its_versions(lakehouse):
     domains.update_accepted(lakehouse, domains.PRODUCTS)
     assert passes(domains.PRODUCTS.gold_step, lakehouse) < 1.1
     assert lakehouse.keyed(domains.PRODUCTS.gold_table).read().count() == ROWS
+
+
+def test_tables_are_stored_with_the_denser_codec(lakehouse):
+    table = lakehouse.keyed(STATE)
+    table.replace(lakehouse.spark.range(ROWS).selectExpr("id", "0 AS value"))
+    columns = (pq.read_metadata(path).row_group(0).column(0) for path in table.paths())
+    assert {column.compression for column in columns} == {"ZSTD"}

@@ -23,6 +23,9 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# The codec of stored and intermediate tables.
+COMPRESSION = "zstd"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -100,7 +103,7 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
 
 
 def _stored(frame: DataFrame, folder: str) -> DataFrame:
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, compression=COMPRESSION)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 

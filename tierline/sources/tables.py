@@ -27,7 +27,7 @@ from tierline.functions.sql import aliased, column_types, nulls, quoted, schema_
 from tierline.operators.changes import overlay, unshared_rows
 from tierline.operators.surrogate_keys import assign_keys
 from tierline.operators.touched import TouchedKeys
-from tierline.session import Scratch
+from tierline.session import COMPRESSION, Scratch
 from tierline.sources.files import FileSystem
 from tierline.sources.schemas import with_inferred_columns
 
@@ -172,7 +172,8 @@ class Table(ABC):
         draft = f"{self.folder}/_draft-{uuid.uuid4().hex}"
         if rows is not None:
             blooms = {f"parquet.bloom.filter.enabled#{name}": True for name in self.spec.order[:1]}
-            rows.write.options(**SKIPPABLE, **blooms).parquet(draft, partitionBy=partition_by)
+            writer = rows.write.options(**SKIPPABLE, **blooms)
+            writer.parquet(draft, partitionBy=partition_by, compression=COMPRESSION)
         return draft
 
     def _reveal(self, draft: str, commit_folder: str, notes: Mapping[str, Any]) -> None:
