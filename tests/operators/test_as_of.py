@@ -73,3 +73,9 @@ def test_versions_are_broadcast_only_within_the_limit(spark, large_spark):
     facts, versions = [(1, "a", date(2025, 1, 1))], [("a", at("2025-01-01"), None, "only")]
     assert "BroadcastHashJoin" in plan_of(linked(spark, facts, versions))
     assert "Join" not in plan_of(linked(large_spark, facts, versions))
+
+
+def test_the_sort_hash_does_not_travel_through_the_shuffle(large_spark):
+    facts, versions = [(1, "a", date(2025, 1, 1))], [("a", at("2025-01-01"), None, "only")]
+    after_shuffle, before_shuffle = plan_of(linked(large_spark, facts, versions)).split("Exchange")
+    assert "xxhash64" in after_shuffle and "xxhash64" not in before_shuffle

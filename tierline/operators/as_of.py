@@ -86,7 +86,8 @@ def _look_up_by_period(facts: DataFrame, spans: DataFrame, key: str, day: str) -
 def _sort_together(facts: DataFrame, spans: DataFrame, hot: HotKeys, day: str) -> DataFrame:
     """Sort facts and versions into one timeline, in which each fact takes the version before it.
 
-    Unlike a shuffled range join, this never compares a fact with all versions of its key.
+    Unlike a shuffled range join, this never compares a fact with all versions of its key. The hash
+    that speeds up the sort does not compress, so it is computed only after the shuffle.
     """
     marks = spans.selectExpr("*", f"_first_day AS {quoted(day)}")
     timeline = hot.scatter(facts).unionByName(hot.replicate(marks), allowMissingColumns=True)
@@ -94,7 +95,8 @@ def _sort_together(facts: DataFrame, spans: DataFrame, hot: HotKeys, day: str) -
         PARTITION BY {key_hash([hot.key, "_salt"])}, {quoted(hot.key)}, _salt
         ORDER BY {quoted(day)} NULLS FIRST, _first_day NULLS LAST ROWS UNBOUNDED PRECEDING)"""
     return (
-        timeline.withColumn("_version", F.expr(latest))
+        timeline.repartition(quoted(hot.key), "_salt")
+        .withColumn("_version", F.expr(latest))
         .where("_first_day IS NULL")
         .withColumn("_version", F.expr(f"CASE WHEN {_lasts_to(day)} THEN _version END"))
     )
