@@ -130,3 +130,13 @@ def test_restored_files_are_compressed_and_keep_their_lines_in_order(lakehouse,
     parts = sorted(tmp_path.rglob("file_id=0/part-*"))
     text = b"".join(gzip.decompress(part.read_bytes()) for part in parts)
     assert [*map(int, text.split())] == [*range(ROWS)]
+
+
+def test_the_change_feed_shuffles_each_state_once(lakehouse):
+    send(lakehouse, SAP_ORDERS, ROWS, "2025-03-09")
+    domains.update_accepted(lakehouse, domains.SALES)
+    sales.merge_and_publish_changes(lakehouse)
+    send(lakehouse, SAP_ORDERS, ROWS, "2025-03-10", amount="5 + id % 2")
+    domains.update_accepted(lakehouse, domains.SALES)
+    assert passes(sales.merge_and_publish_changes, lakehouse) < 2.1
+    assert lakehouse.appended(sales.ORDER_CHANGES).read().count() == ROWS // 2
