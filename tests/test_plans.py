@@ -53,6 +53,13 @@ def test_reports_shuffle_little_and_gather_nothing_in_one_place(session, data_di
     assert len(re.findall(r"\bExchange ", plan)) <= SHUFFLES[query]
 
 
+@pytest.mark.alone
+def test_the_fold_of_a_large_dimension_is_not_coalesced(session, data_dir, monkeypatch):
+    monkeypatch.setattr("tierline.operators.sizing.STORED_BYTES_PER_TASK", 1)
+    plan = plan_of(sales.category_monthly_revenue(session, str(data_dir / "sf0.001")))
+    assert re.search(r"hashpartitioning\(product_id#\d+, 16\), REPARTITION_BY_NUM", plan)
+
+
 def test_scans_read_only_what_is_needed(session, data_dir):
     report = quality.rejected_orders_followup(session, str(data_dir / "sf0.001"))
     plan = plan_of(report, "formatted")
@@ -76,6 +83,13 @@ def test_the_latest_row_is_picked_before_the_shuffle_too(session, data_dir):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", plan)
 
 
+@pytest.mark.parametrize("query", [sales.category_monthly_revenue])
+def test_no_task_sorts_a_whole_input_split_of_orders(session, data_dir, query):
+    stages = plan_of(query(session, str(data_dir / "sf0.001"))).split("Exchange ")
+    above_scans = [stage.split("FileScan")[0] for stage in stages if "parquet [order_id" in stage]
+    assert above_scans and not any("Sort " in steps for steps in above_scans)
+
+
 def test_lenders_are_reduced_to_a_row_per_key_before_their_one_shuffle(session, data_dir):
     lenders = Extract(session, str(data_dir / "sf0.001")).bronze(CUSTOMER_LOG.feeds)
     plan = plan_of(CUSTOMER_LOG.events_of(CREDIT_SCORES, lenders.pop(CREDIT_SCORES), lenders))

@@ -1,9 +1,33 @@
 """Judge the size of a frame from Spark's own statistics, without running a job."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
+# Rows that are sorted several times in one task take up to a hundred times their size in Parquet.
+STORED_BYTES_PER_TASK = 2**20
+
 
 def can_broadcast(rows: DataFrame) -> bool:
     """Whether the columns of a frame stay within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _size(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def spread_for_sorts(
+    rows: DataFrame, key: str, sources: Iterable[DataFrame], *, in_ranges: bool = False
+) -> DataFrame:
+    """Partition rows by hash or range of a key, for several sorts in a row.
+
+    AQE joins partitions by their compressed size, far below what such tasks hold. So rows from
+    large ``sources`` get a fixed number of partitions, up to ``spark.sql.shuffle.partitions``.
+    """
+    spark = rows.sparkSession
+    spread = rows.repartitionByRange if in_ranges else rows.repartition
+    wanted = sum(map(_size, sources)) // STORED_BYTES_PER_TASK
+    if wanted <= spark.sparkContext.defaultParallelism:
+        return spread(key)
+    return spread(min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions"))), key)
+
+
+def _size(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

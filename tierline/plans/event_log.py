@@ -13,6 +13,7 @@ from tierline.operators.history import fold_runs
 from tierline.operators.latest import Pick, key_hash, latest_by, latest_of_each
 from tierline.operators.quality import REJECTION, evaluate
 from tierline.operators.running import running
+from tierline.operators.sizing import spread_for_sorts
 from tierline.operators.skew import HotKeys, find_hot_keys, lookup_join
 from tierline.plans.feed import WRITE_STAMP, Feed
 from tierline.sources.tables import TableSpec
@@ -186,8 +187,9 @@ class EventLog:
         keys = union_all(raw.select(self.key) for raw in bronze.values())
         for condition, hot in find_hot_keys(keys, self.key).parts():
             rows = self.rows({feed: raw.where(condition) for feed, raw in bronze.items()})
-            spread = rows.repartitionByRange if self.in_ranges else rows.repartition
-            yield (rows if hot else spread(self.key)), hot
+            if not hot:
+                rows = spread_for_sorts(rows, self.key, bronze.values(), in_ranges=self.in_ranges)
+            yield rows, hot
 
     def _latest_picks(self, bronze: Bronze) -> dict[str, Pick]:
         """By feed name, how to find the row that lends its attributes to the other feeds."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tierline.functions.parsing import is_finite
 from tierline.functions.sql import literal, one_of, union_all, with_columns
 from tierline.operators.as_of import as_of_join
-from tierline.operators.latest import latest_by
+from tierline.operators.latest import latest_of_few
 from tierline.operators.quality import Checks, Rule, accepted, required
 from tierline.plans.current_state import CurrentState
 from tierline.plans.customers import DIM_CUSTOMER
@@ -109,7 +109,8 @@ def accepted_orders(raw: DataFrame) -> DataFrame:
 
 def latest_orders(raw: DataFrame) -> DataFrame:
     """From the stacked Bronze rows of both channels, each order as last corrected."""
-    latest = latest_by(accepted_orders(raw), ORDER_KEY, SAP_ORDERS.precedence)
+    hot = SAP_ORDERS.hot_keys(raw)
+    latest = latest_of_few(accepted_orders(raw), ORDER_KEY, SAP_ORDERS.precedence, hot)
     return latest.select(*ORDER_KEY, *ORDER_VALUES)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tierline.functions.times import time_literal
 from tierline.lakehouse import Lakehouse
+from tierline.operators.sizing import spread_for_sorts
 from tierline.operators.skew import find_hot_keys
 from tierline.operators.touched import TouchedKeys
 from tierline.plans.dimension import Dimension
@@ -30,8 +31,10 @@ def update_dimension(lakehouse: Lakehouse, dimension: Dimension) -> None:
         commits = log.commits()
         events = log.read_commits(commits)
         hot = find_hot_keys(events, key)
-        # Ranges serve the fold and the write alike, but would leave a hot key in one task.
-        versions = dimension.fold(events if hot else events.repartitionByRange(key), hot)
+        if not hot:
+            # Ranges serve the fold and the write alike, but would leave a hot key in one task.
+            events = spread_for_sorts(events, key, [events], in_ranges=True)
+        versions = dimension.fold(events, hot)
         _publish(table, dimension, versions, batch, seeded_from=commits if dimension.seeded else [])
 
     def merge(new_events: DataFrame, batch: Batch) -> None:
