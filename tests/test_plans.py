@@ -83,7 +83,7 @@ def test_the_latest_row_is_picked_before_the_shuffle_too(session, data_dir):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", plan)
 
 
-@pytest.mark.parametrize("query", [sales.category_monthly_revenue])
+@pytest.mark.parametrize("query", [sales.category_monthly_revenue, sales.price_realization])
 def test_no_task_sorts_a_whole_input_split_of_orders(session, data_dir, query):
     stages = plan_of(query(session, str(data_dir / "sf0.001"))).split("Exchange ")
     above_scans = [stage.split("FileScan")[0] for stage in stages if "parquet [order_id" in stage]
