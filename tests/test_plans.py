@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.support import plan_of, session_settings
-from tierline.operators.skew import HOT_ROWS_SETTING
+from tierline.operators.skew import HOT_ROWS_SETTING, HotKeys
 from tierline.plans.customers import CREDIT_SCORES, CUSTOMER_LOG, SCORE_HISTORY, SCORE_LOG
 from tierline.queries import bronze, customers, inventory, quality, sales, silver
 from tierline.queries.extract import Extract
@@ -98,6 +98,13 @@ def test_lenders_are_reduced_to_a_row_per_key_before_their_one_shuffle(session,
     assert (own_side.count("FileScan"), lent_side.count("FileScan")) == (1, 2)
 
 
+def test_a_refold_shuffles_events_without_its_helper_columns(session, data_dir):
+    events = SCORE_LOG.accepted(Extract(session, str(data_dir / "sf0.001")).bronze(SCORE_LOG.feeds))
+    plan = plan_of(SCORE_HISTORY.refold(events, events.limit(0), HotKeys(SCORE_LOG.key)))
+    after_shuffle, before_shuffle = plan.split("Exchange ")
+    assert "xxhash64" in after_shuffle and "xxhash64" not in before_shuffle
+
+
 def fullest_partition(frame):
     """Run a frame, and estimate the most rows that any of its shuffles sent to one partition."""
 

@@ -114,6 +114,9 @@ class Dimension:
         placed = events.selectExpr("*", f"{self.log.sequence} AS _at", "true AS _real").unionByName(
             seeds.selectExpr("*", f"{SEED_START} AS _at", "false AS _real")
         )
+        if not hot:
+            # The fold's helper columns are then added after the shuffle.
+            placed = placed.repartition(self.natural_key)
         runs = self._runs(placed, "_at", hot, ["_real"] if self.seeded else [])
         return runs.select(*self.version_columns)
 
