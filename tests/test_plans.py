@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from tests.support import plan_of, session_settings
+from tests.support import assert_same_rows, at, plan_of, rows_of, session_settings, write_extract
+from tierline.operators.sizing import sort_tasks
 from tierline.operators.skew import HOT_ROWS_SETTING, HotKeys
 from tierline.plans.customers import CREDIT_SCORES, CUSTOMER_LOG, SCORE_HISTORY, SCORE_LOG
 from tierline.queries import bronze, customers, inventory, quality, sales, silver
@@ -90,6 +91,43 @@ def test_no_task_sorts_a_whole_input_split_of_orders(session, data_dir, query):
     assert above_scans and not any("Sort " in steps for steps in above_scans)
 
 
+def priced_sales(folder, count):
+    """An extract with so many sales of fifty products."""
+    sent = dict.fromkeys(["_source_file_modified_at", "_ingested_at"], at("2025-01-01"))
+    sale = sent | {"order_date": "2025-02-01", "quantity": "2", "status": "completed"}
+    orders = [
+        sale | {"order_id": f"o{n}", "product_id": f"p{n % 50}", "amount": str(n + 1)}
+        for n in range(count)
+    ]
+    prices = [sent | {"product_id": f"p{n}", "reference_price": "4"} for n in range(50)]
+    return write_extract(folder, {"sap_orders": orders, "prodman_product_pricing": prices})
+
+
+@pytest.mark.alone
+def test_more_orders_are_sorted_by_more_tasks(session, tmp_path_factory, monkeypatch):
+    few, many = (priced_sales(tmp_path_factory.mktemp("sales"), n) for n in (2000, 8000))
+    expected = rows_of(sales.price_realization(session, many))
+    monkeypatch.setattr("tierline.operators.sizing.STORED_BYTES_PER_SORT", 1000)
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 4)
+    reports = [sales.price_realization(session, folder) for folder in (few, many)]
+
+    for key in ("order_id", "_salt"):
+        fixed = rf"{key}#\w+, (\d+)\), REPARTITION_BY_NUM"
+        for_few, for_many = (int(re.search(fixed, plan_of(report))[1]) for report in reports)
+        assert for_many > 3 * for_few > 3 * int(session.conf.get("spark.sql.shuffle.partitions"))
+    assert len(expected) == 50
+    assert_same_rows(rows_of(reports[1]), expected)
+
+
+def test_huge_sorts_follow_the_setting_and_small_or_unknown_ones_are_left_to_spark(session):
+    huge, small = session.range(10**12), session.range(10**5)
+    assert sort_tasks(huge) == 200
+    with session_settings(session, {"spark.sql.shuffle.partitions": "5000"}):
+        assert sort_tasks(huge) == 5000
+    assert sort_tasks(small.join(small, "id")) is None
+    assert sort_tasks(session.createDataFrame([(1,)], "id bigint")) is None
+
+
 def test_lenders_are_reduced_to_a_row_per_key_before_their_one_shuffle(session, data_dir):
     lenders = Extract(session, str(data_dir / "sf0.001")).bronze(CUSTOMER_LOG.feeds)
     plan = plan_of(CUSTOMER_LOG.events_of(CREDIT_SCORES, lenders.pop(CREDIT_SCORES), lenders))

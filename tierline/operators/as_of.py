@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tierline.functions.sql import aliased, quoted
 from tierline.functions.times import first_midnight
 from tierline.operators.latest import key_hash
-from tierline.operators.sizing import can_broadcast
+from tierline.operators.sizing import can_broadcast, partitioned
 from tierline.operators.skew import HotKeys, find_hot_keys
 
 # A version that lasts no longer than this touches at most two periods of this length.
@@ -23,6 +23,7 @@ def as_of_join(
     columns: Mapping[str, str],
     *,
     skewed_like: DataFrame | None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``columns`` (name to SQL) from the version of ``key`` in force at midnight of ``day``.
 
@@ -33,7 +34,7 @@ def as_of_join(
 
     The versions are broadcast if their size allows it. Otherwise hot keys are salted; they are
     looked for in ``skewed_like``, the facts or a cheaper frame with their keys. None promises that
-    there are none.
+    there are none. ``tasks`` fixes how many tasks share the sort that replaces a broadcast.
     """
     fields = aliased({**columns, "_end_day": first_midnight("end_at")})
     spans = versions.selectExpr(
@@ -43,7 +44,7 @@ def as_of_join(
     ).where(f"{quoted(key)} IS NOT NULL AND _first_day IS NOT NULL AND {_lasts_to('_first_day')}")
     if not can_broadcast(spans):
         hot = HotKeys(key) if skewed_like is None else find_hot_keys(skewed_like, key)
-        matched = _sort_together(facts, spans, hot, day)
+        matched = _sort_together(facts, spans, hot, day, tasks)
     elif skewed_like is None:
         matched = _look_up(facts, spans, key, day)
     else:
@@ -83,7 +84,9 @@ def _look_up_by_period(facts: DataFrame, spans: DataFrame, key: str, day: str) -
     return matched.withColumn("_version", F.coalesce("_version", "_lasting"))
 
 
-def _sort_together(facts: DataFrame, spans: DataFrame, hot: HotKeys, day: str) -> DataFrame:
+def _sort_together(
+    facts: DataFrame, spans: DataFrame, hot: HotKeys, day: str, tasks: int | None
+) -> DataFrame:
     """Sort facts and versions into one timeline, in which each fact takes the version before it.
 
     Unlike a shuffled range join, this never compares a fact with all versions of its key. The hash
@@ -95,7 +98,7 @@ def _sort_together(facts: DataFrame, spans: DataFrame, hot: HotKeys, day: str) -
         PARTITION BY {key_hash([hot.key, "_salt"])}, {quoted(hot.key)}, _salt
         ORDER BY {quoted(day)} NULLS FIRST, _first_day NULLS LAST ROWS UNBOUNDED PRECEDING)"""
     return (
-        timeline.repartition(quoted(hot.key), "_salt")
+        partitioned(timeline, [hot.key, "_salt"], tasks)
         .withColumn("_version", F.expr(latest))
         .where("_first_day IS NULL")
         .withColumn("_version", F.expr(f"CASE WHEN {_lasts_to(day)} THEN _version END"))

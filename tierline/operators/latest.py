@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from tierline.functions.sql import listed, quoted
 from tierline.operators.aggregate import summarize
+from tierline.operators.sizing import partitioned
 from tierline.operators.skew import HotKeys
 
 
@@ -42,17 +43,18 @@ def latest_of_few(
     hot: HotKeys,
     *,
     in_ranges: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """:func:`latest_by` where most keys have few rows. ``hot`` refers to one of the ``keys``.
 
     A group limit before the shuffle would sort whole input splits and drop little, so only the rows
     of hot keys get one. With ``in_ranges``, sorting the winners by key takes no further shuffle.
+    ``tasks`` fixes how many tasks share the sort.
     """
     if hot:
         crowded = latest_by(rows.where(hot.matches), keys, precedence)
         rows = rows.where(f"NOT {hot.matches}").union(crowded)
-    spread = rows.repartitionByRange if in_ranges else rows.repartition
-    return latest_by(spread(*map(quoted, keys)), keys, precedence)
+    return latest_by(partitioned(rows, keys, tasks, in_ranges=in_ranges), keys, precedence)
 
 
 class Pick(NamedTuple):

@@ -1,12 +1,17 @@
 """Judge the size of a frame from Spark's own statistics, without running a job."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
+from tierline.functions.sql import quoted
+
 # Rows that are sorted several times in one task take up to a hundred times their size in Parquet.
 STORED_BYTES_PER_TASK = 2**20
 
+# Rows that are sorted once and then summed take about twenty-five times their size in Parquet.
+STORED_BYTES_PER_SORT = 4 * 2**20
+
 
 def can_broadcast(rows: DataFrame) -> bool:
     """Whether the columns of a frame stay within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -29,5 +34,36 @@ def spread_for_sorts(
     return spread(min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions"))), key)
 
 
+def sort_tasks(rows: DataFrame) -> int | None:
+    """How many tasks one sort of the tables behind a frame needs; None if small or of unknown size.
+
+    It may exceed ``spark.sql.shuffle.partitions``, but only as far as Spark writes a shuffle
+    straight to its files. Beyond that, the tasks before the shuffle would buffer all their output.
+    """
+    spark = rows.sparkSession
+    wanted = _stored_size(rows) // STORED_BYTES_PER_SORT
+    if wanted <= spark.sparkContext.defaultParallelism:
+        return None
+    unbuffered = spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200")
+    return min(wanted, max(int(unbuffered), int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
+def partitioned(
+    rows: DataFrame, keys: Sequence[str], tasks: int | None, *, in_ranges: bool = False
+) -> DataFrame:
+    """Partition rows by hash or range of the keys. Without ``tasks``, Spark picks the number."""
+    spread = rows.repartitionByRange if in_ranges else rows.repartition
+    columns = map(quoted, keys)
+    return spread(*columns) if tasks is None else spread(tasks, *columns)
+
+
 def _size(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _stored_size(rows: DataFrame) -> int:
+    """The known bytes of a frame's scans. Its own estimate multiplies those of joined tables."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
+    unknown = rows.sparkSession._jconf.defaultSizeInBytes()
+    return sum(size for size in sizes if size < unknown)

@@ -9,6 +9,7 @@ from tierline.functions.sql import literal, one_of, union_all, with_columns
 from tierline.operators.as_of import as_of_join
 from tierline.operators.latest import latest_of_few
 from tierline.operators.quality import Checks, Rule, accepted, required
+from tierline.operators.sizing import sort_tasks
 from tierline.plans.current_state import CurrentState
 from tierline.plans.customers import DIM_CUSTOMER
 from tierline.plans.dimension import UNKNOWN_KEY, Dimension
@@ -110,7 +111,9 @@ def accepted_orders(raw: DataFrame) -> DataFrame:
 def latest_orders(raw: DataFrame) -> DataFrame:
     """From the stacked Bronze rows of both channels, each order as last corrected."""
     hot = SAP_ORDERS.hot_keys(raw)
-    latest = latest_of_few(accepted_orders(raw), ORDER_KEY, SAP_ORDERS.precedence, hot)
+    latest = latest_of_few(
+        accepted_orders(raw), ORDER_KEY, SAP_ORDERS.precedence, hot, tasks=sort_tasks(raw)
+    )
     return latest.select(*ORDER_KEY, *ORDER_VALUES)
 
 

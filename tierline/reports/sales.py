@@ -16,6 +16,7 @@ from tierline.operators.aggregate import summarize
 from tierline.operators.as_of import as_of_join
 from tierline.operators.history import current_versions
 from tierline.operators.latest import Pick, latest_of_each
+from tierline.operators.sizing import sort_tasks
 from tierline.operators.skew import find_hot_keys
 from tierline.plans.customers import SCORE_RANGE
 from tierline.plans.event_log import Bronze
@@ -211,4 +212,5 @@ def _daily_with_version(
     also_by: Sequence[str] = (),
 ) -> DataFrame:
     daily = summarize(orders, [key, "order_date", *also_by], **measures)
-    return as_of_join(daily, versions, key, "order_date", columns, skewed_like=None)
+    tasks = sort_tasks(orders)
+    return as_of_join(daily, versions, key, "order_date", columns, skewed_like=None, tasks=tasks)
